@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.operators.frames import constant_table, stack
@@ -21,21 +21,35 @@ _CHECK_KEY_SCHEMA = "source_table string, expectation string, column string"
 
 def listed_checks(suites: DataFrame) -> DataFrame:
     """One row per entry of each ``suite_json``; an unreadable document gives one with ``check_no`` 0."""
-    entries = F.try_variant_get(F.try_parse_json("suite_json"), "$.expectations", "array<variant>")
     return (
-        suites.withColumn("entries", entries)
+        suites.withColumn("entries", _entries("suite_json"))
         .where(~F.array_size("entries").eqNullSafe(0))
         .select("suite_name", "source_table", F.posexplode_outer("entries").alias("index", "entry"))
         .select(
             "suite_name",
             "source_table",
             F.coalesce(F.col("index") + 1, F.lit(0)).alias("check_no"),
-            F.try_variant_get("entry", "$.expectation_type", "string").alias("expectation_type"),
-            F.try_variant_get("entry", "$.kwargs.column", "string").alias("column_name"),
+            F.get_json_object("entry", "$.expectation_type").alias("expectation_type"),
+            F.get_json_object("entry", "$.kwargs.column").alias("column_name"),
         )
     )
 
 
+def _entries(document: str) -> Column:
+    """The JSON text of each entry in a document's list; null unless it is strict JSON to its very end.
+
+    Spark stops reading after the first complete value. The document is therefore wrapped in an
+    object whose last field, the document's own hash, is only reached past a clean end.
+    """
+    seal = F.md5(document)
+    parsed = F.from_json(
+        F.concat(F.lit('{"suite": '), document, F.lit(', "seal": "'), seal, F.lit('"}')),
+        "suite struct<expectations: array<string>>, seal string",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.when(parsed["seal"] == seal, parsed["suite"]["expectations"])
+
+
 def run_suites(suites: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One result per suite and entry, with ``status`` passed, failed or error.
 

@@ -22,7 +22,7 @@ _DIALECT = {
 # A field is wholly quoted or holds no quote. Possessive repeats keep matching linear in length.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
