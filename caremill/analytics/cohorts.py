@@ -1,6 +1,7 @@
 """What happens to patients after a diagnosis: treatment, follow-up and survival.
 
 A case is one patient with one condition code. Its onset is the day of their earliest such diagnosis.
+Even a shared account has no more cases than there are codes, so cases join on the patient unsplit.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from caremill.functions.aggregates import nulls_last
 from caremill.functions.names import patient_key
 from caremill.functions.times import epoch_day, parse_date, parse_time
 from caremill.operators.intervals import flag_event_within
-from caremill.operators.joins import lookup
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.tables import Sources, read_sources, read_tables
 from caremill.storage import materialize
@@ -51,20 +51,23 @@ def treatments(medications: DataFrame) -> DataFrame:
     return given.dropna(subset=["patient_id", "reason", "treatment_start"])
 
 
-def birth_years(patients: DataFrame) -> DataFrame:
-    """One row per registered patient, with the ``birth_year`` of their earliest valid birth date."""
-    identified = patients.dropna(subset="patient_id").groupBy(patient_key("patient_id"))
-    return identified.agg(F.min(F.year(parse_time("birthdate"))).alias("birth_year"))
+def lifespans(patients: DataFrame) -> DataFrame:
+    """One row per registered patient: their earliest valid ``birth_year`` and latest valid date of ``death``."""
+    return (
+        patients.dropna(subset="patient_id")
+        .groupBy(patient_key("patient_id"))
+        .agg(F.min(F.year(parse_time("birthdate"))).alias("birth_year"), F.max(parse_date("deathdate")).alias("death"))
+    )
 
 
 def screen_cases(sources: Sources) -> DataFrame:
     """Every case with ``criteria_met``: how many of the ``CRITERIA`` it meets before failing one."""
-    registry = birth_years(sources.patients).withColumn("registered", F.lit(True))
+    registry = lifespans(sources.patients).withColumn("registered", F.lit(True))
     given = treatments(sources.medications).withColumn("at", epoch_day("treatment_start"))
     visits = sources.encounters.select(patient_key(), epoch_day("start").alias("at"))
     onset = epoch_day("onset")
 
-    screened = lookup(cases(sources.conditions), registry, ["patient_id"])
+    screened = materialize(cases(sources.conditions)).join(registry, "patient_id", "left")
     screened = screened.withColumn("adult", F.year("onset") - F.col("birth_year") >= ADULT_AGE)
     screened = flag_event_within(screened, given, ["patient_id", "reason"], onset, TREATMENT_WINDOW_DAYS, "treated")
     screened = flag_event_within(screened, visits, ["patient_id"], onset + 1, FOLLOW_UP_WINDOW_DAYS - 1, "followed_up")
@@ -97,12 +100,6 @@ def first_treatments(conditions: DataFrame, medications: DataFrame) -> DataFrame
     )
 
 
-def death_dates(patients: DataFrame) -> DataFrame:
-    """One row per registered patient, with their latest valid date of ``death``."""
-    identified = patients.dropna(subset="patient_id").groupBy(patient_key("patient_id"))
-    return identified.agg(F.max(parse_date("deathdate")).alias("death"))
-
-
 def survival_curves(conditions: DataFrame, patients: DataFrame, study_end: date = STUDY_END) -> DataFrame:
     """The Kaplan-Meier estimate per code, on each day after onset on which a case dies.
 
@@ -110,9 +107,8 @@ def survival_curves(conditions: DataFrame, patients: DataFrame, study_end: date
     others are followed until their death or ``study_end``.
     """
     onset, death, end = F.col("onset"), F.col("death"), F.lit(study_end)
-    followed = lookup(cases(conditions), death_dates(patients), ["patient_id"], "inner").where(
-        (onset <= end) & (death.isNull() | (death >= onset))
-    )
+    known = cases(conditions).join(lifespans(patients), "patient_id")
+    followed = known.where((onset <= end) & (death.isNull() | (death >= onset)))
     exits = followed.groupBy("code", F.datediff(F.least(death, end), onset).alias("day_no")).agg(
         F.count("*").alias("leaving"), F.count_if(death <= end).alias("deaths")
     )

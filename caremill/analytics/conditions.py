@@ -12,7 +12,7 @@ from caremill.analytics.patients import STRATUM, population
 from caremill.functions.aggregates import sorted_set
 from caremill.functions.names import patient_key
 from caremill.functions.numbers import percent
-from caremill.operators.joins import join_on, skew_join
+from caremill.operators.joins import join_on
 from caremill.plans.standardize import standardize_patients
 from caremill.sources.tables import read_table
 from caremill.storage import materialize
@@ -20,14 +20,15 @@ from caremill.storage import materialize
 
 def prevalence(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """Per code, race and sex: the standard patients who ever had it, and their share of the group."""
-    people = population(patients)
+    people = materialize(population(patients))
     diagnosed = (
         conditions.dropna(subset=["patient", "code"])
         .groupBy(patient_key(), "code")
         .agg(F.bool_or(F.isnull("stop")).alias("unresolved"))
     )
+    # A patient now has one row per code on one side and one per group on the other, so none is hot.
     counts = (
-        skew_join(diagnosed, people, ["patient_id"], "inner")
+        diagnosed.join(people, "patient_id")
         .groupBy("code", *STRATUM)
         .agg(F.count("*").alias("patient_count"), F.count_if("unresolved").alias("unresolved_count"))
     )

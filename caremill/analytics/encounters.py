@@ -49,23 +49,24 @@ def readmissions_by_facility(encounters: DataFrame) -> DataFrame:
     )
 
 
+def midnights_present(encounters: DataFrame) -> DataFrame:
+    """Each stay in a known facility, with the ``first_day`` and ``last_day`` whose 00:00 falls within it."""
+    instant = timedelta(microseconds=1)
+    days = {"first_day": epoch_day(F.col("start") - instant) + 1, "last_day": epoch_day(F.col("stop") - instant)}
+    stays = inpatient_stays(encounters).dropna(subset="facility_id").withColumns(days)
+    return stays.where(F.col("first_day") <= F.col("last_day"))
+
+
 def midnight_census(encounters: DataFrame, first: date = CENSUS_START, last: date = CENSUS_END) -> DataFrame:
     """The distinct inpatients per facility at the start of each day on which it has any.
 
     Stays are counted as arrivals and departures, so a long stay costs no more than a short one.
     """
-    instant = timedelta(microseconds=1)
-    spans = (
-        inpatient_stays(encounters)
-        .dropna(subset="facility_id")
-        .withColumns(
-            {
-                "first_day": F.greatest(epoch_day(F.col("start") - instant) + 1, epoch_day(F.lit(first))),
-                "last_day": F.least(epoch_day(F.col("stop") - instant), epoch_day(F.lit(last))),
-            }
-        )
-        .where(F.col("first_day") <= F.col("last_day"))
-    )
+    clipped = {
+        "first_day": F.greatest("first_day", epoch_day(F.lit(first))),
+        "last_day": F.least("last_day", epoch_day(F.lit(last))),
+    }
+    spans = midnights_present(encounters).withColumns(clipped).where(F.col("first_day") <= F.col("last_day"))
     stretches = overlap_depth(merge_day_spans(spans, ["facility_id", "patient_id"]), ["facility_id"])
     return stretches.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).select(
         "facility_id", F.date_from_unix_date("day").alias("census_date"), F.col("depth").alias("patient_count")
@@ -146,9 +147,10 @@ def provider_moves(encounters: DataFrame) -> DataFrame:
 def rank_providers(encounters: DataFrame) -> DataFrame:
     """Each provider's moves in and out, and their PageRank in the graph of moves."""
     moves = materialize(provider_moves(encounters))
-    weight = F.col("weight")
-    ends = as_rows([{"node": F.col("target"), "in": weight, "out": 0}, {"node": F.col("source"), "in": 0, "out": weight}])
-    traffic = moves.select(ends).groupBy("node").agg(total("in").alias("moves_in"), total("out").alias("moves_out"))
+    arrivals = {"node": F.col("target"), "in": F.col("weight"), "out": 0}
+    departures = {"node": F.col("source"), "in": 0, "out": F.col("weight")}
+    ends = moves.select(as_rows([arrivals, departures]))
+    traffic = ends.groupBy("node").agg(total("in").alias("moves_in"), total("out").alias("moves_out"))
     return traffic.join(page_rank(moves), "node").withColumnRenamed("node", "provider_id")
 
 

@@ -39,8 +39,8 @@ def estimate_patients(sketches: DataFrame) -> DataFrame:
     Sketches of several loads merge, and a patient who is in more than one still counts once.
     """
     period = F.explode(F.array(F.format_string("%04d", "year"), F.lit("all")))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.withColumn("period", period).groupBy("description", "period").agg(estimate.alias("patient_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patient_estimate")
+    return sketches.withColumn("period", period).groupBy("description", "period").agg(estimate)
 
 
 def estimate_cost_percentiles(encounters: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremill.functions.aggregates import total
-from caremill.functions.names import patient_key
+from caremill.functions.names import named, patient_key
 from caremill.functions.numbers import parse_amount, percent
 from caremill.functions.times import epoch_day, parse_time
-from caremill.operators.duplicates import count_copies, duplicate_summary
+from caremill.operators.duplicates import count_copies
 from caremill.operators.intervals import merge_day_spans, overlap_depth
 from caremill.sources.tables import read_table
+from caremill.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +32,21 @@ def clean_medications(medications: DataFrame) -> DataFrame:
     return count_copies(medications).withColumns({"start": parse_time("start"), "stop": parse_time("stop")})
 
 
-def count_repeats(medications: DataFrame) -> tuple[int, int]:
-    """The number of repeated rows before their removal and, as a control, after it."""
-    counts = [duplicate_summary(rows).select("duplicate_rows").scalar() for rows in (medications, medications.distinct())]
-    before, after = medications.sparkSession.range(1).select(*counts).first()
-    return before, after
-
-
 def start_points(medications: DataFrame) -> DataFrame:
-    """The distinct rows per medication and valid start time."""
-    return (
-        clean_medications(medications)
-        .groupBy("description", F.col("start").alias("start_time"))
-        .agg(F.count("*").alias("record_count"))
-        .dropna()
+    """The distinct rows per description and start time, either of which may be null.
+
+    ``repeats_before`` counts the repeated rows that were removed there and ``repeats_after``, as a
+    control, those that remain. Counting again needs no second shuffle, as the rows are grouped alike.
+    """
+    recounted = (
+        count_copies(medications)
+        .groupBy(*map(named, medications.columns))
+        .agg(F.sum("copies").alias("delivered"), F.count("*").alias("kept"))
+    )
+    return recounted.groupBy("description", parse_time("start").alias("start_time")).agg(
+        F.sum("kept").alias("record_count"),
+        F.sum(F.col("delivered") - 1).alias("repeats_before"),
+        F.sum(F.col("kept") - 1).alias("repeats_after"),
     )
 
 
@@ -66,7 +68,7 @@ def catalog(medications: DataFrame) -> DataFrame:
 
 def monthly_trend(medications: DataFrame) -> DataFrame:
     """Per month: distinct rows, medications started, those started for the first time, and all so far."""
-    # Both windows see one row per calendar month.
+    # Neither window sees more than one row per calendar month.
     first_month = F.min("month").over(Window.partitionBy("description"))
     so_far = Window.orderBy("month")
     return (
@@ -164,9 +166,10 @@ def deduplicate_medications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medications_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points of the chart of distinct medications over time, and log the repeats removed."""
-    medications = read_table(spark, data_dir, "medications")
-    log.info("Repeated medication rows: %d before their removal, %d after", *count_repeats(medications))
-    return start_points(medications)
+    points = materialize(start_points(read_table(spark, data_dir, "medications")))
+    repeats = points.agg(total("repeats_before"), total("repeats_after")).first()
+    log.info("Repeated medication rows: %d before their removal, %d after", *repeats)
+    return points.select("description", "start_time", "record_count").dropna()
 
 
 def medication_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

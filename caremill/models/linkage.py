@@ -88,7 +88,8 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     spellings = materialize(records.groupBy("birth_date", name.alias("name")).agg(F.min("record_id").alias("first")))
     misspelt = materialize(similar_texts(spellings, ["birth_date"], "name"))
     for side in "ab":
-        misspelt = lookup(misspelt, spellings.toDF("birth_date", f"text_{side}", side), ["birth_date", f"text_{side}"], "inner")
+        spelling = ["birth_date", f"text_{side}"]
+        misspelt = lookup(misspelt, spellings.toDF(*spelling, side), spelling, "inner")
     ordered = misspelt.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return stack([star_links(blocked, "record_id", ["block"]), ordered]).distinct()
 
@@ -105,7 +106,8 @@ def compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     values = F.struct("patient_id", *[F.lower(name).alias(name) for name in COMPARED])
     joined = pairs
     for side in "ab":
-        joined = lookup(joined, records.select(F.col("record_id").alias(side), values.alias(f"of_{side}")), [side], "inner")
+        of_side = records.select(F.col("record_id").alias(side), values.alias(f"of_{side}"))
+        joined = lookup(joined, of_side, [side], "inner")
 
     def comparison(name: str) -> Column:
         one, other = F.col("of_a")[name], F.col("of_b")[name]
@@ -143,14 +145,16 @@ def fit_match_model(candidates: PatternCounts, strangers: PatternCounts, record_
 
 def score_candidates(records: DataFrame) -> DataFrame:
     """The candidate pairs under different ids, each with its ``match_probability``."""
-    pairs = [candidate_pairs(records).withColumn("candidate", F.lit(True)), random_pairs(records).withColumn("candidate", F.lit(False))]
-    compared = materialize(compare(materialize(stack(pairs)), records))
+    candidates = candidate_pairs(records).withColumn("candidate", F.lit(True))
+    strangers = random_pairs(records).withColumn("candidate", F.lit(False))
+    compared = materialize(compare(materialize(stack([candidates, strangers])), records))
     # Eight fields with four outcomes each bound the patterns, whatever the number of pairs.
     counts: dict[bool, dict[tuple[int, ...], int]] = {True: {}, False: {}}
     for candidate, pattern, count in sorted(compared.groupBy("candidate", "pattern").count().collect()):
         counts[candidate][tuple(pattern)] = count
     model = fit_match_model(counts[True], counts[False], records.count())
-    return compared.where("candidate").select("a", "b", probability(model.log_odds(F.col("pattern"))).alias("match_probability"))
+    match_probability = probability(model.log_odds(F.col("pattern")))
+    return compared.where("candidate").select("a", "b", match_probability.alias("match_probability"))
 
 
 def assign_persons(records: DataFrame, scored: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -175,7 +179,8 @@ def master_records(assigned: DataFrame) -> DataFrame:
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the scored pairs, the linked records and the master records; return each id beside its master."""
     warehouse = Warehouse(spark, output_dir)
-    records = materialize(distinct_records(*read_tables(spark, data_dir, "patients", "patient_gender", "patient_updates")))
+    tables = read_tables(spark, data_dir, "patients", "patient_gender", "patient_updates")
+    records = materialize(distinct_records(*tables))
     scored = warehouse.table("patient_match_scores").overwrite(score_candidates(records))
     assigned = warehouse.table("linked_patient_records").overwrite(assign_persons(records, scored))
     masters = warehouse.table("master_patients").overwrite(master_records(assigned))

@@ -64,22 +64,19 @@ def enrol(sources: Sources, study_end: date = cohorts.STUDY_END) -> DataFrame:
     cases = materialize(cohorts.cases(sources.conditions))
     landmark = epoch_day("onset") + cohorts.TREATMENT_WINDOW_DAYS
     last_day, death = landmark + OUTCOME_WINDOW_DAYS, epoch_day("death")
-    lives = cohorts.birth_years(sources.patients).join(cohorts.death_dates(sources.patients), "patient_id")
+    is_acute = F.bool_or(F.lower("encounterclass").isin(*ACUTE_TYPES)).alias("acute")
+    visits = materialize(sources.encounters.groupBy(patient_key(), epoch_day("start").alias("at")).agg(is_acute))
     enrolled = materialize(
-        lookup(assign_arms(cases, sources.medications), materialize(lives), ["patient_id"], "inner").where(
-            (last_day <= epoch_day(F.lit(study_end))) & (death.isNull() | (death > landmark))
-        )
+        assign_arms(cases, sources.medications)
+        .join(cohorts.lifespans(sources.patients), "patient_id")
+        .where((last_day <= epoch_day(F.lit(study_end))) & (death.isNull() | (death > landmark)))
     )
-    visits = (
-        sources.encounters.groupBy(patient_key(), epoch_day("start").alias("at"))
-        .agg(F.bool_or(F.lower("encounterclass").isin(*ACUTE_TYPES)).alias("acute"))
-    )
-    history = [visits, visits.where("acute"), cases.withColumn("at", epoch_day("onset"))]
-    described = count_earlier_events(enrolled, dict(zip(_HISTORY, history)), ["patient_id"], epoch_day("onset"))
     followed = flag_event_within(
-        described, visits.where("acute"), ["patient_id"], landmark + 1, OUTCOME_WINDOW_DAYS - 1, "acute_care"
+        enrolled, visits.where("acute"), ["patient_id"], landmark + 1, OUTCOME_WINDOW_DAYS - 1, "acute_care"
     )
-    return followed.select(
+    history = [visits, visits.where("acute"), cases.withColumn("at", epoch_day("onset"))]
+    described = count_earlier_events(followed, dict(zip(_HISTORY, history)), ["patient_id"], epoch_day("onset"))
+    return described.select(
         "patient_id",
         *_STUDY,
         "treated",
@@ -106,10 +103,14 @@ def compare_matched(scored: DataFrame, caliper: float = CALIPER) -> DataFrame:
     unmatched. The age gaps show how far matching has made the arms alike.
     """
     arms = {"treated": F.col("treated"), "untreated": ~F.col("treated")}
-    figures = {"count": F.lit(1), "events": F.col("outcome").cast("int"), "aged": F.isnotnull("age").cast("int"), "years": F.col("age")}
-    bands = scored.groupBy(*_STUDY, F.floor(F.col("log_odds") / caliper).alias("band")).agg(
-        *[total(value, in_arm).alias(f"{arm}_{name}") for arm, in_arm in arms.items() for name, value in figures.items()]
-    )
+    figures = {
+        "count": F.lit(1),
+        "events": F.col("outcome").cast("int"),
+        "aged": F.isnotnull("age").cast("int"),
+        "years": F.col("age"),
+    }
+    sums = [total(figures[name], arms[arm]).alias(f"{arm}_{name}") for arm in arms for name in figures]
+    bands = scored.groupBy(*_STUDY, F.floor(F.col("log_odds") / caliper).alias("band")).agg(*sums)
     treated, untreated = F.col("treated_count"), F.col("untreated_count")
     is_matched = (treated > 0) & (untreated > 0)
     weights = {"treated": F.when(is_matched, 1.0), "untreated": F.when(is_matched, F.try_divide(treated, untreated))}

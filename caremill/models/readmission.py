@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.analytics.cohorts import birth_years, cases
+from caremill.analytics.cohorts import cases, lifespans
 from caremill.analytics.encounters import flag_readmissions, inpatient_stays
 from caremill.functions.names import patient_key
 from caremill.functions.times import epoch_day
@@ -28,7 +28,8 @@ def describe_stays(encounters: DataFrame, patients: DataFrame, conditions: DataF
         encounters.select(patient_key(), "start").distinct().withColumn("at", epoch_day("start")),
         cases(conditions).withColumn("at", epoch_day("onset")),
     ]
-    described = lookup(flag_readmissions(stays), birth_years(patients), ["patient_id"])
+    births = lifespans(patients).select("patient_id", "birth_year")
+    described = materialize(flag_readmissions(lookup(stays, births, ["patient_id"])))
     return count_earlier_events(described, dict(zip(_HISTORY, history)), ["patient_id"], epoch_day("stop"))
 
 

@@ -19,12 +19,12 @@ STEPS_PER_SAVE = 8
 def star_links(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Links ``(a, b)`` from the least ``node`` of each non-null key to every other node with that key.
 
-    They connect the same nodes as all pairs would, with one link per node.
+    They connect the same nodes as all pairs would, with at most one link per row.
     """
-    members = rows.select(*keys, F.col(node).alias("b")).dropna().distinct()
-    centres = members.groupBy(*keys).agg(F.min("b").alias("a"), F.count("*").alias("_members"))
-    starred = lookup(members, centres.where(F.col("_members") > 1), keys, "inner")
-    return starred.where(F.col("a") != F.col("b")).select("a", "b")
+    members = rows.select(*keys, F.col(node).alias("b")).dropna()
+    ends = members.groupBy(*keys).agg(F.min("b").alias("a"), F.max("b").alias("_greatest"))
+    centres = materialize(ends.where(F.col("a") != F.col("_greatest")).drop("_greatest"))
+    return lookup(members, centres, keys, "inner").where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

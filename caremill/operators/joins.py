@@ -8,7 +8,8 @@ of its own axis and is copied along the others, so each combination of rows meet
 cell (the "shares" scheme of Afrati and Ullman, 2010). All other keys have a single cell, and the
 result always equals that of the plain join.
 
-The count is a Spark job that runs when the join is declared.
+The count is a Spark job that runs when the join is declared, and is skipped if a side is small
+enough to broadcast. It only decides where rows meet, never which rows are joined.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.functions.names import named
@@ -35,6 +36,8 @@ MAX_HOT_KEYS = 10_000
 MAX_CELLS_PER_KEY = 65_536
 MAX_PARTITIONS = 200_000
 SLICES_PER_TASK = 20
+# Where an estimate of the counts will do, it rests on this many rows per slice.
+SIGHTINGS_PER_SLICE = 200
 
 
 def join_on(
@@ -64,7 +67,7 @@ def prepare_lookup(
     rows: DataFrame, keys: Sequence[str], how: str = "left", nulls_equal: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
     """Find the hot keys of ``rows`` once, for a loop that looks them up in table after table."""
-    grids = None if _fits_broadcast(rows) else _grids(rows.sparkSession, _hot_keys([rows], keys), sides=2)
+    grids = None if _fits_broadcast(rows) else _grids(rows.sparkSession, _likely_hot_keys(rows, keys), sides=2)
     if grids is None:
         return lambda table: join_on(rows, table, keys, how, nulls_equal)
     return lambda table: _join_sides(_assign_cells([rows, table], grids, keys), keys, how, nulls_equal)
@@ -72,35 +75,26 @@ def prepare_lookup(
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A ``left`` or ``inner`` join in which a key may be hot on either side, or on both."""
+    if _fits_broadcast(right):
+        return join_on(left, right, keys, how)
     sides = [left, right.dropna(subset=list(keys))]
-    grids = None if _fits_broadcast(right) else _grids(left.sparkSession, _hot_keys(sides, keys), sides=2)
-    if grids is None:
+    hot, output_rows = _hot_keys_and_output(sides, keys)
+    if not hot.num_rows:
         return join_on(left, right, keys, how)
-    return _join_sides(_assign_cells(sides, grids, keys), keys, how)
+    if any(min(sizes) > 1 for sizes in hot["_sizes"].to_pylist()):
+        return _multiplying_join(sides, keys, how, hot, output_rows)
+    return _join_sides(_assign_cells(sides, _grids(left.sparkSession, hot, sides=2), keys), keys, how)
 
 
 def fan_out_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Left join several tables on one key, when the result is far larger than the inputs.
-
-    Each side is shuffled once and the joins share that partitioning. Tasks are sized by the rows
-    they will produce, which adaptive execution cannot see from the bytes they read.
-    """
-    spark = left.sparkSession
+    """Left join several tables on one key, when the result is far larger than the inputs."""
     sides = [left, *(right.dropna(subset=list(keys)) for right in rights)]
-    hot, output_rows = _hot_keys_and_output(sides, keys)
-    grids = _grids(spark, hot, len(sides))
-    partitions = _partitions_for(spark, output_rows)
-    if grids is None:
-        shuffled = [side.repartition(partitions, *keys).hint("merge") for side in sides]
-        return reduce(lambda joined, side: join_on(joined, side, keys, "left"), shuffled)
-    placed = _assign_cells(sides, grids, keys, by_content=True)
-    shuffled = [side.repartition(partitions, *keys, "_cell").hint("merge") for side in placed]
-    return _join_sides(shuffled, keys, "left")
+    return _multiplying_join(sides, keys, "left", *_hot_keys_and_output(sides, keys))
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary keys from those of hot keys; ``None`` if no key is hot."""
-    hot = _hot_keys([rows], keys)
+    hot = _likely_hot_keys(rows, keys)
     if not hot.num_rows:
         return rows, None
     listed = F.broadcast(rows.sparkSession.createDataFrame(hot.select(list(keys))))
@@ -125,10 +119,10 @@ def _partitions_for(spark: SparkSession, output_rows: float) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
 
 
-def _key_sizes(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def _key_sizes(sides: Sequence[DataFrame], keys: Sequence[str], weight: int = 1) -> DataFrame:
     """Per key: its rows on each side (``_sizes``) and the rows that joining them gives (``_work``)."""
     tagged = stack(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides))
-    sizes = [F.count_if(F.col("_side") == number) for number in range(len(sides))]
+    sizes = [F.count_if(F.col("_side") == number) * weight for number in range(len(sides))]
     work = reduce(operator.mul, [F.greatest(size, F.lit(1)).cast("double") for size in sizes])
     return tagged.groupBy(*keys).agg(F.array(*sizes).alias("_sizes"), work.alias("_work"))
 
@@ -138,8 +132,11 @@ def _heaviest(sizes: DataFrame) -> DataFrame:
     return hot.orderBy(F.desc("_work")).limit(MAX_HOT_KEYS)
 
 
-def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> pa.Table:
-    return _heaviest(_key_sizes(sides, keys)).toArrow()
+def _likely_hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The hot keys of one table by estimated counts, for which hardly anything is shuffled."""
+    one_in = max(_rows_per_slice(rows.sparkSession) // SIGHTINGS_PER_SLICE, 1)
+    sighted = rows.select(*keys).sample(1 / one_in, seed=0)
+    return _heaviest(_key_sizes([sighted], keys, weight=one_in)).toArrow()
 
 
 def _hot_keys_and_output(sides: Sequence[DataFrame], keys: Sequence[str]) -> tuple[pa.Table, float]:
@@ -203,6 +200,23 @@ def _assign_cells(
     return placed
 
 
+def _multiplying_join(
+    sides: Sequence[DataFrame], keys: Sequence[str], how: str, hot: pa.Table, output_rows: float
+) -> DataFrame:
+    """Shuffle each side once, to tasks that are sized by the rows they will produce.
+
+    Adaptive execution only sees the bytes that a task reads, and would merge these tasks again.
+    """
+    spark = sides[0].sparkSession
+    grids = _grids(spark, hot, len(sides))
+    partitions = _partitions_for(spark, output_rows)
+    if grids is None:
+        shuffled = [side.repartition(partitions, *keys).hint("merge") for side in sides]
+        return reduce(lambda joined, side: join_on(joined, side, keys, how), shuffled)
+    placed = _assign_cells(sides, grids, keys, by_content=True)
+    return _join_sides([side.repartition(partitions, *keys, "_cell").hint("merge") for side in placed], keys, how)
+
+
 def _join_sides(
     sides: Sequence[DataFrame], keys: Sequence[str], how: str, nulls_equal: bool = False
 ) -> DataFrame:

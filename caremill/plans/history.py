@@ -17,6 +17,7 @@ from caremill.plans.incremental import latest_updates
 from caremill.plans.standardize import standard_registrations
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.tables import read_tables
+from caremill.storage import materialize
 
 TRACKED = ("address", "zip_code", "marital_status")
 
@@ -30,11 +31,11 @@ def build_history(patients: DataFrame, updates: DataFrame, tracked: tuple[str, .
     first_states = keep_least(
         standard_registrations(patients).select("patient_id", *tracked), ["patient_id"], nulls_last(*tracked)
     )
-    dated = standard_registrations(updates).withColumnRenamed("extracted_at", "valid_from")
-    later_states = keep_greatest(
-        dated.select("patient_id", "valid_from", "update_id", *tracked), ["patient_id", "valid_from"], F.col("update_id")
+    dated = standard_registrations(updates).select(
+        "patient_id", F.col("extracted_at").alias("valid_from"), "update_id", *tracked
     )
-    states = (
+    later_states = keep_greatest(dated, ["patient_id", "valid_from"], F.col("update_id"))
+    states = materialize(
         stack([first_states, later_states])
         .dropna(subset="patient_id")
         .select("patient_id", "valid_from", F.struct(*tracked).alias("state"))

@@ -69,8 +69,8 @@ def merge_encounter_updates(updates: DataFrame, warehouse: Warehouse, label: str
 
 def append_new_medications(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Append the rows of delivered CSV files that the medications table lacks, and return them."""
-    lines = receive_medications(files, warehouse, label)
-    delivered = standardize.standard_medications(lines.where(~F.col("malformed")).drop("file_id", "line_no", "malformed"))
+    lines = receive_medications(files, warehouse, label).where(~F.col("malformed"))
+    delivered = standardize.standard_medications(lines.drop("file_id", "line_no", "malformed"))
     table = warehouse.table("medications")
     return table.append(rows_not_in(delivered, table.read()) if table.exists() else delivered.distinct(), label)
 

@@ -39,18 +39,14 @@ def summarize_patients(sources: Sources) -> DataFrame:
 
 def summarize_encounters(sources: Sources) -> DataFrame:
     """One row per encounter and patient, with the codes that were recorded under both ids."""
+    rows = sources.encounters.dropna(subset="id").select(F.lower("id").alias("encounter_id"), patient_key(), "start")
+    registry = registered_ids(sources.patients).withColumn("registered", F.lit(True))
     visits = (
-        sources.encounters.dropna(subset="id")
-        .groupBy(F.lower("id").alias("encounter_id"), patient_key())
-        .agg(F.min("start").alias("encounter_start_date"))
-    )
-    coded = _with_code_lists(visits, sources, {"encounter_id": "encounter", "patient_id": "patient"})
-    registry = registered_ids(sources.patients).withColumn("patient_known", F.lit(True))
-    return (
-        lookup(coded, registry, ["patient_id"])
-        .fillna({"patient_known": False})
-        .select(*visits.columns, "patient_known", "condition_codes", "medication_codes")
+        lookup(rows, registry, ["patient_id"])
+        .groupBy("encounter_id", "patient_id")
+        .agg(F.min("start").alias("encounter_start_date"), (F.count("registered") > 0).alias("patient_known"))
     )
+    return _with_code_lists(visits, sources, {"encounter_id": "encounter", "patient_id": "patient"})
 
 
 def _with_code_lists(rows: DataFrame, sources: Sources, keys: dict[str, str]) -> DataFrame:

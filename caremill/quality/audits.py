@@ -23,9 +23,10 @@ from caremill.storage import materialize
 def shared_numbers(patients: DataFrame) -> DataFrame:
     """The patient ids whose social security number also stands under another id."""
     number = "social_security_number"
-    claims = patients.select(F.col("ssn").alias(number), patient_key("patient_id")).dropna().distinct()
-    shared = claims.groupBy(number).agg(F.count("*").alias("patient_count")).where(F.col("patient_count") > 1)
-    return lookup(claims, shared, [number], "inner")
+    claims = patients.select(F.col("ssn").alias(number), patient_key("patient_id")).dropna()
+    holders = claims.groupBy(number).agg(F.count_distinct("patient_id").alias("patient_count"))
+    shared = materialize(holders.where(F.col("patient_count") > 1))
+    return lookup(claims, shared, [number], "inner").distinct()
 
 
 def conflicting_demographics(patients: DataFrame, patient_gender: DataFrame, symptoms: DataFrame) -> DataFrame:

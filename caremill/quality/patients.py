@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from caremill.functions.names import patient_key
 from caremill.operators.frames import stack
 from caremill.plans.standardize import PATIENT_NAMES, standardize_patients
 from caremill.quality.checks import run_checks, with_failures
+from caremill.quality.report import commonest_values, publish_report
 from caremill.quality.store import QualityStore, name_run
 from caremill.quality.suites import PATIENT_SUITE, Suite
 from caremill.sinks.warehouse import Warehouse
@@ -18,22 +21,31 @@ from caremill.storage import materialize
 _CHECKED = ["patient_id", "social_security_number", "passport_number"]
 
 
+class CheckRun(NamedTuple):
+    """What one run of a suite has stored: a result per check and, if they were kept, the offending rows."""
+
+    name: str
+    results: DataFrame
+    offending: DataFrame | None
+
+
 def check_patients(
     patients: DataFrame,
     store: QualityStore,
     label: str | None = None,
     keep_rows: bool = False,
     suite: Suite = PATIENT_SUITE,
-) -> DataFrame:
-    """Save the suite, run it on standard patients and return the stored results.
-
-    Failed checks stop nothing. With ``keep_rows`` the offending rows are stored as well.
-    """
-    run_name = name_run(suite.name)
+) -> CheckRun:
+    """Save the suite, run it on standard patients and store the results. Failed checks stop nothing."""
+    name = name_run(suite.name)
     store.save_suite(suite)
-    if keep_rows:
-        store.keep_offending_rows(suite.name, patients, run_name, PATIENT_NAMES, label)
-    return store.run(suite.name, patients, run_name, PATIENT_NAMES, label)
+    offending = store.keep_offending_rows(suite.name, patients, name, PATIENT_NAMES, label) if keep_rows else None
+    return CheckRun(name, store.run(suite.name, patients, name, PATIENT_NAMES, label), offending)
+
+
+def passes_checks(patients: DataFrame, suite: Suite = PATIENT_SUITE) -> bool:
+    """Whether standard patients pass every check. Nothing is stored."""
+    return run_checks(patients, suite.checks, PATIENT_NAMES).where(~F.col("success")).isEmpty()
 
 
 def load_passing_patients(patients: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
@@ -62,9 +74,11 @@ def check_daily_batches(updates: DataFrame, store: QualityStore) -> None:
 
 def compare_runs(store: QualityStore, suite_name: str = PATIENT_SUITE.name) -> DataFrame:
     """The stored runs of a suite, with each check's count in the run before."""
+    # The window holds one row per run.
     earlier_runs = Window.partitionBy("check_no").orderBy("run_name")
     of_suite = F.regexp_extract("run_name", r"\A[0-9]+-[0-9]+-(.*)", 1) == suite_name
-    return store.results.read().where(of_suite).select(
+    results = store.results.read().where(of_suite)
+    return results.select(
         "run_name",
         "check_no",
         "element_count",
@@ -76,18 +90,23 @@ def compare_runs(store: QualityStore, suite_name: str = PATIENT_SUITE.name) -> D
 
 def patients_quality_checkpoint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the patient suite and store one result per check."""
-    return check_patients(standardize_patients(spark, data_dir), QualityStore(Warehouse(spark, output_dir)))
+    return check_patients(standardize_patients(spark, data_dir), QualityStore(Warehouse(spark, output_dir))).results
 
 
 def patients_unexpected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the patient suite and list who breaks which check, with the offending value."""
+    patients = materialize(standardize_patients(spark, data_dir).select(*_CHECKED, "first_name", "last_name"))
+    run = check_patients(patients, QualityStore(Warehouse(spark, output_dir)), keep_rows=True)
+    return run.offending.select("check_no", "unexpected_value", "patient_id", "first_name", "last_name")
+
+
+def patients_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the patient suite, publish its page, and name the values that break each check most often."""
     store = QualityStore(Warehouse(spark, output_dir))
-    patients = standardize_patients(spark, data_dir).select(*_CHECKED, "first_name", "last_name")
-    run_name = name_run(PATIENT_SUITE.name)
-    store.save_suite(PATIENT_SUITE)
-    store.run(PATIENT_SUITE.name, patients, run_name, PATIENT_NAMES)
-    offending = store.keep_offending_rows(PATIENT_SUITE.name, patients, run_name, PATIENT_NAMES)
-    return offending.select("check_no", "unexpected_value", "patient_id", "first_name", "last_name")
+    run = check_patients(materialize(standardize_patients(spark, data_dir).select(*_CHECKED)), store, keep_rows=True)
+    values = materialize(commonest_values(run.offending))
+    publish_report(store, run.name, run.results, values)
+    return values
 
 
 def patients_gated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -35,6 +35,13 @@ PATIENTS_UNEXPECTED_ROWS = f"""
 SELECT check_no, value AS unexpected_value, patient_id, first_name, last_name FROM {_PATIENTS} WHERE fails
 """
 
+PATIENTS_QUALITY_REPORT = f"""
+SELECT check_no,
+       (row_number() OVER (PARTITION BY check_no ORDER BY count(*) DESC, unexpected_value))::INTEGER AS place,
+       unexpected_value, count(*) AS row_count
+FROM ({PATIENTS_UNEXPECTED_ROWS}) GROUP BY check_no, unexpected_value QUALIFY place <= 20
+"""
+
 PATIENTS_GATED_LOAD = f"""
 SELECT patient_id, social_security_number, passport_number,
        coalesce(string_agg(check_no, ',' ORDER BY check_no) FILTER (fails), '') AS failed_checks,

@@ -61,7 +61,8 @@ def count_repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def summary(source: str, rows: DataFrame) -> DataFrame:
         lowered = [F.lower(name) if name in ID_COLUMNS else named(name) for name in rows.columns]
-        groups = count_copies(rows).groupBy(*lowered).agg(F.sum("copies").alias("copies"), F.count("*").alias("spellings"))
+        spellings = count_copies(rows).groupBy(*lowered)
+        groups = spellings.agg(F.sum("copies").alias("copies"), F.count("*").alias("spellings"))
         return groups.select(
             F.lit(source).alias("source"),
             total("copies").alias("row_count"),

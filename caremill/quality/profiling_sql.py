@@ -3,8 +3,12 @@
 from caremill.sources.schemas import SOURCE_SCHEMAS
 
 _LINKS = [
-    *[(table, "patient", "patients", "patient_id") for table in ("symptoms", "medications", "conditions", "encounters")],
-    *[(table, "encounter", "encounters", "id") for table in ("medications", "conditions")],
+    ("symptoms", "patient", "patients", "patient_id"),
+    ("medications", "patient", "patients", "patient_id"),
+    ("conditions", "patient", "patients", "patient_id"),
+    ("encounters", "patient", "patients", "patient_id"),
+    ("medications", "encounter", "encounters", "id"),
+    ("conditions", "encounter", "encounters", "id"),
     ("patient_gender", "id", "patients", "patient_id"),
 ]
 

@@ -1,7 +1,8 @@
-"""Saved suites, and the results and offending rows of their runs."""
+"""Saved suites, and the results, offending rows and pages of their runs."""
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -12,7 +13,7 @@ from caremill.quality.checks import Renames, run_checks, unexpected_rows
 from caremill.quality.suites import Suite
 from caremill.sinks.table import Table
 from caremill.sinks.warehouse import Warehouse
-from caremill.storage import DocumentLog
+from caremill.storage import DocumentLog, write_new_file
 
 QUALITY_SCHEMA = "quality"
 # A run is named by its start time, followed by the suite's name.
@@ -63,6 +64,13 @@ class QualityStore:
         offending = unexpected_rows(rows, self.load_suite(suite_name).checks, renames)
         return self.offending_rows(suite_name).append(offending.select(F.lit(run_name).alias("run_name"), "*"), label)
 
+    def save_page(self, run_name: str, page: str) -> str:
+        """Keep the HTML page of a run in a file of its own, and return its path."""
+        name = f"{quote(run_name, safe='')}-{uuid.uuid4().hex[:8]}.html"
+        path = f"{self._warehouse.root}/{QUALITY_SCHEMA}/pages/{name}"
+        write_new_file(self._warehouse.spark, path, page)
+        return path
+
     def _versions(self, name: str) -> DocumentLog:
         folder = f"{self._warehouse.root}/{QUALITY_SCHEMA}/suites/{quote(name, safe='')}"
         return DocumentLog(self._warehouse.spark, folder)

@@ -44,7 +44,12 @@ class Table:
 
     def holds(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(commit["label"] == label for commit in self._log.read())
+        return self._labelled(label) is not None
+
+    def written(self, label: str | None) -> DataFrame | None:
+        """The rows of the write with this label, if it has finished."""
+        commit = self._labelled(label)
+        return None if commit is None else self._scan([commit])
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``. Returns the rows of this write as stored, which are cheap to read again."""
@@ -96,6 +101,9 @@ class Table:
             origins = {name: origins.get(name, number) for name in self._schema(commit).names}
         return origins
 
+    def _labelled(self, label: str | None) -> _Commit | None:
+        return next((commit for commit in self._log.read() if label is not None and commit["label"] == label), None)
+
     def _live_commits(self) -> list[_Commit]:
         commits = self._log.read()
         overwrites = [place for place, commit in enumerate(commits) if commit["mode"] == "overwrite"]
@@ -106,10 +114,9 @@ class Table:
         return self.spark.read.schema(self._schema(commits[-1])).parquet(*folders)
 
     def _write(self, rows: DataFrame, mode: str, label: str | None, keys: Sequence[str] = ()) -> _Commit:
+        if finished := self._labelled(label):
+            return finished
         commits = self._log.read()
-        for commit in commits:
-            if label is not None and commit["label"] == label:
-                return commit
         stored = self._schema(commits[-1]) if commits and mode != "overwrite" else StructType()
         commit = {
             "mode": mode,

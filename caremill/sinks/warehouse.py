@@ -18,6 +18,9 @@ class Target(Protocol):
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append all of ``rows`` or none, once per label; return them in a form cheap to reuse."""
 
+    def holds(self, name: str, label: str | None) -> bool:
+        """Whether a load with this label has finished in the table."""
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
 
@@ -41,6 +44,10 @@ class Warehouse:
         """Append to a presentation table, once per label, and return the rows as stored."""
         return self.table(name).append(rows, label)
 
+    def holds(self, name: str, label: str | None) -> bool:
+        """Whether a load with this label has finished in a presentation table."""
+        return self.table(name).holds(label)
+
     def read(self, name: str) -> DataFrame:
         """Read a presentation table."""
         return self.table(name).read()

@@ -25,6 +25,7 @@ class SourcePaths(NamedTuple):
 
     The first four are CSV and ``encounters`` is Parquet. ``conditions`` names Excel workbooks or,
     if it ends in ``.parquet``, a table that bundles many of them as ``file_id`` and ``content``.
+    ``multi_line`` tells whether a CSV field may hold a line break; see ``read_csv``.
     """
 
     patients: str
@@ -33,6 +34,7 @@ class SourcePaths(NamedTuple):
     medications: str
     conditions: str
     encounters: str
+    multi_line: bool = True
 
     @classmethod
     def in_folder(cls, folder: str) -> SourcePaths:
@@ -44,23 +46,17 @@ class SourcePaths(NamedTuple):
         )
 
 
-def extract(
-    spark: SparkSession,
-    paths: SourcePaths,
-    warehouse: Warehouse,
-    label: str | None = None,
-    multi_line: bool = True,
-) -> Sources:
+def extract(spark: SparkSession, paths: SourcePaths, warehouse: Warehouse, label: str | None = None) -> Sources:
     """Open the six sources. Unreadable workbooks are listed in the warehouse's quarantine.
 
     Raises ``FileNotFoundError``, naming every missing source, before anything is read.
-    ``multi_line`` is passed on to ``read_csv``.
     """
-    missing = [f"{name} ({path})" for name, path in paths._asdict().items() if not path_exists(spark, path)]
+    located = {name: getattr(paths, name) for name in Sources._fields}
+    missing = [f"{name} ({path})" for name, path in located.items() if not path_exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"The delivery lacks these sources: {', '.join(missing)}")
     text_sources = {
-        name: read_csv(spark, getattr(paths, name), schemas.SOURCE_SCHEMAS[name].names, multi_line)
+        name: read_csv(spark, located[name], schemas.SOURCE_SCHEMAS[name].names, paths.multi_line)
         for name in CSV_SOURCES
     }
     is_bundle = paths.conditions.rstrip("/").endswith(".parquet")

@@ -56,7 +56,8 @@ def parse_workbooks(files: DataFrame, schema: StructType, sheet: str = DEFAULT_S
                     records = []
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-    return files.select("file_id", "content").mapInArrow(decode, result)
+    # Decoding costs far more than moving the bytes, so the files are first dealt out to all tasks.
+    return files.select("file_id", "content").repartition("file_id").mapInArrow(decode, result)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

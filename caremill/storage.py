@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +29,13 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file. Fails rather than replace one that is there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
@@ -80,23 +88,16 @@ class DocumentLog:
             file_system, location = _locate(self._spark, self._next_path())
             if not file_system.exists(location):
                 return list(self._documents)
-            stream = file_system.open(location)
-            try:
+            with closing(file_system.open(location)) as stream:
                 self._documents.append(json.loads(stream.readAllBytes()))
-            finally:
-                stream.close()
 
     def add(self, document: dict[str, Any]) -> None:
         """Publish ``document`` under the next number, by renaming a finished draft."""
         self.read()
+        draft = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        write_new_file(self._spark, draft, json.dumps(document, indent=1))
         file_system, location = _locate(self._spark, self._next_path())
-        _, draft = _locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(document, indent=1).encode())
-        finally:
-            stream.close()
-        if file_system.exists(location) or not file_system.rename(draft, location):
+        if file_system.exists(location) or not file_system.rename(_locate(self._spark, draft)[1], location):
             raise FileExistsError(f"Another writer has published {self._next_path()}.")
         self._documents.append(document)
 

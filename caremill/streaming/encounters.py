@@ -28,7 +28,10 @@ def track_daily_volume(encounters: DataFrame, warehouse: Warehouse, every: str |
     """Keep the distinct encounters and the greatest claim per day and type; late rows count for their own day."""
     table = warehouse.table(DAILY_VOLUME)
     rows = encounters.dropna(subset=["id", "start"]).select(
-        F.lower("id").alias("encounter_id"), "start", F.lower("encounterclass").alias("encounter_type"), "total_claim_cost"
+        F.lower("id").alias("encounter_id"),
+        "start",
+        F.lower("encounterclass").alias("encounter_type"),
+        "total_claim_cost",
     )
     changes = group_with_batch_time(rows, "encounter_id", "start", "encounter_type").agg(
         is_new_group().cast("long").alias("encounter_count"),

@@ -29,7 +29,10 @@ NUMBERS = [
 ]
 AMOUNTS = ["2", "12.5", "25.00", "25.01", "25.02", "-3", "999999999999.99", "1234567890123", "$12.50", "1,204.00", " 5"]
 DOUBLES = [0.0, -0.0, -12.5, 0.5, 80_000.0, 2147483647.5, 2147483648.0, math.nan, math.inf, -math.inf]
-TEXTS = ["plain", "Plain", "plain ", "", " ", 'a "b", c', "back\\slash", "two\nlines", "é", "e\N{COMBINING ACUTE ACCENT}", "～", "😀", "nan"]
+TEXTS = [
+    *("plain", "Plain", "plain ", "", " ", 'a "b", c', "back\\slash", "two\nlines"),
+    *("é", "e\N{COMBINING ACUTE ACCENT}", "～", "😀", "nan"),
+]
 PATHOLOGIES = [
     *("Velmor syndrome", "VELMOR SYNDROME", "Post-viral (type 2)", "Post viral type 2", "St. Q's `fever`"),
     *("Élorv", "null", "", "Tal, zir", 'a "b"'),
@@ -39,6 +42,10 @@ BAD_PIECES = [
     *("Fever:99999999999", "Rash:2147483647", ":5", "a:1:Fever:80", "Cough:50"),
 ]
 CONDITION_CODES = [7, 12, 100, 4410, 4411, -3, 9_000_000_000]
+BIRTH_DATES = ["1960-05-05", "2005-12-31", "2006-01-01"]
+BUSY_PERIODS = [datetime(2019, 12, 20), datetime(2023, 11, 1), datetime(2023, 11, 1), datetime(2024, 11, 1)]
+BAD_LAST_LINES = ["", '"cut', 'a"b,c', '"a"b,c', ",,,", "\r"]
+BAD_SUITES = [None, "", "null", "[]", "{}", '{"expectations": {}}', '{"expectations": "[]"}', '{"expectations": [']
 
 
 class _Maker:
@@ -55,7 +62,7 @@ class _Maker:
 
     def time(self) -> datetime:
         """Times on a coarse grid, so that many lie exactly on or just off the edge of a window."""
-        origin = self.pick([datetime(2019, 12, 20), datetime(2023, 11, 1), datetime(2023, 11, 1), datetime(2024, 11, 1)])
+        origin = self.pick(BUSY_PERIODS)
         days = self.pick([0, 1, 7, 30, 31, 90]) + self.random.randrange(40)
         nudge = self.pick([0, 0, 0, 1e-6, -1e-6, 1, 9000, 43_200])
         return self.sometimes(0.02, datetime(1921, 3, 1), origin + timedelta(days=days, seconds=nudge))
@@ -83,7 +90,7 @@ class _Maker:
         return {
             **{name: self.pick(TEXTS) for name in schemas.PATIENTS.names},
             "patient_id": patient_id,
-            "birthdate": self.sometimes(0.1, self.pick(BAD_TIMES), self.pick(["1960-05-05", "2005-12-31", "2006-01-01"])),
+            "birthdate": self.sometimes(0.1, self.pick(BAD_TIMES), self.pick(BIRTH_DATES)),
             "deathdate": self.sometimes(0.4, self.text_time(self.time()), None),
             **{name: self.document(250) for name in ("ssn", "drivers", "passport")},
             **{name: self.name() for name in ("first", "last", "maiden")},
@@ -96,7 +103,8 @@ class _Maker:
 
     def symptom_report(self) -> Record:
         names = self.random.choices(["Rash", "Joint Pain", "Fatigue", "Fever"], k=self.random.randrange(7))
-        pieces = [self.sometimes(0.2, self.pick(BAD_PIECES), f"{name}:{self.pick([9, 10, 29, 30, 75])}") for name in names]
+        pairs = [f"{name}:{self.pick([9, 10, 29, 30, 75])}" for name in names]
+        pieces = [self.sometimes(0.2, self.pick(BAD_PIECES), pair) for pair in pairs]
         return {
             "patient": self.key("-p", 90),
             "gender": self.sometimes(0.1, "M", "F"),
@@ -109,6 +117,7 @@ class _Maker:
 
     def dispensing(self) -> Record:
         start = self.time()
+        reason = f"{self.pick(CONDITION_CODES)}{self.pick(['', '', '.0', '.00'])}"
         return {
             "start": self.text_time(start),
             "stop": self.text_time(self.later(start)),
@@ -119,7 +128,7 @@ class _Maker:
             "description": self.pick(TEXTS),
             **{name: self.pick(AMOUNTS[:2] * 5 + AMOUNTS) for name in ("base_cost", "dispenses")},
             "totalcost": self.pick(AMOUNTS),
-            "reasoncode": self.sometimes(0.2, self.pick(NUMBERS), f"{self.pick(CONDITION_CODES)}{self.pick(['', '', '.0', '.00'])}"),
+            "reasoncode": self.sometimes(0.2, self.pick(NUMBERS), reason),
             "reasondescription": self.pick(TEXTS),
         }
 
@@ -151,13 +160,12 @@ class _Maker:
         }
 
     def updates(self, records: list[Record]) -> list[Record]:
+        def extraction_time() -> datetime:
+            day = datetime(2025, 1, self.pick([1, 2, 5])) - timedelta(days=self.pick([0, 40]))
+            return day + timedelta(minutes=self.random.randrange(3), seconds=self.random.randrange(5))
+
         numbered = [
-            {
-                "update_id": number,
-                "extracted_at": datetime(2025, 1, self.pick([1, 2, 5]), 0, self.random.randrange(3), self.random.randrange(5))
-                - timedelta(days=self.pick([0, 40])),
-                **record,
-            }
+            {"update_id": number, "extracted_at": extraction_time(), **record}
             for number, record in enumerate(self.soiled(records))
         ]
         return self.random.sample(numbered, len(numbered)) + numbered[::7]
@@ -171,7 +179,7 @@ class _Maker:
         for record in [*(self.dispensing() for _ in range(5)), *self.random.sample(resent, 3)]:
             values = [record.get(name) for name in header]
             writer.writerow(self.sometimes(0.2, self.pick([values[:4], [*values, "more"], []]), values))
-        return self.pick(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text.getvalue() + self.pick(["", '"cut', 'a"b,c', '"a"b,c', ",,,", "\r"])
+        return self.pick(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text.getvalue() + self.pick(BAD_LAST_LINES)
 
     def condition_workbook(self) -> bytes:
         rows = [["CODE", "PATIENT", "START"]]
@@ -194,10 +202,7 @@ SUITES = [
     ("Patients", _suite(_entry("unique", "SSN"))),
     (None, _suite(_entry("unique", "SSN"))),
     ("symptoms", _suite()),
-    *[
-        ("symptoms", text)
-        for text in (None, "", "null", "[]", "{}", '{"expectations": {}}', '{"expectations": "[]"}', '{"expectations": [')
-    ],
+    *[("symptoms", text) for text in BAD_SUITES],
     ("symptoms", "{'expectations': []}"),
     ("symptoms", _suite(_entry("not_null", "PATIENT")) + " and more"),
     ("symptoms", _suite(_entry("not_null", "PATIENT"))[:-1] + ', "meta": 1, "meta": 2}'),
@@ -209,7 +214,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
     make = _Maker(seed)
     ids = [f"{number:x}-p" for number in range(80)]
     medications = make.soiled([make.dispensing() for _ in range(400)])
-    files = [None, "", "START", 'START,"STOP\n1,2', "\nSTART\n1", *(make.medication_file(medications) for _ in range(12))]
+    files = [None, "", "START", 'START,"STOP\n1,2', "\nSTART\n1"]
+    files += [make.medication_file(medications) for _ in range(12)]
     workbooks = [None, b"PK cut off", workbook({"Other": ""}), *(make.condition_workbook() for _ in range(5))]
     return {
         "patients": make.soiled([make.patient(make.pick([each, each.upper()])) for each in ids[::-1] + ids[:20]]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
@@ -52,6 +53,15 @@ def write_tables(folder: Path, tables: Mapping[str, Records]) -> str:
     return str(folder)
 
 
+def csv_text(name: str, records: Records) -> str:
+    """The records as a delivered CSV file of the raw table ``name``, with an upper-case header."""
+    text = io.StringIO()
+    writer = csv.writer(text)
+    writer.writerow(map(str.upper, TABLE_SCHEMAS[name].names))
+    writer.writerows(record.values() for record in arrow_table(name, records).to_pylist())
+    return text.getvalue()
+
+
 def sheet_xml(rows: Sequence[Sequence[Any]], shared: list[str] | None = None) -> str:
     """The ``<row>`` elements of a sheet. Text is inline, or is added to ``shared`` if that is given."""
 
