@@ -104,6 +104,12 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     )
 
 
+def partitions_for(spark: SparkSession, output_rows: float) -> int:
+    """The tasks for a step that turns few rows into many, which Spark would size by its input."""
+    needed = math.ceil(output_rows / (_rows_per_slice(spark) * SLICES_PER_TASK))
+    return min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
+
+
 def _rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
@@ -114,11 +120,6 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _partitions_for(spark: SparkSession, output_rows: float) -> int:
-    needed = math.ceil(output_rows / (_rows_per_slice(spark) * SLICES_PER_TASK))
-    return min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
-
-
 def _key_sizes(sides: Sequence[DataFrame], keys: Sequence[str], weight: int = 1) -> DataFrame:
     """Per key: its rows on each side (``_sizes``) and the rows that joining them gives (``_work``)."""
     tagged = stack(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides))
@@ -209,7 +210,7 @@ def _multiplying_join(
     """
     spark = sides[0].sparkSession
     grids = _grids(spark, hot, len(sides))
-    partitions = _partitions_for(spark, output_rows)
+    partitions = partitions_for(spark, output_rows)
     if grids is None:
         shuffled = [side.repartition(partitions, *keys).hint("merge") for side in sides]
         return reduce(lambda joined, side: join_on(joined, side, keys, how), shuffled)

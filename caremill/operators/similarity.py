@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.operators.frames import stack
-from caremill.operators.joins import lookup, skew_join
+from caremill.operators.joins import lookup, partitions_for, skew_join
 from caremill.storage import materialize
 
 MAX_EDITS = 2
@@ -87,10 +87,12 @@ def _deletion_keyed(texts: DataFrame) -> DataFrame:
     def without(text: Column, place: Column) -> Column:
         return F.overlay(text, F.lit(""), place, 1)
 
-    # A place beyond the end deletes nothing.
     first, length = F.col("first"), F.length("text")
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
+    key_count = texts.agg(F.sum(length * length / 2)).first()[0]
+    # A place beyond the end deletes nothing.
+    return materialize(
+        texts.repartition(partitions_for(texts.sparkSession, key_count), *texts.columns)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
         .withColumn("shortened", without(F.col("text"), first))
         .withColumn("second", F.explode(F.sequence(first, F.greatest(first, length))))
         .select(*texts.columns, F.xxhash64(without(F.col("shortened"), F.col("second"))).alias("key"))
@@ -98,7 +100,9 @@ def _deletion_keyed(texts: DataFrame) -> DataFrame:
 
 
 def _verified(probes: DataFrame, stored: DataFrame, block: Sequence[str]) -> DataFrame:
-    candidates = skew_join(probes, stored.withColumnRenamed("text", "other"), [*block, "key"], "inner")
+    # Spark takes an exploded table to be as small as its source, and must not broadcast one for that.
+    others = stored.withColumnRenamed("text", "other").hint("merge")
+    candidates = skew_join(probes.hint("merge"), others, ["key", *block], "inner")
     return (
         candidates.where(F.col("text") != F.col("other"))
         .select(

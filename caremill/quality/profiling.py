@@ -57,17 +57,30 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, the rows that repeat an earlier one: as delivered, and with ids in lower case."""
+    """Per table, the rows that repeat an earlier one: as delivered, and with ids in lower case.
+
+    Only rows with a capital in an id need to be told apart by spelling first. All others are
+    shuffled once for both counts.
+    """
 
     def summary(source: str, rows: DataFrame) -> DataFrame:
-        lowered = [F.lower(name) if name in ID_COLUMNS else named(name) for name in rows.columns]
-        spellings = count_copies(rows).groupBy(*lowered)
-        groups = spellings.agg(F.sum("copies").alias("copies"), F.count("*").alias("spellings"))
+        lowered = {name: F.lower(name) for name in rows.columns if name in ID_COLUMNS}
+        is_lower = F.array(*lowered).eqNullSafe(F.array(*lowered.values()))
+        respelt = count_copies(rows.where(~is_lower)).withColumns(lowered)
+        lower_rows = F.count_if(F.isnull("copies"))
+        groups = (
+            stack([rows.where(is_lower), respelt])
+            .groupBy(*map(named, rows.columns))
+            .agg(
+                (lower_rows + total("copies")).alias("rows"),
+                (F.least(lower_rows, F.lit(1)) + F.count("copies")).alias("spellings"),
+            )
+        )
         return groups.select(
             F.lit(source).alias("source"),
-            total("copies").alias("row_count"),
-            (total("copies") - total("spellings")).alias("duplicate_rows"),
-            (total("copies") - F.count("*")).alias("duplicate_rows_lower_ids"),
+            total("rows").alias("row_count"),
+            (total("rows") - total("spellings")).alias("duplicate_rows"),
+            (total("rows") - F.count("*")).alias("duplicate_rows_lower_ids"),
         )
 
     return stack(summary(source, rows) for source, rows in tables.items())

@@ -27,6 +27,13 @@ LEDGER_TABLE = "load_ledger"
 STAGING_ATTEMPTS = 3
 ROWS_PER_REQUEST = 5_000
 
+# A trial database ends with the application, so it need not wait for the disk.
+_DERBY_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.checkpointInterval": str(128 << 20),
+}
+
 
 class Database:
     """The tables of ``schema`` in the database at ``url``. Absent tables and columns are created.
@@ -198,8 +205,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"An embedded database only serves a local session; set {SETTINGS_PREFIX}url.")
     url = f"jdbc:derby:{folder.path}/database"
     system, manager = spark._jvm.java.lang.System, spark._jvm.java.sql.DriverManager
-    if system.getProperty("derby.stream.error.file") is None:
-        system.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    for name, value in {**_DERBY_SETTINGS, "derby.stream.error.file": f"{folder.path}/derby.log"}.items():
+        if system.getProperty(name) is None:
+            system.setProperty(name, value)
     database = _Derby(spark, f"{url};create=true", connections=4)
     database._execute(f"CREATE SCHEMA {database.schema}")
     try:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,15 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a small JSON file. Raises ``FileNotFoundError`` if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no file {path}.")
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
@@ -65,10 +75,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, outlives any executor, and has a true size for join planning.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _save(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for jobs that never end: the table is removed when the block is left."""
+    folder = scratch_folder(spark)
+    try:
+        yield _save(spark, rows, folder)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _save(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 class DocumentLog:
@@ -84,12 +108,10 @@ class DocumentLog:
 
     def read(self) -> list[dict[str, Any]]:
         """Return all documents, oldest first. Only those not seen before are fetched."""
-        while True:
-            file_system, location = _locate(self._spark, self._next_path())
-            if not file_system.exists(location):
-                return list(self._documents)
-            with closing(file_system.open(location)) as stream:
-                self._documents.append(json.loads(stream.readAllBytes()))
+        with suppress(FileNotFoundError):
+            while True:
+                self._documents.append(read_document(self._spark, self._next_path()))
+        return list(self._documents)
 
     def add(self, document: dict[str, Any]) -> None:
         """Publish ``document`` under the next number, by renaming a finished draft."""

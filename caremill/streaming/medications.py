@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caremill.functions.numbers import floor_div
 from caremill.functions.times import epoch_day, parse_time
 from caremill.plans.standardize import standard_medications
 from caremill.sinks.warehouse import Warehouse
-from caremill.streaming.runner import first_arrivals, start_job
+from caremill.streaming.runner import first_arrivals, start_load, thin_copies
 
 MEDICATIONS = "medications"
 ENCOUNTER_MEDICATIONS = "encounter_medications"
 
+MATCH_WINDOW = timedelta(hours=24)
+# An encounter is kept under two periods only if its window crosses from one into the next.
+_DAYS_PER_PERIOD = 4
+
 
 def load_medications(medications: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Standardise arriving rows and append each distinct one once, however late a repeat comes."""
-    fresh = first_arrivals(standard_medications(medications))
-    return start_job(MEDICATIONS, fresh, warehouse.table(MEDICATIONS).append, warehouse, every)
+    return start_load(MEDICATIONS, first_arrivals(standard_medications(medications)), warehouse, every)
 
 
 def match_medications(
@@ -28,31 +32,29 @@ def match_medications(
 ) -> StreamingQuery:
     """Store each encounter with every medication of its own that starts within 24 hours of it.
 
-    Either side may arrive first. The join is on the encounter and the day, so the refills of a much
-    used encounter id spread over many keys.
+    Either side may arrive first. The join is on the encounter and a period of a few days, so the
+    refills of a much used encounter id spread over many keys.
     """
+
+    def period(time: Column) -> Column:
+        return floor_div(epoch_day(time), _DAYS_PER_PERIOD)
+
     began, started = F.col("encounter_start"), F.col("medication_start")
-    visits = (
-        encounters.select(F.lower("id").alias("encounter_id"), F.col("start").alias("encounter_start"))
-        .dropna()
-        .dropDuplicates()
-        .withColumn("day", F.explode(F.array(epoch_day(began), epoch_day(began) + 1)))
-    )
-    given = (
-        medications.select(
-            F.lower("encounter").alias("encounter_id"),
-            F.col("code").alias("medication_code"),
-            parse_time("start").alias("medication_start"),
-        )
-        .dropna(subset=["encounter_id", "medication_start"])
-        .dropDuplicates()
-        .withColumn("day", epoch_day(started))
-    )
+    visits = encounters.select(F.lower("id").alias("encounter_id"), F.col("start").alias("encounter_start")).dropna()
+    given = medications.select(
+        F.lower("encounter").alias("encounter_id"),
+        F.col("code").alias("medication_code"),
+        parse_time("start").alias("medication_start"),
+    ).dropna(subset=["encounter_id", "medication_start"])
+    periods = F.explode(F.sequence(period(began), period(began + MATCH_WINDOW)))
     wait = started - began
     matches = (
-        visits.join(given, ["encounter_id", "day"])
-        .where(wait.between(timedelta(0), timedelta(hours=24)))
-        .select("encounter_id", began, "medication_code", started, wait.cast("long").alias("wait_seconds"))
+        thin_copies(visits)
+        .withColumn("period", periods)
+        .join(thin_copies(given).withColumn("period", period(started)), ["encounter_id", "period"])
+        .where(wait.between(timedelta(0), MATCH_WINDOW))
+        .select("encounter_id", began, "medication_code", started)
+        .dropDuplicates()
+        .withColumn("wait_seconds", wait.cast("long"))
     )
-    table = warehouse.table(ENCOUNTER_MEDICATIONS)
-    return start_job(ENCOUNTER_MEDICATIONS, matches, table.append, warehouse, every, output_mode="append")
+    return start_load(ENCOUNTER_MEDICATIONS, matches, warehouse, every, output_mode="append")

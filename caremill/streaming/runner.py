@@ -16,14 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from caremill.session import session_settings
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.schemas import TABLE_SCHEMAS
+from caremill.storage import materialized
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one store per partition in this format, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 BATCH_TIME = "_batch_time"
+COPY_LANES = 64
+
+Store = Callable[[DataFrame, str], None]
 
 
 def read_arrivals(spark: SparkSession, table: str, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -52,33 +60,56 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row at least once and at most ``COPY_LANES`` times, as input to a join of streams.
+
+    Spark allows no aggregation before such a join. Copies are dropped lane by lane instead, so that
+    a flood of one row is shared between many tasks.
+    """
+    return stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES).dropDuplicates().drop("_lane")
+
+
 def start_job(
-    name: str,
-    changes: DataFrame,
-    store: Callable[[DataFrame, str], object],
-    warehouse: Warehouse,
-    every: str | None = None,
-    output_mode: str = "update",
+    name: str, changes: DataFrame, store: Store, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Pass each batch of ``changes`` to ``store(rows, label)``, resuming where the job last stopped.
 
-    Tables ignore a label that they already hold, so a batch that is replayed after a failure is
-    stored once. The job runs at the interval ``every``, such as ``"1 minute"``; without one it works
-    off what has arrived and ends.
+    The batch is saved first, so ``store`` may read it often without touching the state again. Tables
+    ignore a label that they already hold, so a batch that is replayed after a failure is stored once.
+    The job runs at the interval ``every``, such as ``"1 minute"``; without one it works off what has
+    arrived and ends.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
-        # The state only advances if the batch is computed in full, even when nothing is left to store.
-        batch.persist().count()
-        try:
-            store(batch, f"{name}/{number}")
-        finally:
-            batch.unpersist()
+    def save_and_store(batch: DataFrame, label: str) -> None:
+        with materialized(warehouse.spark, batch) as rows:
+            store(rows, label)
+
+    return _start(name, changes, save_and_store, warehouse, every, "update")
+
 
+def start_load(
+    name: str, rows: DataFrame, warehouse: Warehouse, every: str | None = None, output_mode: str = "update"
+) -> StreamingQuery:
+    """Like ``start_job`` for a job that only appends: batches go straight to the table ``name``."""
+    table = warehouse.table(name)
+
+    def append(batch: DataFrame, label: str) -> None:
+        if table.holds(label):
+            # The state only advances if the batch is computed in full, even when it is stored already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, label)
+
+    return _start(name, rows, append, warehouse, every, output_mode)
+
+
+def _start(
+    name: str, stream: DataFrame, store: Store, warehouse: Warehouse, every: str | None, output_mode: str
+) -> StreamingQuery:
     writer = (
-        changes.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
-        .foreachBatch(handle)
+        .foreachBatch(lambda batch, number: store(batch, f"{name}/{number}"))
     )
-    with session_settings(changes.sparkSession, STATE_SETTINGS):
+    with session_settings(stream.sparkSession, STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -72,6 +72,17 @@ def test_either_side_of_a_match_may_arrive_first(deliver, warehouse):
     assert_same_rows(matches, [("e1", "last", 86_400), ("e2", None, 5)])
 
 
+def test_copies_in_many_files_give_one_match_on_every_day(spark, tmp_path, deliver, warehouse):
+    starts = [NOON + timedelta(days=day) for day in range(9)]
+    visits = [{"id": "e", "start": start} for start in starts]
+    given = [{"encounter": "e", "start": f"{start + timedelta(days=1):%Y-%m-%d}"} for start in starts]
+    for table, records in {"encounters": visits, "medications": given}.items():
+        raw(spark, table, records * 6).repartition(3).write.parquet(str(tmp_path / table))
+    deliver(medications.match_medications, encounters=[], medications=[])
+    matches = warehouse.read(medications.ENCOUNTER_MEDICATIONS).select("encounter_start", "wait_seconds")
+    assert_same_rows(matches, [(start, 43_200) for start in starts])
+
+
 def test_an_older_update_never_overwrites_a_newer_one(deliver, warehouse):
     first = [update(1, 5, patient_id="A", first="New1"), update(2, 5, patient_id="b", address="Here"), update(3, 5)]
     deliver(patients.upsert_patients, patient_updates=first)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from caremill.operators.frames import constant_table
 from caremill.session import session_settings
 from caremill.sinks import table as table_module
-from caremill.storage import SHARED_FOLDER_SETTING, DocumentLog, materialize, shared_folder, write_new_file
+from caremill.storage import (
+    SHARED_FOLDER_SETTING,
+    DocumentLog,
+    materialize,
+    materialized,
+    shared_folder,
+    write_new_file,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -100,6 +107,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert_same_rows(saved, [(0,), (1,), (2,)])
 
 
+def test_a_table_for_one_block_is_gone_afterwards_even_after_a_failure(spark):
+    with pytest.raises(KeyError), materialized(spark, spark.range(3)) as saved:
+        files = [Path(urlparse(file).path) for file in saved.inputFiles()]
+        assert_same_rows(saved, [(0,), (1,), (2,)])
+        raise KeyError
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
