@@ -1,4 +1,4 @@
-"""What happens to patients after a diagnosis: treatment, follow-up and survival.
+"""How often a diagnosis is made, and what follows it: treatment, follow-up and survival.
 
 A case is one patient with one condition code. Its onset is the day of their earliest such diagnosis.
 Even a shared account has no more cases than there are codes, so cases join on the patient unsplit.
@@ -20,9 +20,10 @@ from caremill.sources.tables import Sources, read_sources, read_tables
 from caremill.storage import materialize
 
 ADULT_AGE = 18
+DAYS_PER_YEAR = 365.25
 TREATMENT_WINDOW_DAYS = 30
 FOLLOW_UP_WINDOW_DAYS = 90
-STUDY_END = date(2024, 12, 31)
+STUDY_START, STUDY_END = date(2020, 1, 1), date(2024, 12, 31)
 # The criteria of a study cohort. Each includes all those before it.
 CRITERIA = ("diagnosed", "registered", "adult", "treated", "followed_up")
 
@@ -52,11 +53,12 @@ def treatments(medications: DataFrame) -> DataFrame:
 
 
 def lifespans(patients: DataFrame) -> DataFrame:
-    """One row per registered patient: their earliest valid ``birth_year`` and latest valid date of ``death``."""
+    """One row per registered patient: their earliest valid ``birth``, its year, and their latest valid ``death``."""
     return (
         patients.dropna(subset="patient_id")
         .groupBy(patient_key("patient_id"))
-        .agg(F.min(F.year(parse_time("birthdate"))).alias("birth_year"), F.max(parse_date("deathdate")).alias("death"))
+        .agg(F.min(parse_time("birthdate")).cast("date").alias("birth"), F.max(parse_date("deathdate")).alias("death"))
+        .withColumn("birth_year", F.year("birth"))
     )
 
 
@@ -122,6 +124,41 @@ def survival_curves(conditions: DataFrame, patients: DataFrame, study_end: date
     )
 
 
+def incidence(
+    conditions: DataFrame, patients: DataFrame, study_start: date = STUDY_START, study_end: date = STUDY_END
+) -> DataFrame:
+    """Per code and year with new cases: how many there were per 1,000 years that patients spent at risk.
+
+    A patient with a valid birth date is at risk on each day of their life within the study, up to and
+    including that of onset. The days of all patients are summed once, and each code subtracts those
+    of its own cases after onset, so patients are never paired with codes that they do not have.
+    """
+    year, first, last, onset = F.col("year"), F.col("first_day"), F.col("last_day"), F.col("onset")
+    years = F.explode(F.lit(list(range(study_start.year, study_end.year + 1))))
+    lived = {
+        "first_day": F.greatest("birth", F.lit(study_start), F.make_date(year, F.lit(1), F.lit(1))),
+        "last_day": F.least("death", F.lit(study_end), F.make_date(year, F.lit(12), F.lit(31))),
+    }
+
+    def by_year(lives: DataFrame) -> DataFrame:
+        return lives.withColumn("year", years).withColumns(lived).where(first <= last)
+
+    born = lifespans(patients).dropna(subset="birth")
+    everyone = by_year(born).groupBy("year").agg(F.sum(F.datediff(last, first) + 1).alias("days_lived"))
+    days_after_onset = F.greatest(F.datediff(last, F.greatest(onset, first - 1)), F.lit(0))
+    diagnosed = (
+        by_year(cases(conditions).join(born, "patient_id"))
+        .groupBy("code", "year")
+        .agg(F.count_if(onset.between(first, last)).alias("new_cases"), F.sum(days_after_onset).alias("days_ill"))
+        .where(F.col("new_cases") > 0)
+    )
+    return (
+        diagnosed.join(everyone, "year")
+        .select("code", "year", "new_cases", (F.col("days_lived") - F.col("days_ill")).alias("days_at_risk"))
+        .withColumn("cases_per_1000_years", 1000 * DAYS_PER_YEAR * F.col("new_cases") / F.col("days_at_risk"))
+    )
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a study cohort for every condition, and count the cases left after each criterion."""
     screened = materialize(screen_cases(read_sources(spark, data_dir)))
@@ -138,3 +175,8 @@ def time_to_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_after_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give survival curves from the onset of each condition."""
     return survival_curves(*read_tables(spark, data_dir, "conditions", "patients"))
+
+
+def condition_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the yearly rate of new cases of each condition, from 2020 to 2024."""
+    return incidence(*read_tables(spark, data_dir, "conditions", "patients"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caremill.functions.names import patient_key
 from caremill.functions.numbers import finite
 from caremill.functions.times import parse_time
-from caremill.operators.frames import as_rows, stack
+from caremill.operators.frames import as_rows, stack_named
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.tables import read_sources, read_table
 
@@ -70,7 +70,7 @@ def heavy_patients(tables: Mapping[str, DataFrame], share: float = 0.005) -> Dat
 
     Estimates never fall short, so no such id is missed; one just below the share may appear too.
     """
-    ids = stack(rows.select(F.lit(source).alias("source"), patient_key()).dropna() for source, rows in tables.items())
+    ids = stack_named({source: rows.select(patient_key()).dropna() for source, rows in tables.items()}, "source")
     tracked, most_reported = F.lit(TRACKED_IDS), F.lit(min(math.ceil(2 / share), TRACKED_IDS))
     sketches = (
         ids.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from caremill.functions.aggregates import total
 from caremill.functions.names import named, patient_key
 from caremill.functions.numbers import parse_amount, percent
-from caremill.functions.times import epoch_day, parse_time
+from caremill.functions.times import epoch_day, first_of_month, parse_time
 from caremill.operators.duplicates import count_copies
 from caremill.operators.intervals import merge_day_spans, overlap_depth
+from caremill.sinks.warehouse import QUALITY_SCHEMA, Warehouse
 from caremill.sources.tables import read_table
 from caremill.storage import materialize
 
@@ -73,7 +74,7 @@ def monthly_trend(medications: DataFrame) -> DataFrame:
     so_far = Window.orderBy("month")
     return (
         clean_medications(medications)
-        .groupBy("description", F.trunc(F.col("start").cast("date"), "month").alias("month"))
+        .groupBy("description", first_of_month("start").alias("month"))
         .count()
         .dropna()
         .withColumn("is_new", F.col("month") == first_month)
@@ -164,11 +165,12 @@ def deduplicate_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_medications(read_table(spark, data_dir, "medications"))
 
 
-def medications_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the points of the chart of distinct medications over time, and log the repeats removed."""
+def medications_over_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the points of the chart of distinct medications over time, and store the count of repeats removed."""
     points = materialize(start_points(read_table(spark, data_dir, "medications")))
-    repeats = points.agg(total("repeats_before"), total("repeats_after")).first()
-    log.info("Repeated medication rows: %d before their removal, %d after", *repeats)
+    repeats = points.agg(*[total(name).alias(name) for name in ("repeats_before", "repeats_after")])
+    stored = Warehouse(spark, output_dir).table("medication_repeats", QUALITY_SCHEMA).overwrite(repeats)
+    log.info("Repeated medication rows: %d before their removal, %d after", *stored.first())
     return points.select("description", "start_time", "record_count").dropna()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremill.functions.aggregates import nulls_last
 from caremill.functions.numbers import ceil_div, percent
 from caremill.operators.duplicates import count_copies, duplicate_summary, keep_least
+from caremill.operators.frames import row_count
 from caremill.operators.ordered import Ordering
 from caremill.plans.standardize import standardize_patients
 
@@ -48,7 +49,7 @@ def share_by_race_and_sex(patients: DataFrame) -> DataFrame:
 
     Duplicates leave the denominator only, so with any of them the percentages exceed 100.
     """
-    persons = patients.select(*PERSON_KEYS).distinct().agg(F.count("*")).scalar()
+    persons = row_count(patients.select(*PERSON_KEYS).distinct())
     label = F.concat_ws(" - ", *[F.coalesce(name, F.lit("None")) for name in STRATUM])
     counts = patients.groupBy(*STRATUM).agg(F.count("*").alias("patient_count"))
     return counts.select("*", percent("patient_count", persons).alias("percentage"), label.alias("label"))

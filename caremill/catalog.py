@@ -8,11 +8,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caremill.analytics import cohorts, conditions, encounters, estimates, identity, medications, patients, symptoms
+from caremill.analytics import (
+    cohorts,
+    conditions,
+    duplicates,
+    encounters,
+    estimates,
+    identity,
+    indications,
+    medications,
+    patients,
+    symptoms,
+)
 from caremill.models import cost, demand, linkage, matching, pathology, readmission
-from caremill.plans import daily, history, incremental, standardize, summaries, wide
+from caremill.plans import daily, history, incremental, standardize, summaries, timeline, wide
 from caremill.plans import symptoms as symptom_tables
-from caremill.quality import audits, profiling, stored_suites
+from caremill.quality import audits, drift, profiling, stored_suites
 from caremill.quality import encounters as encounter_audits
 from caremill.quality import patients as patient_checks
 from caremill.sources import deliveries
@@ -36,6 +47,7 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         wide.wide_table_fanout,
         summaries.patient_summary_table,
         summaries.encounter_wide_table,
+        timeline.patient_timeline,
         daily.load_presentation_database,
     ],
     "Later deliveries": [
@@ -53,6 +65,7 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         patient_checks.patients_gated_load,
         patient_checks.validation_history,
         stored_suites.run_stored_suites,
+        stored_suites.suggested_checks,
     ],
     "Profiles and audits": [
         profiling.column_profile,
@@ -60,12 +73,15 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         profiling.referential_integrity,
         profiling.integer_cast_losses,
         profiling.code_dictionary,
+        drift.value_formats,
+        drift.delivery_drift,
         audits.shared_ssn_report,
         audits.demographic_conflicts,
         audits.event_date_violations,
         audits.symptom_string_audit,
         audits.encounter_cost_outliers,
         encounter_audits.rebilled_encounters,
+        encounter_audits.encounter_restatements,
         encounter_audits.double_booked_stays,
         encounter_audits.misattributed_events,
     ],
@@ -73,6 +89,8 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         patients.distinct_patient_count,
         patients.duplicate_patient_groups,
         patients.deduplicate_patients,
+        duplicates.duplicate_key_comparison,
+        duplicates.retired_patient_ids,
         patients.race_sex_distribution,
         patients.stratified_patient_sample,
         identity.similar_patient_pairs,
@@ -84,6 +102,7 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         conditions.condition_prevalence,
         conditions.comorbidity_pairs,
         conditions.frequent_condition_sets,
+        cohorts.condition_incidence,
         cohorts.cohort_attrition,
         cohorts.time_to_treatment,
         cohorts.survival_after_onset,
@@ -97,6 +116,8 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         medications.medication_episodes,
         medications.concurrent_medications,
         medications.medication_spend_by_payer,
+        indications.medication_reason_audit,
+        indications.treatment_pathways,
     ],
     "Encounters": [
         encounters.readmission_rates,

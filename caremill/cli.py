@@ -1,4 +1,4 @@
-"""The command line: the daily job, single batch jobs, and streaming jobs.
+"""The command line: the daily job, check suites, single batch jobs, and streaming jobs.
 
 The master, the shared folder and a target database come from Spark's own settings, so the same
 commands run on one machine and through ``spark-submit``.
@@ -14,11 +14,16 @@ from datetime import date
 
 from caremill.catalog import BATCH_JOBS, STREAM_JOBS
 from caremill.plans.daily import ChecksFailed, run_daily_job
+from caremill.quality.report import commonest_values, publish_report
+from caremill.quality.store import QualityStore
+from caremill.quality.suites import Suite
 from caremill.session import build_session
 from caremill.sinks.database import Database
 from caremill.sinks.warehouse import Warehouse
+from caremill.sources.delimited import read_csv
 from caremill.sources.extract import SourcePaths
 from caremill.sources.tables import read_tables
+from caremill.storage import materialize, read_document
 from caremill.streaming.runner import read_arrivals
 
 log = logging.getLogger(__name__)
@@ -49,9 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--warehouse", required=True, help="folder for tables, check results and quarantine")
     daily.add_argument("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
     daily.add_argument("--stop-on-failed-checks", action="store_true", help="load nothing if a check fails")
-    daily.add_argument("--single-line", action="store_true", help="no CSV field spans lines, so files can be split")
     daily.set_defaults(command=_daily)
 
+    check = commands.add_parser("check", help="run a suite of checks on one table; fails if a check does")
+    check.add_argument("--suite", required=True, help="JSON file with the suite")
+    check.add_argument("--table", required=True, help="file or folder to check: CSV if it ends in .csv, else Parquet")
+    check.add_argument("--warehouse", required=True, help="folder for the results, the offending rows and the page")
+    check.set_defaults(command=_check)
+
     run = commands.add_parser("run", help="run one batch job on a folder of raw tables")
     run.add_argument("job", choices=_BATCH_JOBS, metavar="JOB", help="a batch job; see the list command")
     run.add_argument("--data", required=True, help="folder with a <table>.parquet for each raw table")
@@ -66,17 +76,40 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '1 minute'; by default, catch up and end")
     stream.set_defaults(command=_stream)
 
+    compact = commands.add_parser("compact", help="rewrite a table of many small writes as one; stop its writer first")
+    compact.add_argument("table", help="a table of the presentation layer")
+    compact.add_argument("--warehouse", required=True, help="folder that holds the table")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
     return parser
 
 
 def _daily(options: argparse.Namespace) -> None:
     spark = build_session(f"caremill daily {options.date}")
-    paths = SourcePaths.in_folder(options.landing)._replace(multi_line=not options.single_line)
+    paths = SourcePaths.in_folder(options.landing)
     warehouse, database = Warehouse(spark, options.warehouse), Database.from_settings(spark)
     run_daily_job(paths, warehouse, options.date, database, options.stop_on_failed_checks).show(truncate=False)
 
 
+def _check(options: argparse.Namespace) -> None:
+    spark = build_session("caremill check")
+    suite = Suite.from_document(read_document(spark, options.suite))
+    is_csv = options.table.rstrip("/").endswith(".csv")
+    rows = materialize(read_csv(spark, options.table)) if is_csv else spark.read.parquet(options.table)
+    store = QualityStore(Warehouse(spark, options.warehouse))
+    store.save_suite(suite)
+    run = store.run(suite.name, rows, keep_rows=True)
+    page = publish_report(store, run.name, run.results, commonest_values(run.offending))
+    run.results.orderBy("check_no").show(len(suite.checks), truncate=False)
+    if not run.passed():
+        raise ChecksFailed(f"{options.table} failed checks; see {page}")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    Warehouse(build_session("caremill compact"), options.warehouse).table(options.table).compact()
+
+
 def _run(options: argparse.Namespace) -> None:
     job = _BATCH_JOBS[options.job]
     stores = "output_dir" in inspect.signature(job).parameters

@@ -36,3 +36,8 @@ def epoch_micros(time: Column | str) -> Column:
 def epoch_day(time: Column | str) -> Column:
     """Calendar days from the start of 1970 to a date or zone-less time."""
     return F.unix_date(as_column(time).cast("date"))
+
+
+def first_of_month(time: Column | str) -> Column:
+    """The first day of the month of a date or zone-less time."""
+    return F.trunc(as_column(time).cast("date"), "month")

@@ -41,6 +41,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Like ``stack``, behind a first ``column`` that holds the name of each row's frame."""
+    return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows as an expression, for use within the plan of another frame."""
+    return rows.agg(F.count("*")).scalar()
+
+
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns each input row into one row per record of columns or constants."""
     structs = [

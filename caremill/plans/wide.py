@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caremill.functions.names import patient_key
 from caremill.functions.numbers import percent
-from caremill.operators.frames import rename_columns, stack
+from caremill.operators.frames import rename_columns, stack_named
 from caremill.operators.joins import fan_out_join
 from caremill.plans import standardize
 from caremill.plans.symptoms import PROFILE_KEYS, profile
@@ -64,7 +64,7 @@ def fanout(sources: Sources) -> DataFrame:
     patient_rows = F.col("registrations") * factor("gender_rows")
     wide_rows = patient_rows * factor("condition_rows") * factor("medication_rows") * factor("symptom_groups")
     counts = (
-        stack(rows.withColumn("side", F.lit(side)) for side, rows in ids.items())
+        stack_named(ids, "side")
         .groupBy("patient_id")
         .agg(*[F.count_if(F.col("side") == side).alias(side) for side in ids])
         .where(F.col("registrations") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.functions.aggregates import sorted_set, total
@@ -16,6 +16,7 @@ from caremill.operators.frames import as_rows, stack
 from caremill.operators.joins import lookup
 from caremill.operators.ordered import quantile, value_places
 from caremill.plans.symptoms import SYMPTOM_COLUMNS
+from caremill.plans.timeline import care_events
 from caremill.sources.tables import Sources, read_sources, read_table, read_tables
 from caremill.storage import materialize
 
@@ -61,23 +62,6 @@ def impossible_dates(sources: Sources) -> DataFrame:
     Life runs from a patient's earliest readable birth date to their latest death date, and is
     compared by calendar day. A missing date or an unknown patient breaks no rule but ``no_start``.
     """
-
-    def events(source: str, encounter: str, start: Column, stop: Column) -> DataFrame:
-        return getattr(sources, source).select(
-            F.lit(source).alias("source"),
-            patient_key(),
-            F.lower(encounter).alias("encounter_id"),
-            start.alias("start_time"),
-            stop.alias("stop_time"),
-        )
-
-    all_events = stack(
-        [
-            events("conditions", "encounter", F.col("start"), F.col("stop")),
-            events("medications", "encounter", parse_time("start"), parse_time("stop")),
-            events("encounters", "id", F.col("start"), F.col("stop")),
-        ]
-    )
     lives = sources.patients.groupBy(patient_key("patient_id")).agg(
         F.min(parse_time("birthdate").cast("date")).alias("birth"),
         F.max(parse_time("deathdate").cast("date")).alias("death"),
@@ -91,7 +75,7 @@ def impossible_dates(sources: Sources) -> DataFrame:
     }
     broken = F.explode(F.array(*[F.when(is_broken, rule) for rule, is_broken in rules.items()]))
     return (
-        lookup(all_events, lives, ["patient_id"])
+        lookup(care_events(sources), lives, ["patient_id"])
         .select("source", broken.alias("rule"), "patient_id", "encounter_id", "start_time", "stop_time")
         .dropna(subset="rule")
     )

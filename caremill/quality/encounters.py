@@ -1,4 +1,4 @@
-"""Audits of encounters: billed twice, in two places at once, or cited for the wrong patient.
+"""Audits of encounters: billed twice, corrected later, in two places at once, or cited for the wrong patient.
 
 Each of these passes the checks on single columns, and then distorts costs, bed counts or the
 tables that link events to their encounter.
@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.analytics.encounters import midnights_present
+from caremill.functions.aggregates import total
 from caremill.functions.names import patient_key
 from caremill.functions.numbers import finite
-from caremill.operators.frames import stack
+from caremill.functions.times import first_of_month
+from caremill.operators.frames import stack, stack_named
 from caremill.operators.intervals import merge_day_spans, overlap_depth
 from caremill.operators.joins import lookup
+from caremill.plans.incremental import VERSION_COLUMNS, latest_updates
 from caremill.sources.tables import read_table, read_tables
 from caremill.storage import materialize
 
@@ -36,6 +39,28 @@ def rebilled(encounters: DataFrame) -> DataFrame:
     )
 
 
+def restatements(encounters: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per facility and month of start, the rows and claims that merging the updates takes out and puts in.
+
+    The newest update of an id replaces all its rows, and may move it to another facility or month.
+    Amounts are exact to the cent, and one that is missing or not a number counts as nothing.
+    """
+    billed = ["id", "organization", "start", "total_claim_cost"]
+    entered = materialize(latest_updates(updates.select(*VERSION_COLUMNS, *billed), "id").select(*billed))
+    stored = encounters.select(*billed).withColumn("id", F.lower("id"))
+    moves = {"withdrawn": lookup(stored, entered.select("id"), ["id"], "left_semi"), "entered": entered}
+    amount = finite("total_claim_cost").try_cast("decimal(18,2)")
+    return (
+        stack_named(moves, "move")
+        .groupBy(F.col("organization").alias("facility_id"), first_of_month("start").alias("month"))
+        .agg(
+            *[F.count_if(F.col("move") == move).alias(f"rows_{move}") for move in moves],
+            *[total(amount, F.col("move") == move).alias(f"amount_{move}") for move in moves],
+        )
+        .withColumn("net_change", F.col("amount_entered") - F.col("amount_withdrawn"))
+    )
+
+
 def double_booked(encounters: DataFrame) -> DataFrame:
     """The unbroken runs of midnights at which a patient is an inpatient of two or more facilities."""
     per_facility = merge_day_spans(midnights_present(encounters), ["patient_id", "facility_id"])
@@ -74,6 +99,11 @@ def rebilled_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebilled(read_table(spark, data_dir, "encounters"))
 
 
+def encounter_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late and corrected encounters change the monthly figures that were already reported."""
+    return restatements(*read_tables(spark, data_dir, "encounters", "encounter_updates"))
+
+
 def double_booked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nights on which a patient is recorded in several facilities at once."""
     return double_booked(read_table(spark, data_dir, "encounters"))

@@ -1,5 +1,7 @@
 """Findings of the encounter audits, stated in DuckDB SQL for the tests. Stays are walked night by night."""
 
+from caremill.plans.incremental_sql import latest_sql
+
 REBILLED_ENCOUNTERS = """
 SELECT lower(id) AS encounter_id, count(DISTINCT total_claim_cost) AS claim_count,
        min(total_claim_cost) AS least_amount, max(total_claim_cost) AS greatest_amount,
@@ -38,3 +40,16 @@ SELECT * FROM (
 )
 WHERE encounter_patient_id IS NOT NULL
 """
+
+ENCOUNTER_RESTATEMENTS = f"""
+WITH moves AS (
+    SELECT *, false AS is_new FROM encounters WHERE lower(id) IN (SELECT lower(id) FROM encounter_updates)
+    UNION ALL BY NAME SELECT *, true AS is_new FROM {latest_sql("encounter_updates", "id")}
+)
+SELECT organization AS facility_id, date_trunc('month', start)::DATE AS month,
+       count(*) FILTER (NOT is_new) AS rows_withdrawn, count(*) FILTER (is_new) AS rows_entered,
+       coalesce(sum(amount) FILTER (NOT is_new), 0) AS amount_withdrawn,
+       coalesce(sum(amount) FILTER (is_new), 0) AS amount_entered, amount_entered - amount_withdrawn AS net_change
+FROM (SELECT *, try_cast(total_claim_cost::VARCHAR AS DECIMAL(18, 2)) AS amount FROM moves)
+GROUP BY 1, 2
+"""

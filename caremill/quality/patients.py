@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from caremill.operators.frames import stack
 from caremill.plans.standardize import PATIENT_NAMES, standardize_patients
 from caremill.quality.checks import run_checks, with_failures
 from caremill.quality.report import commonest_values, publish_report
-from caremill.quality.store import QualityStore, name_run
+from caremill.quality.store import CheckRun, QualityStore
 from caremill.quality.suites import PATIENT_SUITE, Suite
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.tables import read_table
@@ -21,14 +19,6 @@ from caremill.storage import materialize
 _CHECKED = ["patient_id", "social_security_number", "passport_number"]
 
 
-class CheckRun(NamedTuple):
-    """What one run of a suite has stored: a result per check and, if they were kept, the offending rows."""
-
-    name: str
-    results: DataFrame
-    offending: DataFrame | None
-
-
 def check_patients(
     patients: DataFrame,
     store: QualityStore,
@@ -37,10 +27,8 @@ def check_patients(
     suite: Suite = PATIENT_SUITE,
 ) -> CheckRun:
     """Save the suite, run it on standard patients and store the results. Failed checks stop nothing."""
-    name = name_run(suite.name)
     store.save_suite(suite)
-    offending = store.keep_offending_rows(suite.name, patients, name, PATIENT_NAMES, label) if keep_rows else None
-    return CheckRun(name, store.run(suite.name, patients, name, PATIENT_NAMES, label), offending)
+    return store.run(suite.name, patients, PATIENT_NAMES, label, keep_rows)
 
 
 def passes_checks(patients: DataFrame, suite: Suite = PATIENT_SUITE) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from caremill.quality.checks import Renames, run_checks, unexpected_rows
 from caremill.quality.suites import Suite
 from caremill.sinks.table import Table
-from caremill.sinks.warehouse import Warehouse
+from caremill.sinks.warehouse import QUALITY_SCHEMA, Warehouse
 from caremill.storage import DocumentLog, write_new_file
 
-QUALITY_SCHEMA = "quality"
 # A run is named by its start time, followed by the suite's name.
 RUN_TIME_FORMAT = "%Y%m%d-%H%M%S"
 
@@ -25,6 +25,18 @@ def name_run(suite_name: str, started: datetime | None = None) -> str:
     return f"{(started or datetime.now(timezone.utc)).strftime(RUN_TIME_FORMAT)}-{suite_name}"
 
 
+class CheckRun(NamedTuple):
+    """What one run of a suite has stored: a result per check and, if they were kept, the offending rows."""
+
+    name: str
+    results: DataFrame
+    offending: DataFrame | None
+
+    def passed(self) -> bool:
+        """Whether every check succeeded."""
+        return self.results.where(~F.col("success")).isEmpty()
+
+
 class QualityStore:
     """The ``quality`` part of a warehouse."""
 
@@ -51,18 +63,25 @@ class QualityStore:
         return self._warehouse.table(f"offending_rows/{quote(suite_name, safe='')}", QUALITY_SCHEMA)
 
     def run(
-        self, suite_name: str, rows: DataFrame, run_name: str, renames: Renames = None, label: str | None = None
-    ) -> DataFrame:
-        """Run a saved suite, append its results under ``run_name``, and return them as stored."""
-        results = run_checks(rows, self.load_suite(suite_name).checks, renames)
-        return self.results.append(results.select(F.lit(run_name).alias("run_name"), "*"), label)
-
-    def keep_offending_rows(
-        self, suite_name: str, rows: DataFrame, run_name: str, renames: Renames = None, label: str | None = None
-    ) -> DataFrame:
-        """Append every row that breaks a saved suite under ``run_name``, and return them as stored."""
-        offending = unexpected_rows(rows, self.load_suite(suite_name).checks, renames)
-        return self.offending_rows(suite_name).append(offending.select(F.lit(run_name).alias("run_name"), "*"), label)
+        self,
+        suite_name: str,
+        rows: DataFrame,
+        renames: Renames = None,
+        label: str | None = None,
+        keep_rows: bool = False,
+    ) -> CheckRun:
+        """Run a saved suite and append its results, with ``keep_rows`` also every row that breaks a check.
+
+        The results are stored last, so a ``label`` among them means that the whole run has finished.
+        """
+        checks, name = self.load_suite(suite_name).checks, name_run(suite_name)
+        named_columns = [F.lit(name).alias("run_name"), "*"]
+        offending = None
+        if keep_rows:
+            found = unexpected_rows(rows, checks, renames).select(*named_columns)
+            offending = self.offending_rows(suite_name).append(found, label)
+        results = self.results.append(run_checks(rows, checks, renames).select(*named_columns), label)
+        return CheckRun(name, results, offending)
 
     def save_page(self, run_name: str, page: str) -> str:
         """Keep the HTML page of a run in a file of its own, and return its path."""

@@ -1,4 +1,4 @@
-"""Run a table of suite documents against the raw sources that they name."""
+"""Suites for the raw sources: run a table of stored documents, or draft new ones from the data."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.operators.frames import constant_table, stack
+from caremill.operators.frames import constant_table, stack_named
 from caremill.quality.checks import run_checks
 from caremill.quality.store import QualityStore, name_run
-from caremill.quality.suites import EXPECTATION_TYPES, Check
+from caremill.quality.suites import EXPECTATION_TYPES, Check, Suite
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.tables import read_sources, read_table
+from caremill.storage import materialize
+
+# A rule that no more than this percentage of rows break is taken to be meant, and those rows to be dirt.
+DRAFT_TOLERANCE = 5.0
 
 _CHECK_KEY = ["source_table", "expectation", "column"]
 _CHECK_KEY_SCHEMA = "source_table string, expectation string, column string"
@@ -80,14 +84,35 @@ def _measure(listed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         wanted[table].append(Check(expectation, column))
     if not wanted:
         return constant_table(spark, [], f"{_CHECK_KEY_SCHEMA}, element_count bigint, unexpected_count bigint")
-    results = stack(
-        run_checks(tables[table], checks).withColumn("source_table", F.lit(table)) for table, checks in wanted.items()
-    )
+    results = stack_named({name: run_checks(tables[name], checks) for name, checks in wanted.items()}, "source_table")
     return results.withColumnRenamed("column_name", "column").select(*_CHECK_KEY, "element_count", "unexpected_count")
 
 
+def nearly_passing_checks(rows: DataFrame, tolerance: float = DRAFT_TOLERANCE) -> DataFrame:
+    """Try both kinds of check on every column, and keep those that at most ``tolerance`` percent of rows break."""
+    results = run_checks(rows, [Check(kind, name) for name in rows.columns for kind in EXPECTATION_TYPES])
+    kept = results.where(F.col("unexpected_percent") <= tolerance)
+    return kept.select("column_name", "expectation", "unexpected_count", "unexpected_percent")
+
+
+def draft_suites(tables: Mapping[str, DataFrame], store: QualityStore) -> DataFrame:
+    """Save the ``nearly_passing_checks`` of each table as the suite ``<table>_draft``, and return them."""
+    found = materialize(stack_named({name: nearly_passing_checks(rows) for name, rows in tables.items()}, "source"))
+    checks = defaultdict(list)
+    for row in sorted(found.collect()):
+        checks[row.source].append(Check(row.expectation, row.column_name))
+    for source, listed in checks.items():
+        store.save_suite(Suite(f"{source}_draft", tuple(listed)))
+    return found
+
+
 def run_stored_suites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stored suite and append the results to the quality store."""
     results = run_suites(read_table(spark, data_dir, "expectation_suites"), read_sources(spark, data_dir).by_name())
     table = QualityStore(Warehouse(spark, output_dir)).stored_suite_results
     return table.append(results.withColumn("run_name", F.lit(name_run("stored_suites")))).drop("run_name")
+
+
+def suggested_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draft a suite for each source from the checks that nearly all its rows pass."""
+    return draft_suites(read_sources(spark, data_dir).by_name(), QualityStore(Warehouse(spark, output_dir)))

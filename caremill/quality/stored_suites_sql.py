@@ -38,3 +38,23 @@ SELECT suite_name, check_no, expectation_type, column_name,
 FROM measured
 UNION ALL SELECT suite_name, 0, NULL, NULL, NULL, NULL, 'error' FROM documents WHERE readable IS NOT TRUE
 """
+
+
+def _trials_sql(table: str, column: str) -> str:
+    return f"""
+    SELECT '{table}' AS source, '{column}' AS column_name, 'not_null' AS expectation,
+           count(*) - count(t."{column}") AS unexpected_count, count(*) AS judged
+    FROM {table} t
+    UNION ALL SELECT '{table}', '{column}', 'unique', count(*) FILTER (n > 1), count(*)
+    FROM (SELECT count(*) OVER (PARTITION BY t."{column}") AS n FROM {table} t WHERE t."{column}" IS NOT NULL)
+    """
+
+
+_TRIALS = "UNION ALL".join(
+    _trials_sql(table, column) for table, schema in SOURCE_SCHEMAS.items() for column in schema.names
+)
+
+SUGGESTED_CHECKS = f"""
+SELECT * EXCLUDE (judged), 100 * unexpected_count / judged AS unexpected_percent
+FROM ({_TRIALS}) WHERE judged > 0 AND 20 * unexpected_count <= judged
+"""

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LARGE_FILE_BYTES = 128 << 20
+ROWS_PER_FILE = 200_000
+
 # RFC 4180: a quote inside a quoted field is doubled, and backslashes and spaces are plain text.
 _DIALECT = {
     "header": True,
@@ -25,15 +28,14 @@ _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """Read CSV files as text columns named by their header in lower case. Empty fields are null.
 
     The header must hold the declared ``columns``; further ones are kept after them. A file with
-    another header than the first fails the read instead of shifting values. Spark cannot split a
-    file whose quoted fields may span lines, so deliver a large source in several files, or pass
-    ``multi_line=False`` if no field holds a line break.
+    another header than the first fails the read instead of shifting values. Large files are split
+    between tasks unless a field holds a line break, in which case only whole files can be.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    rows = spark.read.options(**_DIALECT, multiLine=not _can_split(spark, path), enforceSchema=False).csv(path)
     header = [name.lower() for name in rows.columns]
     missing = [name for name in columns if name not in header]
     if missing:
@@ -43,9 +45,17 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line:
     return rows.select(*[rows[header.index(name)] for name in order])
 
 
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large enough to be worth splitting, and every line is a record of its own."""
+    lines, line = spark.read.text(path), F.col("value")
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(line.contains('"') & ~line.rlike(_WELL_QUOTED_LINE)).isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in the delivery format, with an upper-case header."""
-    rows.toDF(*map(str.upper, rows.columns)).write.options(**_DIALECT).csv(path)
+    """Write a folder of CSV files in the delivery format, each small enough for one task to read."""
+    rows.toDF(*map(str.upper, rows.columns)).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:

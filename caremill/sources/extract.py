@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremill.functions.aggregates import total
 from caremill.functions.names import named
 from caremill.operators.frames import as_rows, stack
+from caremill.session import side_by_side
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources import schemas
 from caremill.sources.delimited import read_csv
@@ -25,7 +26,6 @@ class SourcePaths(NamedTuple):
 
     The first four are CSV and ``encounters`` is Parquet. ``conditions`` names Excel workbooks or,
     if it ends in ``.parquet``, a table that bundles many of them as ``file_id`` and ``content``.
-    ``multi_line`` tells whether a CSV field may hold a line break; see ``read_csv``.
     """
 
     patients: str
@@ -34,7 +34,6 @@ class SourcePaths(NamedTuple):
     medications: str
     conditions: str
     encounters: str
-    multi_line: bool = True
 
     @classmethod
     def in_folder(cls, folder: str) -> SourcePaths:
@@ -55,17 +54,21 @@ def extract(spark: SparkSession, paths: SourcePaths, warehouse: Warehouse, label
     missing = [f"{name} ({path})" for name, path in located.items() if not path_exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"The delivery lacks these sources: {', '.join(missing)}")
-    text_sources = {
-        name: read_csv(spark, located[name], schemas.SOURCE_SCHEMAS[name].names, paths.multi_line)
-        for name in CSV_SOURCES
-    }
-    is_bundle = paths.conditions.rstrip("/").endswith(".parquet")
-    workbooks = spark.read.parquet(paths.conditions) if is_bundle else read_whole_files(spark, paths.conditions)
-    return Sources(
-        **text_sources,
-        conditions=receive_conditions(workbooks, warehouse, label).select(*schemas.CONDITIONS.names),
-        encounters=_read_encounters(spark, paths.encounters),
-    )
+
+    def read(name: str) -> DataFrame:
+        if name in CSV_SOURCES:
+            return read_csv(spark, located[name], schemas.SOURCE_SCHEMAS[name].names)
+        if name == "conditions":
+            return _read_conditions(paths.conditions, warehouse, label)
+        return _read_encounters(spark, paths.encounters)
+
+    return Sources(*side_by_side(spark, read, Sources._fields))
+
+
+def _read_conditions(path: str, warehouse: Warehouse, label: str | None) -> DataFrame:
+    is_bundle = path.rstrip("/").endswith(".parquet")
+    workbooks = warehouse.spark.read.parquet(path) if is_bundle else read_whole_files(warehouse.spark, path)
+    return receive_conditions(workbooks, warehouse, label).select(*schemas.CONDITIONS.names)
 
 
 def _read_encounters(spark: SparkSession, path: str) -> DataFrame:

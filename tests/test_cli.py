@@ -1,11 +1,15 @@
 """Starting single jobs by name."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from caremill.catalog import BATCH_JOBS, STREAM_JOBS
 from caremill.cli import main
+from caremill.quality.store import QualityStore
+from caremill.quality.suites import PATIENT_SUITE
+from tests.comparing import assert_same_rows
 
 NAMES = [job.__name__ for jobs in BATCH_JOBS.values() for job in jobs] + [job.start.__name__ for job in STREAM_JOBS]
 
@@ -37,3 +41,24 @@ def test_a_result_is_shown_or_written(spark, awkward_data, warehouse, tmp_path,
 def test_a_stream_catches_up_and_ends(awkward_data, warehouse):
     assert main(["stream", "watch_ssn_conflicts", "--data", awkward_data, "--warehouse", warehouse.root]) == 0
     assert warehouse.read("ssn_conflicts").count() > 0
+
+
+def test_a_suite_file_is_run_on_any_table_and_sets_the_exit_status(tmp_path, warehouse):
+    (tmp_path / "suite.json").write_text(json.dumps(PATIENT_SUITE.to_document()))
+    # The document numbers are made up for the test.
+    (tmp_path / "clean.csv").write_text("PATIENT_ID,SSN,PASSPORT\na,1,\nb,2,\n")
+    (tmp_path / "dirty.csv").write_text("PATIENT_ID,SSN,PASSPORT\na,1,\nb,1,\n")
+    arguments = ["check", "--suite", str(tmp_path / "suite.json"), "--warehouse", warehouse.root, "--table"]
+    assert main([*arguments, str(tmp_path / "clean.csv")]) == 0
+    assert main([*arguments, str(tmp_path / "dirty.csv")]) == 1
+    offending = QualityStore(warehouse).offending_rows(PATIENT_SUITE.name).read()
+    assert_same_rows(offending.select("check_no", "patient_id"), [(4, "a"), (4, "b")])
+
+
+def test_compacting_keeps_the_rows_in_one_folder(spark, warehouse):
+    for _ in range(3):
+        warehouse.append("numbers", spark.range(2))
+    assert main(["compact", "numbers", "--warehouse", warehouse.root]) == 0
+    assert_same_rows(warehouse.read("numbers"), [(0,), (1,)] * 3)
+    assert len({Path(file).parent for file in warehouse.read("numbers").inputFiles()}) == 1
+    assert main(["compact", "unwritten", "--warehouse", warehouse.root]) == 1

@@ -3,8 +3,11 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from caremill.operators.frames import constant_table
+from caremill.session import session_settings
+from caremill.sources import delimited
 from caremill.sources.delimited import parse_csv_files, read_csv, write_csv
 from caremill.sources.deliveries import MALFORMED_LINES, receive_medications
 from tests import awkward
@@ -35,6 +38,18 @@ def test_a_file_from_another_writer_is_read_by_its_header(spark, tmp_path, endin
     assert_same_rows(found, [("01", 'a "b", c', "x"), ("02", "two\nlines", None)])
 
 
+@pytest.mark.parametrize(("address", "is_split"), [('1 "A", Way', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, address, is_split):
+    rows = [(f"{number:04}", address if number == 900 else "plain") for number in range(1000)]
+    with open(tmp_path / "file.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("ID", "ADDRESS"), *rows])
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_csv(spark, str(tmp_path / "file.csv"), ["id", "address"])
+        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_same_rows(found, rows)
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "file.csv").write_text("Id\n1\n")
     with pytest.raises(ValueError, match="lacks the columns: gender"):

@@ -81,10 +81,12 @@ def test_the_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark):
     assert Counter(patients.sample_strata(people, seed=1).collect()) != sample
 
 
-def test_the_repeats_removed_from_the_chart_are_reported(spark, tmp_path, caplog):
+def test_the_repeats_removed_from_the_chart_are_reported(spark, tmp_path, warehouse, caplog):
     records = [{"start": "2024-01-01", "description": "d"}] * 3 + [{"start": "never"}] * 2
+    folder = write_tables(tmp_path, {"medications": records})
     with caplog.at_level(logging.INFO, "caremill"):
-        points = medications.medications_over_time(spark, write_tables(tmp_path, {"medications": records}))
+        points = medications.medications_over_time(spark, folder, warehouse.root)
+    assert_same_rows(warehouse.table("medication_repeats", "quality").read(), [(3, 0)])
     assert "3 before their removal, 0 after" in caplog.text
     assert [point.record_count for point in points.collect()] == [1]
 
