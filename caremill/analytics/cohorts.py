@@ -163,7 +163,7 @@ def cohort_attrition(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write a study cohort for every condition, and count the cases left after each criterion."""
     screened = materialize(screen_cases(read_sources(spark, data_dir)))
     members = screened.where(F.col("criteria_met") == len(CRITERIA)).drop("criteria_met")
-    Warehouse(spark, output_dir).table("cohort_members").overwrite(members)
+    Warehouse(spark, output_dir).overwrite("cohort_members", members)
     return attrition(screened)
 
 

@@ -89,4 +89,4 @@ def retired_patient_ids(spark: SparkSession, data_dir: str, output_dir: str | No
         "symptom_rows": sources.symptoms,
     }
     retired = retired_ids(standard_patients(sources.patients, sources.patient_gender))
-    return Warehouse(spark, output_dir).table("retired_patient_ids").overwrite(with_event_counts(retired, events))
+    return Warehouse(spark, output_dir).overwrite("retired_patient_ids", with_event_counts(retired, events))

@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--warehouse", required=True, help="folder for tables, check results and quarantine")
     daily.add_argument("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
     daily.add_argument("--stop-on-failed-checks", action="store_true", help="load nothing if a check fails")
+    daily.add_argument("--replace", action="store_true", help="the delivery is a full extract: drop earlier days")
     daily.set_defaults(command=_daily)
 
     check = commands.add_parser("check", help="run a suite of checks on one table; fails if a check does")
@@ -89,7 +90,8 @@ def _daily(options: argparse.Namespace) -> None:
     spark = build_session(f"caremill daily {options.date}")
     paths = SourcePaths.in_folder(options.landing)
     warehouse, database = Warehouse(spark, options.warehouse), Database.from_settings(spark)
-    run_daily_job(paths, warehouse, options.date, database, options.stop_on_failed_checks).show(truncate=False)
+    totals = run_daily_job(paths, warehouse, options.date, database, options.stop_on_failed_checks, options.replace)
+    totals.show(truncate=False)
 
 
 def _check(options: argparse.Namespace) -> None:

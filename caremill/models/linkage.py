@@ -181,7 +181,7 @@ def probabilistic_patient_linkage(spark: SparkSession, data_dir: str, output_dir
     warehouse = Warehouse(spark, output_dir)
     tables = read_tables(spark, data_dir, "patients", "patient_gender", "patient_updates")
     records = materialize(distinct_records(*tables))
-    scored = warehouse.table("patient_match_scores").overwrite(score_candidates(records))
-    assigned = warehouse.table("linked_patient_records").overwrite(assign_persons(records, scored))
-    masters = warehouse.table("master_patients").overwrite(master_records(assigned))
+    scored = warehouse.overwrite("patient_match_scores", score_candidates(records))
+    assigned = warehouse.overwrite("linked_patient_records", assign_persons(records, scored))
+    masters = warehouse.overwrite("master_patients", master_records(assigned))
     return lookup(assigned.select("patient_id", "person").distinct(), masters, ["person"], "inner").drop("person")

@@ -9,7 +9,7 @@ cell (the "shares" scheme of Afrati and Ullman, 2010). All other keys have a sin
 result always equals that of the plain join.
 
 The count is a Spark job that runs when the join is declared, and is skipped if a side is small
-enough to broadcast. It only decides where rows meet, never which rows are joined.
+enough to broadcast. A lookup estimates it, which only decides where rows meet, never which are joined.
 """
 
 from __future__ import annotations
@@ -87,9 +87,18 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def fan_out_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Left join several tables on one key, when the result is far larger than the inputs."""
+    """Left join several tables on one key, when the result is far larger than the inputs.
+
+    Name the table with the most rows per key last, so that the joins before it stay small. Each
+    side travels as one struct, which a join copies in one piece instead of column by column.
+    """
     sides = [left, *(right.dropna(subset=list(keys)) for right in rights)]
-    return _multiplying_join(sides, keys, "left", *_hot_keys_and_output(sides, keys))
+    packed = [
+        side.select(*keys, F.struct(*map(named, side.drop(*keys).columns)).alias(f"_row_{number}"))
+        for number, side in enumerate(sides)
+    ]
+    joined = _multiplying_join(packed, keys, "left", *_hot_keys_and_output(sides, keys))
+    return joined.select(*keys, *[f"_row_{number}.*" for number in range(len(sides))])
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -121,10 +130,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _key_sizes(sides: Sequence[DataFrame], keys: Sequence[str], weight: int = 1) -> DataFrame:
-    """Per key: its rows on each side (``_sizes``) and the rows that joining them gives (``_work``)."""
+    """Per key: its rows on each side (``_sizes``) and the rows that joining them gives (``_work``).
+
+    A key that the first side lacks gives no rows, and its work is only to be moved.
+    """
     tagged = stack(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides))
     sizes = [F.count_if(F.col("_side") == number) * weight for number in range(len(sides))]
-    work = reduce(operator.mul, [F.greatest(size, F.lit(1)).cast("double") for size in sizes])
+    combinations = reduce(operator.mul, [F.greatest(size, F.lit(1)).cast("double") for size in sizes])
+    work = F.when(sizes[0] > 0, combinations).otherwise(sum(sizes))
     return tagged.groupBy(*keys).agg(F.array(*sizes).alias("_sizes"), work.alias("_work"))
 
 
@@ -150,6 +163,8 @@ def _hot_keys_and_output(sides: Sequence[DataFrame], keys: Sequence[str]) -> tup
 
 def _slice_counts(sizes: Sequence[int], rows_per_slice: int) -> list[int]:
     """Halve the longest side of a key's grid until one cell gives no more than a slice of rows."""
+    if not sizes[0]:
+        return [0] * len(sizes)
     slices = [1] * len(sizes)
     lengths = [max(size, 1) for size in sizes]
     while math.prod(lengths) > rows_per_slice and math.prod(slices) < MAX_CELLS_PER_KEY:
@@ -179,6 +194,7 @@ def _assign_cells(
 
     A row's slice follows from the partition it arrives in and, with ``by_content``, its values.
     That parts even identical rows, and unlike a random salt it is the same when a task is rerun.
+    A hot key that the first side lacks can match nothing, so it has no cells.
     """
     slices = [F.coalesce(F.col("_slices")[number], F.lit(1)) for number in range(len(sides))]
     placed = []
@@ -193,6 +209,7 @@ def _assign_cells(
         cell = copy % stride + stride * (F.col("_slice") + own * floor_div(copy, stride))
         placed.append(
             join_on(side, F.broadcast(grids), keys, "left", nulls_equal=True)
+            .where(own > 0)
             .withColumn("_slice", F.when(own > 1, F.pmod(salt, own)).otherwise(0))
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
             .withColumn("_cell", cell)

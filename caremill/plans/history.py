@@ -75,7 +75,7 @@ def changed_fields(patients: DataFrame, updates: DataFrame) -> DataFrame:
 def patient_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the history table and return it."""
     history = build_history(*read_tables(spark, data_dir, "patients", "patient_updates"))
-    return Warehouse(spark, output_dir).table("patient_history").overwrite(history)
+    return Warehouse(spark, output_dir).overwrite("patient_history", history)
 
 
 def patient_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,10 @@ def _with_code_lists(rows: DataFrame, sources: Sources, keys: dict[str, str]) ->
 def patient_summary_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table with one row per patient and return it."""
     summary = summarize_patients(read_sources(spark, data_dir))
-    return Warehouse(spark, output_dir).table("patient_summary").overwrite(summary)
+    return Warehouse(spark, output_dir).overwrite("patient_summary", summary)
 
 
 def encounter_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table with one row per encounter and return it."""
     summary = summarize_encounters(read_sources(spark, data_dir))
-    return Warehouse(spark, output_dir).table("encounter_wide_table").overwrite(summary)
+    return Warehouse(spark, output_dir).overwrite("encounter_wide_table", summary)

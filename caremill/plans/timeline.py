@@ -67,4 +67,4 @@ def _numbered(events: DataFrame, in_time: Ordering) -> DataFrame:
 def patient_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every patient's events in order of time and return them."""
     timeline = build_timeline(care_events(read_sources(spark, data_dir)))
-    return Warehouse(spark, output_dir).table("patient_timeline").overwrite(timeline)
+    return Warehouse(spark, output_dir).overwrite("patient_timeline", timeline)

@@ -28,12 +28,11 @@ def widen(patients: DataFrame, conditions: DataFrame, medications: DataFrame, sy
     The sides multiply, and a side without rows gives nulls once. Names that two sides share get
     their side as a prefix, so that the result can be stored.
     """
-    sides = [
-        rename_columns(conditions.select(*CONDITION_COLUMNS), {"encounter_id": "condition_encounter_id"}),
-        rename_columns(medications.select(*MEDICATION_COLUMNS), {"encounter_id": "medication_encounter_id"}),
-        rename_columns(symptoms, {"race": "symptom_race", "ethnicity": "symptom_ethnicity"}),
-    ]
-    return fan_out_join(patients.select(*PATIENT_COLUMNS), sides, ["patient_id"])
+    conditions = rename_columns(conditions.select(*CONDITION_COLUMNS), {"encounter_id": "condition_encounter_id"})
+    medications = rename_columns(medications.select(*MEDICATION_COLUMNS), {"encounter_id": "medication_encounter_id"})
+    symptoms = rename_columns(symptoms, {"race": "symptom_race", "ethnicity": "symptom_ethnicity"})
+    joined = fan_out_join(patients.select(*PATIENT_COLUMNS), [symptoms, conditions, medications], ["patient_id"])
+    return joined.select(*dict.fromkeys(PATIENT_COLUMNS + conditions.columns + medications.columns + symptoms.columns))
 
 
 def widen_sources(sources: Sources) -> DataFrame:

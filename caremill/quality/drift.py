@@ -19,7 +19,7 @@ from caremill.sources.deliveries import receive_medications
 from caremill.sources.tables import read_sources, read_table
 
 
-def text_format(text: Column) -> Column:
+def text_format(text: Column | str) -> Column:
     """The shape of a text: ``A`` for a run of letters, ``9`` for one of digits and ``X`` for a mixed run.
 
     All other characters stay, so ``'91061.0'`` gives ``9.9`` and ``'Ada12 Lee'`` gives ``X A``.
@@ -29,13 +29,16 @@ def text_format(text: Column) -> Column:
 
 
 def count_formats(rows: DataFrame) -> DataFrame:
-    """The rows per text column and ``text_format``, with their share of the table. Null has a null format."""
+    """The rows per text column and ``text_format``, with their share of the table. Null has a null format.
+
+    Matching a pattern costs more than counting a value, so each distinct value is matched just once.
+    """
     names = [name for name, kind in rows.dtypes if kind == "string"]
-    return value_counts(rows, [text_format(named(name)) for name in names]).select(
-        F.get(F.lit(names), "column_no").alias("column_name"),
-        F.col("value").alias("value_format"),
-        F.col("copies").alias("row_count"),
-        percent("copies", row_count(rows)).alias("percentage"),
+    return (
+        value_counts(rows, [named(name) for name in names])
+        .groupBy(F.get(F.lit(names), "column_no").alias("column_name"), text_format("value").alias("value_format"))
+        .agg(F.sum("copies").alias("row_count"))
+        .withColumn("percentage", percent("row_count", row_count(rows)))
     )
 
 

@@ -71,11 +71,11 @@ class Database:
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append all of ``rows`` or none, once per label, and return a saved copy of them."""
-        rows = materialize(rows)
-        if not self.holds(name, label):
-            with self._staged(name, rows) as staging:
-                self._move(staging, name, label)
-        return rows
+        return self._load(name, rows, label, replace=False)
+
+    def overwrite(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Like ``append``, but the same transaction first deletes the stored rows."""
+        return self._load(name, rows, label, replace=True)
 
     def holds(self, name: str, label: str | None) -> bool:
         """Whether a load with this label has finished in the table."""
@@ -94,6 +94,13 @@ class Database:
         options = {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true", **self._properties}
         return self.spark.read.jdbc(self.url, self._qualified(name), predicates=ranges or None, properties=options)
 
+    def _load(self, name: str, rows: DataFrame, label: str | None, replace: bool) -> DataFrame:
+        rows = materialize(rows)
+        if not self.holds(name, label):
+            with self._staged(name, rows) as staging:
+                self._move(staging, name, label, replace)
+        return rows
+
     def _qualified(self, name: str) -> str:
         qualified = f"{self.schema}.{name}"
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", qualified):
@@ -120,7 +127,7 @@ class Database:
         writer = rows.write.options(numPartitions=self.connections, batchsize=ROWS_PER_REQUEST)
         writer.jdbc(self.url, table, properties=self._properties)
 
-    def _move(self, staging: str, name: str, label: str | None) -> None:
+    def _move(self, staging: str, name: str, label: str | None, replace: bool) -> None:
         target, ledger = self._qualified(name), self._qualified(LEDGER_TABLE)
         arriving, stored = self._column_types(staging), self._column_types(target)
         statements = [] if stored else [(f"CREATE TABLE {target} AS SELECT * FROM {staging} WITH NO DATA",)]
@@ -129,6 +136,8 @@ class Database:
             for column, kind in arriving.items()
             if stored and column not in stored
         ]
+        if replace:
+            statements.append((f"DELETE FROM {target}",))
         columns = ", ".join(map(_quoted, arriving))
         statements.append((f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}",))
         if label is not None:

@@ -19,6 +19,9 @@ class Target(Protocol):
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append all of ``rows`` or none, once per label; return them in a form cheap to reuse."""
 
+    def overwrite(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Like ``append``, but ``rows`` take the place of all stored rows in the same step."""
+
     def holds(self, name: str, label: str | None) -> bool:
         """Whether a load with this label has finished in the table."""
 
@@ -45,6 +48,10 @@ class Warehouse:
         """Append to a presentation table, once per label, and return the rows as stored."""
         return self.table(name).append(rows, label)
 
+    def overwrite(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole of a presentation table, once per label, and return it."""
+        return self.table(name).overwrite(rows, label)
+
     def holds(self, name: str, label: str | None) -> bool:
         """Whether a load with this label has finished in a presentation table."""
         return self.table(name).holds(label)

@@ -6,12 +6,24 @@ small deliveries that each bring their own header and may be damaged.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caremill.functions.names import named
+from caremill.functions.numbers import ceil_div
+from caremill.operators.frames import stack
+from caremill.operators.ordered import Ordering
+from caremill.storage import materialize
+
+log = logging.getLogger(__name__)
+
+# From this size on a file is split between tasks, if each of its lines is a record.
 LARGE_FILE_BYTES = 128 << 20
+# Rejoining records from lines is several times the work, so it waits until one task would need minutes.
+HUGE_FILE_BYTES = 2 << 30
 ROWS_PER_FILE = 200_000
 
 # RFC 4180: a quote inside a quoted field is doubled, and backslashes and spaces are plain text.
@@ -32,25 +44,81 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> Dat
     """Read CSV files as text columns named by their header in lower case. Empty fields are null.
 
     The header must hold the declared ``columns``; further ones are kept after them. A file with
-    another header than the first fails the read instead of shifting values. Large files are split
-    between tasks unless a field holds a line break, in which case only whole files can be.
+    another header than the first fails the read instead of shifting values. Quoted fields may hold
+    line breaks, and a large file is shared between tasks all the same.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=not _can_split(spark, path), enforceSchema=False).csv(path)
+    rows = _scan(spark, path, multi_line=True)
     header = [name.lower() for name in rows.columns]
     missing = [name for name in columns if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
-    rows = rows.toDF(*header)
+    lines = spark.read.text(path)
+    if _has_file_over(lines, LARGE_FILE_BYTES):
+        if lines.where(~_is_well_quoted(F.col("value"))).isEmpty():
+            rows = _scan(spark, path, multi_line=False)
+        elif _has_file_over(lines, HUGE_FILE_BYTES):
+            rows = _scan_in_parts(spark, path, header)
     order = [*columns, *(name for name in header if name not in columns)]
-    return rows.select(*[rows[header.index(name)] for name in order])
+    return rows.toDF(*header).select(*map(named, order))
+
+
+def _has_file_over(lines: DataFrame, size: int) -> bool:
+    return not lines.where(F.col("_metadata.file_size") > size).isEmpty()
+
 
+def _scan(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Spark's own reader, which gives each file to a single task if records may span lines."""
+    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large enough to be worth splitting, and every line is a record of its own."""
-    lines, line = spark.read.text(path), F.col("value")
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(line.contains('"') & ~line.rlike(_WELL_QUOTED_LINE)).isEmpty()
+
+def _scan_in_parts(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Read line by line, which Spark can split, and rejoin the lines of records that span several."""
+    text, continued, goes_on = F.col("value"), F.col("continued"), F.col("goes_on")
+    lines = materialize(_traced_lines(spark, path))
+    closed = F.concat_ws("", F.when(continued, '"'), text, F.when(goes_on, '"'))
+    is_other_header = F.col("is_header") & ~_fields(F.lower(text)).eqNullSafe(F.lit(header))
+    if not lines.where(~_is_well_quoted(closed) | is_other_header | F.col("never_closes")).isEmpty():
+        log.warning("%s has broken quoting or differing headers, so each file is read by one task.", path)
+        return _scan(spark, path, multi_line=True)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
+    rejoined = lines.where(continued | goes_on).groupBy("file", "span").agg(F.array_join(parts, "\n").alias("value"))
+    whole = lines.where(~(continued | goes_on | F.col("is_header")) & (text != ""))
+    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
+    return stack([whole, rejoined]).select(F.from_csv(text, schema, {"escape": '"'}).alias("row")).select("row.*")
+
+
+def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, with whether a quoted field is ``continued`` into it or ``goes_on`` after it.
+
+    A line with an odd number of quotes opens or closes such a field, so a running count of those
+    lines tells. The lines from one that opens to the next that closes share a ``span`` number.
+    """
+    text, turns, turns_so_far = F.col("value"), F.col("turns"), F.col("place")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    begins_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("line")) == 1
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            text,
+            (quotes % 2).alias("turns"),
+        )
+        .withColumn("is_header", begins_block & (F.col("block") == 0))
+    )
+    goes_on = turns_so_far % 2 == 1
+    return Ordering(["file"], ["line"], F.col("block")).with_places(lines, turns).select(
+        "file",
+        "block",
+        "line",
+        "is_header",
+        F.when(~goes_on & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("value"),
+        ((turns_so_far - turns) % 2 == 1).alias("continued"),
+        goes_on.alias("goes_on"),
+        (goes_on & (turns_so_far == F.col("group_size"))).alias("never_closes"),
+        ceil_div(turns_so_far, 2).alias("span"),
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -94,6 +162,10 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_well_quoted(line: Column) -> Column:
+    return ~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)
+
+
 def _fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
 

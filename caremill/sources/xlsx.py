@@ -42,7 +42,7 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, Cell
         for row in _elements(archive, sheet_part, "row"):
             row_no = int(row.get("r", row_no + 1))
             cells, column = {}, 0
-            for cell in row.iterfind("{*}c"):
+            for cell in _children(row, "c"):
                 column = _column_number(cell.get("r", "")) or column + 1
                 if (value := _value(cell, shared)) != "":
                     cells[column] = value
@@ -72,6 +72,11 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
+def _children(parent: ElementTree.Element, tag: str) -> list[ElementTree.Element]:
+    """The children of that name in the parent's namespace, which is far faster than a wildcard."""
+    return parent.findall(parent.tag[: parent.tag.rfind("}") + 1] + tag)
+
+
 def _local_name(name: str) -> str:
     return name.rpartition("}")[2]
 
@@ -84,16 +89,15 @@ def _column_number(address: str) -> int:
 
 
 def _text(item: ElementTree.Element) -> str:
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(run.text or "" for run in runs)
+    text = "".join(run.text or "" for part in (item, *_children(item, "r")) for run in _children(part, "t"))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _value(cell: ElementTree.Element, shared: list[str]) -> Cell:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is")))
-    stored = cell.findtext("{*}v", "")
+        return "".join(map(_text, _children(cell, "is")))
+    stored = "".join(value.text or "" for value in _children(cell, "v"))
     if not stored or kind == "e":
         return ""
     if kind == "s":

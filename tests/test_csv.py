@@ -38,16 +38,44 @@ def test_a_file_from_another_writer_is_read_by_its_header(spark, tmp_path, endin
     assert_same_rows(found, [("01", 'a "b", c', "x"), ("02", "two\nlines", None)])
 
 
-@pytest.mark.parametrize(("address", "is_split"), [('1 "A", Way', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, address, is_split):
-    rows = [(f"{number:04}", address if number == 900 else "plain") for number in range(1000)]
+@pytest.fixture
+def all_files_large(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(delimited, "HUGE_FILE_BYTES", 0)
+    settings = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    "texts",
+    [["plain", '1 "A", Way', None], [*HARD_TEXTS, 'a,"long"\nnote,\n' * 700]],
+    ids=["one line each", "spanning lines and parts"],
+)
+def test_a_large_file_is_shared_between_tasks(spark, tmp_path, all_files_large, texts, ending):
+    rows = [(text, other) for text in texts for other in (text, None)] + [("A", "B")] * 2000
     with open(tmp_path / "file.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([("ID", "ADDRESS"), *rows])
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = read_csv(spark, str(tmp_path / "file.csv"), ["id", "address"])
-        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_same_rows(found, rows)
+        csv.writer(file, lineterminator=ending).writerows([("A", "B"), *rows[:5], (), *rows[5:]])
+    found = read_csv(spark, str(tmp_path / "file.csv"), ["a", "b"])
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(found, [(one or None, other or None) for one, other in rows])
+
+
+@pytest.mark.parametrize("damage", ["5'11\",tall\n3,plain\n6'1\",taller", '2,"cut off\n3,plain'])
+def test_stray_quotes_in_a_large_file_are_read_as_in_a_small_one(spark, tmp_path, request, caplog, damage):
+    (tmp_path / "file.csv").write_text(f'a,b\n1,"two\nlines"\n{damage}\n')
+    expected = read_csv(spark, str(tmp_path / "file.csv")).collect()
+    request.getfixturevalue("all_files_large")
+    assert_same_rows(read_csv(spark, str(tmp_path / "file.csv")), expected)
+    assert "broken quoting" in caplog.text
+
+
+def test_large_files_with_different_headers_fail_too(spark, tmp_path, all_files_large):
+    (tmp_path / "1.csv").write_text('id,gender\n1,"F\n"\n')
+    (tmp_path / "2.csv").write_text("gender,id\nM,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), ["id", "gender"]).collect()
 
 
 def test_a_missing_column_is_named(spark, tmp_path):

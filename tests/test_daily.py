@@ -13,7 +13,7 @@ from caremill.sinks.database import embedded_database
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.extract import SourcePaths, control_totals, extract
 from tests.comparing import assert_same_rows
-from tests.rows import arrow_table, csv_text, raw_sources, sheet_xml, workbook
+from tests.rows import arrow_table, csv_text, raw, raw_sources, sheet_xml, workbook
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -108,6 +108,12 @@ def test_a_retry_finishes_the_day_and_the_next_day_appends(landing, warehouse):
     assert_same_rows(run_daily_job(paths, warehouse, TUESDAY), doubled)
 
 
+def test_a_full_extract_may_replace_the_earlier_days(spark, landing, warehouse):
+    warehouse.append("patients", raw(spark, "patients", [{"patient_id": "gone"}]), MONDAY.isoformat())
+    assert_same_rows(run_daily_job(SourcePaths.in_folder(landing), warehouse, TUESDAY, replace=True), TOTALS)
+    assert warehouse.holds("patients", MONDAY.isoformat())
+
+
 def test_a_refused_delivery_loads_nothing_and_may_be_corrected(spark, warehouse):
     with pytest.raises(ChecksFailed, match="nothing was loaded"):
         run_daily_job(raw_sources(spark, patients=[{"patient_id": "p"}]), warehouse, MONDAY, stop_on_failed_checks=True)

@@ -64,6 +64,14 @@ def test_a_refused_load_leaves_neither_rows_nor_label(spark, database):
     assert not database.holds("refusing", "monday")
 
 
+def test_overwriting_replaces_all_rows_or_none(spark, database):
+    database.append("replaced", constant_table(spark, [("a", 1)], "patient_id string, code int"))
+    database.overwrite("replaced", constant_table(spark, [("b", 2)], "patient_id string, code int"))
+    with pytest.raises(Exception, match="cannot hold values"):
+        database.overwrite("replaced", constant_table(spark, [("c", "x")], "patient_id string, code string"))
+    assert_same_rows(database.read("replaced"), [("b", 2)])
+
+
 def test_table_names_cannot_carry_sql(database):
     with pytest.raises(ValueError, match="not a plain table name"):
         database.read("patients; DROP TABLE patients")

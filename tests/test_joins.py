@@ -60,6 +60,15 @@ def test_fan_out_equals_a_chain_of_left_joins(spark):
     assert_same_rows(joins.fan_out_join(left, rights, ["key"]), expected)
 
 
+def test_a_hot_key_that_the_left_side_lacks_is_neither_copied_nor_planned_for(spark):
+    left = side(spark, "a", {"known": 1})
+    rights = [side(spark, name, {"dangling": 3000, "known": 1}) for name in "bc"]
+    hot, output_rows = joins._hot_keys_and_output([left, *rights], ["key"])
+    placed = joins._assign_cells([left, *rights], joins._grids(spark, hot, sides=3), ["key"])
+    assert [rows.count() for rows in placed] == [1, 1, 1] and output_rows < 10_000
+    assert_same_rows(joins.fan_out_join(left, rights, ["key"]), [("known", 0, 0, 0)])
+
+
 def test_hot_keys_beyond_the_listed_ones_are_joined_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
     left, right = side(spark, "a", {"x": 9, "y": 8, "z": 7}), side(spark, "b", {"x": 9, "y": 8, "z": 7})

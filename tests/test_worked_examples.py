@@ -3,8 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from caremill.analytics import cohorts, duplicates, indications
 from caremill.operators.frames import constant_table
 from caremill.plans.timeline import build_timeline, care_events
@@ -80,7 +78,7 @@ def test_a_correction_moves_a_claim_between_months(spark):
 def test_formats_keep_punctuation_and_spaces(spark):
     shapes = [("91061.0", "9.9"), ("Ada12 Lée ", "X A "), ("$1,204", "$9,9"), ("", ""), (None, None)]
     texts = constant_table(spark, shapes, "text string, shape string")
-    assert_same_rows(texts.select("text", drift.text_format(F.col("text"))), shapes)
+    assert_same_rows(texts.select("text", drift.text_format("text")), shapes)
 
 
 def test_new_ids_are_expected_and_new_codes_are_not(spark):
