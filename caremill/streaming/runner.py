@@ -1,8 +1,8 @@
 """What the streaming jobs share: reading arrivals, recognising repeats, and storing each batch once.
 
 No job sets a watermark, because a record may be repeated or corrected after any delay. What has
-been seen is kept as keyed state in RocksDB, so the work of a batch follows the batch and not the
-history. Progress and state are saved in the warehouse, beside the tables they belong to.
+been seen is kept as keyed state in RocksDB, so a repeat is recognised without reading the history.
+Progress and state are saved in the warehouse, beside the tables they belong to.
 """
 
 from __future__ import annotations
