@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("caremill").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ChecksFailed, FileNotFoundError) as error:
+    except (ChecksFailed, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -10,6 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremill.functions.names import named
 from caremill.quality.checks import Renames, run_checks, unexpected_rows
 from caremill.quality.suites import Suite
 from caremill.sinks.table import Table
@@ -75,12 +76,14 @@ class QualityStore:
         The results are stored last, so a ``label`` among them means that the whole run has finished.
         """
         checks, name = self.load_suite(suite_name).checks, name_run(suite_name)
-        named_columns = [F.lit(name).alias("run_name"), "*"]
+        run_name = F.lit(name).alias("run_name")
         offending = None
         if keep_rows:
-            found = unexpected_rows(rows, checks, renames).select(*named_columns)
+            # Kept as text under lower-case names, so that one suite can serve raw and standard tables.
+            content = [named(column).cast("string").alias(column.lower()) for column in rows.columns]
+            found = unexpected_rows(rows, checks, renames).select(run_name, "check_no", "unexpected_value", *content)
             offending = self.offending_rows(suite_name).append(found, label)
-        results = self.results.append(run_checks(rows, checks, renames).select(*named_columns), label)
+        results = self.results.append(run_checks(rows, checks, renames).select(run_name, "*"), label)
         return CheckRun(name, results, offending)
 
     def save_page(self, run_name: str, page: str) -> str:

@@ -55,6 +55,14 @@ def test_a_suite_file_is_run_on_any_table_and_sets_the_exit_status(tmp_path, war
     assert_same_rows(offending.select("check_no", "patient_id"), [(4, "a"), (4, "b")])
 
 
+def test_a_column_that_the_table_lacks_is_named(tmp_path, warehouse, caplog):
+    suite, table = tmp_path / "suite.json", tmp_path / "ids.csv"
+    suite.write_text(json.dumps(PATIENT_SUITE.to_document()))
+    table.write_text("PATIENT_ID\na\n")
+    assert main(["check", "--suite", str(suite), "--table", str(table), "--warehouse", warehouse.root]) == 1
+    assert "no column SSN" in caplog.text
+
+
 def test_compacting_keeps_the_rows_in_one_folder(spark, warehouse):
     for _ in range(3):
         warehouse.append("numbers", spark.range(2))

@@ -105,3 +105,11 @@ def test_checking_a_day_again_replaces_its_run(spark, warehouse):
 def test_results_of_stored_suites_are_kept(spark, awkward_data, warehouse):
     results = run_stored_suites(spark, awkward_data, warehouse.root)
     assert_same_rows(QualityStore(warehouse).stored_suite_results.read().drop("run_name"), results)
+
+
+def test_one_suite_keeps_the_offending_rows_of_differently_typed_tables(spark, warehouse):
+    store = QualityStore(warehouse)
+    store.save_suite(Suite("numbers", (Check(NOT_NULL, "SSN"),)))
+    for record, schema in [((None, 7), "ssn string, fips int"), ((None, "7.0"), "SSN string, FIPS string")]:
+        assert not store.run("numbers", constant_table(spark, [record], schema), keep_rows=True).passed()
+    assert_same_rows(store.offending_rows("numbers").read().select("fips"), [("7",), ("7.0",)])
