@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions.aggregates import total
 from caremill.operators.frames import as_rows, stack
-from caremill.operators.joins import lookup, prepare_lookup
-from caremill.storage import materialize
+from caremill.operators.joins import lookup, prepare_lookup, rows_per_slice
+from caremill.storage import Scratch, materialize, ship_library
 
 # PageRank steps that run as one plan between two saved tables.
 STEPS_PER_SAVE = 8
@@ -33,26 +34,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node``, ``component`` (its least node) and ``component_size`` for each node that is
     linked to another. In every pass a node merges into whichever of itself and its neighbours
     hashes lowest, which shrinks the graph by a constant factor whatever its shape (randomised
-    contraction: Bögeholz, Brand and Todor, 2020). Finished components drop out of later passes.
+    contraction: Bögeholz, Brand and Todor, 2020). Finished components drop out of later passes,
+    and once the links that are left fit one slice, a union-find in a task joins them.
     """
-    remaining = _simple_links(links)
-    merges = []
-    while not merges or not remaining.isEmpty():
-        leaders = _choose_leaders(remaining, seed=len(merges))
-        merges.append(leaders)
-        remaining = _simple_links(_follow(_follow(remaining, "a", leaders), "b", leaders))
-    members = merges.pop()
-    while merges:
-        members = materialize(_follow(merges.pop(), "leader", members))
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, components, ["leader"], "inner").drop("leader")
+    spark = links.sparkSession
+    ship_library(spark)
+    with Scratch(spark) as scratch:
+        remaining = scratch.save(_simple_links(links))
+        merges = []
+        while remaining.count() > rows_per_slice(spark):
+            leaders = scratch.save(_choose_leaders(remaining, seed=len(merges)))
+            merges.append(leaders)
+            contracted = scratch.save(_simple_links(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+            scratch.release(remaining)
+            remaining = contracted
+        members = scratch.save(remaining.coalesce(1).mapInArrow(_unite, remaining.toDF("node", "leader").schema))
+        for leaders in reversed(merges):
+            expanded = scratch.save(_follow(leaders, "leader", members))
+            scratch.release(leaders, members)
+            members = expanded
+        components = members.groupBy("leader").agg(
+            F.min("node").alias("component"), F.count("*").alias("component_size")
+        )
+        return scratch.keep(lookup(members, components, ["leader"], "inner").drop("leader"))
 
 
 def _simple_links(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -60,7 +69,26 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
-    return materialize(offers.groupBy("node").agg(F.min("lot")["node"].alias("leader")))
+    return offers.groupBy("node").agg(F.min("lot")["node"].alias("leader"))
+
+
+def _unite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of the links with the root of its tree, by union-find with path halving."""
+    parents: dict[Hashable, Hashable] = {}
+
+    def root(node: Hashable) -> Hashable:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    batches = list(batches)
+    for batch in batches:
+        for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(other)] = root(one)
+    if parents:
+        nodes, kind = list(parents), batches[0]["a"].type
+        yield pa.record_batch({"node": pa.array(nodes, kind), "leader": pa.array(map(root, nodes), kind)})
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

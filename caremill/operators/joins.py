@@ -115,11 +115,12 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
 
 def partitions_for(spark: SparkSession, output_rows: float) -> int:
     """The tasks for a step that turns few rows into many, which Spark would size by its input."""
-    needed = math.ceil(output_rows / (_rows_per_slice(spark) * SLICES_PER_TASK))
+    needed = math.ceil(output_rows / (rows_per_slice(spark) * SLICES_PER_TASK))
     return min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
 
 
-def _rows_per_slice(spark: SparkSession) -> int:
+def rows_per_slice(spark: SparkSession) -> int:
+    """The most rows of one key or group that a single task is given."""
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
@@ -142,13 +143,13 @@ def _key_sizes(sides: Sequence[DataFrame], keys: Sequence[str], weight: int = 1)
 
 
 def _heaviest(sizes: DataFrame) -> DataFrame:
-    hot = sizes.where(F.col("_work") > _rows_per_slice(sizes.sparkSession))
+    hot = sizes.where(F.col("_work") > rows_per_slice(sizes.sparkSession))
     return hot.orderBy(F.desc("_work")).limit(MAX_HOT_KEYS)
 
 
 def _likely_hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The hot keys of one table by estimated counts, for which hardly anything is shuffled."""
-    one_in = max(_rows_per_slice(rows.sparkSession) // SIGHTINGS_PER_SLICE, 1)
+    one_in = max(rows_per_slice(rows.sparkSession) // SIGHTINGS_PER_SLICE, 1)
     sighted = rows.select(*keys).sample(1 / one_in, seed=0)
     return _heaviest(_key_sizes([sighted], keys, weight=one_in)).toArrow()
 
@@ -161,13 +162,13 @@ def _hot_keys_and_output(sides: Sequence[DataFrame], keys: Sequence[str]) -> tup
     return hot, pc.sum(found["_output"], min_count=0).as_py()
 
 
-def _slice_counts(sizes: Sequence[int], rows_per_slice: int) -> list[int]:
+def _slice_counts(sizes: Sequence[int], most_rows: int) -> list[int]:
     """Halve the longest side of a key's grid until one cell gives no more than a slice of rows."""
     if not sizes[0]:
         return [0] * len(sizes)
     slices = [1] * len(sizes)
     lengths = [max(size, 1) for size in sizes]
-    while math.prod(lengths) > rows_per_slice and math.prod(slices) < MAX_CELLS_PER_KEY:
+    while math.prod(lengths) > most_rows and math.prod(slices) < MAX_CELLS_PER_KEY:
         longest = lengths.index(max(lengths))
         slices[longest] *= 2
         lengths[longest] = math.ceil(lengths[longest] / 2)
@@ -178,9 +179,9 @@ def _grids(spark: SparkSession, hot: pa.Table, sides: int) -> DataFrame | None:
     """The hot keys with the ``_slices`` along each side. A side that was not counted stays whole."""
     if not hot.num_rows:
         return None
-    rows_per_slice = _rows_per_slice(spark)
+    most_rows = rows_per_slice(spark)
     slices = [
-        _slice_counts(sizes + [1] * (sides - len(sizes)), rows_per_slice)
+        _slice_counts(sizes + [1] * (sides - len(sizes)), most_rows)
         for sizes in hot["_sizes"].to_pylist()
     ]
     keys = hot.drop_columns(["_sizes", "_work"])

@@ -6,17 +6,25 @@ Spark itself can read.
 
 from __future__ import annotations
 
+import io
 import json
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
+from pathlib import Path
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from caremill.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a saved table again, so they need not wait for the garbage collector.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LIBRARY_ARCHIVE = "caremill-library.zip"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,11 +38,11 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file. Fails rather than replace one that is there."""
+def write_new_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a small file. Fails rather than replace one that is there."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -81,20 +89,72 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize`` for jobs that never end: the table is removed when the block is left."""
-    folder = scratch_folder(spark)
-    try:
-        yield _save(spark, rows, folder)
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+    with Scratch(spark) as scratch:
+        yield scratch.save(rows)
+
+
+class Scratch:
+    """The intermediate tables of a job with many steps, which takes no more space than it must.
+
+    Tables are compressed harder than those of ``materialize``, the shuffles that made them are
+    dropped at once, and leaving the ``with`` block removes all that were not released earlier.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
 
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that lasts until it is released or the block is left."""
+        folder = scratch_folder(self._spark)
+        table = self._write(rows, folder)
+        self._folders[table] = folder
+        return table
 
-def _save(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the job's result into a table that lasts until the application ends."""
+        return self._write(rows, scratch_folder(self._spark))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``save`` returned."""
+        for table in tables:
+            file_system, location = _locate(self._spark, self._folders.pop(table))
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        with session_settings(rows.sparkSession, _DROP_SHUFFLES):
+            return _save(self._spark, rows, folder, "zstd")
+
+
+def _save(spark: SparkSession, rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that their Python workers can import it.
+
+    A package that was itself imported from an archive came by ``--py-files`` and is there already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_folder(spark)}/{_LIBRARY_ARCHIVE}"
+    write_new_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 class DocumentLog:
     """Numbered JSON documents in a folder. Each appears whole or not at all and never changes.
 
