@@ -262,13 +262,13 @@ class JaccardJoin:
             links = scratch.save(self._verify(candidates, segments).select("a", "b"))
             if not links.isEmpty():
                 components = connected_components(stack([links, components.select("node", "component").toDF("a", "b")]))
-            relabelled = met.drop("partners").join(components, "node", "left")
+            relabelled = met.where(~F.col("is_pivot")).drop("partners", "is_pivot").join(components, "node", "left")
             postings = scratch.save(relabelled.withColumns({name: F.coalesce(name, alone[name]) for name in alone}))
             scratch.release(met, candidates, links)
         return components
 
     def _meet_pivots(self, postings: DataFrame, pivots: int) -> DataFrame:
-        """The postings of open tokens other than the pivots, each with the pivots it may link with.
+        """The postings of open tokens, each with the pivots before it that it may link with.
 
         Nodes of small components go first: once they have left, a large component remains alone.
         """
@@ -284,11 +284,17 @@ class JaccardJoin:
         )
         is_open = (F.min("component") != F.max("component")) & F.bool_or(self._is_host())
         open_tokens = postings.groupBy("token").agg(is_open.alias("is_open")).where("is_open")
-        partners = F.filter("pivots", lambda pivot: (pivot["component"] != own["component"]) & self._may_link(pivot, own))
-        return (
-            lookup(postings, chosen.join(open_tokens, "token", "left_semi"), ["token"], "inner")
-            .where(~F.array_contains("pivots.node", F.col("node")))
-            .select("token", "node", "size", "rest", partners["node"].alias("partners"))
+
+        def is_partner(pivot: Column) -> Column:
+            return (pivot < own) & (pivot["component"] != own["component"]) & self._may_link(pivot, own)
+
+        return lookup(postings, chosen.join(open_tokens, "token", "left_semi"), ["token"], "inner").select(
+            "token",
+            "node",
+            "size",
+            "rest",
+            F.filter("pivots", is_partner)["node"].alias("partners"),
+            F.array_contains("pivots.node", F.col("node")).alias("is_pivot"),
         )
 
 
