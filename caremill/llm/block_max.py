@@ -25,7 +25,7 @@ def rounded(weights: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """An index of examples given as rows of unit length with non-negative weights on ``terms`` columns."""
+    """An index of examples given as the positive weights that their unit vectors have on ``terms`` columns."""
 
     def __init__(self, examples: SparseRows, terms: int, block_size: int = 64) -> None:
         by_weight = np.lexsort([-examples.values, examples.rows])

@@ -1,12 +1,14 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
 Abuse is a few words in a long text, so over all words the nearest example is one on the same
-subject. Texts are therefore compared on the terms whose use differs clearly between toxic and
-other examples. A term is a word or its first five bytes, which ties inflected forms together.
-
-Distances are exact TF-IDF cosines, with document frequencies from the whole corpus. Each neighbour
-votes with a weight that grows as its distance shrinks. The odds of the vote are calibrated (Platt,
-1999) on a fifth of the examples, scored by terms and neighbours from the other four fifths.
+subject. The terms are therefore the words whose use differs clearly between toxic and other
+examples. Each other word is a dimension of its own with weight 1: it matches nothing, but it
+lengthens the vector, so one doubtful word counts for less in a long text than in a short one.
+
+Distances are the exact cosines of these TF-IDF vectors, with document frequencies from the whole
+corpus. Each neighbour votes with a weight that grows as its distance shrinks. A logistic
+regression turns the two sums of votes into a probability (Platt, 1999). It is fitted on a fifth of
+the examples, scored by terms and neighbours from the other four fifths.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.llm.arrays import changes, mix, record_lists
+from caremill.llm.arrays import changes, mix, record_lists, spread
 from caremill.llm.block_max import BlockMaxIndex
 from caremill.llm.corpus import (
     Columns,
@@ -36,91 +38,93 @@ from caremill.llm.fitting import SparseRows, minimize, sigmoid
 from caremill.llm.texts import ALPHANUMERIC, Spans, Texts
 from caremill.storage import Scratch
 
-STEM_BYTES = 5
-# A term must pass a likelihood-ratio test at p = 0.0001, and be this many times as common on one side.
-MIN_EVIDENCE = 15.1
+# A term must pass a likelihood-ratio test at p = 0.001, and be this many times as common on one side.
+MIN_EVIDENCE = 10.8
 MIN_RATE_RATIO = 4
 
 # Added to each distance, so that an identical example does not outvote all others.
 _LEAST_DISTANCE = 0.1
+# The calibration that takes the odds of the votes as they are.
+_UNCALIBRATED = np.array([1.0, -1.0, 0.0])
+_TALLY_CHUNK_BYTES = 4 << 20
 _FIELDS = "score double, evidence array<struct<doc_id: bigint, toxic: boolean, cosine: double>>"
 
 
-def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each word, and of each stem of a longer word."""
-    words = texts.lower().words(ALPHANUMERIC)
-    long_words = words.where(words.ends - words.starts > STEM_BYTES)
-    stems = Spans(words.texts, long_words.starts, long_words.starts + STEM_BYTES)
-    return np.concatenate([words.owners, stems.owners]), np.concatenate([words.hashes, stems.hashes]).view(np.int64)
+def _words(texts: Texts) -> Spans:
+    return texts.lower().words(ALPHANUMERIC)
 
 
 def _term_counts(vocabulary: pd.Index, texts: Texts) -> SparseRows:
-    owners, hashes = _terms(texts)
-    columns = vocabulary.get_indexer(hashes)
-    return SparseRows.counting(len(texts), owners[columns >= 0], columns[columns >= 0])
+    """How often each text has each term, and in the column after the last, all its other words."""
+    words = _words(texts)
+    columns = vocabulary.get_indexer(words.hashes.view(np.int64))
+    return SparseRows.counting(len(texts), words.owners, np.where(columns < 0, len(vocabulary), columns))
 
 
-@dataclass(frozen=True)
-class _Jury:
-    """Labelled examples that vote on rows of term counts."""
+def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+    """The terms' part of each text's unit vector. A column whose IDF is 0 holds other words."""
+    weights = (1 + np.log(counts.values, dtype=np.float64)) * idf[counts.columns]
+    lengths = np.sqrt(counts.row_sums(np.where(weights > 0, weights**2, counts.values)))
+    return counts._replace(values=weights / lengths[counts.rows]).where(weights > 0)
 
-    idf: np.ndarray
-    index: BlockMaxIndex
-    is_toxic: np.ndarray
-    neighbours: int
 
-    @classmethod
-    def of(cls, counts: SparseRows, idf: np.ndarray, is_toxic: np.ndarray, neighbours: int) -> _Jury:
-        return cls(idf, BlockMaxIndex(_tf_idf(counts, idf), len(idf)), is_toxic, neighbours)
+class _Jury:
+    """Labelled examples, given as rows of term counts, that vote on other such rows."""
 
-    def vote(self, counts: SparseRows) -> tuple[np.ndarray, SparseRows]:
-        """The log odds of each row's vote, in which the share of toxic examples has one voice, and the voters."""
-        nearest = self.index.nearest(_tf_idf(counts, self.idf), self.neighbours)
-        weights = nearest.values / (1 - nearest.values + _LEAST_DISTANCE)
-        toxic = nearest.row_sums(weights * self.is_toxic[nearest.columns])
-        harmless = nearest.row_sums(weights * ~self.is_toxic[nearest.columns])
-        prior = (self.is_toxic.sum() + 0.1) / (len(self.is_toxic) + 1)
-        return np.log((toxic + prior) / (harmless + 1 - prior)), nearest
+    def __init__(self, counts: SparseRows, idf: np.ndarray, is_toxic: np.ndarray, neighbours: int) -> None:
+        self.is_toxic = is_toxic
+        self._idf = idf
+        self._index = BlockMaxIndex(_tf_idf(counts, idf), len(idf))
+        self._neighbours = neighbours
 
+    def vote(self, counts: SparseRows) -> tuple[np.ndarray, SparseRows]:
+        """Per row, the logarithms of its toxic and its harmless votes and a 1; and the voters.
 
-def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    return counts.to_unit_length((1 + np.log(counts.values, dtype=np.float64)) * idf[counts.columns])
+        The overall share of toxic examples has one vote too, which decides if there is no other.
+        """
+        nearest = self._index.nearest(_tf_idf(counts, self._idf), self._neighbours)
+        weights = nearest.values / (1 - nearest.values + _LEAST_DISTANCE)
+        share = (self.is_toxic.sum() + 0.1) / (len(self.is_toxic) + 1)
+        toxic = nearest.row_sums(weights * self.is_toxic[nearest.columns]) + share
+        harmless = nearest.row_sums(weights * ~self.is_toxic[nearest.columns]) + 1 - share
+        return np.column_stack([np.log(toxic), np.log(harmless), np.ones(counts.size)]), nearest
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms, the voting examples with their ids, and the ``slope`` and ``shift`` that calibrate a vote."""
+    """The terms, the voting examples with their ids, and the weights that turn votes into log odds."""
 
     vocabulary: pd.Index
     jury: _Jury
     example_ids: np.ndarray
-    slope: float
-    shift: float
+    calibration: np.ndarray
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, max_evidence: int = 5) -> DataFrame:
         """Add the probability that each document is toxic as ``score``, and its ``evidence``.
 
-        That is the nearest examples, nearest first, as ``doc_id``, ``toxic`` and ``cosine``; equally
+        That is the nearest of the voters, in order, as ``doc_id``, ``toxic`` and ``cosine``; equally
         near ones are ranked by a hash of their text. A text without any of the terms, such as a null
         or empty one, has no evidence and scores as such examples did. Only the text is looked at.
         """
-        return with_fields(documents, per_text(documents.sparkSession, self._score, _FIELDS))
+        return with_fields(documents, per_text(documents.sparkSession, partial(self._score, max_evidence), _FIELDS))
 
-    def _score(self, texts: Texts) -> Columns:
-        odds, nearest = self.jury.vote(_term_counts(self.vocabulary, texts))
+    def _score(self, max_evidence: int, texts: Texts) -> Columns:
+        votes, nearest = self.jury.vote(_term_counts(self.vocabulary, texts))
+        voters = np.bincount(nearest.rows, minlength=len(texts))
+        shown = nearest.where(spread(voters)[1] < max_evidence)
         evidence = record_lists(
-            np.bincount(nearest.rows, minlength=len(texts)),
-            doc_id=self.example_ids[nearest.columns],
-            toxic=self.jury.is_toxic[nearest.columns],
-            cosine=np.minimum(nearest.values, 1),
+            np.minimum(voters, max_evidence),
+            doc_id=self.example_ids[shown.columns],
+            toxic=self.jury.is_toxic[shown.columns],
+            cosine=np.minimum(shown.values, 1),
         )
-        return {"score": sigmoid(self.slope * odds + self.shift), "evidence": evidence}
+        return {"score": sigmoid(votes @ self.calibration), "evidence": evidence}
 
 
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
+    neighbours: int = 50,
     max_terms: int = 20_000,
     max_rows: int = 50_000,
     max_bytes: int = 160 << 20,
@@ -143,22 +147,21 @@ def fit_toxicity_model(
 
     counts, idf = SparseRows.from_lists(table), _inverse_frequencies(documents, vocabulary)
     is_toxic, calibrates = table["label"].to_numpy(), table["calibrates"].to_numpy()
-    unbiased = counts.where(terms["tells_without"].to_numpy()[counts.columns])
-    trial_jury = _Jury.of(unbiased.where(~calibrates[unbiased.rows]), idf, is_toxic, neighbours)
-    odds, _ = trial_jury.vote(unbiased.where(calibrates[unbiased.rows]))
-    slope, shift = minimize(partial(_platt_loss, odds[calibrates], is_toxic[calibrates]), np.array([1.0, 0.0]), 50)
-    jury = _Jury.of(counts, idf, is_toxic, neighbours)
-    return ToxicityModel(vocabulary, jury, table["doc_id"].to_numpy(), slope, shift)
+    trial_idf = idf * np.append(terms["tells_without"].to_numpy(), False)
+    trial_jury = _Jury(counts.where(~calibrates[counts.rows]), trial_idf, is_toxic, neighbours)
+    votes, _ = trial_jury.vote(counts.where(calibrates[counts.rows]))
+    calibration = minimize(partial(_calibration_loss, votes[calibrates], is_toxic[calibrates]), _UNCALIBRATED, 50)
+    return ToxicityModel(vocabulary, _Jury(counts, idf, is_toxic, neighbours), table["doc_id"].to_numpy(), calibration)
 
 
 def _tally_terms(rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Per term of a chunk, the examples that have it, in each of the four kinds of example."""
-    owners, hashes = _terms(texts)
-    keys = hashes.view(np.uint64) + mix(owners)
+    """Per word of a chunk, the examples that have it, in each of the four kinds of example."""
+    words = _words(texts)
+    keys = words.hashes + mix(words.owners)
     order = np.argsort(keys)
     once = order[changes(keys[order])]
-    numbers, terms = pd.factorize(hashes[once])
-    kinds = rows["kind"].to_numpy()[owners[once]]
+    numbers, terms = pd.factorize(words.hashes[once].view(np.int64))
+    kinds = rows["kind"].to_numpy()[words.owners[once]]
     return {"term": terms, **{f"n{kind}": np.bincount(numbers[kinds == kind], minlength=len(terms)) for kind in range(4)}}
 
 
@@ -166,7 +169,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     """Each telling ``term``, and whether it ``tells_without`` the examples that calibrate too."""
     kinds = examples.select((2 * F.col("calibrates").cast("int") + F.col("label").cast("int")).alias("kind"), "text")
     sizes = kinds.agg(*[F.count_if(F.col("kind") == kind) for kind in range(4)]).first()
-    tallies = map_texts(kinds, _tally_terms, "term bigint, n0 int, n1 int, n2 int, n3 int", 4 << 20)
+    tallies = map_texts(kinds, _tally_terms, "term bigint, n0 int, n1 int, n2 int, n3 int", _TALLY_CHUNK_BYTES)
     seen = [F.sum(f"n{kind}") for kind in range(4)]
     without = _evidence(seen[1], sizes[1], seen[0], sizes[0])
     overall = _evidence(seen[1] + seen[3], sizes[1] + sizes[3], seen[0] + seen[2], sizes[0] + sizes[2])
@@ -192,34 +195,34 @@ def _evidence(toxic: Column, all_toxic: int, harmless: Column, all_harmless: int
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """The smoothed IDF of each term over all documents. The column after the last counts the documents."""
+    """The smoothed IDF of each term over all documents, and 0 for the column of other words."""
 
     def tally(_: pa.RecordBatch, texts: Texts) -> Columns:
-        columns, counts = np.unique(_term_counts(vocabulary, texts).columns, return_counts=True)
-        return {"column": np.append(columns, len(vocabulary)), "documents": np.append(counts, len(texts))}
+        counts = np.bincount(_term_counts(vocabulary, texts).columns, minlength=len(vocabulary) + 1)
+        counts[-1] = len(texts)
+        return {"column": np.flatnonzero(counts), "documents": counts[counts > 0]}
 
-    tallies = map_texts(documents.select("text"), tally, "column int, documents bigint")
+    tallies = map_texts(documents.select("text"), tally, "column int, documents bigint", _TALLY_CHUNK_BYTES)
     found = tallies.groupBy("column").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.bincount(found["column"].to_numpy(), found["documents"].to_numpy(), len(vocabulary) + 1)
-    return 1 + np.log((counts[-1] + 1) / (counts[:-1] + 1))
+    return np.append(1 + np.log((counts[-1] + 1) / (counts[:-1] + 1)), 0)
 
 
-def _platt_loss(odds: np.ndarray, is_toxic: np.ndarray, point: np.ndarray) -> tuple[float, np.ndarray]:
-    """The log loss of a slope and shift, drawn toward leaving the odds as they are, and its gradient."""
-    logits, change = point[0] * odds + point[1], point - [1, 0]
-    errors = sigmoid(logits) - is_toxic
+def _calibration_loss(votes: np.ndarray, is_toxic: np.ndarray, calibration: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log loss of a calibration, drawn toward taking the votes as they are, and its gradient."""
+    logits, change = votes @ calibration, calibration - _UNCALIBRATED
     loss = (np.logaddexp(0, logits) - is_toxic * logits).sum() + change @ change / 2
-    return loss, np.array([errors @ odds, errors.sum()]) + change
+    return loss, (sigmoid(logits) - is_toxic) @ votes + change
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, with its three nearest examples; a fifth is held out."""
     documents, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     model = fit_toxicity_model(documents, read_labels(spark, data_dir).where(~held_out))
-    return model.score(documents.select("doc_id", "text")).select(
+    return model.score(documents.select("doc_id", "text"), max_evidence=3).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        F.array_join(F.slice("evidence.doc_id", 1, 3), ",").alias("nearest_examples"),
+        F.array_join(F.col("evidence.doc_id").cast("array<string>"), ",").alias("nearest_examples"),
     )
