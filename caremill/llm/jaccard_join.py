@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from caremill.functions.aggregates import nulls_last, total
 from caremill.functions.numbers import ceil_div
-from caremill.llm.arrays import binary_array, changes, list_array, mix, runs, unpack_binary
+from caremill.llm.arrays import binary_array, changes, mix, runs, unpack_binary
 from caremill.llm.corpus import (
     Columns,
     map_groups,
@@ -155,9 +155,9 @@ class JaccardJoin:
         fields = "bucket int, first_node bigint, node_steps binary, hashes binary"
         dealt = map_texts(texts.select("node", "text"), deal, fields, _DEALING_CHUNK_BYTES)
         shared = (
-            map_groups(dealt, "bucket", _shared_tokens, "node bigint, tokens array<bigint>")
+            map_groups(dealt, "bucket", _shared_tokens, "node bigint, token bigint")
             .groupBy("node")
-            .agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+            .agg(F.collect_list("token").alias("tokens"))
         )
         sets = scratch.save(
             shared.join(nodes, "node")
@@ -303,7 +303,7 @@ def _digest() -> Column:
 
 
 def _shared_tokens(bucket: pa.Table) -> Columns:
-    """Count the nodes of each shingle in a bucket, and list per node the tokens of those with several."""
+    """Count the nodes of each shingle in a bucket, and give each node the tokens that it shares."""
     sizes, steps = unpack_binary(bucket["node_steps"], np.int64)
     nodes = np.cumsum(steps)
     nodes += np.repeat(bucket["first_node"].to_numpy() - nodes[np.cumsum(sizes) - sizes], sizes)
@@ -317,8 +317,7 @@ def _shared_tokens(bucket: pa.Table) -> Columns:
     classes = np.where(hashes < 0, _TOP_CLASS, np.log2(counts).astype(np.int64))
     tokens = classes << _HASH_BITS | np.maximum(hashes, ~hashes)
     order = np.argsort(nodes)
-    first, sizes = runs(changes(nodes[order]))
-    return {"node": nodes[order[first]], "tokens": list_array(sizes, tokens[order])}
+    return {"node": nodes[order], "token": tokens[order]}
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
