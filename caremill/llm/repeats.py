@@ -64,19 +64,20 @@ _CUT_FIELDS = f"n_bytes bigint, n_removed bigint, removed_spans {_SPANS}, kept_b
 # An excerpt ends after this many windows at the latest, which only periodic text reaches. A power of two.
 _MAX_WINDOWS = 4096
 _ANCHOR_CHUNK_BYTES = 1 << 17
-_SHARDS_PER_BUCKET = 4
+_SHARDS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
     """Finds the windows of ``length`` bytes that occur twice. The other settings never change the result.
 
-    ``shard_bytes`` is the text under one suffix array, ``crowd_bytes`` the most text of one anchor
-    that a task takes, and ``anchor_bytes`` the length of an anchor, by default a third of a window.
+    ``shard_bytes`` is the text under one suffix array, which is fastest if it fits the processor's
+    cache. ``crowd_bytes`` is the most text of one anchor that a task takes, and ``anchor_bytes`` the
+    length of an anchor, by default a third of a window.
     """
 
     length: int = REPEAT_BYTES
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 18
     crowd_bytes: int = 8 << 20
     anchor_bytes: int | None = None
 

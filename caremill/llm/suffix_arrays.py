@@ -10,7 +10,7 @@ import numpy as np
 from caremill.llm.arrays import changes
 
 # Kasai's scan is sequential, so it runs in lanes of this many positions that all advance together.
-_LANE = 64
+_LANE = 16
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
