@@ -62,8 +62,11 @@ def _term_counts(vocabulary: pd.Index, texts: Texts) -> SparseRows:
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """The terms' part of each text's unit vector. A column whose IDF is 0 holds other words."""
-    weights = (1 + np.log(counts.values, dtype=np.float64)) * idf[counts.columns]
+    """The terms' part of each text's unit vector. A column whose IDF is 0 holds other words.
+
+    A term weighs by the root of its count, so a text has the same vector if it is written twice.
+    """
+    weights = np.sqrt(counts.values, dtype=np.float64) * idf[counts.columns]
     lengths = np.sqrt(counts.row_sums(np.where(weights > 0, weights**2, counts.values)))
     return counts._replace(values=weights / lengths[counts.rows]).where(weights > 0)
 
