@@ -9,7 +9,8 @@ from caremill.functions.numbers import digits_to_int
 
 # The delivered format: pieces between semicolons, each a name, a colon and a whole number.
 PIECE_SEPARATOR = ";"
-PAIR_PATTERN = "([^:]+):([0-9]+)"
+# A name is tried only from its first character and never given back, which keeps matching linear.
+PAIR_PATTERN = "(?<![^:])([^:]++):([0-9]+)"
 
 
 def pieces(packed: Column | str) -> Column:

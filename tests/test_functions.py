@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -117,6 +118,13 @@ def test_packed_text_gives_its_readable_pairs(spark, texts):
     assert [list(map(tuple, each)) for each in found] == list(map(readable_pairs, texts))
 
 
+def test_very_long_pieces_are_unpacked_in_linear_time(spark):
+    name, started = "x" * 200_000, time.monotonic()
+    found = evaluate(spark, pairs("x"), [name, f"{name}:y:7", f"{name}:8"])
+    assert [list(map(tuple, each)) for each in found] == [[], [("y", 7)], [(name, 8)]]
+    assert time.monotonic() - started < 30
+
+
 def test_names_lose_ascii_digits_only(spark):
     assert evaluate(spark, strip_digits("x"), ["Abc123", "1a2b", "12", "٣ x", None]) == ["Abc", "ab", "", "٣ x", None]
 
