@@ -8,8 +8,9 @@ of its own axis and is copied along the others, so each combination of rows meet
 cell (the "shares" scheme of Afrati and Ullman, 2010). All other keys have a single cell, and the
 result always equals that of the plain join.
 
-The count is a Spark job that runs when the join is declared, and is skipped if a side is small
-enough to broadcast. A lookup estimates it, which only decides where rows meet, never which are joined.
+The count is a Spark job that runs when the join is declared. It is skipped if a side is small
+enough to broadcast and has few rows per key. A lookup estimates it, which only decides where rows
+meet, never which are joined.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ MAX_HOT_KEYS = 10_000
 MAX_CELLS_PER_KEY = 65_536
 MAX_PARTITIONS = 200_000
 SLICES_PER_TASK = 20
+# A broadcast side with at most this many rows per key cannot swamp the task that holds a hot key.
+FEW_ROWS_PER_KEY = 16
 # Where an estimate of the counts will do, it rests on this many rows per slice.
 SIGHTINGS_PER_SLICE = 200
 
@@ -75,9 +78,9 @@ def prepare_lookup(
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A ``left`` or ``inner`` join in which a key may be hot on either side, or on both."""
-    if _fits_broadcast(right):
-        return join_on(left, right, keys, how)
     sides = [left, right.dropna(subset=list(keys))]
+    if _fits_broadcast(right) and sides[1].groupBy(*keys).count().where(F.col("count") > FEW_ROWS_PER_KEY).isEmpty():
+        return join_on(left, right, keys, how)
     hot, output_rows = _hot_keys_and_output(sides, keys)
     if not hot.num_rows:
         return join_on(left, right, keys, how)

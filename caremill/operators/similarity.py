@@ -4,7 +4,9 @@ Texts are never compared all against all. Two edits leave one of a text's three
 only texts that share a segment at a fitting position are candidates (Pass-Join: Li, Deng, Wang and
 Feng, 2011). A segment that many texts share, such as a common first name, would still pair them
 all. Those texts are matched by what remains after deleting up to two characters instead, which
-takes more keys per text but brings only near-equal texts together. Neither way misses a pair.
+takes more keys per text but brings only near-equal texts together. Texts too long for that lose
+the shared segment, which leaves their edits as they were, and what remains is cut into segments
+again. None of these ways misses a pair.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from caremill.storage import materialize
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
-# Deletion keys grow with the square of the length, while long segments are selective as they are.
+# Deletion keys grow with the square of the length.
 LONGEST_TEXT_FOR_DELETIONS = 120
 
 
@@ -31,36 +33,37 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, crowd: int =
     ``crowd`` is the number of texts with one segment beyond which deletion keys take over; it
     affects the speed and never the result.
     """
-    texts = materialize(rows.select(*block, F.col(text).alias("text")).dropna().distinct())
-    stored, probes = _keyed(texts, _segment_keys()), _keyed(texts, _probe_keys())
-    keys = [*block, "key"]
-    crowded = (
-        stored.where(F.length("text") <= LONGEST_TEXT_FOR_DELETIONS)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") > crowd)
-        .select(*keys)
-    )
-    if crowded.isEmpty():
-        return _verified(probes, stored, block).distinct()
-    crowded = materialize(crowded)
-    by_segment = _verified(
-        lookup(probes, crowded, keys, "left_anti"), lookup(stored, crowded, keys, "left_anti"), block
-    )
-    variants = _deletion_keyed(materialize(lookup(probes, crowded, keys, "left_semi").drop("key").distinct()))
-    return stack([by_segment, _verified(variants, variants, block)]).distinct()
+    distinct = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
+    texts, keys, found = materialize(distinct.withColumn("core", F.col("text"))), [*block, "key"], []
+    while not found or not texts.isEmpty():
+        stored, probes = _keyed(texts, _segment_keys()), _keyed(texts, _probe_keys())
+        crowded = stored.groupBy(*keys).count().where(F.col("count") > crowd).select(*keys)
+        if crowded.isEmpty():
+            found.append(_verified(probes, stored, block))
+            break
+        crowded = materialize(crowded)
+        found.append(_verified(*(lookup(side, crowded, keys, "left_anti") for side in (probes, stored)), block))
+        in_crowds = materialize(lookup(probes, crowded, keys, "left_semi"))
+        is_short = F.col("matched_length") <= LONGEST_TEXT_FOR_DELETIONS
+        if not in_crowds.where(is_short).isEmpty():
+            variants = _deletion_keyed(materialize(in_crowds.where(is_short).select(*texts.columns).distinct()))
+            found.append(_verified(variants, variants, block))
+        shortened = in_crowds.where(~is_short).withColumn("core", F.overlay("core", F.lit(""), "begin", "size"))
+        texts = materialize(shortened.select(*texts.columns).distinct())
+    return stack(found).distinct()
 
 
 def _keyed(texts: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    measured = texts.withColumn("length", F.length("text"))
-    return measured.withColumn("key", F.explode(F.array(*keys))).drop("length")
+    return texts.withColumn("length", F.length("core")).select(*texts.columns, F.inline(F.array(*keys)))
 
 
 def _segment_key(shorter_by: int, segment: int, shift: int) -> Column:
-    """Hash the characters on which a segment of a shorter text would lie, ``shift`` places on."""
+    """The characters on which a segment of a shorter text would lie, ``shift`` places on, and their hash."""
     length = F.col("length") - shorter_by
-    begin, end = ((length * edge / SEGMENTS).cast("int") for edge in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.col("text").substr(begin + shift + 1, end - begin))
+    before, through = ((length * edge / SEGMENTS).cast("int") for edge in (segment, segment + 1))
+    begin, size = before + shift + 1, through - before
+    key = F.xxhash64(length, F.lit(segment), F.col("core").substr(begin, size))
+    return F.struct(key.alias("key"), length.alias("matched_length"), begin.alias("begin"), size.alias("size"))
 
 
 def _segment_keys() -> list[Column]:
@@ -82,18 +85,18 @@ def _probe_keys() -> list[Column]:
 
 
 def _deletion_keyed(texts: DataFrame) -> DataFrame:
-    """Key each text by itself and by everything that deleting one or two characters leaves."""
+    """Key each text by its core and by everything that deleting one or two characters leaves."""
 
     def without(text: Column, place: Column) -> Column:
         return F.overlay(text, F.lit(""), place, 1)
 
-    first, length = F.col("first"), F.length("text")
+    first, length = F.col("first"), F.length("core")
     key_count = texts.agg(F.sum(length * length / 2)).first()[0]
     # A place beyond the end deletes nothing.
     return materialize(
         texts.repartition(partitions_for(texts.sparkSession, key_count), *texts.columns)
         .withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
-        .withColumn("shortened", without(F.col("text"), first))
+        .withColumn("shortened", without(F.col("core"), first))
         .withColumn("second", F.explode(F.sequence(first, F.greatest(first, length))))
         .select(*texts.columns, F.xxhash64(without(F.col("shortened"), F.col("second"))).alias("key"))
     )
@@ -101,8 +104,8 @@ def _deletion_keyed(texts: DataFrame) -> DataFrame:
 
 def _verified(probes: DataFrame, stored: DataFrame, block: Sequence[str]) -> DataFrame:
     # Spark takes an exploded table to be as small as its source, and must not broadcast one for that.
-    others = stored.withColumnRenamed("text", "other").hint("merge")
-    candidates = skew_join(probes.hint("merge"), others, ["key", *block], "inner")
+    others = stored.select("key", *block, F.col("text").alias("other")).hint("merge")
+    candidates = skew_join(probes.select("key", *block, "text").hint("merge"), others, ["key", *block], "inner")
     return (
         candidates.where(F.col("text") != F.col("other"))
         .select(

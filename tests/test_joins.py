@@ -5,11 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from caremill.analytics import identity
 from caremill.operators import joins
 from caremill.operators.frames import constant_table
+from caremill.plans.standardize import standard_patients
 from caremill.session import session_settings
 from caremill.storage import materialize
 from tests.comparing import assert_same_rows
+from tests.rows import raw
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -100,6 +103,25 @@ def test_a_multiplying_key_is_spread_even_from_one_small_file(spark):
     assert largest_share(joins.skew_join(sides[0], sides[1], ["key"])) < 0.4
 
 
+def test_namesakes_and_repeated_ids_are_spread_although_a_side_could_be_broadcast(spark, monkeypatch):
+    defaults = {"spark.sql.autoBroadcastJoinThreshold": "10m", joins.ROWS_PER_SLICE_SETTING: "100000"}
+    shares = []
+
+    def measured_join(*given):
+        joined = joins.skew_join(*given)
+        shares.append(largest_share(joined))
+        return joined
+
+    monkeypatch.setattr(identity, "skew_join", measured_join)
+    with session_settings(spark, defaults):
+        patients = materialize(raw(spark, "patients", [{"patient_id": "p", "zip": str(n)} for n in range(3000)]).coalesce(1))
+        genders = materialize(raw(spark, "patient_gender", [{"id": "P", "gender": "F"}] * 3000).coalesce(1))
+        assert largest_share(standard_patients(patients, genders)) < 0.4
+        namesakes = [{"patient_id": str(n), "first": "Ada", "last": "Lee", "birthdate": "1990"} for n in range(3000)]
+        identity.similar_patients(raw(spark, "patients", namesakes))
+        assert shares[-1] < 0.4
+
+
 def test_hot_and_ordinary_rows_together_are_all_rows(spark):
     ordinary, hot = joins.split_hot_keys(side(spark, "value", {"hot": 30, None: 25, "rare": 3}), ["key"])
     assert_same_rows(ordinary.groupBy("key").count(), [("rare", 3)])

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from caremill.operators import similarity
 from caremill.operators.frames import constant_table
 from caremill.operators.similarity import LONGEST_TEXT_FOR_DELETIONS, similar_texts
 from tests.comparing import assert_same_rows
@@ -47,3 +48,19 @@ def test_no_pair_is_missed_or_invented(spark, texts, crowd):
         if block == other_block and abs(len(one) - len(other)) <= 2
     ]
     assert_same_rows(similar_texts(rows, ["block"], "name", crowd), [pair for pair in near if pair[-1] <= 2])
+
+
+def test_long_names_that_share_segments_are_not_compared_all_against_all(spark, monkeypatch):
+    draw, join, candidates = random.Random(14), similarity.skew_join, []
+
+    def counted_join(*given):
+        joined = join(*given)
+        candidates.append(joined.where("text != other").select("text", "other").distinct().count())
+        return joined
+
+    monkeypatch.setattr(similarity, "skew_join", counted_join)
+    stem = draw.randbytes(58).hex()
+    names = [stem + draw.randbytes(6).hex() for _ in range(80)]
+    rows = constant_table(spark, [("x", name) for name in [*names, names[0] + "!"]], "block string, name string")
+    assert_same_rows(similar_texts(rows, ["block"], "name"), [("x", names[0], names[0] + "!", 1)])
+    assert sum(candidates) < len(names)
