@@ -8,7 +8,7 @@ through chains of any length.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from caremill.functions.names import patient_key
 from caremill.models.learning import probability
 from caremill.operators.frames import stack
 from caremill.operators.graph import connected_components, star_links
-from caremill.operators.joins import lookup
+from caremill.operators.joins import lookup, skew_join
 from caremill.operators.similarity import MAX_EDITS, similar_texts
 from caremill.plans.standardize import standard_registrations
 from caremill.sinks.warehouse import Warehouse
@@ -38,6 +38,8 @@ BLOCKS = (
     ("birth_date", "address"),
     *[(document, *others) for document in DOCUMENTS for others in ((), ("birth_date",), NAMES)],
 )
+# The most records of a block that are all compared with each other.
+LARGEST_BLOCK = 32
 
 # How one field of two records compares. Only names can be near.
 DIFFERENT, NEAR, EQUAL, UNKNOWN = range(4)
@@ -73,25 +75,59 @@ def distinct_records(patients: DataFrame, patient_gender: DataFrame, updates: Da
     )
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
+def candidate_pairs(records: DataFrame, largest_block: int = LARGEST_BLOCK) -> DataFrame:
     """Record ids ``a`` < ``b`` worth comparing; their number grows with the records, not their square.
 
-    A block's records are each paired with its first. Misspelt names are found by an exact search
-    for near names among those born on the same day.
+    Records that are equal in all compared fields are paired with the first of them, which then stands
+    for all. Misspelt names are found by an exact search for near names among those born on the same
+    day, and their records also join the blocks of the other spelling.
     """
-    keys = [
-        F.when(F.concat(*block).isNotNull(), F.xxhash64(F.lit(number), *map(F.lower, block)))
-        for number, block in enumerate(BLOCKS)
-    ]
-    blocked = records.select("record_id", F.explode(F.array(*keys)).alias("block"))
-    name = F.lower(F.concat("first_name", F.lit(" "), "last_name"))
-    spellings = materialize(records.groupBy("birth_date", name.alias("name")).agg(F.min("record_id").alias("first")))
-    misspelt = materialize(similar_texts(spellings, ["birth_date"], "name"))
-    for side in "ab":
-        spelling = ["birth_date", f"text_{side}"]
-        misspelt = lookup(misspelt, spellings.toDF(*spelling, side), spelling, "inner")
-    ordered = misspelt.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stack([star_links(blocked, "record_id", ["block"]), ordered]).distinct()
+    described = records.select("record_id", F.array(*map(F.lower, COMPARED)).alias("fields"))
+    equal = star_links(described.withColumn("content", F.md5(F.to_json("fields"))), "record_id", ["content"])
+    distinct = materialize(described.groupBy("fields").agg(F.min("record_id").alias("record_id")))
+    members = distinct.withColumn("shared", F.explode(F.lit([_as_bits(block) for block in BLOCKS])))
+    respelt = _under_near_names(distinct).withColumn("shared", F.lit(_as_bits(BLOCKS[0])))
+    return stack([equal, *_pairs_in_blocks(stack([members, respelt]), largest_block)]).distinct()
+
+
+def _as_bits(names: Iterable[str]) -> int:
+    return sum(1 << COMPARED.index(name) for name in names)
+
+
+def _under_near_names(distinct: DataFrame) -> DataFrame:
+    """Each record once more for every near name, earlier in the alphabet, of someone with its birth date."""
+    fields, names = F.col("fields"), F.slice("fields", 1, len(NAMES))
+    spelt = distinct.withColumns({"birth_date": fields[len(NAMES)], "name": F.concat(fields[0], F.lit(" "), fields[1])})
+    near = materialize(similar_texts(spelt, ["birth_date"], "name"))
+    spellings = spelt.select("birth_date", F.col("name").alias("text_a"), names.alias("names")).distinct()
+    offers = lookup(near, spellings, ["birth_date", "text_a"], "inner").withColumnRenamed("text_b", "name")
+    others = F.slice("fields", len(NAMES) + 1, len(COMPARED))
+    joined = skew_join(spelt, materialize(offers), ["birth_date", "name"], "inner")
+    return joined.select("record_id", F.concat("names", others).alias("fields"))
+
+
+def _pairs_in_blocks(members: DataFrame, largest_block: int) -> Iterator[DataFrame]:
+    """All pairs of each small block, where a block is the records that agree in the ``shared`` fields.
+
+    A larger block is split by each further field in turn, and so on. Two records are therefore
+    compared unless more than ``largest_block`` records have everything in common that they have. Even
+    then they are each compared with the block's first.
+    """
+    places, shared = range(len(COMPARED)), F.col("shared")
+    is_shared = [shared.bitwiseAND(1 << place) > 0 for place in places]
+    values = [F.when(is_shared[place], F.col("fields")[place]).otherwise("") for place in places]
+    further = F.explode(F.array_remove(F.array(*[shared.bitwiseOR(1 << place) for place in places]), shared))
+    while True:
+        known = members.where(F.concat(*values).isNotNull()).withColumn("block", F.xxhash64(shared, *values))
+        sizes = materialize(known.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+        sized = materialize(lookup(known, sizes, ["block"], "inner"))
+        small = sized.where(F.col("size") <= largest_block).groupBy("block").agg(F.collect_set("record_id").alias("ids"))
+        yield small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")).where("a < b")
+        large = sized.where(F.col("size") > largest_block)
+        if large.isEmpty():
+            return
+        yield star_links(large, "record_id", ["block"])
+        members = large.select("record_id", "fields", further.alias("shared")).distinct()
 
 
 def random_pairs(records: DataFrame) -> DataFrame:
