@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many steps generate the same code again and again, far more than the 100 classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
 }
 

@@ -2,12 +2,11 @@
 
 Every write goes to a folder of its own and counts once a small log entry names that folder.
 Readers follow the log, so they never see the files of a failed or unfinished write. Nothing is
-rewritten in place or deleted, and a frame that was read earlier goes on showing the earlier rows.
+rewritten in place, so a frame that was read earlier shows the earlier rows until they are cleaned up.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -17,10 +16,13 @@ from pyspark.sql.types import StructType
 
 from caremill.operators.frames import stack
 from caremill.operators.joins import lookup
-from caremill.storage import DocumentLog
+from caremill.storage import DocumentLog, names_in_folder, new_folder, path_exists, remove_if_own
 
-# Upserts are applied when the table is read. At this many, they are folded into one new copy.
-MAX_PENDING_UPSERTS = 16
+# Upserts are applied when the table is read. This many in a row are folded into one, this many such
+# folds into one again, and so on. A row is thus rewritten a few times, and the first write never.
+MAX_PENDING_UPSERTS = 8
+# The most keys that are handed to the Parquet reader, which then skips the pages without them.
+MAX_PUSHED_KEYS = 200
 
 _Commit = dict[str, Any]
 
@@ -31,11 +33,14 @@ class Table:
     A write may carry a ``label``, such as a run date or a batch number. Writing a label that the
     table already holds does nothing, which makes retries safe. A write may bring new columns;
     columns match by name, and rows are null in the columns they were written without.
+
+    With ``sorted_by``, each file is written in the order of that column, which makes ``read_keys`` cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._sorted_by = sorted_by
         self._log = DocumentLog(spark, f"{path}/_log")
 
     def exists(self) -> bool:
@@ -47,37 +52,75 @@ class Table:
         return self._labelled(label) is not None
 
     def written(self, label: str | None) -> DataFrame | None:
-        """The rows of the write with this label, if it has finished."""
+        """The rows of the write with this label, if it has finished; all rows, once its own are cleaned up."""
         commit = self._labelled(label)
-        return None if commit is None else self._scan([commit])
+        return None if commit is None else self._rows_of(commit)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``. Returns the rows of this write as stored, which are cheap to read again."""
-        return self._scan([self._write(rows, "append", label)])
+        return self._rows_of(self._write(rows, "append", label))
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        return self._scan([self._write(rows, "overwrite", label)])
+        return self._rows_of(self._write(rows, "overwrite", label))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Add ``rows`` in place of all stored rows with one of their keys; null matches nothing.
 
         Only ``rows`` are written, so the cost follows the change and not the table.
         """
-        pending = [commit["keys"] for commit in self._live_commits() if commit["mode"] == "upsert"]
-        if pending and (pending[0] != list(keys) or len(pending) >= MAX_PENDING_UPSERTS):
+        if any(commit["mode"] == "upsert" and commit["keys"] != list(keys) for commit in self._live_commits()):
             self.compact()
         self._write(rows, "upsert", label, keys)
+        while run := self._run_to_fold():
+            self._write(self._merge(run), "upsert", None, keys, level=run[0].get("level", 0) + 1, folds=len(run))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite the table without the rows of the distinct ``keys``, unless none of its files has any."""
+        if not lookup(self._scan(self._current()), keys, keys.columns, "left_semi").isEmpty():
+            rows = self.read()
+            self.overwrite(lookup(rows, keys, keys.columns, "left_anti").to(rows.schema))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it is a plain scan again."""
         self.overwrite(self.read())
 
+    def clean_up(self, grace: int = 0) -> None:
+        """Remove the folders that this run wrote and that were replaced more than ``grace`` writes ago.
+
+        Frames that were read before then stop working. Folders of earlier runs are never removed.
+        """
+        commits = self._log.read()
+        settled = commits[: max(len(commits) - grace, 0)]
+        for folder in {commit["folder"] for commit in settled} - {commit["folder"] for commit in _live(settled)}:
+            remove_if_own(self.spark, f"{self.path}/{folder}")
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or failed writes that are still there, for their owner to remove."""
+        used = {commit["folder"] for commit in self._live_commits()}
+        folders = [f"data/{name}" for name in names_in_folder(self.spark, f"{self.path}/data")]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
     def read(self) -> DataFrame:
         """The table as it is now."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        return self._merge(self._current())
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match the distinct ``keys``, which are one column."""
+        (key,) = keys.columns
+        listed = [value for (value,) in keys.take(MAX_PUSHED_KEYS + 1)]
+        if len(listed) <= MAX_PUSHED_KEYS:
+            return self.read().where(F.col(key).isin(listed))
+        return lookup(self.read(), keys, [key], "left_semi")
+
+    def column_origins(self) -> dict[str, int]:
+        """For each column, the number of the write that brought it, counted from 1."""
+        origins: dict[str, int] = {}
+        for number, commit in enumerate(self._log.read(), start=1):
+            origins = {name: origins.get(name, number) for name in self._schema(commit).names}
+        return origins
+
+    def _merge(self, commits: Sequence[_Commit]) -> DataFrame:
         upserts = [place for place, commit in enumerate(commits) if place and commit["mode"] == "upsert"]
         if not upserts:
             return self._scan(commits)
@@ -94,38 +137,46 @@ class Table:
         is_current = F.coalesce("_replaced", F.lit(0)) <= F.col("_written")
         return lookup(rows, replacements, keys).where(is_current).to(self._schema(commits[-1]))
 
-    def column_origins(self) -> dict[str, int]:
-        """For each column, the number of the write that brought it, counted from 1."""
-        origins: dict[str, int] = {}
-        for number, commit in enumerate(self._log.read(), start=1):
-            origins = {name: origins.get(name, number) for name in self._schema(commit).names}
-        return origins
-
     def _labelled(self, label: str | None) -> _Commit | None:
         return next((commit for commit in self._log.read() if label is not None and commit["label"] == label), None)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._log.read()
-        overwrites = [place for place, commit in enumerate(commits) if commit["mode"] == "overwrite"]
-        return commits[max(overwrites, default=0) :]
+        return _live(self._log.read())
+
+    def _current(self) -> list[_Commit]:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        return self._live_commits()
+
+    def _run_to_fold(self) -> list[_Commit]:
+        run = self._live_commits()[1:][-MAX_PENDING_UPSERTS:]
+        levels = [commit.get("level", 0) for commit in run if commit["mode"] == "upsert"]
+        return run if len(levels) == MAX_PENDING_UPSERTS and len(set(levels)) == 1 else []
+
+    def _rows_of(self, commit: _Commit) -> DataFrame:
+        is_there = commit in self._live_commits() or path_exists(self.spark, f"{self.path}/{commit['folder']}")
+        return self._scan([commit]) if is_there else self.read()
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [f"{self.path}/{commit['folder']}" for commit in commits]
         return self.spark.read.schema(self._schema(commits[-1])).parquet(*folders)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None, keys: Sequence[str] = ()) -> _Commit:
+    def _write(self, rows: DataFrame, mode: str, label: str | None, keys: Sequence[str] = (), **fold: int) -> _Commit:
         if finished := self._labelled(label):
             return finished
         commits = self._log.read()
         stored = self._schema(commits[-1]) if commits and mode != "overwrite" else StructType()
+        schema = self._widened(stored, rows.schema.toNullable())
+        folder = new_folder(self.spark, f"{self.path}/data/")
+        (rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows).write.parquet(folder, mode="append")
         commit = {
             "mode": mode,
             "label": label,
             "keys": list(keys),
-            "folder": f"data/{uuid.uuid4().hex}",
-            "schema": self._widened(stored, rows.schema.toNullable()).jsonValue(),
+            "folder": folder.removeprefix(f"{self.path}/"),
+            "schema": schema.jsonValue(),
+            **fold,
         }
-        rows.write.parquet(f"{self.path}/{commit['folder']}")
         self._publish(commit)
         return commit
 
@@ -144,3 +195,12 @@ class Table:
     @staticmethod
     def _schema(commit: _Commit) -> StructType:
         return StructType.fromJson(commit["schema"])
+
+
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The writes that no later overwrite or fold has taken the place of."""
+    live: list[_Commit] = []
+    for commit in commits:
+        kept = 0 if commit["mode"] == "overwrite" else len(live) - commit.get("folds", 0)
+        live[kept:] = [commit]
+    return live

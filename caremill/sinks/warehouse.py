@@ -36,9 +36,9 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark)
 
-    def table(self, name: str, schema: str = PRESENTATION_SCHEMA) -> Table:
+    def table(self, name: str, schema: str = PRESENTATION_SCHEMA, sorted_by: str | None = None) -> Table:
         """The table ``schema.name``, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.root}/{schema}/{name}")
+        return Table(self.spark, f"{self.root}/{schema}/{name}", sorted_by)
 
     def quarantine(self, name: str) -> Table:
         """A side table for input that a job has set aside."""

@@ -24,8 +24,12 @@ from caremill.session import session_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing reads the shuffles behind a saved table again, so they need not wait for the garbage collector.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _LIBRARY_ARCHIVE = "caremill-library.zip"
 
+# The folders that this run has made. They are the only ones it ever removes.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -57,7 +61,8 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -65,15 +70,42 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="caremill-"))
+    temporary = Path(tempfile.mkdtemp(prefix="caremill-")).as_uri()
+    file_system, location = _locate(spark, temporary)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder whose path is ``prefix`` and a unique ending, and return that path."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    _own_folders.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if ``new_folder`` made it in this run. Any other path is left alone."""
+    if path in _own_folders:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+        _own_folders.discard(path)
+
+
+def names_in_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries, in ascending order; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/caremill-{uuid.uuid4().hex}"
+    path = new_folder(spark, f"{shared_folder(spark)}/caremill-")
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
@@ -124,9 +156,7 @@ class Scratch:
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``save`` returned."""
         for table in tables:
-            file_system, location = _locate(self._spark, self._folders.pop(table))
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            remove_if_own(self._spark, self._folders.pop(table))
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         with session_settings(rows.sparkSession, _DROP_SHUFFLES):
@@ -134,7 +164,7 @@ class Scratch:
 
 
 def _save(spark: SparkSession, rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", compression=compression)
+    rows.write.options(**_NO_SUCCESS_FILE).parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -10,9 +10,8 @@ from caremill.functions.names import patient_key
 from caremill.functions.numbers import finite, floor_div
 from caremill.functions.times import MICROS_PER_HOUR, epoch_day, epoch_micros
 from caremill.operators.frames import stack
-from caremill.operators.joins import lookup
 from caremill.sinks.warehouse import Warehouse
-from caremill.streaming.runner import first_arrivals, group_with_batch_time, is_new_group, start_job
+from caremill.streaming.runner import first_arrivals, group_with_batch_time, is_new_group, start_job, upsert_batch
 
 DAILY_VOLUME = "encounter_daily_volume"
 CARE_EPISODES = "care_episodes"
@@ -77,7 +76,7 @@ def merge_episodes(episodes: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataF
 
 def build_care_episodes(encounters: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each patient's episodes of care. A late contact may extend an episode or join two."""
-    table = warehouse.table(CARE_EPISODES)
+    table = warehouse.table(CARE_EPISODES, sorted_by="patient_id")
     contacts = first_arrivals(encounters.select(patient_key(), "start").dropna()).select(
         "patient_id",
         F.col("start").alias("first_start"),
@@ -88,8 +87,8 @@ def build_care_episodes(encounters: DataFrame, warehouse: Warehouse, every: str
     def store(batch: DataFrame, label: str) -> None:
         parts = [batch]
         if table.exists():
-            parts.insert(0, lookup(table.read(), batch.select("patient_id").distinct(), ["patient_id"], "left_semi"))
-        table.upsert(merge_episodes(stack(parts)), ["patient_id"], label)
+            parts.insert(0, table.read_keys(batch.select("patient_id").distinct()))
+        upsert_batch(table, merge_episodes(stack(parts)), ["patient_id"], label)
 
     return start_job(CARE_EPISODES, contacts, store, warehouse, every)
 

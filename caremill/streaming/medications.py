@@ -12,7 +12,7 @@ from caremill.functions.numbers import floor_div
 from caremill.functions.times import epoch_day, parse_time
 from caremill.plans.standardize import standard_medications
 from caremill.sinks.warehouse import Warehouse
-from caremill.streaming.runner import first_arrivals, start_load, thin_copies
+from caremill.streaming.runner import drop_copies, first_arrivals, start_load
 
 MEDICATIONS = "medications"
 ENCOUNTER_MEDICATIONS = "encounter_medications"
@@ -32,8 +32,9 @@ def match_medications(
 ) -> StreamingQuery:
     """Store each encounter with every medication of its own that starts within 24 hours of it.
 
-    Either side may arrive first. The join is on the encounter and a period of a few days, so the
-    refills of a much used encounter id spread over many keys.
+    Either side may arrive first. Repeats are dropped before the join, so each match is made once. The
+    join is on the encounter and a period of a few days, so the refills of a much used encounter id
+    spread over many keys.
     """
 
     def period(time: Column) -> Column:
@@ -49,12 +50,11 @@ def match_medications(
     periods = F.explode(F.sequence(period(began), period(began + MATCH_WINDOW)))
     wait = started - began
     matches = (
-        thin_copies(visits)
+        drop_copies(visits)
         .withColumn("period", periods)
-        .join(thin_copies(given).withColumn("period", period(started)), ["encounter_id", "period"])
+        .join(drop_copies(given).withColumn("period", period(started)), ["encounter_id", "period"])
         .where(wait.between(timedelta(0), MATCH_WINDOW))
         .select("encounter_id", began, "medication_code", started)
-        .dropDuplicates()
         .withColumn("wait_seconds", wait.cast("long"))
     )
     return start_load(ENCOUNTER_MEDICATIONS, matches, warehouse, every, output_mode="append")

@@ -13,7 +13,7 @@ from caremill.plans.incremental import VERSION_COLUMNS
 from caremill.plans.standardize import standard_registrations
 from caremill.plans.symptoms import SCORES, SEVERE_SCORE, SYMPTOM_COLUMNS, all_at_least, peak_scores, score_of, unpack
 from caremill.sinks.warehouse import Warehouse
-from caremill.streaming.runner import BATCH_TIME, group_with_batch_time, is_new_group, start_job
+from caremill.streaming.runner import BATCH_TIME, group_with_batch_time, is_new_group, start_job, upsert_batch
 
 CURRENT_PATIENTS = "current_patients"
 REJECTED_UPDATES = "streamed_patient_updates"
@@ -46,7 +46,7 @@ def upsert_patients(updates: DataFrame, warehouse: Warehouse, every: str | None
 
     def store(batch: DataFrame, label: str) -> None:
         rejected.append(batch.where(lacks_id), label)
-        current.upsert(batch.where(~lacks_id), ["patient_id"], label)
+        upsert_batch(current, batch.where(~lacks_id), ["patient_id"], label)
 
     return start_job(CURRENT_PATIENTS, newest, store, warehouse, every)
 
@@ -56,25 +56,22 @@ def watch_ssn_conflicts(
 ) -> StreamingQuery:
     """Keep a table of the streamed claims to a social security number that another id claims too.
 
-    The other claim may stand in the fixed ``patients`` table or arrive at any time. A batch
-    recounts only the numbers that it mentions.
+    The other claim may stand in the fixed ``patients`` table or arrive at any time. That table is
+    read once, at the job's first start, and a batch recounts only the numbers that it mentions.
     """
-    claims, conflicts = warehouse.table(SSN_CLAIMS), warehouse.table(SSN_CONFLICTS)
+    claims, conflicts = warehouse.table(SSN_CLAIMS, sorted_by=_NUMBER), warehouse.table(SSN_CONFLICTS)
 
     def claimed(rows: DataFrame, *extras: str) -> DataFrame:
         return rows.select(F.col("ssn").alias(_NUMBER), patient_key("patient_id"), *extras).dropna(subset=_CLAIM)
 
     def store(batch: DataFrame, label: str) -> None:
         mentioned = claims.append(batch, label).select(_NUMBER).distinct()
-        earliest = (
-            lookup(stack([claims.read(), claimed(patients)]), mentioned, [_NUMBER], "left_semi")
-            .groupBy(*_CLAIM)
-            .agg(F.min("first_seen").alias("first_seen"))
-        )
+        earliest = claims.read_keys(mentioned).groupBy(*_CLAIM).agg(F.min("first_seen").alias("first_seen"))
         contested = earliest.groupBy(_NUMBER).agg((F.count("*") - 1).alias("other_count")).where("other_count > 0")
         found = lookup(earliest.dropna(subset="first_seen"), contested, [_NUMBER], "inner")
-        conflicts.upsert(found.select(*_CLAIM, "other_count", "first_seen"), _CLAIM, label)
+        upsert_batch(conflicts, found.select(*_CLAIM, "other_count", "first_seen"), _CLAIM, label)
 
+    claims.append(claimed(patients).distinct(), "registry")
     sightings = claimed(updates, "extracted_at").groupBy(*_CLAIM).agg(F.min("extracted_at").alias("first_seen"))
     return start_job(SSN_CONFLICTS, sightings, store, warehouse, every)
 
@@ -96,6 +93,6 @@ def raise_symptom_alerts(
 
     def store(batch: DataFrame, label: str) -> None:
         alerts.append(batch.where(F.col("raised_at") == F.col("last_report_at")).drop("last_report_at"), label)
-        alerted.upsert(batch.select("patient_id", *SCORES), ["patient_id"], label)
+        upsert_batch(alerted, batch.select("patient_id", *SCORES), ["patient_id"], label)
 
     return start_job(SYMPTOM_ALERTS, peaks, store, warehouse, every)

@@ -7,13 +7,14 @@ Progress and state are saved in the warehouse, beside the tables they belong to.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caremill.session import session_settings
+from caremill.sinks.table import Table
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.schemas import TABLE_SCHEMAS
 from caremill.storage import materialized
@@ -30,6 +31,8 @@ STATE_SETTINGS = {
 }
 BATCH_TIME = "_batch_time"
 COPY_LANES = 64
+# The writes for which a replaced folder is kept, in case someone is still reading it.
+READER_GRACE = 16
 
 Store = Callable[[DataFrame, str], None]
 
@@ -60,13 +63,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
-def thin_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row at least once and at most ``COPY_LANES`` times, as input to a join of streams.
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, as input to a join of streams.
 
-    Spark allows no aggregation before such a join. Copies are dropped lane by lane instead, so that
-    a flood of one row is shared between many tasks.
+    Spark allows no aggregation before such a join. Copies are first dropped lane by lane instead, so
+    that a flood of one row is shared between many tasks and at most ``COPY_LANES`` copies meet in one.
     """
-    return stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES).dropDuplicates().drop("_lane")
+    thinned = stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES).dropDuplicates()
+    return thinned.drop("_lane").dropDuplicates()
+
+
+def upsert_batch(table: Table, rows: DataFrame, keys: Sequence[str], label: str) -> None:
+    """Upsert a batch, and free the folders that were replaced long enough ago for their readers to be done."""
+    table.upsert(rows, keys, label)
+    table.clean_up(READER_GRACE)
 
 
 def start_job(

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from caremill.session import session_settings
 from caremill.sinks.table import Table
@@ -99,7 +100,8 @@ def test_a_later_claim_turns_an_earlier_one_into_a_conflict(spark, deliver, ware
     deliver(patients.watch_ssn_conflicts, registry, patient_updates=[*first, update(3, 3, patient_id="OWN", ssn="3")])
     assert_same_rows(warehouse.read(patients.SSN_CONFLICTS), [("1", "a", 1, datetime(2025, 1, 3))])
     second = [update(4, 4, patient_id="c", ssn="2"), update(5, 1, patient_id="A", ssn="1")]
-    deliver(patients.watch_ssn_conflicts, registry, patient_updates=second)
+    never_read_again = registry.withColumn("ssn", F.when(F.isnotnull("ssn"), F.raise_error("read again")).otherwise(""))
+    deliver(patients.watch_ssn_conflicts, never_read_again, patient_updates=second)
     assert_same_rows(
         warehouse.read(patients.SSN_CONFLICTS),
         [("1", "a", 1, datetime(2025, 1, 1)), ("2", "b", 1, datetime(2025, 1, 3)), ("2", "c", 1, datetime(2025, 1, 4))],

@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from caremill import storage
 from caremill.operators.frames import constant_table
 from caremill.session import session_settings
 from caremill.sinks import table as table_module
 from caremill.storage import (
     SHARED_FOLDER_SETTING,
     DocumentLog,
+    Scratch,
     materialize,
     materialized,
     shared_folder,
@@ -75,6 +77,43 @@ def test_many_upserts_are_folded_without_forgetting_labels(warehouse, rows, monk
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_forty_small_batches_leave_the_base_alone_and_storage_bounded(spark, warehouse, rows):
+    table = warehouse.table("t", sorted_by="key")
+    base = set(table.append(rows(*[(f"old {number}", -1) for number in range(100)])).inputFiles())
+    for number in range(40):
+        table.upsert(rows((f"old {number % 10}", number)), ["key"], f"batch {number}")
+        table.clean_up()
+    assert_same_rows(table.read(), [(f"old {number}", 30 + number if number < 10 else -1) for number in range(100)])
+    assert base <= set(table.read().inputFiles())
+    assert len(list(Path(table.path, "data").iterdir())) == 1 + 40 // table_module.MAX_PENDING_UPSERTS
+    assert table.holds("batch 0") and not table.unused_folders()
+
+
+def test_clean_up_spares_recent_copies_and_the_folders_of_other_runs(warehouse, rows, monkeypatch):
+    table = warehouse.table("t")
+    table.append(rows(("a", 1)))
+    monkeypatch.setattr(storage, "_own_folders", set())
+    replaced = table.overwrite(rows(("a", 2)))
+    of_earlier_run = table.unused_folders()
+    table.overwrite(rows(("a", 3)))
+    table.clean_up(grace=1)
+    assert_same_rows(replaced, [("a", 2)])
+    table.clean_up()
+    assert table.unused_folders() == of_earlier_run and len(of_earlier_run) == 1
+
+
+@pytest.mark.parametrize("most_pushed", [1, 10], ids=["joined", "pushed down"])
+def test_the_rows_of_some_keys_are_read_either_way(warehouse, rows, monkeypatch, capsys, most_pushed):
+    monkeypatch.setattr(table_module, "MAX_PUSHED_KEYS", most_pushed)
+    table = warehouse.table("t", sorted_by="key")
+    table.append(rows(("c", 1), ("a", 1), ("b", 1), (None, 1)))
+    table.upsert(rows(("a", 2)), ["key"])
+    found = table.read_keys(rows(("a", 0), ("b", 0), ("absent", 0)).select("key"))
+    found.explain("formatted")
+    assert ("PushedFilters: [In(key" in capsys.readouterr().out) == (most_pushed == 10)
+    assert_same_rows(found, [("a", 2), ("b", 1)])
+
+
 def test_columns_may_be_added_but_not_retyped(spark, warehouse, rows):
     table = warehouse.table("t")
     table.append(rows(("a", 1)))
@@ -115,6 +154,18 @@ def test_a_table_for_one_block_is_gone_afterwards_even_after_a_failure(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_scratch_tables_go_when_released_and_only_the_result_stays(spark):
+    def is_there(table):
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    with Scratch(spark) as scratch:
+        early, late = scratch.save(spark.range(2)), scratch.save(spark.range(3))
+        scratch.release(early)
+        result = scratch.keep(late.distinct())
+        assert is_there(late) and not is_there(early)
+    assert not is_there(late) and result.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
