@@ -3,6 +3,9 @@
 Spark's JDBC writer commits each task by itself, so a failed job leaves half a table behind and a
 rerun task stores its rows twice. Rows therefore go to a staging table first. When its count is
 right, one transaction moves them to the target and notes the load's label in a ledger table.
+
+Each table has one more column than its rows: an indexed, evenly spread lane number, by which it is
+read in parallel however its ids are distributed.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from urllib.parse import urlparse
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caremill.functions.names import named
 from caremill.functions.numbers import finite
 from caremill.sinks.warehouse import PRESENTATION_SCHEMA
 from caremill.storage import materialize, scratch_folder
@@ -26,6 +31,10 @@ SETTINGS_PREFIX = "spark.caremill.jdbc."
 LEDGER_TABLE = "load_ledger"
 STAGING_ATTEMPTS = 3
 ROWS_PER_REQUEST = 5_000
+LANE_COLUMN = "load_lane"
+LANES = 1024
+# Neighbouring rows share a lane, so that a page of the table is read by few tasks.
+_LANE_RUN_BITS = 6
 
 # A trial database ends with the application, so it need not wait for the disk.
 _DERBY_SETTINGS = {
@@ -38,8 +47,8 @@ _DERBY_SETTINGS = {
 class Database:
     """The tables of ``schema`` in the database at ``url``. Absent tables and columns are created.
 
-    ``properties`` holds ``user``, ``password`` and any other JDBC options. At most ``connections``
-    tasks write or read a table at once.
+    ``properties`` holds ``user``, ``password``, ``driver`` and any other JDBC options, which every
+    connection uses. At most ``connections`` tasks write or read a table at once.
     """
 
     def __init__(
@@ -84,15 +93,15 @@ class Database:
             return False
         return self._count(f"{ledger} WHERE table_name = ? AND label = ?", name, label) > 0
 
-    def read(self, name: str, split_by: str = "patient_id") -> DataFrame:
-        """Read a table in parallel, by ranges of a text column that holds mostly hexadecimal ids."""
-        key = f"CAST({_quoted(split_by)} AS VARCHAR(64))"
-        cuts = [f"'{0x10000 * part // self.connections:04x}'" for part in range(1, self.connections)]
-        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        if cuts:
-            ranges += [f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"]
+    def read(self, name: str) -> DataFrame:
+        """Read a table in parallel, by ranges of lanes. Rows that others inserted have none and come last."""
+        table, lane = self._qualified(name), _quoted(LANE_COLUMN)
+        cuts = [LANES * part // self.connections for part in range(self.connections + 1)]
+        ranges = [f"{lane} >= {low} AND {lane} < {high}" for low, high in pairwise(cuts)]
+        ranges[-1] += f" OR {lane} IS NULL"
+        predicates = ranges if LANE_COLUMN in self._column_types(table) else None
         options = {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true", **self._properties}
-        return self.spark.read.jdbc(self.url, self._qualified(name), predicates=ranges or None, properties=options)
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options).drop(LANE_COLUMN)
 
     def _load(self, name: str, rows: DataFrame, label: str | None, replace: bool) -> DataFrame:
         rows = materialize(rows)
@@ -124,7 +133,9 @@ class Database:
         raise RuntimeError(f"Rerun tasks doubled rows in all {STAGING_ATTEMPTS} attempts to stage {name}.")
 
     def _send(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.options(numPartitions=self.connections, batchsize=ROWS_PER_REQUEST)
+        run = F.shiftright(F.monotonically_increasing_id(), _LANE_RUN_BITS)
+        in_lanes = rows.withColumn(LANE_COLUMN, F.pmod(F.xxhash64(run), F.lit(LANES)).try_cast("int"))
+        writer = in_lanes.write.options(numPartitions=self.connections, batchsize=ROWS_PER_REQUEST)
         writer.jdbc(self.url, table, properties=self._properties)
 
     def _move(self, staging: str, name: str, label: str | None, replace: bool) -> None:
@@ -136,6 +147,8 @@ class Database:
             for column, kind in arriving.items()
             if stored and column not in stored
         ]
+        if LANE_COLUMN not in stored:
+            statements.append((f"CREATE INDEX {name}_by_lane ON {target} ({_quoted(LANE_COLUMN)})",))
         if replace:
             statements.append((f"DELETE FROM {target}",))
         columns = ", ".join(map(_quoted, arriving))
@@ -149,12 +162,24 @@ class Database:
             for statement in statements:
                 _prepared(connection, *statement).executeUpdate()
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        properties = self.spark._jvm.java.util.Properties()
+    def _connect(self) -> JavaObject:
+        """Connect with the caller's options and, if they name one, through the ``driver`` class that Spark loads."""
+        java = self.spark._jvm
+        properties = java.java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        if "driver" not in self._properties:
+            return java.java.sql.DriverManager.getConnection(self.url, properties)
+        registry = getattr(java, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+        registry.register(self._properties["driver"])
+        connection = registry.get(self._properties["driver"]).connect(self.url, properties)
+        if connection is None:
+            raise ValueError(f"{self._properties['driver']} does not accept the database's address.")
+        return connection
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -175,16 +200,16 @@ class Database:
 
     def _column_types(self, table: str) -> dict[str, str]:
         """The database's type of each column; empty if the table does not exist."""
-        try:
-            with self._transaction() as connection:
+        with closing(self._connect()) as connection:
+            try:
                 shape = _prepared(connection, f"SELECT * FROM {table} WHERE 1 = 0").executeQuery().getMetaData()
-                places = range(1, shape.getColumnCount() + 1)
-                return {shape.getColumnName(place): shape.getColumnTypeName(place) for place in places}
-        except Py4JJavaError as error:
-            # SQL state class 42 covers unknown tables and schemas; a lost connection is not among them.
-            if str(error.java_exception.getSQLState()).startswith("42"):
-                return {}
-            raise
+            except Py4JJavaError as error:
+                # SQL state class 42 covers unknown tables and schemas; a lost connection is not among them.
+                if str(error.java_exception.getSQLState()).startswith("42"):
+                    return {}
+                raise
+            places = range(1, shape.getColumnCount() + 1)
+            return {shape.getColumnName(place): shape.getColumnTypeName(place) for place in places}
 
 
 def _quoted(column: str) -> str:
@@ -199,11 +224,23 @@ def _prepared(connection: JavaObject, sql: str, *values: str) -> JavaObject:
 
 
 class _Derby(Database):
-    """Derby has no NaN or infinity, so it is given null in their place."""
+    """Derby has no NaN, infinity or negative zero. Such a value is kept as text in a column beside its own."""
+
+    _AS_TEXT = "__as_text"
+
+    def read(self, name: str) -> DataFrame:
+        rows = super().read(name)
+        texts = {text.removesuffix(self._AS_TEXT): text for text in rows.columns if text.endswith(self._AS_TEXT)}
+        restored = {column: F.coalesce(named(text).cast("double"), named(column)) for column, text in texts.items()}
+        return rows.withColumns(restored).drop(*texts.values())
 
     def _send(self, rows: DataFrame, table: str) -> None:
-        doubles = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
-        super()._send(rows.withColumns(doubles), table)
+        stored = {}
+        for name in (name for name, kind in rows.dtypes if kind == "double"):
+            text = named(name).cast("string")
+            stored[name] = finite(name)
+            stored[name + self._AS_TEXT] = F.when(finite(name).isNull() | (text == "-0.0"), text)
+        super()._send(rows.withColumns(stored), table)
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """The JDBC target, on a database inside the test process."""
 
+import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from caremill.operators.frames import constant_table
 from caremill.session import session_settings
@@ -30,6 +32,26 @@ def test_values_come_back_unchanged_whatever_their_id(spark, database):
     assert_same_rows(database.read("round_trip"), rows)
 
 
+def test_null_nan_and_both_infinities_come_back_distinct(spark, database):
+    amounts = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.5]
+    database.append("special", constant_table(spark, [("a", each) for each in amounts], "patient_id string, amount double"))
+    assert sorted(repr(amount) for _, amount in database.read("special").collect()) == sorted(map(repr, amounts))
+
+
+def test_one_id_is_read_back_by_all_connections(database, ids):
+    database.append("walk_ins", ids(*["00000000"] * 10_000))
+    sizes = [size for _, size in database.read("walk_ins").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 4_000
+
+
+def test_control_connections_go_through_the_named_driver(spark, database, ids):
+    through_derby = Database(spark, database.url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    through_derby.append("by_class", ids("a"), "monday")
+    assert through_derby.holds("by_class", "monday")
+    with pytest.raises(Exception, match="no.such.Driver"):
+        Database(spark, database.url, {"driver": "no.such.Driver"}).holds("by_class", "monday")
+
+
 def test_a_label_is_loaded_once_and_no_label_every_time(database, ids):
     for label in ("monday", "monday", None, None):
         database.append("labelled", ids("a"), label)
