@@ -1,32 +1,32 @@
 """CSV input, always as text so that leading zeros and odd spellings survive.
 
 ``read_csv`` reads a large extract whose files share one header. ``parse_csv_files`` reads many
-small deliveries that each bring their own header and may be damaged.
+small deliveries that each bring their own header and may be damaged. Both follow RFC 4180 with one
+parser: lines end at LF or CRLF, a quote inside a quoted field is doubled, and backslashes and
+spaces are plain text.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from caremill.functions.names import named
-from caremill.functions.numbers import ceil_div
-from caremill.operators.frames import stack
-from caremill.operators.ordered import Ordering
+from caremill.functions.aggregates import total
+from caremill.functions.numbers import floor_div
+from caremill.operators.frames import constant_table, stack
+from caremill.operators.joins import lookup
+from caremill.operators.ordered import Ordering, apply_in_order
 from caremill.storage import materialize
 
-log = logging.getLogger(__name__)
-
-# From this size on a file is split between tasks, if each of its lines is a record.
-LARGE_FILE_BYTES = 128 << 20
-# Rejoining records from lines is several times the work, so it waits until one task would need minutes.
-HUGE_FILE_BYTES = 2 << 30
 ROWS_PER_FILE = 200_000
+# A quote that is still open after this many lines was cut off. Its line is then reported as malformed.
+MAX_RECORD_LINES = 10_000
 
-# RFC 4180: a quote inside a quoted field is doubled, and backslashes and spaces are plain text.
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -38,91 +38,174 @@ _DIALECT = {
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MALFORMED = "file string, line_no bigint, raw_line string"
+_LINES_PER_BUCKET = 100_000
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files as text columns named by their header in lower case. Empty fields are null.
+class ParsedCsv(NamedTuple):
+    """The records of an extract, and the ``file``, ``line_no`` and ``raw_line`` of all that is none."""
 
-    The header must hold the declared ``columns``; further ones are kept after them. A file with
-    another header than the first fails the read instead of shifting values. Quoted fields may hold
-    line breaks, and a large file is shared between tasks all the same.
-    """
-    rows = _scan(spark, path, multi_line=True)
-    header = [name.lower() for name in rows.columns]
-    missing = [name for name in columns if name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
-    lines = spark.read.text(path)
-    if _has_file_over(lines, LARGE_FILE_BYTES):
-        if lines.where(~_is_well_quoted(F.col("value"))).isEmpty():
-            rows = _scan(spark, path, multi_line=False)
-        elif _has_file_over(lines, HUGE_FILE_BYTES):
-            rows = _scan_in_parts(spark, path, header)
-    order = [*columns, *(name for name in header if name not in columns)]
-    return rows.toDF(*header).select(*map(named, order))
-
-
-def _has_file_over(lines: DataFrame, size: int) -> bool:
-    return not lines.where(F.col("_metadata.file_size") > size).isEmpty()
-
-
-def _scan(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """Spark's own reader, which gives each file to a single task if records may span lines."""
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-
-
-def _scan_in_parts(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Read line by line, which Spark can split, and rejoin the lines of records that span several."""
-    text, continued, goes_on = F.col("value"), F.col("continued"), F.col("goes_on")
-    lines = materialize(_traced_lines(spark, path))
-    closed = F.concat_ws("", F.when(continued, '"'), text, F.when(goes_on, '"'))
-    is_other_header = F.col("is_header") & ~_fields(F.lower(text)).eqNullSafe(F.lit(header))
-    if not lines.where(~_is_well_quoted(closed) | is_other_header | F.col("never_closes")).isEmpty():
-        log.warning("%s has broken quoting or differing headers, so each file is read by one task.", path)
-        return _scan(spark, path, multi_line=True)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    rejoined = lines.where(continued | goes_on).groupBy("file", "span").agg(F.array_join(parts, "\n").alias("value"))
-    whole = lines.where(~(continued | goes_on | F.col("is_header")) & (text != ""))
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-    return stack([whole, rejoined]).select(F.from_csv(text, schema, {"escape": '"'}).alias("row")).select("row.*")
-
-
-def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, with whether a quoted field is ``continued`` into it or ``goes_on`` after it.
-
-    A line with an odd number of quotes opens or closes such a field, so a running count of those
-    lines tells. The lines from one that opens to the next that closes share a ``span`` number.
+    rows: DataFrame
+    malformed: DataFrame
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The records that ``parse_csv`` finds. Raises ``ValueError``, naming the place, if a line is malformed."""
+    rows, malformed = parse_csv(spark, path, schema)
+    if first := malformed.orderBy("file", "line_no").first():
+        raise ValueError(f"Line {first.line_no} of {first.file} has broken quoting or too many fields.")
+    return rows
+
+
+def parse_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> ParsedCsv:
+    """Parse CSV files, once and split between tasks, into text columns named by their header in lower case.
+
+    The header must hold the columns of the declared text ``schema``; further ones are kept after
+    them. A file with another header raises ``ValueError`` instead of shifting values. Empty fields,
+    and those that a short line lacks, are null. Empty lines are skipped.
+
+    A quoted field may hold line breaks, if its record has as many fields as the header. Any other
+    line with broken quoting or too many fields is malformed, and reading goes on at the next line.
     """
-    text, turns, turns_so_far = F.col("value"), F.col("turns"), F.col("place")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    begins_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("line")) == 1
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .select(
+    text = spark.read.text(path, lineSep="\n")
+    first = text.where("_metadata.file_block_start = 0").select(_fields(F.lower(_without_return("value")))).first()
+    header = (first and first[0]) or []
+    declared = schema or StructType()
+    missing = [name for name in declared.names if name not in header]
+    if missing or not header:
+        raise ValueError(f"{path} lacks the columns: {', '.join(missing)}" if missing else f"{path} has no header.")
+
+    columns = [f"field_{place}" for place in range(len(header))]
+    lines = materialize(_parsed_lines(text, header, columns))
+    blocks = materialize(_blocks(lines))
+    is_first = F.col("block") == 0
+    stranger, surplus_headers, doubtful = blocks.agg(
+        F.min(F.when(is_first & ~F.col("begins_with_header"), F.col("file"))),
+        total("headers") - F.count_if(is_first),
+        total("doubtful"),
+    ).first()
+    if stranger:
+        raise ValueError(f"The header does not conform to that of the other files: {stranger}")
+
+    if surplus_headers or doubtful:
+        records, malformed = _assemble(lines, blocks, columns)
+    else:
+        records = lines.where(F.col("is_record") & ~F.col("is_header"))
+        malformed = constant_table(spark, [], _MALFORMED)
+    further = [StructField(name, StringType()) for name in header if name not in declared.names]
+    return ParsedCsv(records.select(*columns).toDF(*header).to(StructType([*declared, *further])), malformed)
+
+
+def _without_return(column: str) -> Column:
+    line = F.col(column)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _as_columns(columns: Sequence[str]) -> list[Column]:
+    return [F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in enumerate(columns)]
+
+
+def _parsed_lines(text: DataFrame, header: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each line parsed as if it were a record. Its ``raw`` text is kept unless the fields give it back."""
+    value, line, width = F.col("value"), F.col("line"), F.array_size("fields")
+    quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
+    is_header = (F.lower(F.get("fields", 0)) == header[0]) & (F.transform("fields", F.lower) == F.lit(header))
+    return (
+        text.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            text,
-            (quotes % 2).alias("turns"),
+            F.monotonically_increasing_id().alias("id"),
+            value,
+            _without_return("value").alias("line"),
         )
-        .withColumn("is_header", begins_block & (F.col("block") == 0))
+        .withColumn("fields", _fields(line))
+        .select(
+            "file",
+            "block",
+            "id",
+            *_as_columns(columns),
+            F.when(value.contains('"') | (width != len(header)), value).alias("raw"),
+            value.endswith("\r").alias("has_return"),
+            is_header.eqNullSafe(True).alias("is_header"),
+            ((width <= len(header)) & (line != "")).eqNullSafe(True).alias("is_record"),
+            (width.isNull() | (width > len(header))).alias("is_doubtful"),
+            (width.isNull() & (quotes % 2 == 1)).alias("turns"),
+        )
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per part of a file that a task read, with the ``shift`` from its lines' ids to their numbers."""
+    counted = lines.groupBy("file", "block").agg(
+        F.count("*").alias("size"),
+        F.max("id").alias("last_id"),
+        F.min_by("is_header", "id").alias("begins_with_header"),
+        F.count_if("is_header").alias("headers"),
+        F.count_if("is_doubtful").alias("doubtful"),
     )
-    goes_on = turns_so_far % 2 == 1
-    return Ordering(["file"], ["line"], F.col("block")).with_places(lines, turns).select(
-        "file",
-        "block",
-        "line",
-        "is_header",
-        F.when(~goes_on & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("value"),
-        ((turns_so_far - turns) % 2 == 1).alias("continued"),
-        goes_on.alias("goes_on"),
-        (goes_on & (turns_so_far == F.col("group_size"))).alias("never_closes"),
-        ceil_div(turns_so_far, 2).alias("span"),
+    return counted.withColumn("shift", F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("last_id"))
+
+
+def _assemble(lines: DataFrame, blocks: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The records, those that span lines included, and the malformed lines."""
+    plain = F.concat(F.array_join(F.array(*columns), ",", ""), F.when(F.col("has_return"), "\r").otherwise(""))
+    numbered = lookup(lines, blocks.select("file", "block", "shift"), ["file", "block"], "inner").withColumns(
+        {"line_no": F.col("id") + F.col("shift"), "raw": F.coalesce("raw", plain)}
+    )
+    spanning = materialize(_spanning_records(numbered.select("file", "line_no", "id", "raw", "turns"), len(columns)))
+    used = spanning.select(F.inline("parts"))
+    inner, ends = (used.where(F.col("turns") == turns).select("id") for turns in (False, True))
+
+    is_header = F.col("is_header")
+    single = stack([lines.where(~is_header), numbered.where(is_header & (F.col("line_no") > 1))]).where("is_record")
+    records = stack([single.join(materialize(inner), "id", "left_anti"), spanning.select(*_as_columns(columns))])
+    malformed = numbered.where("is_doubtful").join(stack([inner, ends]), "id", "left_anti")
+    return records, malformed.select("file", "line_no", _without_return("raw").alias("raw_line"))
+
+
+def _spanning_records(lines: DataFrame, width: int) -> DataFrame:
+    """The ``fields`` and ``parts`` of each record that spans lines.
+
+    Such a record runs from one line with an odd number of quotes, which ``turns``, to the next. Only
+    these lines are put in order. Where one could both close a record and open the next, the earlier
+    record has it.
+    """
+    raw, line_no, following = F.col("raw"), F.col("line_no"), F.col("following")
+    part = F.struct("line_no", "id", "raw", "turns")
+
+    def pair_up(turning: DataFrame, in_file: Ordering) -> DataFrame:
+        ends_alone = F.concat(raw, F.lit("\n"), _without_return("following.raw"))
+        may_open = (
+            _fields(F.concat(raw, F.lit('"'))).isNotNull()
+            & (F.array_size(_fields(ends_alone)) <= width)
+            & (following["line_no"] - line_no < MAX_RECORD_LINES)
+        )
+        links = in_file.with_next(turning.withColumn("part", part), "part", "following").where(may_open)
+        links = in_file.with_previous(links.withColumn("reach", following["line_no"]), "reach", "earlier_reach")
+        begins_chain = (~F.col("earlier_reach").eqNullSafe(line_no)).cast("int")
+        chains = in_file.with_places(links, begins_chain).withColumnRenamed("place", "chain").drop("group_size")
+        return replace(in_file, keys=["file", "chain"]).with_places(chains).where(F.col("place") % 2 == 1)
+
+    in_file = Ordering(["file"], ["line_no"], floor_div(line_no, _LINES_PER_BUCKET))
+    spans = apply_in_order(lines.where("turns"), in_file, pair_up)
+    spans = materialize(spans.select("file", line_no.alias("first"), "reach", F.array("part", following).alias("ends")))
+    parts = spans.select("file", "first", F.explode("ends").alias("part"))
+    longer = spans.where(F.col("reach") - F.col("first") > 1)
+    if not longer.isEmpty():
+        between = F.explode(F.sequence(F.col("first") + 1, F.col("reach") - 1)).alias("line_no")
+        inner = lines.join(materialize(longer.select("file", "first", between)), ["file", "line_no"])
+        parts = stack([parts, inner.select("file", "first", part.alias("part"))])
+    return (
+        parts.groupBy("file", "first")
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .withColumn("record", F.array_join("parts.raw", "\n"))
+        .select("parts", _fields(_without_return("record")).alias("fields"))
+        .where(F.array_size("fields") == width)
     )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in the delivery format, each small enough for one task to read."""
+    """Write a folder of CSV files in the delivery format."""
     rows.toDF(*map(str.upper, rows.columns)).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
@@ -162,10 +245,6 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_well_quoted(line: Column) -> Column:
-    return ~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)
-
-
 def _fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
 

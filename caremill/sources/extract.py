@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,17 @@ from caremill.operators.frames import as_rows, stack
 from caremill.session import side_by_side
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources import schemas
-from caremill.sources.delimited import read_csv
-from caremill.sources.deliveries import read_whole_files, receive_conditions
+from caremill.sources.delimited import parse_csv
+from caremill.sources.deliveries import REJECTED_WORKBOOKS, read_whole_files
 from caremill.sources.tables import Sources
-from caremill.storage import path_exists
+from caremill.sources.workbooks import accepted_rows, parse_workbooks, rejected_workbooks
+from caremill.storage import materialize, path_exists
+
+log = logging.getLogger(__name__)
 
 CSV_SOURCES = ("patients", "patient_gender", "symptoms", "medications")
+# The quarantine table for what cannot be read of each source.
+QUARANTINES = {**{name: f"unreadable_{name}_lines" for name in CSV_SOURCES}, "conditions": REJECTED_WORKBOOKS}
 
 
 class SourcePaths(NamedTuple):
@@ -45,30 +51,58 @@ class SourcePaths(NamedTuple):
         )
 
 
-def extract(spark: SparkSession, paths: SourcePaths, warehouse: Warehouse, label: str | None = None) -> Sources:
-    """Open the six sources. Unreadable workbooks are listed in the warehouse's quarantine.
+class Delivery(NamedTuple):
+    """The six sources as read and, for those that have any, their ``rejected`` lines or workbooks."""
 
-    Raises ``FileNotFoundError``, naming every missing source, before anything is read.
-    """
-    located = {name: getattr(paths, name) for name in Sources._fields}
+    sources: Sources
+    rejected: dict[str, DataFrame]
+
+    def set_aside(self, warehouse: Warehouse, label: str | None = None) -> dict[str, int]:
+        """Put what was rejected in the warehouse's quarantine, and return how much that is per source."""
+        counts = {}
+        for name, rows in self.rejected.items():
+            table = warehouse.quarantine(QUARANTINES[name])
+            counts[name] = table.append(rows, label).count()
+            log.warning("%s: %d lines or workbooks cannot be read, see %s", name, counts[name], table.path)
+        return counts
+
+    def lost_sources(self) -> list[str]:
+        """The sources of which something was rejected and no row is left."""
+        return [name for name in self.rejected if getattr(self.sources, name).isEmpty()]
+
+
+def open_delivery(spark: SparkSession, paths: SourcePaths) -> Delivery:
+    """Parse the six sources. Raises ``FileNotFoundError``, naming every missing one, before anything is read."""
+    located = paths._asdict()
     missing = [f"{name} ({path})" for name, path in located.items() if not path_exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"The delivery lacks these sources: {', '.join(missing)}")
 
-    def read(name: str) -> DataFrame:
-        if name in CSV_SOURCES:
-            return read_csv(spark, located[name], schemas.SOURCE_SCHEMAS[name].names)
+    def read(name: str) -> tuple[DataFrame, DataFrame | None]:
+        if name == "encounters":
+            return _read_encounters(spark, paths.encounters), None
         if name == "conditions":
-            return _read_conditions(paths.conditions, warehouse, label)
-        return _read_encounters(spark, paths.encounters)
+            rows, rejected = _read_conditions(spark, paths.conditions)
+        else:
+            rows, rejected = parse_csv(spark, located[name], schemas.SOURCE_SCHEMAS[name])
+        return rows, None if rejected.isEmpty() else rejected
+
+    frames, rejections = zip(*side_by_side(spark, read, Sources._fields))
+    return Delivery(Sources(*frames), {name: rows for name, rows in zip(Sources._fields, rejections) if rows is not None})
 
-    return Sources(*side_by_side(spark, read, Sources._fields))
+
+def extract(spark: SparkSession, paths: SourcePaths, warehouse: Warehouse, label: str | None = None) -> Sources:
+    """Open the six sources. Malformed lines and unreadable workbooks go to the warehouse's quarantine."""
+    delivery = open_delivery(spark, paths)
+    delivery.set_aside(warehouse, label)
+    return delivery.sources
 
 
-def _read_conditions(path: str, warehouse: Warehouse, label: str | None) -> DataFrame:
+def _read_conditions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     is_bundle = path.rstrip("/").endswith(".parquet")
-    workbooks = warehouse.spark.read.parquet(path) if is_bundle else read_whole_files(warehouse.spark, path)
-    return receive_conditions(workbooks, warehouse, label).select(*schemas.CONDITIONS.names)
+    workbooks = spark.read.parquet(path) if is_bundle else read_whole_files(spark, path)
+    parsed = materialize(parse_workbooks(workbooks, schemas.CONDITIONS))
+    return accepted_rows(parsed).select(*schemas.CONDITIONS.names), rejected_workbooks(parsed)
 
 
 def _read_encounters(spark: SparkSession, path: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """CSV extracts and small deliveries. The damaged lines here are made up for the tests."""
 
 import csv
+import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from caremill.operators.frames import constant_table
 from caremill.session import session_settings
 from caremill.sources import delimited
-from caremill.sources.delimited import parse_csv_files, read_csv, write_csv
+from caremill.sources.delimited import parse_csv, parse_csv_files, read_csv, write_csv
 from caremill.sources.deliveries import MALFORMED_LINES, receive_medications
 from tests import awkward
 from tests.comparing import assert_same_rows
@@ -20,12 +23,16 @@ HARD_TEXTS = [
 ]
 
 
+def text_schema(*names):
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_text_survives_the_round_trip(spark, tmp_path, files):
     rows = [(text, other) for text in HARD_TEXTS for other in (text, None)] + [(None, text) for text in HARD_TEXTS]
     write_csv(constant_table(spark, rows, "a string, b string").repartition(files), str(tmp_path / "out"))
     expected = [(one or None, other or None) for one, other in rows]
-    assert_same_rows(read_csv(spark, str(tmp_path / "out"), ["a", "b"]), expected)
+    assert_same_rows(read_csv(spark, str(tmp_path / "out"), text_schema("a", "b")), expected)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -33,15 +40,13 @@ def test_a_file_from_another_writer_is_read_by_its_header(spark, tmp_path, endin
     with open(tmp_path / "file.csv", "w", newline="", encoding="utf-8-sig") as file:
         rows = [["EXTRA", "Gender", "Id"], ["x", 'a "b", c', "01"], ["", "two\nlines", "02"]]
         csv.writer(file, lineterminator=ending).writerows(rows)
-    found = read_csv(spark, str(tmp_path / "file.csv"), ["id", "gender"])
+    found = read_csv(spark, str(tmp_path / "file.csv"), text_schema("id", "gender"))
     assert found.dtypes == [("id", "string"), ("gender", "string"), ("extra", "string")]
     assert_same_rows(found, [("01", 'a "b", c', "x"), ("02", "two\nlines", None)])
 
 
 @pytest.fixture
-def all_files_large(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(delimited, "HUGE_FILE_BYTES", 0)
+def small_splits(spark):
     settings = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
@@ -53,42 +58,75 @@ def all_files_large(spark, monkeypatch):
     [["plain", '1 "A", Way', None], [*HARD_TEXTS, 'a,"long"\nnote,\n' * 700]],
     ids=["one line each", "spanning lines and parts"],
 )
-def test_a_large_file_is_shared_between_tasks(spark, tmp_path, all_files_large, texts, ending):
+def test_a_large_file_is_shared_between_tasks(spark, tmp_path, small_splits, texts, ending):
     rows = [(text, other) for text in texts for other in (text, None)] + [("A", "B")] * 2000
     with open(tmp_path / "file.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=ending).writerows([("A", "B"), *rows[:5], (), *rows[5:]])
-    found = read_csv(spark, str(tmp_path / "file.csv"), ["a", "b"])
+    found = read_csv(spark, str(tmp_path / "file.csv"), text_schema("a", "b"))
     assert found.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(found, [(one or None, other or None) for one, other in rows])
 
 
-@pytest.mark.parametrize("damage", ["5'11\",tall\n3,plain\n6'1\",taller", '2,"cut off\n3,plain'])
-def test_stray_quotes_in_a_large_file_are_read_as_in_a_small_one(spark, tmp_path, request, caplog, damage):
-    (tmp_path / "file.csv").write_text(f'a,b\n1,"two\nlines"\n{damage}\n')
-    expected = read_csv(spark, str(tmp_path / "file.csv")).collect()
-    request.getfixturevalue("all_files_large")
-    assert_same_rows(read_csv(spark, str(tmp_path / "file.csv")), expected)
-    assert "broken quoting" in caplog.text
-
-
-def test_large_files_with_different_headers_fail_too(spark, tmp_path, all_files_large):
+@pytest.mark.parametrize("copies", [1, 150], ids=["one task", "many tasks"])
+def test_every_kind_of_line_is_read_alike_at_every_size(spark, tmp_path, small_splits, as_if_large, copies):
+    lines = [
+        *("1,x\r\n", "2,y\n", "\n", "\r\n", "  \n", "short\n", "3,too,many\n"),
+        *('4,"cut off\r\n', "5,kept\n", '6,"two\r\n', "looks,whole\r\n", "\n", 'lines"\r\n'),
+        *("5'11\",tall\n", "7,between\n", "6'1\",taller\n", "A,B\n", '8,"also cut\n', "9,last\n"),
+    ]
+    (tmp_path / "file.csv").write_text("a,b\r\n" + "".join(lines * copies).rstrip(), newline="")
+    rows, malformed = parse_csv(spark, str(tmp_path / "file.csv"))
+    records = [("1", "x"), ("2", "y"), ("  ", None), ("short", None), ("5", "kept"), ("7", "between"), ("A", "B")]
+    assert_same_rows(rows, [*records, ("6", "two\r\nlooks,whole\r\n\nlines"), ("9", "last")] * copies)
+    broken = {8: "3,too,many", 9: '4,"cut off', 15: "5'11\",tall", 17: "6'1\",taller", 19: '8,"also cut'}
+    expected = [(number + copy * len(lines), text) for copy in range(copies) for number, text in broken.items()]
+    assert_same_rows(malformed.drop("file"), expected)
+
+
+def test_a_cut_off_quote_costs_one_line_and_no_parallelism(spark, tmp_path, small_splits):
+    good = [(str(number), f"value {number}") for number in range(1, 1000)]
+    (tmp_path / "file.csv").write_text('a,b\n0,"cut off\n' + "\n".join(map(",".join, good)))
+    rows, _ = parse_csv(spark, str(tmp_path / "file.csv"))
+    assert_same_rows(rows, good)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    with pytest.raises(ValueError, match=r"Line 2 of .*file.csv has broken quoting"):
+        read_csv(spark, str(tmp_path / "file.csv"))
+
+
+def test_a_quote_that_stays_open_too_long_swallows_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_RECORD_LINES", 3)
+    (tmp_path / "file.csv").write_text('a,b\n1,"cut off\n2,x\n3,y\n4,tall"\n')
+    rows, malformed = parse_csv(spark, str(tmp_path / "file.csv"))
+    assert_same_rows(rows, [("2", "x"), ("3", "y")])
+    assert_same_rows(malformed.select("line_no"), [(2,), (5,)])
+
+
+def test_any_mix_of_quotes_commas_and_line_breaks_is_read_back(spark, tmp_path, small_splits):
+    draw, text = random.Random(13), io.StringIO()
+    rows = [["".join(draw.choices('",\n\ra', k=draw.randrange(4))) for _ in range(3)] for _ in range(2000)]
+    csv.writer(text).writerows([["x", "y", "z"], *rows])
+    (tmp_path / "file.csv").write_text(text.getvalue(), newline="")
+    assert_same_rows(read_csv(spark, str(tmp_path / "file.csv")), [[field or None for field in row] for row in rows])
+
+
+def test_large_files_with_different_headers_fail_too(spark, tmp_path, small_splits):
     (tmp_path / "1.csv").write_text('id,gender\n1,"F\n"\n')
     (tmp_path / "2.csv").write_text("gender,id\nM,2\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), ["id", "gender"]).collect()
+        read_csv(spark, str(tmp_path), text_schema("id", "gender")).collect()
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "file.csv").write_text("Id\n1\n")
     with pytest.raises(ValueError, match="lacks the columns: gender"):
-        read_csv(spark, str(tmp_path / "file.csv"), ["id", "gender"])
+        read_csv(spark, str(tmp_path / "file.csv"), text_schema("id", "gender"))
 
 
 def test_files_with_different_headers_fail_instead_of_shifting_values(spark, tmp_path):
     (tmp_path / "1.csv").write_text("id,gender\n1,F\n")
     (tmp_path / "2.csv").write_text("gender,id\nM,2\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), ["id", "gender"]).collect()
+        read_csv(spark, str(tmp_path), text_schema("id", "gender")).collect()
 
 
 def test_each_delivered_file_is_parsed_by_its_own_header(spark):
