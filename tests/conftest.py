@@ -59,16 +59,22 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def _stored_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """About a thousand patients, with the dirt of real deliveries."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _stored_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
     """Ten times as many: enough to judge estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _stored_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
