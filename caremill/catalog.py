@@ -21,7 +21,7 @@ from caremill.analytics import (
     symptoms,
 )
 from caremill.models import cost, demand, linkage, matching, pathology, readmission
-from caremill.plans import daily, history, incremental, standardize, summaries, timeline, wide
+from caremill.plans import daily, history, incremental, release, standardize, star, summaries, timeline, wide
 from caremill.plans import symptoms as symptom_tables
 from caremill.quality import audits, drift, profiling, stored_suites
 from caremill.quality import encounters as encounter_audits
@@ -48,7 +48,9 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         summaries.patient_summary_table,
         summaries.encounter_wide_table,
         timeline.patient_timeline,
+        daily.daily_etl_named_suites,
         daily.load_presentation_database,
+        release.pseudonymized_release,
     ],
     "Later deliveries": [
         incremental.patients_upsert,
@@ -57,6 +59,7 @@ BATCH_JOBS: dict[str, list[Callable[..., DataFrame]]] = {
         incremental.wide_table_refresh,
         history.patient_history,
         history.patient_field_changes,
+        star.encounter_star_schema,
     ],
     "Checks": [
         patient_checks.patients_quality_checkpoint,

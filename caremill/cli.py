@@ -9,11 +9,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from caremill.catalog import BATCH_JOBS, STREAM_JOBS
 from caremill.plans.daily import ChecksFailed, run_daily_job
+from caremill.plans.erasure import CopiesRemain, erase_patients, past_retention
 from caremill.quality.report import commonest_values, publish_report
 from caremill.quality.store import QualityStore
 from caremill.quality.suites import Suite
@@ -23,11 +25,13 @@ from caremill.sinks.warehouse import Warehouse
 from caremill.sources.delimited import read_csv
 from caremill.sources.extract import SourcePaths
 from caremill.sources.tables import read_tables
-from caremill.storage import materialize, read_document
+from caremill.storage import read_document
 from caremill.streaming.runner import read_arrivals
 
 log = logging.getLogger(__name__)
 
+SECRET_VARIABLE = "CAREMILL_RELEASE_SECRET"
+
 _BATCH_JOBS = {job.__name__: job for jobs in BATCH_JOBS.values() for job in jobs}
 _STREAM_JOBS = {job.start.__name__: job for job in STREAM_JOBS}
 
@@ -39,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("caremill").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ChecksFailed, FileNotFoundError, ValueError) as error:
+    except (ChecksFailed, CopiesRemain, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -55,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
     daily.add_argument("--stop-on-failed-checks", action="store_true", help="load nothing if a check fails")
     daily.add_argument("--replace", action="store_true", help="the delivery is a full extract: drop earlier days")
+    daily.add_argument("--suite", action="append", help="a stored suite's name or a JSON file; may be repeated")
+    daily.add_argument("--suite-table", help="Parquet table of stored suites; by default those in the warehouse")
     daily.set_defaults(command=_daily)
 
     check = commands.add_parser("check", help="run a suite of checks on one table; fails if a check does")
@@ -68,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with a <table>.parquet for each raw table")
     run.add_argument("--warehouse", help="folder for what the job stores; by default nothing is kept")
     run.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
+    run.add_argument("--label", help="a name for this run, such as its date; repeating it adds no rows again")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", help="start or resume a streaming job")
@@ -77,11 +84,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '1 minute'; by default, catch up and end")
     stream.set_defaults(command=_stream)
 
-    compact = commands.add_parser("compact", help="rewrite a table of many small writes as one; stop its writer first")
+    compact = commands.add_parser("compact", help="rewrite a table as one folder and list the unused ones")
     compact.add_argument("table", help="a table of the presentation layer")
     compact.add_argument("--warehouse", required=True, help="folder that holds the table")
     compact.set_defaults(command=_compact)
 
+    erase = commands.add_parser("erase", help="erase the patients whose retention has ended; stop all writers first")
+    erase.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    erase.add_argument("--died-before", required=True, type=date.fromisoformat, help="the cut-off, as YYYY-MM-DD")
+    erase.set_defaults(command=_erase)
+
     commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
     return parser
 
@@ -90,15 +102,33 @@ def _daily(options: argparse.Namespace) -> None:
     spark = build_session(f"caremill daily {options.date}")
     paths = SourcePaths.in_folder(options.landing)
     warehouse, database = Warehouse(spark, options.warehouse), Database.from_settings(spark)
-    totals = run_daily_job(paths, warehouse, options.date, database, options.stop_on_failed_checks, options.replace)
+    totals = run_daily_job(
+        paths,
+        warehouse,
+        options.date,
+        database,
+        options.stop_on_failed_checks,
+        options.replace,
+        suite_names=options.suite and [_stored_name(suite, QualityStore(warehouse)) for suite in options.suite],
+        suite_table=spark.read.parquet(options.suite_table) if options.suite_table else None,
+    )
     totals.show(truncate=False)
 
 
+def _stored_name(suite: str, store: QualityStore) -> str:
+    """The name by which a suite is stored. A JSON file is saved first."""
+    if not suite.endswith(".json"):
+        return suite
+    from_file = Suite.from_document(read_document(store.spark, suite))
+    store.save_suite(from_file)
+    return from_file.name
+
+
 def _check(options: argparse.Namespace) -> None:
     spark = build_session("caremill check")
     suite = Suite.from_document(read_document(spark, options.suite))
     is_csv = options.table.rstrip("/").endswith(".csv")
-    rows = materialize(read_csv(spark, options.table)) if is_csv else spark.read.parquet(options.table)
+    rows = read_csv(spark, options.table) if is_csv else spark.read.parquet(options.table)
     store = QualityStore(Warehouse(spark, options.warehouse))
     store.save_suite(suite)
     run = store.run(suite.name, rows, keep_rows=True)
@@ -109,14 +139,25 @@ def _check(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    Warehouse(build_session("caremill compact"), options.warehouse).table(options.table).compact()
+    table = Warehouse(build_session("caremill compact"), options.warehouse).table(options.table)
+    table.compact()
+    print("\n".join(table.unused_folders()))
+
+
+def _erase(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session("caremill erase"), options.warehouse)
+    erase_patients(warehouse, past_retention(warehouse.read("patients"), options.died_before)).show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:
     job = _BATCH_JOBS[options.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    spark = build_session(f"caremill {options.job}")
-    result = job(spark, options.data, options.warehouse) if stores else job(spark, options.data)
+    offered = {
+        "output_dir": options.warehouse,
+        "label": options.label and f"{options.job}/{options.label}",
+        "secret": os.environ.get(SECRET_VARIABLE),
+    }
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    result = job(build_session(f"caremill {options.job}"), options.data, **taken)
     if options.output:
         result.write.parquet(options.output)
     else:

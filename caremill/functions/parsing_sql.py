@@ -14,6 +14,11 @@ def time_sql(text: str) -> str:
     )
 
 
+def date_sql(text: str) -> str:
+    """A real ``YYYY-MM-DD`` as a date, else null."""
+    return f"CASE WHEN length({text}) = 10 THEN ({time_sql(text)})::DATE END"
+
+
 def int_sql(text: str) -> str:
     """The whole part of a decimal number if it fits 32 bits, else null."""
     return (

@@ -1,7 +1,11 @@
-"""What a database holds after two loads, stated in DuckDB SQL for the tests."""
+"""What the daily job and a trial database hold after loading, stated in DuckDB SQL for the tests."""
 
 from caremill.plans import standardize_sql
+from caremill.plans.standardize import RAW_PATIENT_NAMES
 from caremill.plans.symptoms_sql import SYMPTOM_PROFILE
+from caremill.plans.wide_sql import WIDE_TABLE
+from caremill.quality.stored_suites_sql import SUITE_RESULTS, column_figures_sql
+from caremill.sources.schemas import PATIENTS
 
 # The symptoms table has the same rows as the profile, with more columns.
 STANDARD_TABLES = {
@@ -20,3 +24,17 @@ LOAD_PRESENTATION_DATABASE = "UNION ALL".join(
     """
     for name, rows in STANDARD_TABLES.items()
 )
+
+_PATIENT_FIGURES = "UNION ALL".join(
+    column_figures_sql("patients", name, "standard", RAW_PATIENT_NAMES.get(name, name)) for name in PATIENTS.names
+)
+
+DAILY_ETL_NAMED_SUITES = f"""
+WITH standard AS ({standardize_sql.STANDARDIZE_PATIENTS})
+SELECT 'check' AS kind, suite_name AS name, check_no, element_count AS row_count, unexpected_count, status
+FROM ({SUITE_RESULTS.format(figures=_PATIENT_FIGURES)}) JOIN expectation_suites USING (suite_name)
+WHERE source_table = 'patients'
+""" + "".join(
+    f"UNION ALL SELECT 'table', '{name}', NULL, count(*), NULL, NULL FROM ({rows})"
+    for name, rows in {**STANDARD_TABLES, "wide_table": WIDE_TABLE}.items()
+)

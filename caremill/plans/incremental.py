@@ -119,30 +119,38 @@ def refresh_wide_table(
     table.upsert(widen(patients, conditions, medications, profile(reports)), ["patient_id"], label)
 
 
-def patients_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patients_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Store the first extract of patients, merge the later updates in, and return the table."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.append("patients", standardize.standardize_patients(spark, data_dir), "first extract")
-    merge_patient_updates(*read_tables(spark, data_dir, "patient_updates", "patient_gender"), warehouse)
+    merge_patient_updates(*read_tables(spark, data_dir, "patient_updates", "patient_gender"), warehouse, label)
     return warehouse.read("patients").drop("extracted_at").fillna({"action": "kept"})
 
 
-def encounters_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encounters_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Store the first extract of encounters, merge new and corrected ones in, and return the table."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.append("encounters", standardize.standardize_encounters(spark, data_dir), "first extract")
-    merge_encounter_updates(read_table(spark, data_dir, "encounter_updates"), warehouse)
+    merge_encounter_updates(read_table(spark, data_dir, "encounter_updates"), warehouse, label)
     return warehouse.read("encounters").drop("extracted_at", "action")
 
 
-def medications_incremental_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def medications_incremental_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Store the first extract of medications, then append and return what the delivered files add."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.append("medications", standardize.standardize_medications(spark, data_dir), "first extract")
-    return append_new_medications(read_table(spark, data_dir, "medication_files"), warehouse)
+    return append_new_medications(read_table(spark, data_dir, "medication_files"), warehouse, label)
 
 
-def wide_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wide_table_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Store the wide table, refresh it for patient updates and new workbooks, and show the effect."""
     warehouse = Warehouse(spark, output_dir)
     sources = read_sources(spark, data_dir)
@@ -156,15 +164,14 @@ def wide_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     steps = [
         lambda: table.append(widen(patients, conditions, medications, profile(reports)), "first extract"),
-        lambda: standardize.standard_conditions(receive_conditions(workbooks, warehouse)),
-        lambda: merge_patient_updates(updates, sources.patient_gender, warehouse),
+        lambda: standardize.standard_conditions(receive_conditions(workbooks, warehouse, label)),
+        lambda: merge_patient_updates(updates, sources.patient_gender, warehouse, label),
     ]
     before, new_conditions, _ = side_by_side(spark, lambda step: step(), steps)
     changed_ids = stack([updates.select(patient_key("patient_id")), new_conditions.select("patient_id")])
     concerned = materialize(changed_ids.dropna().distinct())
-    refresh_wide_table(
-        table, concerned, warehouse.read("patients"), stack([conditions, new_conditions]), medications, reports
-    )
+    all_conditions = stack([conditions, new_conditions])
+    refresh_wide_table(table, concerned, warehouse.read("patients"), all_conditions, medications, reports, label)
     return _refresh_report(before, table.read(), concerned)
 
 

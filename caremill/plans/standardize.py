@@ -30,6 +30,8 @@ PATIENT_NAMES = {
     "lat": "latitude",
     "lon": "longitude",
 }
+# The same for a whole standard patient, whose sex takes the place of the registry's gender.
+RAW_PATIENT_NAMES = {**PATIENT_NAMES, "gender": "sex"}
 CONDITION_NAMES = {
     "start": "onset_date",
     "stop": "resolved_date",

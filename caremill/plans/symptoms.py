@@ -73,9 +73,13 @@ def profile_by_pathology(symptoms: DataFrame) -> DataFrame:
 
     The pathologies come from the data, and spellings that normalise alike share their columns.
     """
-    stem = _column_stem("result")
-    stems = vocabulary(standard_reports(symptoms).dropna(subset="symptoms"), stem)
-    return unpack(symptoms).withColumn("stem", stem).groupBy(*PROFILE_KEYS).pivot("stem", stems).agg(*peak_scores())
+    reports = standard_reports(symptoms).dropna(subset="symptoms").withColumn("stem", _column_stem("result"))
+    cells = [
+        F.max(F.when(F.col("stem") == stem, score_of(symptom))).alias(f"{stem}_{column}")
+        for stem in vocabulary(reports, F.col("stem"))
+        for symptom, column in SYMPTOM_COLUMNS.items()
+    ]
+    return unpack(reports).groupBy(*PROFILE_KEYS).agg(*cells) if cells else reports.select(*PROFILE_KEYS)
 
 
 def across_pathologies(table: DataFrame) -> DataFrame:
@@ -126,10 +130,12 @@ def symptom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(read_table(spark, data_dir, "symptoms"))
 
 
-def symptom_profile_by_pathology(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def symptom_profile_by_pathology(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Write the symptoms table and return its filled cells, whose schema does not vary."""
     table = profile_by_pathology(read_table(spark, data_dir, "symptoms"))
-    return filled_cells(Warehouse(spark, output_dir).append("symptoms", table))
+    return filled_cells(Warehouse(spark, output_dir).append("symptoms", table, label))
 
 
 def pathology_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from caremill.operators.frames import rename_columns, stack_named
 from caremill.operators.joins import fan_out_join
 from caremill.plans import standardize
 from caremill.plans.symptoms import PROFILE_KEYS, profile
+from caremill.session import side_by_side
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources import schemas
 from caremill.sources.tables import Sources, read_sources
+from caremill.storage import materialize
 
 WIDE_TABLE = "wide_table"
 
-PATIENT_COLUMNS = [{**standardize.PATIENT_NAMES, "gender": "sex"}.get(name, name) for name in schemas.PATIENTS.names]
+PATIENT_COLUMNS = [standardize.RAW_PATIENT_NAMES.get(name, name) for name in schemas.PATIENTS.names]
 CONDITION_COLUMNS = [standardize.CONDITION_NAMES.get(name, name) for name in schemas.CONDITIONS.names]
 MEDICATION_COLUMNS = [standardize.MEDICATION_NAMES.get(name, name) for name in schemas.MEDICATIONS.names]
 
@@ -36,13 +38,14 @@ def widen(patients: DataFrame, conditions: DataFrame, medications: DataFrame, sy
 
 
 def widen_sources(sources: Sources) -> DataFrame:
-    """The wide table straight from the raw sources."""
-    return widen(
-        standardize.standard_patients(sources.patients, sources.patient_gender),
-        standardize.standard_conditions(sources.conditions),
-        standardize.standard_medications(sources.medications),
-        profile(sources.symptoms),
-    )
+    """The wide table straight from the raw sources.
+
+    The join reads its sides twice, first to size them, so the two that take a shuffle are saved.
+    """
+    sides = [standardize.standard_patients(sources.patients, sources.patient_gender), profile(sources.symptoms)]
+    patients, symptoms = side_by_side(sources.patients.sparkSession, materialize, sides)
+    conditions = standardize.standard_conditions(sources.conditions)
+    return widen(patients, conditions, standardize.standard_medications(sources.medications), symptoms)
 
 
 def fanout(sources: Sources) -> DataFrame:
@@ -72,9 +75,11 @@ def fanout(sources: Sources) -> DataFrame:
     return counts.withColumn("percentage", percent("wide_rows", counts.agg(F.sum("wide_rows")).scalar()))
 
 
-def wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wide_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Build the wide table, append it to the warehouse and return the stored rows."""
-    return Warehouse(spark, output_dir).append(WIDE_TABLE, widen_sources(read_sources(spark, data_dir)))
+    return Warehouse(spark, output_dir).append(WIDE_TABLE, widen_sources(read_sources(spark, data_dir)), label)
 
 
 def wide_table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,11 @@ def value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named({source: count_formats(rows) for source, rows in tables.items()}, "source")
 
 
-def delivery_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delivery_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Compare the later patients, encounters and medication files with the first extract, column by column."""
-    lines = receive_medications(read_table(spark, data_dir, "medication_files"), Warehouse(spark, output_dir))
+    lines = receive_medications(read_table(spark, data_dir, "medication_files"), Warehouse(spark, output_dir), label)
     deliveries = {
         "patients": read_table(spark, data_dir, "patient_updates"),
         "encounters": read_table(spark, data_dir, "encounter_updates"),

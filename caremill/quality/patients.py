@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caremill.functions.names import patient_key
+from caremill.functions.names import named, patient_key
 from caremill.operators.frames import stack
-from caremill.plans.standardize import PATIENT_NAMES, standardize_patients
+from caremill.plans.standardize import RAW_PATIENT_NAMES, standardize_patients
 from caremill.quality.checks import run_checks, with_failures
 from caremill.quality.report import commonest_values, publish_report
 from caremill.quality.store import CheckRun, QualityStore
-from caremill.quality.suites import PATIENT_SUITE, Suite
+from caremill.quality.stored_suites import run_suites
+from caremill.quality.suites import PATIENT_SUITE
 from caremill.sinks.warehouse import Warehouse
+from caremill.sources import schemas
 from caremill.sources.tables import read_table
 from caremill.storage import materialize
 
@@ -20,20 +22,22 @@ _CHECKED = ["patient_id", "social_security_number", "passport_number"]
 
 
 def check_patients(
-    patients: DataFrame,
-    store: QualityStore,
-    label: str | None = None,
-    keep_rows: bool = False,
-    suite: Suite = PATIENT_SUITE,
+    patients: DataFrame, store: QualityStore, label: str | None = None, keep_rows: bool = False
 ) -> CheckRun:
-    """Save the suite, run it on standard patients and store the results. Failed checks stop nothing."""
-    store.save_suite(suite)
-    return store.run(suite.name, patients, PATIENT_NAMES, label, keep_rows)
+    """Run the store's patient suite on standard patients and store the results. Failed checks stop nothing."""
+    return store.run(store.saved_or(PATIENT_SUITE).name, patients, RAW_PATIENT_NAMES, label, keep_rows)
 
 
-def passes_checks(patients: DataFrame, suite: Suite = PATIENT_SUITE) -> bool:
-    """Whether standard patients pass every check. Nothing is stored."""
-    return run_checks(patients, suite.checks, PATIENT_NAMES).where(~F.col("success")).isEmpty()
+def passes_checks(patients: DataFrame, store: QualityStore) -> bool:
+    """Whether standard patients pass every check of the store's patient suite. No result is stored."""
+    results = run_checks(patients, store.saved_or(PATIENT_SUITE).checks, RAW_PATIENT_NAMES)
+    return results.where(~F.col("success")).isEmpty()
+
+
+def run_patient_suites(patients: DataFrame, suites: DataFrame) -> DataFrame:
+    """Run stored suites, whose checks name raw columns, on standard patients. Any other name is an error."""
+    as_raw = [named(RAW_PATIENT_NAMES.get(name, name)).alias(name) for name in schemas.PATIENTS.names]
+    return run_suites(suites, {"patients": patients.select(*as_raw)})
 
 
 def load_passing_patients(patients: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
@@ -42,7 +46,7 @@ def load_passing_patients(patients: DataFrame, warehouse: Warehouse, label: str
     Quarantined rows carry ``failed_checks``, such as ``'3,4'``.
     """
     failed = F.concat_ws(",", F.col("failures.check_no").cast("array<string>"))
-    flagged = with_failures(patients, PATIENT_SUITE.checks, PATIENT_NAMES)
+    flagged = with_failures(patients, PATIENT_SUITE.checks, RAW_PATIENT_NAMES)
     judged = materialize(flagged.withColumn("failed_checks", failed).drop("failures"))
     passes = F.col("failed_checks") == ""
     warehouse.quarantine("patients").append(judged.where(~passes), label)
@@ -76,31 +80,41 @@ def compare_runs(store: QualityStore, suite_name: str = PATIENT_SUITE.name) -> D
     )
 
 
-def patients_quality_checkpoint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patients_quality_checkpoint(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Run the patient suite and store one result per check."""
-    return check_patients(standardize_patients(spark, data_dir), QualityStore(Warehouse(spark, output_dir))).results
+    store = QualityStore(Warehouse(spark, output_dir))
+    return check_patients(standardize_patients(spark, data_dir), store, label).results
 
 
-def patients_unexpected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patients_unexpected_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Run the patient suite and list who breaks which check, with the offending value."""
     patients = materialize(standardize_patients(spark, data_dir).select(*_CHECKED, "first_name", "last_name"))
-    run = check_patients(patients, QualityStore(Warehouse(spark, output_dir)), keep_rows=True)
+    run = check_patients(patients, QualityStore(Warehouse(spark, output_dir)), label, keep_rows=True)
     return run.offending.select("check_no", "unexpected_value", "patient_id", "first_name", "last_name")
 
 
-def patients_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patients_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Run the patient suite, publish its page, and name the values that break each check most often."""
     store = QualityStore(Warehouse(spark, output_dir))
-    run = check_patients(materialize(standardize_patients(spark, data_dir).select(*_CHECKED)), store, keep_rows=True)
+    patients = materialize(standardize_patients(spark, data_dir).select(*_CHECKED))
+    run = check_patients(patients, store, label, keep_rows=True)
     values = materialize(commonest_values(run.offending))
     publish_report(store, run.name, run.results, values)
     return values
 
 
-def patients_gated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patients_gated_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Load only clean patients, and show where each checked row went."""
     warehouse = Warehouse(spark, output_dir)
-    load_passing_patients(standardize_patients(spark, data_dir), warehouse)
+    load_passing_patients(standardize_patients(spark, data_dir), warehouse, label)
     loaded = warehouse.read("patients").withColumns({"failed_checks": F.lit(""), "destination": F.lit("loaded")})
     quarantined = warehouse.quarantine("patients").read().withColumn("destination", F.lit("quarantined"))
     return stack([loaded, quarantined]).select(*_CHECKED, "failed_checks", "destination")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -42,6 +42,7 @@ class QualityStore:
     """The ``quality`` part of a warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
+        self.spark = warehouse.spark
         self._warehouse = warehouse
         self.results = warehouse.table("results", QUALITY_SCHEMA)
         self.stored_suite_results = warehouse.table("stored_suite_results", QUALITY_SCHEMA)
@@ -52,12 +53,28 @@ class QualityStore:
         if versions.read()[-1:] != [suite.to_document()]:
             versions.add(suite.to_document())
 
+    def document(self, name: str) -> dict[str, Any] | None:
+        """The JSON document last saved under ``name``, if any."""
+        documents = self._versions(name).read()
+        return documents[-1] if documents else None
+
     def load_suite(self, name: str) -> Suite:
         """The suite last saved under ``name``."""
-        documents = self._versions(name).read()
-        if not documents:
+        document = self.document(name)
+        if document is None:
             raise KeyError(f"No suite named {name} has been saved.")
-        return Suite.from_document(documents[-1])
+        return Suite.from_document(document)
+
+    def saved_or(self, default: Suite) -> Suite:
+        """The saved suite with the name of ``default``, which is saved first if there is none. Edits stay."""
+        if self.document(default.name) is None:
+            self.save_suite(default)
+        return self.load_suite(default.name)
+
+    def keep_suite_results(self, results: DataFrame, label: str | None = None) -> DataFrame:
+        """Append the results of stored suites under a new run name, and return them as stored."""
+        named_run = results.withColumn("run_name", F.lit(name_run("stored_suites")))
+        return self.stored_suite_results.append(named_run, label).drop("run_name")
 
     def offending_rows(self, suite_name: str) -> Table:
         """The table that keeps the rows which broke a suite's checks."""
@@ -90,9 +107,9 @@ class QualityStore:
         """Keep the HTML page of a run in a file of its own, and return its path."""
         name = f"{quote(run_name, safe='')}-{uuid.uuid4().hex[:8]}.html"
         path = f"{self._warehouse.root}/{QUALITY_SCHEMA}/pages/{name}"
-        write_new_file(self._warehouse.spark, path, page)
+        write_new_file(self.spark, path, page)
         return path
 
     def _versions(self, name: str) -> DocumentLog:
         folder = f"{self._warehouse.root}/{QUALITY_SCHEMA}/suites/{quote(name, safe='')}"
-        return DocumentLog(self._warehouse.spark, folder)
+        return DocumentLog(self.spark, folder)

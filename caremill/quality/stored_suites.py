@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.operators.frames import constant_table, stack_named
 from caremill.quality.checks import run_checks
-from caremill.quality.store import QualityStore, name_run
+from caremill.quality.store import QualityStore
 from caremill.quality.suites import EXPECTATION_TYPES, Check, Suite
 from caremill.sinks.warehouse import Warehouse
 from caremill.sources.tables import read_sources, read_table
@@ -88,6 +89,20 @@ def _measure(listed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return results.withColumnRenamed("column_name", "column").select(*_CHECK_KEY, "element_count", "unexpected_count")
 
 
+def named_suites(names: Sequence[str], source: str, store: QualityStore, table: DataFrame | None = None) -> DataFrame:
+    """The named rows of a ``table`` of stored suites or, without one, the store's suites as rows for ``source``.
+
+    Raises ``ValueError`` if a name is unknown.
+    """
+    if table is None:
+        documents = [(name, source, json.dumps(found)) for name in set(names) if (found := store.document(name))]
+        table = constant_table(store.spark, documents, "suite_name string, source_table string, suite_json string")
+    chosen = table.where(F.col("suite_name").isin(list(names)))
+    if unknown := set(names) - {name for (name,) in chosen.select("suite_name").distinct().collect()}:
+        raise ValueError(f"These suites are not stored: {', '.join(sorted(unknown))}")
+    return chosen
+
+
 def nearly_passing_checks(rows: DataFrame, tolerance: float = DRAFT_TOLERANCE) -> DataFrame:
     """Try both kinds of check on every column, and keep those that at most ``tolerance`` percent of rows break."""
     results = run_checks(rows, [Check(kind, name) for name in rows.columns for kind in EXPECTATION_TYPES])
@@ -106,11 +121,12 @@ def draft_suites(tables: Mapping[str, DataFrame], store: QualityStore) -> DataFr
     return found
 
 
-def run_stored_suites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stored_suites(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Run every stored suite and append the results to the quality store."""
     results = run_suites(read_table(spark, data_dir, "expectation_suites"), read_sources(spark, data_dir).by_name())
-    table = QualityStore(Warehouse(spark, output_dir)).stored_suite_results
-    return table.append(results.withColumn("run_name", F.lit(name_run("stored_suites")))).drop("run_name")
+    return QualityStore(Warehouse(spark, output_dir)).keep_suite_results(results, label)
 
 
 def suggested_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from caremill.sources.schemas import SOURCE_SCHEMAS
 
-_COLUMN_FIGURES = "UNION ALL".join(
-    f"""
-    SELECT '{table}' AS source_table, '{column}' AS name, coalesce(sum(n), 0) AS elements,
+
+def column_figures_sql(table: str, name: str, rows: str, column: str) -> str:
+    """The counts of one ``column`` of ``rows``, which suites for ``table`` know by ``name``."""
+    return f"""
+    SELECT '{table}' AS source_table, '{name}' AS name, coalesce(sum(n), 0) AS elements,
            coalesce(sum(n) FILTER (v IS NULL), 0) AS missing,
            coalesce(sum(n) FILTER (v IS NOT NULL AND n > 1), 0) AS repeated
-    FROM (SELECT t."{column}" AS v, count(*) AS n FROM {table} t GROUP BY 1)
+    FROM (SELECT t."{column}" AS v, count(*) AS n FROM {rows} t GROUP BY 1)
     """
-    for table, schema in SOURCE_SCHEMAS.items()
-    for column in schema.names
-)
 
-RUN_STORED_SUITES = f"""
+
+SUITE_RESULTS = """
 WITH documents AS (
     SELECT suite_name, source_table, document, json_type(document, '$.expectations') = 'ARRAY' AS readable
     FROM (SELECT *, if(json_valid(suite_json), suite_json, NULL) AS document FROM expectation_suites)
@@ -29,7 +29,7 @@ measured AS (
     SELECT e.*, elements, CASE expectation_type WHEN 'expect_column_values_to_not_be_null' THEN missing
                                                 WHEN 'expect_column_values_to_be_unique' THEN repeated
                           END::BIGINT AS unexpected_count
-    FROM entries e LEFT JOIN ({_COLUMN_FIGURES}) f
+    FROM entries e LEFT JOIN ({figures}) f
         ON f.source_table = e.source_table AND f.name = lower(e.column_name)
 )
 SELECT suite_name, check_no, expectation_type, column_name,
@@ -39,6 +39,12 @@ FROM measured
 UNION ALL SELECT suite_name, 0, NULL, NULL, NULL, NULL, 'error' FROM documents WHERE readable IS NOT TRUE
 """
 
+RUN_STORED_SUITES = SUITE_RESULTS.format(
+    figures="UNION ALL".join(
+        column_figures_sql(table, name, table, name) for table, schema in SOURCE_SCHEMAS.items() for name in schema.names
+    )
+)
+
 
 def _trials_sql(table: str, column: str) -> str:
     return f"""

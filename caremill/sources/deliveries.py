@@ -36,11 +36,15 @@ def receive_medications(files: DataFrame, warehouse: Warehouse, label: str | Non
     return lines.drop("raw_line")
 
 
-def read_condition_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_condition_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Read the diagnoses of all delivered workbooks into one typed table."""
-    return receive_conditions(read_table(spark, data_dir, "condition_workbooks"), Warehouse(spark, output_dir))
+    return receive_conditions(read_table(spark, data_dir, "condition_workbooks"), Warehouse(spark, output_dir), label)
 
 
-def read_medication_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_medication_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Read all delivered medication files by their headers into one table of text."""
-    return receive_medications(read_table(spark, data_dir, "medication_files"), Warehouse(spark, output_dir))
+    return receive_medications(read_table(spark, data_dir, "medication_files"), Warehouse(spark, output_dir), label)

@@ -1,5 +1,6 @@
 """The daily job from delivered files to stored tables. The people and numbers here are made up."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from caremill.cli import main
-from caremill.plans.daily import LOAD_ORDER, ChecksFailed, run_daily_job
+from caremill.plans.daily import LOAD_ORDER, ChecksFailed, run_daily_job, table_totals
 from caremill.quality.store import QualityStore
+from caremill.quality.suites import NOT_NULL, PATIENT_SUITE, UNIQUE, Check, Suite
 from caremill.sinks.database import embedded_database
 from caremill.sinks.warehouse import Warehouse
-from caremill.sources.extract import SourcePaths, control_totals, extract
+from caremill.sources.extract import QUARANTINES, SourcePaths, control_totals, extract
 from tests.comparing import assert_same_rows
 from tests.rows import arrow_table, csv_text, raw, raw_sources, sheet_xml, workbook
 
@@ -31,14 +33,14 @@ DELIVERY = {
     ],
     "medications": [{"patient": "p1", "code": "m", "reasoncode": "7.0"}] * 2 + [{"patient": "stranger"}],
 }
-# Table, rows, patients, rows without a patient, failed checks.
+# Table, rows, patients, rows without a patient, failed checks, rejected inputs.
 TOTALS = [
-    ("patients", 3, 2, 1, 2),
-    ("conditions", 2, 1, 0, None),
-    ("medications", 3, 2, 0, None),
-    ("encounters", 1, 1, 0, None),
-    ("symptoms", 1, 1, 0, None),
-    ("wide_table", 6, 2, 1, None),
+    ("patients", 3, 2, 1, 2, 0),
+    ("conditions", 2, 1, 0, None, 0),
+    ("medications", 3, 2, 0, None, 0),
+    ("encounters", 1, 1, 0, None, 0),
+    ("symptoms", 1, 1, 0, None, 0),
+    ("wide_table", 6, 2, 1, None, 0),
 ]
 
 
@@ -104,8 +106,9 @@ def test_a_retry_finishes_the_day_and_the_next_day_appends(landing, warehouse):
     assert_same_rows(run_daily_job(SourcePaths.in_folder("/no/longer/needed"), warehouse, MONDAY), TOTALS)
     assert QualityStore(warehouse).results.read().count() == 5
 
-    doubled = [(name, 2 * rows, patients, 2 * nulls, failed) for name, rows, patients, nulls, failed in TOTALS]
-    assert_same_rows(run_daily_job(paths, warehouse, TUESDAY), doubled)
+    assert_same_rows(run_daily_job(paths, warehouse, TUESDAY), TOTALS)
+    doubled = [(name, 2 * rows, patients, 2 * nulls) for name, rows, patients, nulls, *_ in TOTALS]
+    assert_same_rows(table_totals({name: warehouse.read(name) for name in LOAD_ORDER}), doubled)
 
 
 def test_a_full_extract_may_replace_the_earlier_days(spark, landing, warehouse):
@@ -120,7 +123,52 @@ def test_a_refused_delivery_loads_nothing_and_may_be_corrected(spark, warehouse)
     assert not any(warehouse.table(name).exists() for name in LOAD_ORDER)
     corrected = raw_sources(spark, patients=[{"patient_id": "p", "ssn": "1"}])
     totals = run_daily_job(corrected, warehouse, MONDAY, stop_on_failed_checks=True)
-    assert_same_rows(totals.where("row_count > 0"), [("patients", 1, 1, 0, 0), ("wide_table", 1, 1, 0, None)])
+    assert_same_rows(totals.where("row_count > 0"), [("patients", 1, 1, 0, 0, 0), ("wide_table", 1, 1, 0, None, 0)])
+
+
+def test_a_damaged_workbook_replaces_nothing_and_its_correction_loads(spark, landing, tmp_path, warehouse):
+    paths = SourcePaths.in_folder(landing)
+    warehouse.append("conditions", raw(spark, "conditions", [{"code": 1}]), MONDAY.isoformat())
+    (tmp_path / "cut.xlsx").write_bytes(Path(paths.conditions).read_bytes()[:100])
+    with pytest.raises(ChecksFailed, match="conditions of 2025-01-07 cannot be read"):
+        run_daily_job(paths._replace(conditions=str(tmp_path / "cut.xlsx")), warehouse, TUESDAY, replace=True)
+    assert_same_rows(warehouse.read("conditions").select("code"), [(1,)])
+    assert warehouse.quarantine(QUARANTINES["conditions"]).read().count() == 1
+    assert_same_rows(run_daily_job(paths, warehouse, TUESDAY, replace=True), TOTALS)
+
+
+def test_a_plain_run_counts_what_it_cannot_read_and_a_strict_one_stops(landing, tmp_path, warehouse):
+    paths = SourcePaths.in_folder(landing)
+    (tmp_path / "cut.xlsx").write_bytes(b"PK")
+    (tmp_path / "cut.csv").write_bytes(Path(paths.medications).read_bytes() + b'2024-01-01,"cut off')
+    damaged = paths._replace(conditions=str(tmp_path / "cut.xlsx"), medications=str(tmp_path / "cut.csv"))
+    with pytest.raises(ChecksFailed, match="medications, conditions of 2025-01-06 cannot be read"):
+        run_daily_job(damaged, warehouse, MONDAY, stop_on_failed_checks=True)
+    totals = run_daily_job(damaged, warehouse, MONDAY).select("table_name", "row_count", "rejected_inputs")
+    assert_same_rows(totals.where("rejected_inputs > 0"), [("conditions", 0, 1), ("medications", 3, 1)])
+    set_aside = warehouse.quarantine(QUARANTINES["medications"]).written(MONDAY.isoformat())
+    assert_same_rows(set_aside.drop("file"), [(5, '2024-01-01,"cut off')])
+
+
+def test_an_edited_patient_suite_is_run_and_not_overwritten(spark, warehouse):
+    edited = Suite(PATIENT_SUITE.name, (Check(NOT_NULL, "GENDER"),))
+    QualityStore(warehouse).save_suite(edited)
+    sources = raw_sources(spark, patients=[{"patient_id": "p", "ssn": "1", "gender": "F"}])
+    with pytest.raises(ChecksFailed):
+        run_daily_job(sources, warehouse, MONDAY, stop_on_failed_checks=True)
+    assert QualityStore(warehouse).load_suite(PATIENT_SUITE.name) == edited
+
+
+def test_the_command_line_takes_suites_by_name_and_from_files(landing, tmp_path, warehouse, caplog):
+    store = QualityStore(warehouse)
+    store.save_suite(Suite("saved", (Check(UNIQUE, "zip"), Check(UNIQUE, "ZIP_CODE"))))
+    (tmp_path / "own.json").write_text(json.dumps(Suite("own", (Check(NOT_NULL, "GENDER"),)).to_document()))
+    arguments = ["daily", "--warehouse", warehouse.root, "--date", "2025-01-06", "--landing", landing, "--suite"]
+    assert main([*arguments, "unknown"]) == 1 and "not stored: unknown" in caplog.text
+    assert main([*arguments, "saved", "--suite", str(tmp_path / "own.json")]) == 0
+    results = store.stored_suite_results.read().select("suite_name", "check_no", "unexpected_count", "status")
+    assert_same_rows(results, [("saved", 1, 0, "passed"), ("saved", 2, None, "error"), ("own", 1, 2, "failed")])
+    assert warehouse.read("wide_table").count() == 6 and not store.results.exists()
 
 
 def test_the_target_may_be_a_database(spark, landing, warehouse):

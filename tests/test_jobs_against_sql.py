@@ -40,6 +40,7 @@ def test_only_jobs_that_have_tests_of_their_own_lack_a_statement():
     assert {job.__name__ for job in JOBS if not statement(job) and job not in estimates_and_models} == {
         "read_condition_workbooks",
         "wide_table_refresh",
+        "encounter_star_schema",
         "patients_quality_checkpoint",
         "deduplicate_patients",
         "stratified_patient_sample",

@@ -8,7 +8,10 @@ from caremill.analytics import encounters, medications, patients
 from caremill.plans import standardize, symptoms, wide
 from caremill.quality import audits, profiling
 from caremill.session import session_settings
+from caremill.sources.delimited import read_csv
+from caremill.sources.schemas import SYMPTOMS
 from caremill.sources.tables import read_sources
+from tests.rows import csv_text
 
 
 @pytest.fixture
@@ -58,9 +61,17 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, small_da
 def test_the_wide_table_shuffles_each_side_once_for_all_three_joins(spark, small_data, plan):
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
         text = plan(wide.widen_sources(read_sources(spark, small_data)))
-    assert steps(text, "SortMergeJoin") == 4
-    # Patients and genders, then conditions, medications and symptoms, and one to build the symptom profile.
-    assert steps(text, "Exchange") == 2 + 3 + 1
+    assert (steps(text, "SortMergeJoin"), steps(text, "Exchange"), steps(text, "Generate")) == (3, 4, 0)
+
+
+def test_the_symptoms_file_is_parsed_once_and_pivoted_in_one_shuffle(spark, tmp_path, plan):
+    file = tmp_path / "symptoms.csv"
+    file.write_text(csv_text("symptoms", [{"pathology": name, "symptoms": "Rash:1"} for name in "ab"]), newline="")
+    reports = read_csv(spark, str(file), SYMPTOMS)
+    file.write_text("")
+    table = symptoms.profile_by_pathology(reports)
+    assert (steps(plan(table), "Scan parquet"), steps(plan(table), "Exchange")) == (1, 1)
+    assert table.select("a_rash", "b_rash", "b_fever").first() == (1, 1, None)
 
 
 def test_repeats_are_counted_before_and_after_removal_in_one_shuffle(spark, small_data, plan):
