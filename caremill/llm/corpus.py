@@ -150,24 +150,28 @@ def training_sample(
     """
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     checksum, size = F.xxhash64(text_bytes()).alias("checksum"), F.length(text_bytes()).alias("size")
-    candidates = (
+    labelled = (
         documents.select("doc_id", checksum, size)
         .join(known, "doc_id")
         .groupBy("checksum", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
         .where(F.col("size") <= max_bytes)
-        .withColumn("draw", F.abs(F.xxhash64("checksum").cast("double")))
+        .withColumn("stratum", F.col("label") if balanced else F.lit(0))
     )
-    if balanced:
-        counted = lookup(candidates, known.groupBy("label").count(), ["label"], "inner")
-        candidates = counted.withColumn("draw", F.col("draw") * F.col("count"))
+    # A stratum's draws are spread evenly from 0 to its size, so nearly all rows can be ruled out unsorted.
+    draw = F.abs(F.xxhash64("checksum") / 2.0**63) * F.col("count")
     order = ["draw", "checksum"]
-    chosen = (
-        candidates.orderBy(*order)
-        .limit(max_rows)
-        .withColumn("size", F.sum("size").over(Window.orderBy(*order)))
-        .where(F.col("size") <= max_bytes)
-        .select("doc_id", "checksum", "label")
-    )
+    with Scratch(documents.sparkSession) as scratch:
+        candidates = scratch.save(labelled)
+        chosen = scratch.keep(
+            lookup(candidates, scratch.save(candidates.groupBy("stratum").count()), ["stratum"], "inner")
+            .withColumn("draw", draw)
+            .where(F.col("draw") <= 2 * max_rows + 100)
+            .orderBy(*order)
+            .limit(max_rows)
+            .withColumn("size", F.sum("size").over(Window.orderBy(*order)))
+            .where(F.col("size") <= max_bytes)
+            .select("doc_id", "checksum", "label")
+        )
     found = documents.select("doc_id", checksum, text_bytes()).join(F.broadcast(chosen), ["doc_id", "checksum"])
     return found.select("doc_id", "text", "label").distinct()
