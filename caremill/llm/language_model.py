@@ -33,6 +33,8 @@ from caremill.storage import Scratch
 # Symbols are stored in two bytes. The common words follow these two.
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 MAX_COMMON_WORDS = 2**16 - _FIRST_WORD
+# A common word makes up at least one in this many tokens, which bounds the words that are ranked.
+_RAREST_COMMON_WORD = 4_000_000
 # Added to the count of every token, and given to unseen words as if they were one more.
 _SMOOTHING = 0.5
 _CHUNK_BYTES = 8 << 20
@@ -81,7 +83,8 @@ class LanguageModel:
         fields = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
         figures = per_text(spark, partial(_score_symbols, self.chain, self.vocabulary), fields, _CHUNK_BYTES)
         with Scratch(spark) as scratch:
-            scored = scratch.save(with_fields(documents.select(document_key(), "text"), figures).drop("text").distinct())
+            texts = documents.select(document_key(), "text")
+            scored = scratch.save(with_fields(texts, figures).drop("text").dropDuplicates(["key"]))
             rare = scored.select("key.*", F.explode("rare").alias("word"))
             gain = F.log10(F.col("count") / _SMOOTHING + 1)
             seen = (
@@ -150,7 +153,7 @@ def fit_language_model(
         counts = scratch.save(tallies.groupBy("word").agg(F.sum("count").alias("count")))
         is_end = F.col("word").isNull()
         sizes = counts.agg(total("count", is_end), total("count"), F.count("*")).first()
-        frequent = counts.where(~is_end & (F.col("count") >= min_count))
+        frequent = counts.where(~is_end & (F.col("count") >= max(min_count, sizes[1] // _RAREST_COMMON_WORD)))
         common = frequent.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
         vocabulary = Vocabulary(pd.Index(common["word"].to_numpy()), common["count"].to_numpy(), *sizes)
         listed = F.broadcast(spark.createDataFrame(common.select(["word"]), "word bigint"))
