@@ -76,8 +76,9 @@ class JaccardJoin:
         """One row per document, with the group that chains of links put it in.
 
         Returns ``doc_id``, ``n_shingles``, ``component_id`` (the group's least id; null if it has
-        none), ``group_size``, the text's ``digest`` and ``is_first``, which marks the id and text
-        that stand for the group. A large group of near copies costs work in proportion to its size.
+        none), ``group_size``, ``text_id`` (the least id with the same text), the text's ``digest``,
+        and ``is_first``, which marks the id and text that stand for the group. A large group of near
+        copies costs work in proportion to its size.
         """
         with Scratch(documents.sparkSession) as scratch:
             nodes, sets = self._ordered_sets(documents, scratch)
@@ -88,7 +89,7 @@ class JaccardJoin:
             groups = grouped.groupBy("component").agg(
                 F.min(nulls_last("least_id", "digest")).alias("first"), F.sum("copies").alias("group_size")
             )
-            by_digest = lookup(grouped, groups, ["component"], "inner").select("digest", "size", "first", "group_size")
+            by_digest = lookup(grouped, groups, ["component"], "inner")
             members = scratch.save(documents.select("doc_id", _digest()))
             is_alone, first = F.col("size") == 0, F.col("first")
             is_first = first["least_id"].eqNullSafe(F.col("doc_id")) & (first["digest"] == F.col("digest"))
@@ -98,6 +99,7 @@ class JaccardJoin:
                     F.col("size").alias("n_shingles"),
                     F.when(is_alone, F.col("doc_id")).otherwise(first["least_id"]).alias("component_id"),
                     F.when(is_alone, 1).otherwise(F.col("group_size")).alias("group_size"),
+                    F.col("least_id").alias("text_id"),
                     "digest",
                     (is_alone | is_first).alias("is_first"),
                 )
@@ -106,7 +108,7 @@ class JaccardJoin:
     def pairs(self, documents: DataFrame) -> DataFrame:
         """Every link between two different texts: ``doc_a``, ``doc_b``, ``overlap`` and ``similarity``.
 
-        A text goes by its least id. The links within a group of near copies can grow with the
+        A text goes by its ``text_id``. The links within a group of near copies can grow with the
         square of its size, so use ``groups`` unless the pairs themselves are wanted.
         """
         with Scratch(documents.sparkSession) as scratch:

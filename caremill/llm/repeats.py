@@ -63,7 +63,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 _CUT_FIELDS = f"n_bytes bigint, n_removed bigint, removed_spans {_SPANS}, kept_bytes binary"
 # An excerpt ends after this many windows at the latest, which only periodic text reaches. A power of two.
 _MAX_WINDOWS = 4096
-_ANCHOR_CHUNK_BYTES = 1 << 17
+_SECTION_BYTES = 1 << 17
 _SHARDS_PER_BUCKET = 16
 
 
@@ -117,7 +117,7 @@ class RepeatSearch:
     def _excerpts_of_shared_anchors(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Each excerpt that may hold a repeat: its document, offset, size and text, and its own key."""
         fields = f"key {KEY_TYPE}, offset int, size int, anchor bigint, recurs boolean"
-        anchored = scratch.save(map_texts(texts, self._anchor, fields, _ANCHOR_CHUNK_BYTES))
+        anchored = scratch.save(map_texts(texts, self._anchor, fields, _SECTION_BYTES))
         sightings = F.sum(1 + F.col("recurs").cast("int")).alias("sightings")
         shared = anchored.groupBy("anchor").agg(sightings).where(F.col("sightings") > 1).select("anchor")
         wanted = scratch.save(
@@ -135,19 +135,23 @@ class RepeatSearch:
 
     def _anchor(self, rows: pa.RecordBatch, texts: Texts) -> Columns:
         """One row per run of windows with one anchor; it ``recurs`` if the run holds the anchor twice."""
-        hashes = _substring_hashes(texts.data, self._anchor_length)
+        sections = [self._anchor_section(texts, begin) for begin in range(0, len(texts.data), _SECTION_BYTES)]
+        owners, offsets, sizes, anchors, recurs = map(np.concatenate, zip(*sections))
+        return {"key": rows["key"].take(owners), "offset": offsets, "size": sizes, "anchor": anchors, "recurs": recurs}
+
+    def _anchor_section(self, texts: Texts, begin: int) -> tuple[np.ndarray, ...]:
+        """The runs among the windows that start in one section, so that a long text needs no more memory."""
+        hashes = _substring_hashes(texts.data[begin : begin + _SECTION_BYTES + self.length], self._anchor_length)
         least = _least_in_reach(hashes, self.length - self._anchor_length + 1)
-        owners, offsets = spread(np.maximum(texts.sizes - self.length + 1, 0))
-        positions = least[texts.offsets[owners] + offsets]
-        anchors = hashes[positions]
-        first, windows = runs(changes(anchors) | (offsets & _MAX_WINDOWS - 1 == 0))
-        return {
-            "key": rows["key"].take(owners[first]),
-            "offset": offsets[first],
-            "size": windows + self.length - 1,
-            "anchor": anchors[first].view(np.int64),
-            "recurs": positions[first] != positions[first + windows - 1],
-        }
+        starts = texts.offsets[:-1] - begin
+        low, high = np.maximum(starts, 0), np.minimum(starts + texts.sizes - self.length + 1, _SECTION_BYTES)
+        owners, steps = spread(np.maximum(high - low, 0))
+        positions = least[low[owners] + steps]
+        anchors = hashes[positions].view(np.int64)
+        first, windows = runs(changes(anchors) | (steps & _MAX_WINDOWS - 1 == 0))
+        offsets = (low - starts)[owners[first]] + steps[first]
+        recurs = positions[first] != positions[first + windows - 1]
+        return owners[first], offsets, windows + self.length - 1, anchors[first], recurs
 
     def _search(self, distinct: DataFrame, all_bytes: int) -> DataFrame:
         tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
