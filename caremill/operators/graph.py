@@ -109,29 +109,32 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1.")
-    ends = as_rows([{"source": F.col("source"), "out": F.col("weight")}, {"source": F.col("target"), "out": 0}])
-    nodes = materialize(edges.select(ends).groupBy("source").agg(F.sum("out").alias("out")))
-    weighted = lookup(edges.where(F.col("weight") > 0), nodes, ["source"], "inner")
-    # A loop that passes nothing on keeps each node, and its last score, in the next step.
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    shares = weighted.select("source", "target", (F.col("weight") / F.col("out")).alias("share"))
-    along_edges = prepare_lookup(materialize(stack([shares, loops])), ["source"], "inner")
-
-    score, previous = F.col("score"), F.col("previous")
-    scores = nodes.select("source", F.lit(1.0).alias("score"))
-    while True:
-        for _ in range(STEPS_PER_SAVE):
-            scores = _pass_scores_on(along_edges(scores.select("source", "score")), damping)
-        scores = materialize(scores)
-        node_count, mass, mass_before, moved = scores.agg(
-            F.count("*"), total(score), total(previous), total(F.abs(score - previous))
-        ).first()
-        if moved <= tolerance * mass:
-            return scores.select(F.col("source").alias("node"), F.try_divide(score, F.lit(mass)).alias("score"))
-        inflow = (1 - damping) * node_count
-        outflow = mass_before + inflow - mass
-        received = score - (1 - damping)
-        scores = scores.withColumn("score", 1 - damping + received * (inflow / outflow))
+    with Scratch(edges.sparkSession) as scratch:
+        ends = as_rows([{"source": F.col("source"), "out": F.col("weight")}, {"source": F.col("target"), "out": 0}])
+        nodes = scratch.save(edges.select(ends).groupBy("source").agg(F.sum("out").alias("out")))
+        weighted = lookup(edges.where(F.col("weight") > 0), nodes, ["source"], "inner")
+        # A loop that passes nothing on keeps each node, and its last score, in the next step.
+        loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
+        shares = weighted.select("source", "target", (F.col("weight") / F.col("out")).alias("share"))
+        along_edges = prepare_lookup(scratch.save(stack([shares, loops])), ["source"], "inner")
+
+        score, previous = F.col("score"), F.col("previous")
+        saved, scores = nodes, nodes.select("source", F.lit(1.0).alias("score"))
+        while True:
+            for _ in range(STEPS_PER_SAVE):
+                scores = _pass_scores_on(along_edges(scores.select("source", "score")), damping)
+            earlier, saved = saved, scratch.save(scores)
+            scratch.release(earlier)
+            node_count, mass, mass_before, moved = saved.agg(
+                F.count("*"), total(score), total(previous), total(F.abs(score - previous))
+            ).first()
+            if moved <= tolerance * mass:
+                scaled = F.try_divide(score, F.lit(mass)).alias("score")
+                return scratch.keep(saved.select(F.col("source").alias("node"), scaled))
+            inflow = (1 - damping) * node_count
+            outflow = mass_before + inflow - mass
+            received = score - (1 - damping)
+            scores = saved.withColumn("score", 1 - damping + received * (inflow / outflow))
 
 
 def _pass_scores_on(scored_edges: DataFrame, damping: float) -> DataFrame:

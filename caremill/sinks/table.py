@@ -21,6 +21,8 @@ from caremill.storage import DocumentLog, names_in_folder, new_folder, path_exis
 # Upserts are applied when the table is read. This many in a row are folded into one, this many such
 # folds into one again, and so on. A row is thus rewritten a few times, and the first write never.
 MAX_PENDING_UPSERTS = 8
+# Only appends between the upserts keep so many from being folded. The table is then compacted.
+MAX_UNFOLDED_UPSERTS = 64
 # The most keys that are handed to the Parquet reader, which then skips the pages without them.
 MAX_PUSHED_KEYS = 200
 
@@ -69,7 +71,8 @@ class Table:
 
         Only ``rows`` are written, so the cost follows the change and not the table.
         """
-        if any(commit["mode"] == "upsert" and commit["keys"] != list(keys) for commit in self._live_commits()):
+        pending = [commit["keys"] for commit in self._live_commits() if commit["mode"] == "upsert"]
+        if pending and (pending[0] != list(keys) or len(pending) >= MAX_UNFOLDED_UPSERTS):
             self.compact()
         self._write(rows, "upsert", label, keys)
         while run := self._run_to_fold():
