@@ -60,8 +60,8 @@ class BlockMaxIndex:
         for batch in split_by_size(work, _BATCH_WORK):
             entries = slice(first[batch.start], first[batch.stop])
             rows = np.searchsorted(asking[batch], queries.rows[entries])
-            part = SparseRows(batch.stop - batch.start, rows, queries.columns[entries], rounded(queries.values[entries]))
-            best = self._search(part, count)
+            weights = rounded(queries.values[entries])
+            best = self._search(SparseRows(batch.stop - batch.start, rows, queries.columns[entries], weights), count)
             found.append((asking[batch][best.rows], best.columns, best.values))
         return SparseRows(queries.size, *map(np.concatenate, zip(*found)))
 

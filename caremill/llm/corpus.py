@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from caremill.llm.texts import Texts, chunks
 from caremill.operators.joins import lookup
-from caremill.storage import ship_library
+from caremill.storage import Scratch, ship_library
 
 Columns = Mapping[str, Any]
 

@@ -12,7 +12,6 @@ compared as bytes, not as hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.llm.arrays import changes, merge_spans, record_lists, spread
-from caremill.llm.corpus import (
-    Columns,
-    per_text,
-    read_benchmark,
-    read_documents,
-    spare_name,
-    text_bytes,
-)
+from caremill.llm.corpus import Columns, per_text, read_benchmark, read_documents, spare_name, text_bytes
 from caremill.llm.suffix_arrays import match_suffixes, suffix_array
 from caremill.llm.texts import ALPHANUMERIC, Spans, Texts
 from caremill.operators.ordered import Ordering
@@ -39,50 +31,38 @@ BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
 
-@dataclass(frozen=True)
 class _Items:
     """A block of the benchmark as numbers of words, each item followed by -1, and the suffixes to search."""
 
-    ids: pa.Array
-    vocabulary: pa.Array
-    symbols: np.ndarray
-    offsets: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-    needed: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.Table, window: int) -> _Items:
+    def __init__(self, block: pa.Table, window: int) -> None:
         words = Texts.of(block["text"]).lower().words(ALPHANUMERIC)
         encoded = words.to_arrow().dictionary_encode()
-        symbols, offsets = _end_each_text(words, encoded.indices.to_numpy())
+        self._ids = block["item_id"].combine_chunks()
+        self._vocabulary = encoded.dictionary
+        self._symbols, offsets = _end_each_text(words, encoded.indices.to_numpy())
+        self._depth = int(words.counts.max(initial=0)) + 1
+        # Per suffix: its item, its place there, its place among all symbols, and the words that make a match.
         needed = np.clip(words.counts, 1, window)
-        owners, places = spread(words.counts - needed + 1)
-        return cls(block["item_id"].combine_chunks(), encoded.dictionary, symbols, offsets, owners, places, needed[owners])
+        self._items, self._places = spread(words.counts - needed + 1)
+        self._starts = offsets[self._items] + self._places
+        self._needed = needed[self._items]
 
     def search(self, texts: Texts) -> Columns:
         """Per text of a shard: its words, the spans that matches cover, and each item's longest match."""
         words = texts.lower().words(ALPHANUMERIC)
-        symbols, offsets = _end_each_text(words, pc.index_in(words.to_arrow(), self.vocabulary).fill_null(-1).to_numpy())
+        numbers = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(-1).to_numpy()
+        symbols, offsets = _end_each_text(words, numbers)
         # Ends of texts and words of no item get numbers of their own, so that no two of them tie.
         unknown = np.flatnonzero(symbols < 0)
-        symbols[unknown] = len(self.vocabulary) + np.arange(len(unknown))
-        order = suffix_array(symbols, int(np.diff(self.offsets).max(initial=1)))
+        symbols[unknown] = len(self._vocabulary) + np.arange(len(unknown))
 
         reach = np.zeros(len(symbols), np.int64)
         longest = np.zeros((0, 5), np.int64)
-        for length, query, low, high in match_suffixes(symbols, order, self.symbols, self.offsets[self.owners] + self.places):
-            counts = (low < high) & (length >= self.needed[query])
-            if not counts.any():
-                continue
-            query, low, high = query[counts], low[counts], high[counts]
-            # An item that repeats itself reaches one range from many suffixes; the first will do.
-            _, first = np.unique(self.owners[query] * len(order) + low, return_index=True)
-            source, step = spread((high - low)[first])
-            query, at = query[first][source], order[low[first][source] + step]
+        for length, suffixes, at in self._occurrences(symbols):
             reach[at] = at + length
             holders = np.searchsorted(offsets, at, "right") - 1
-            found = [holders, self.owners[query], np.full(len(at), -length), at - offsets[holders], self.places[query]]
+            shortness = np.full(len(at), -length)
+            found = [holders, self._items[suffixes], shortness, at - offsets[holders], self._places[suffixes]]
             longest = _first_per_pair(np.concatenate([longest, np.column_stack(found)]))
 
         starts, ends = merge_spans(np.flatnonzero(reach), reach[reach > 0])
@@ -95,13 +75,24 @@ class _Items:
             ),
             "matches": record_lists(
                 np.bincount(holders, minlength=len(texts)),
-                item_id=self.ids.take(items),
+                item_id=self._ids.take(items),
                 start=start,
                 item_start=item_start,
                 length=-shortness,
             ),
         }
 
+    def _occurrences(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By rising length: the suffixes that match so many words of the shard and no more, and where."""
+        order = suffix_array(symbols, self._depth)
+        for length, suffixes, low, high in match_suffixes(symbols, order, self._symbols, self._starts):
+            ranges = np.flatnonzero((low < high) & (length >= self._needed[suffixes]))
+            if len(ranges):
+                # An item that repeats itself reaches one range from many suffixes; one of them will do.
+                ranges = ranges[np.unique((self._items[suffixes] * len(order) + low)[ranges], return_index=True)[1]]
+                source, step = spread((high - low)[ranges])
+                yield length, suffixes[ranges][source], order[low[ranges][source] + step]
+
 
 def _end_each_text(words: Spans, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words' numbers with -1 after each text, and where each text then begins."""
@@ -135,9 +126,8 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, window: int, block
         "n_words bigint, hit_spans array<struct<start: int, end: int>>, "
         f"matches array<struct<item_id: {item_type}, start: int, item_start: int, length: int>>"
     )
-    searches = (
-        per_text(spark, _Items.of(block, window).search, fields, SHARD_BYTES) for block in _blocks(benchmark, block_bytes)
-    )
+    blocks = (_Items(block, window) for block in _blocks(benchmark, block_bytes))
+    searches = (per_text(spark, items.search, fields, SHARD_BYTES) for items in blocks)
     name, new = spare_name(), spare_name()
     found = documents.withColumn(name, next(searches))
     both = [F.concat(F.col(name)[field], F.col(new)[field]).alias(field) for field in ("hit_spans", "matches")]
@@ -189,7 +179,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An item with a null id hits words but is not counted among the items.
     """
-    found = find_contamination(read_documents(spark, data_dir).select("doc_id", "text"), read_benchmark(spark, data_dir))
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    found = find_contamination(documents, read_benchmark(spark, data_dir))
     items = F.sort_array(F.array_distinct(F.array_compact(F.col("matches.item_id").cast("array<string>"))))
     return found.select(
         "doc_id",

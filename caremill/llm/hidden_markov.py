@@ -41,7 +41,8 @@ class HiddenMarkovChain:
         emitted, started, moved = np.split(counts, [len(frequencies), len(frequencies) + 1])
         emissions = emitted + _EMISSION_PRIOR * frequencies[:, None]
         start, transitions = started[0] + _TRANSITION_PRIOR, moved + _TRANSITION_PRIOR
-        return cls(start / start.sum(), transitions / transitions.sum(axis=1)[:, None], emissions / emissions.sum(axis=0))
+        transitions /= transitions.sum(axis=1, keepdims=True)
+        return cls(start / start.sum(), transitions, emissions / emissions.sum(axis=0))
 
     def log10_likelihoods(self, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence: the sum of the logarithms of its scales."""

@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from caremill.functions.aggregates import total
 from caremill.llm.arrays import binary_array, list_array, offsets_of, split_by_size, spread, unpack_binary
-from caremill.llm.corpus import Columns, document_key, in_fold, map_texts, per_text, read_documents, spare_name, with_fields
+from caremill.llm.corpus import (
+    Columns,
+    document_key,
+    in_fold,
+    map_texts,
+    per_text,
+    read_documents,
+    spare_name,
+    with_fields,
+)
 from caremill.llm.hidden_markov import HiddenMarkovChain
 from caremill.llm.texts import NON_SPACE, Spans, Texts
 from caremill.operators.joins import lookup
@@ -207,4 +216,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir).select("doc_id", in_fold(1, 5).alias("held_out"), "text")
     model = fit_language_model(documents.where(~F.col("held_out")))
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
-    return model.score(documents).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = model.score(documents)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

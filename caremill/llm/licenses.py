@@ -83,7 +83,8 @@ class LicenseScanner:
         def verify(rows: pa.RecordBatch, chunk: Texts) -> Columns:
             words = _words(chunk)
             hashes = np.split(words.hashes, words.offsets[1:-1])
-            return {"key": rows["key"], "findings": pa.array(map(self._verify, hashes, rows["bands"].to_pylist()), kind)}
+            found = map(self._verify, hashes, rows["bands"].to_pylist())
+            return {"key": rows["key"], "findings": pa.array(found, kind)}
 
         with Scratch(spark) as scratch:
             candidates = with_texts(scratch.save(self._bands(texts)), texts)
@@ -106,8 +107,8 @@ class LicenseScanner:
         """One row per text and length of gram in use, with the hashes in the order of the text."""
         words, lengths = _words(texts), np.unique(self._gram_lengths)
         counts = np.concatenate([np.maximum(words.counts - length + 1, 0) for length in lengths])
-        hashes = np.concatenate([words.grams(length)[2] for length in lengths])
-        return {"key": pa.concat_arrays([rows["key"]] * len(lengths)), "grams": list_array(counts, hashes.view(np.int64))}
+        hashes = np.concatenate([words.grams(length)[2] for length in lengths]).view(np.int64)
+        return {"key": pa.concat_arrays([rows["key"]] * len(lengths)), "grams": list_array(counts, hashes)}
 
     def _bands(self, texts: DataFrame) -> DataFrame:
         """Per document with any, the ``bands`` of diagonals that have enough votes."""

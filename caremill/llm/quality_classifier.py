@@ -104,7 +104,8 @@ def fit_quality_model(
     cuts = max(len(grades) - 1, 0)
     point = np.zeros(cuts + 2**_FEATURE_BITS)
     if cuts:
-        point = minimize(partial(ordinal_loss, SparseRows.from_lists(table), levels, cuts, penalty), point, _FITTING_STEPS)
+        loss = partial(ordinal_loss, SparseRows.from_lists(table), levels, cuts, penalty)
+        point = minimize(loss, point, _FITTING_STEPS)
     return QualityModel(grades, _thresholds(point[:cuts]), point[cuts:])
 
 

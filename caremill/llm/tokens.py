@@ -23,7 +23,7 @@ CACHE_BYTES = 96 << 20
 
 _TEXTS_PER_CALL = 2_000
 # Words amid every kind of ASCII white space, with marks that might reach across it.
-_PROBE = " It's  a\ttest ,\n\n'll 12 3.5\r\ne ́e\x0bΣ ΑΣ\x0c-- end. "
+_PROBE = " It's  a\ttest ,\n\n'll 12 3.5\r\ne \u0301e\x0bΣ ΑΣ\x0c-- end. "
 
 
 class TextEncoder:

@@ -165,7 +165,8 @@ def _tally_terms(rows: pa.RecordBatch, texts: Texts) -> Columns:
     once = order[changes(keys[order])]
     numbers, terms = pd.factorize(words.hashes[once].view(np.int64))
     kinds = rows["kind"].to_numpy()[words.owners[once]]
-    return {"term": terms, **{f"n{kind}": np.bincount(numbers[kinds == kind], minlength=len(terms)) for kind in range(4)}}
+    tallies = {f"n{kind}": np.bincount(numbers[kinds == kind], minlength=len(terms)) for kind in range(4)}
+    return {"term": terms, **tallies}
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:

@@ -14,7 +14,7 @@ from caremill.llm.texts import Texts
 from caremill.operators.frames import constant_table
 
 SYLLABLES = ("ka", "lo", "mi", "ren", "tus", "ve", "dor", "an", "el", "pra", "su", "né")
-ODD_TEXTS = (None, "", " \t\r\n", "one", "Two WORDS", "!!! ???", "ÄÖÜ äöü 😀 漢字", "nul\0byte and no-break\x1fspace")
+ODD_TEXTS = (None, "", " \t\r\n", "one", "Two WORDS", "!!! ???", "ÄÖÜ äöü 😀 漢字", "nul\0byte and\xa0no-break\x1fspace")
 # Names that the operators use for results or for their own working columns.
 CLASHING_NAMES = (
     "key", "node", "size", "digest", "spans", "label", "count", "checksum", "score", "kept", "n_words", "matches",

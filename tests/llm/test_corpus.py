@@ -40,7 +40,9 @@ def test_a_balanced_sample_does_not_starve_a_rare_label(labelled):
 
 def test_a_sample_has_each_text_once_under_its_greatest_label(spark):
     rows = documents(spark, [(1, "same"), (1, "same"), (2, "same"), (3, None), (4, "unlabelled"), (None, "no id")])
-    labels = constant_table(spark, [(1, 0), (2, 1), (3, 0), (3, None), (4, None), (None, 1)], "doc_id bigint, label int")
+    labels = constant_table(
+        spark, [(1, 0), (2, 1), (3, 0), (3, None), (4, None), (None, 1)], "doc_id bigint, label int"
+    )
     assert_same_rows(training_sample(rows, labels, 10, 100), [(1, b"same", 1), (3, b"", 0)])
 
 

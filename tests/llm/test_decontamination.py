@@ -58,20 +58,26 @@ def test_planted_items_and_odd_rows(spark, block_bytes):
     ]
     rows = with_odd_rows(texts)
     found = find_contamination(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes).collect()
-    listed = [(row.doc_id, row.n_words, row.n_hit, sorted({str(match.item_id) for match in row.matches})) for row in found]
+    listed = [
+        (row.doc_id, row.n_words, row.n_hit, sorted({str(match.item_id) for match in row.matches})) for row in found
+    ]
     assert_same_rows(listed, hits_by_hand(rows, items))
 
 
 def test_the_longest_match_of_each_item_is_located_and_the_earliest_wins_a_tie(spark):
     items = [(1, "a b c d e f g"), (2, "p q r")]
-    found = find_contamination(documents(spark, [(1, "a b c x c d e f x p q r p q r")]), benchmark(spark, items), window=3)
+    found = find_contamination(
+        documents(spark, [(1, "a b c x c d e f x p q r p q r")]), benchmark(spark, items), window=3
+    )
     row = found.first()
     assert list(map(tuple, row.matches)) == [(1, 4, 2, 4), (2, 9, 0, 3)]
     assert list(map(tuple, row.hit_spans)) == [(0, 3), (4, 8), (9, 15)]
 
 
 def test_only_affected_documents_go(spark):
-    kept = drop_contaminated(documents(spark, [(1, "the Secret!"), (2, "secrets"), (3, None)]), benchmark(spark, [(1, "secret")]))
+    kept = drop_contaminated(
+        documents(spark, [(1, "the Secret!"), (2, "secrets"), (3, None)]), benchmark(spark, [(1, "secret")])
+    )
     assert_same_rows(kept.select("doc_id"), [(2,), (3,)])
     assert_extras_untouched(kept)
 
@@ -82,7 +88,8 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_on_the_stored_corpus(spark, small_data):
-    rows, items = stored_rows(small_data, "documents", "doc_id", "text"), stored_rows(small_data, "benchmark", "item_id", "text")
+    rows = stored_rows(small_data, "documents", "doc_id", "text")
+    items = stored_rows(small_data, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, ids in hits_by_hand(rows, items)

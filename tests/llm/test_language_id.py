@@ -61,8 +61,10 @@ def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     found = identifier.identify(documents(spark, rows)).collect()
     assert len(found) == len(rows)
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in LANGUAGES and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in LANGUAGES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "only", "aa")], ("aa", 1.0))])

@@ -28,10 +28,11 @@ def chain():
 
 
 def path_probabilities(chain, sequence):
-    return {
-        path: chain.start[path[0]] * chain.transitions[path[:-1], path[1:]].prod() * chain.emissions[sequence, path].prod()
-        for path in product(range(3), repeat=len(sequence))
-    }
+    def probability(path):
+        moves, emissions = chain.transitions[path[:-1], path[1:]], chain.emissions[sequence, path]
+        return chain.start[path[0]] * moves.prod() * emissions.prod()
+
+    return {path: probability(path) for path in product(range(3), repeat=len(sequence))}
 
 
 def tokens(text):
@@ -40,7 +41,8 @@ def tokens(text):
 
 def base_by_hand(counts, text):
     own, whole = tokens(text), counts.total() + 0.5 * (len(counts) + 1)
-    return len(own), sum(token in counts for token in own), sum(math.log10((counts[token] + 0.5) / whole) for token in own)
+    score = sum(math.log10((counts[token] + 0.5) / whole) for token in own)
+    return len(own), sum(token in counts for token in own), score
 
 
 def test_the_forward_recursion_sums_all_paths(chain):
@@ -75,7 +77,8 @@ def test_scores_of_odd_rows_are_those_of_a_plain_recursion(spark, as_if_large):
     def score_by_hand(text):
         beliefs, score = model.chain.start, 0.0
         for token, symbol in zip(tokens(text), symbols(text)):
-            beliefs = beliefs * model.chain.emissions[symbol] * ((counts[token] + 0.5) / rare_mass if symbol == rare else 1)
+            share = (counts[token] + 0.5) / rare_mass if symbol == rare else 1
+            beliefs = beliefs * model.chain.emissions[symbol] * share
             score += math.log10(beliefs.sum())
             beliefs = beliefs / beliefs.sum() @ model.chain.transitions
         return score
@@ -83,7 +86,8 @@ def test_scores_of_odd_rows_are_those_of_a_plain_recursion(spark, as_if_large):
     rows = with_odd_rows([prose(draw, 50), "unseen words only", prose(draw, 20_000)])
     found = model.score(documents(spark, rows)).select("doc_id", "n_tokens", "n_known", "base_score", "score")
     assert_same_rows(found, [(doc_id, *base_by_hand(counts, text), score_by_hand(text)) for doc_id, text in rows])
-    assert model.chain.emissions.sum(axis=0) == pytest.approx(1) and model.chain.transitions.sum(axis=1) == pytest.approx(1)
+    assert model.chain.emissions.sum(axis=0) == pytest.approx(1)
+    assert model.chain.transitions.sum(axis=1) == pytest.approx(1)
 
 
 def test_without_training_no_token_is_known(spark):
@@ -94,7 +98,9 @@ def test_without_training_no_token_is_known(spark):
 
 
 def test_on_the_stored_corpus_the_chain_beats_the_counts_alone(spark, small_data):
-    rows = [(*row, zlib.crc32(b"%d" % row[0]) % 5 == 1) for row in stored_rows(small_data, "documents", "doc_id", "text")]
+    rows = [
+        (*row, zlib.crc32(b"%d" % row[0]) % 5 == 1) for row in stored_rows(small_data, "documents", "doc_id", "text")
+    ]
     counts = Counter(token for _, text, held_out in rows if not held_out for token in tokens(text))
     scored = language_model_scores(spark, small_data)
     assert_same_rows(

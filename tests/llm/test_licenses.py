@@ -21,7 +21,12 @@ def split(text):
 
 def mentions_by_hand(doc_id, text):
     parts, names = split(text), [(split(name.text), name.label) for name in NAMES]
-    found = [(first, label) for name, label in names for first in range(len(parts)) if parts[first : first + len(name)] == name]
+    found = [
+        (first, label)
+        for name, label in names
+        for first in range(len(parts))
+        if parts[first : first + len(name)] == name
+    ]
     starts, labels = [first for first, _ in found], sorted({label for _, label in found})
     return doc_id, len(parts), len(found), min(starts, default=None), max(starts, default=None), ",".join(labels)
 
@@ -46,7 +51,9 @@ def test_names_in_edge_cases_and_odd_rows(spark, tmp_path):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = license_mentions(spark, str(tmp_path)).collect()
     assert_same_rows([row[:6] for row in found], [mentions_by_hand(*row) for row in rows])
-    assert {(row.labels, row.score) for row in found} == {("", 0.0), ("mit", 1.0), ("gpl,lgpl", 1.0), ("apache,gpl", 1.0)}
+    assert {(row.labels, row.score) for row in found} == {
+        ("", 0.0), ("mit", 1.0), ("gpl,lgpl", 1.0), ("apache,gpl", 1.0)
+    }
 
 
 def test_each_wording_leads_under_its_own_label(spark):

@@ -13,13 +13,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from caremill.llm.packing import TOKENIZER_FILE, best_two_fit, pack_sequences, packed_documents, packing_plan, place_pieces
+from caremill.llm.packing import (
+    TOKENIZER_FILE,
+    best_two_fit,
+    pack_sequences,
+    packed_documents,
+    packing_plan,
+    place_pieces,
+)
 from caremill.llm.tokens import TextEncoder
 from caremill.operators.frames import constant_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose, stored_rows, texts_of, with_odd_rows
 
-FRAGMENTS = [*"aZ9.,'\" \t\n\r\x0b\x0c\x1c\x85\xa0 ́\0İΣ😀", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9.,'\" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\0İΣ😀", "'s", "word", "<|endoftext|>"]
 
 
 def definition(name=TOKENIZER_FILE):
@@ -27,7 +34,8 @@ def definition(name=TOKENIZER_FILE):
 
 
 def pieces_by_hand(rows, capacity):
-    encodings = Tokenizer.from_str(definition()).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    texts = [text or "" for _, text in rows]
+    encodings = Tokenizer.from_str(definition()).encode_batch(texts, add_special_tokens=False)
     for (doc_id, _), encoding in zip(rows, encodings):
         ids = np.array([*encoding.ids, 0], "<u4")
         for start in range(0, len(ids), capacity):
@@ -43,7 +51,9 @@ def count_gapless_sequences(placed, capacity):
     return len(filled)
 
 
-@pytest.mark.parametrize(("name", "cache_bytes"), [(TOKENIZER_FILE, 1 << 20), (TOKENIZER_FILE, 200), ("byte_bpe_50k.json", 0)])
+@pytest.mark.parametrize(
+    ("name", "cache_bytes"), [(TOKENIZER_FILE, 1 << 20), (TOKENIZER_FILE, 200), ("byte_bpe_50k.json", 0)]
+)
 def test_ids_are_those_of_the_tokenizer(name, cache_bytes):
     tokenizer, encoder = Tokenizer.from_str(definition(name)), TextEncoder(definition(name), cache_bytes)
 
@@ -85,12 +95,13 @@ def test_groups_keep_their_sequences_apart_even_if_all_pieces_share_an_id(spark)
 
 def test_sequences_give_back_every_token_of_odd_rows(spark):
     draw = random.Random(20)
-    rows = with_odd_rows([*[prose(draw, draw.randrange(60)) for _ in range(40)], "a " * 63, "a " * 64, prose(draw, 20_000)])
-    unpacked = [
-        (doc_id, part.tobytes())
-        for sequence in pack_sequences(documents(spark, rows), capacity=64).collect()
-        for doc_id, part in zip(sequence.doc_ids, np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths)))
-    ]
+    rows = with_odd_rows(
+        [*[prose(draw, draw.randrange(60)) for _ in range(40)], "a " * 63, "a " * 64, prose(draw, 20_000)]
+    )
+    unpacked = []
+    for sequence in pack_sequences(documents(spark, rows), capacity=64).collect():
+        parts = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))
+        unpacked += [(doc_id, part.tobytes()) for doc_id, part in zip(sequence.doc_ids, parts)]
     assert_same_rows(unpacked, [(doc_id, ids) for doc_id, _, ids in pieces_by_hand(rows, 64)])
 
 

@@ -63,7 +63,9 @@ def test_odd_rows_are_all_graded_and_texts_without_words_get_the_lowest_grade(sp
     assert_extras_untouched(selected)
 
 
-@pytest.mark.parametrize(("rated", "expected"), [([], (None, 1.0, True)), ([(1, 0)], (0.0, 0.0, False)), ([(1, 3)], (3.0, 1.0, True))])
+@pytest.mark.parametrize(
+    ("rated", "expected"), [([], (None, 1.0, True)), ([(1, 0)], (0.0, 0.0, False)), ([(1, 3)], (3.0, 1.0, True))]
+)
 def test_no_ratings_or_a_single_grade(spark, rated, expected):
     rows = documents(spark, [(1, "some text")])
     graded = fit_quality_model(rows, ratings(spark, rated)).grade(rows, min_grade=1)
@@ -82,5 +84,6 @@ def test_labels_become_three_grades(spark):
 
 
 def test_held_out_documents_of_the_stored_corpus(spark, small_data):
-    held_out = quality_grades(spark, small_data).where("held_out").join(read_labels(spark, small_data), "doc_id").toPandas()
+    graded = quality_grades(spark, small_data).join(read_labels(spark, small_data), "doc_id")
+    held_out = graded.where("held_out").toPandas()
     assert len(held_out) > 50 and (held_out.kept == held_out.quality).mean() > 0.97

@@ -27,7 +27,9 @@ def repeats_by_hand(rows, length):
 
 def assert_finds_all(spark, rows, search):
     found = find_repeats(documents(spark, rows), search).collect()
-    listed = [(row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.removed_spans)), row.kept_bytes) for row in found]
+    listed = [
+        (row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.removed_spans)), row.kept_bytes) for row in found
+    ]
     assert_same_rows(listed, repeats_by_hand(rows, search.length))
 
 

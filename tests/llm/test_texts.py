@@ -14,8 +14,9 @@ from caremill.llm.texts import ALPHANUMERIC, NON_SPACE, chunks
 from tests.llm.corpora import texts_of
 
 many_examples = settings(max_examples=150)
-some_texts = st.lists(st.none() | st.text("abAB1 .\n\t\x0b\0\x1fé 😀", max_size=40), max_size=6)
-repetitive_bytes = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 20, b"a" * 70]), max_size=25).map(b"".join)
+some_texts = st.lists(st.none() | st.text("abAB1 .\n\t\x0b\0\x1fé\xa0😀", max_size=40), max_size=6)
+fragments = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 20, b"a" * 70])
+repetitive_bytes = st.lists(fragments, max_size=25).map(b"".join)
 
 
 @many_examples

@@ -36,7 +36,9 @@ def labels(spark, rows):
 def test_neighbours_are_exact_ties_included(monkeypatch, block_size, density):
     monkeypatch.setattr(block_max, "_BATCH_WORK", 5000)
     draw = np.random.default_rng(1)
-    examples, queries = (sparse(draw.integers(1, 3, (size, 30)) * (draw.random((size, 30)) < density)) for size in (400, 90))
+    examples, queries = (
+        sparse(draw.integers(1, 3, (size, 30)) * (draw.random((size, 30)) < density)) for size in (400, 90)
+    )
     cosines = dense(queries, 30) @ dense(examples, 30).T
     expected = [
         (query, example, row[example])
@@ -50,7 +52,9 @@ def test_neighbours_are_exact_ties_included(monkeypatch, block_size, density):
 def test_most_blocks_are_never_opened(monkeypatch):
     draw, score, opened = np.random.default_rng(2), BlockMaxIndex._score, []
     monkeypatch.setattr(BlockMaxIndex, "_score", lambda *given: opened.append(len(given[1])) or score(*given))
-    examples, queries = (sparse(np.eye(20)[draw.integers(20, size=size)] + draw.random((size, 20)) / 20) for size in (6400, 50))
+    examples, queries = (
+        sparse(np.eye(20)[draw.integers(20, size=size)] + draw.random((size, 20)) / 20) for size in (6400, 50)
+    )
     BlockMaxIndex(examples, 20, block_size=64).nearest(queries, 5)
     assert sum(opened) < 0.25 * 50 * 100
 
@@ -60,7 +64,9 @@ def test_insults_are_scored_with_their_evidence_and_odd_rows_are_harmless(spark)
     marks = [(number, int(number % 4 == 0)) for number in range(300)]
     examples = [(number, f"{prose(draw, 60)} {draw.choice(INSULTS) * toxic}") for number, toxic in marks]
     odd_marks = [(0, 0), (1, None), (None, 1), (900, 0)]
-    model = fit_toxicity_model(documents(spark, [*examples, *examples[:9], (900, None)]), labels(spark, marks + odd_marks))
+    model = fit_toxicity_model(
+        documents(spark, [*examples, *examples[:9], (900, None)]), labels(spark, marks + odd_marks)
+    )
 
     rows = with_odd_rows([prose(draw, 200_000) + " QUONK, zwibble, grobnak!" * 1000, "You grobnak.", prose(draw, 80)])
     scored = model.score(documents(spark, rows)).collect()
