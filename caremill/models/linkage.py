@@ -121,9 +121,10 @@ def _pairs_in_blocks(members: DataFrame, largest_block: int) -> Iterator[DataFra
         known = members.where(F.concat(*values).isNotNull()).withColumn("block", F.xxhash64(shared, *values))
         sizes = materialize(known.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1))
         sized = materialize(lookup(known, sizes, ["block"], "inner"))
-        small = sized.where(F.col("size") <= largest_block).groupBy("block").agg(F.collect_set("record_id").alias("ids"))
+        is_small = F.col("size") <= largest_block
+        small = sized.where(is_small).groupBy("block").agg(F.collect_set("record_id").alias("ids"))
         yield small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")).where("a < b")
-        large = sized.where(F.col("size") > largest_block)
+        large = sized.where(~is_small)
         if large.isEmpty():
             return
         yield star_links(large, "record_id", ["block"])

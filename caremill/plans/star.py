@@ -56,7 +56,8 @@ class Dimension(NamedTuple):
         numbered = by_hash.with_places(keyed.where(key.isNull()).withColumn("draw", F.xxhash64(*self.identity)))
         new = numbered.withColumn(self.key, F.col("place") + stored.agg(F.max(key)).scalar()).select(*keyed.columns)
         has_attributes = len(members.columns) > len(self.identity)
-        self.table.upsert(stack([keyed.where(key.isNotNull()), new]) if has_attributes else new, self.identity[:1], label)
+        changed = stack([keyed.where(key.isNotNull()), new]) if has_attributes else new
+        self.table.upsert(changed, self.identity[:1], label)
 
 
 class EncounterStar:
@@ -75,12 +76,12 @@ class EncounterStar:
 
         Encounters without an id are replaced together, so they must come all or not at all.
         """
-        ids = {name: encounters.select(F.col(column).alias(f"{name}_id")) for name, column in ID_COLUMNS.items()}
-        members = {"patient": history, **{name: rows.dropna().distinct() for name, rows in ids.items()}}
+        ids = [F.col(column).alias(f"{name}_id") for name, column in ID_COLUMNS.items()]
+        facts = encounters.select(*MEASURES, "patient_id", *ids)
+        members = {"patient": history, **{name: facts.select(f"{name}_id").dropna().distinct() for name in ID_COLUMNS}}
         side_by_side(self.facts.spark, lambda name: self.dimensions[name].merge(members[name], label), DIMENSIONS)
 
         start = F.col("encounter_start_date")
-        facts = encounters.select(*MEASURES, "patient_id", *[F.col(ID_COLUMNS[name]).alias(f"{name}_id") for name in ids])
         keys = materialize(self._patient_keys(facts.select("patient_id", start.alias("time")).dropna().distinct()))
         facts = lookup(facts.withColumn("time", start), keys, ["patient_id", "time"])
         for name in ID_COLUMNS:
@@ -141,9 +142,10 @@ def encounter_star_schema(
 
     merge_encounter_updates(encounter_updates, warehouse, label)
     updated = patient_updates.select(patient_key("patient_id")).distinct()
-    first_states = lookup(patients.withColumn("patient_id", F.lower("patient_id")), updated, ["patient_id"], "left_semi")
+    registrations = patients.withColumn("patient_id", F.lower("patient_id"))
+    first_states = lookup(registrations, updated, ["patient_id"], "left_semi")
     corrected = encounter_updates.select(F.lower("id").alias("encounter_id")).dropna()
     star.load_changes(build_history(first_states, patient_updates), warehouse.read("encounters"), corrected, label)
 
-    keys = [f"{name}_key" for name in DIMENSIONS]
-    return star.read().select(*MEASURES, *keys, "patient_id", "version_no", "zip_code", *[f"{name}_id" for name in ID_COLUMNS])
+    keys, ids = [f"{name}_key" for name in DIMENSIONS], [f"{name}_id" for name in ID_COLUMNS]
+    return star.read().select(*MEASURES, *keys, "patient_id", "version_no", "zip_code", *ids)

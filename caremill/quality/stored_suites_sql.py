@@ -41,7 +41,9 @@ UNION ALL SELECT suite_name, 0, NULL, NULL, NULL, NULL, 'error' FROM documents W
 
 RUN_STORED_SUITES = SUITE_RESULTS.format(
     figures="UNION ALL".join(
-        column_figures_sql(table, name, table, name) for table, schema in SOURCE_SCHEMAS.items() for name in schema.names
+        column_figures_sql(table, name, table, name)
+        for table, schema in SOURCE_SCHEMAS.items()
+        for name in schema.names
     )
 )
 

@@ -143,7 +143,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
         F.count_if("is_header").alias("headers"),
         F.count_if("is_doubtful").alias("doubtful"),
     )
-    return counted.withColumn("shift", F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("last_id"))
+    last_number = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
+    return counted.withColumn("shift", last_number - F.col("last_id"))
 
 
 def _assemble(lines: DataFrame, blocks: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:

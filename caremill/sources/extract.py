@@ -88,7 +88,8 @@ def open_delivery(spark: SparkSession, paths: SourcePaths) -> Delivery:
         return rows, None if rejected.isEmpty() else rejected
 
     frames, rejections = zip(*side_by_side(spark, read, Sources._fields))
-    return Delivery(Sources(*frames), {name: rows for name, rows in zip(Sources._fields, rejections) if rows is not None})
+    rejected = {name: rows for name, rows in zip(Sources._fields, rejections) if rows is not None}
+    return Delivery(Sources(*frames), rejected)
 
 
 def extract(spark: SparkSession, paths: SourcePaths, warehouse: Warehouse, label: str | None = None) -> Sources:

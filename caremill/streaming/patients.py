@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caremill.functions.names import patient_key
-from caremill.operators.frames import stack
 from caremill.operators.joins import lookup
 from caremill.plans.incremental import VERSION_COLUMNS
 from caremill.plans.standardize import standard_registrations

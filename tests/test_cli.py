@@ -38,7 +38,9 @@ def test_a_result_is_shown_or_written(spark, awkward_data, warehouse, tmp_path,
     assert spark.read.parquet(output).count() == warehouse.read("patient_history").count() > 0
 
 
-@pytest.mark.parametrize("job", ["patients_gated_load", "symptom_profile_by_pathology", "wide_table", "encounters_upsert"])
+@pytest.mark.parametrize(
+    "job", ["patients_gated_load", "symptom_profile_by_pathology", "wide_table", "encounters_upsert"]
+)
 def test_a_repeated_labelled_run_changes_nothing(awkward_data, warehouse, job):
     def files_after_run():
         assert main(["run", job, "--data", awkward_data, "--warehouse", warehouse.root, "--label", "monday"]) == 0

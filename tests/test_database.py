@@ -34,7 +34,9 @@ def test_values_come_back_unchanged_whatever_their_id(spark, database):
 
 def test_null_nan_and_both_infinities_come_back_distinct(spark, database):
     amounts = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.5]
-    database.append("special", constant_table(spark, [("a", each) for each in amounts], "patient_id string, amount double"))
+    database.append(
+        "special", constant_table(spark, [("a", each) for each in amounts], "patient_id string, amount double")
+    )
     assert sorted(repr(amount) for _, amount in database.read("special").collect()) == sorted(map(repr, amounts))
 
 

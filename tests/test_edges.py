@@ -44,7 +44,17 @@ def test_30_in_all_four_symptoms_qualifies_and_29_does_not(run):
 
 
 def test_a_number_is_shared_by_different_ids_and_not_by_a_repeated_patient(run):
-    people = records("patient_id ssn", ("a", "1"), ("B", "1"), ("b", "1"), ("c", "2"), ("C", "2"), (None, "2"), ("d", None), ("e", None))
+    people = records(
+        "patient_id ssn",
+        ("a", "1"),
+        ("B", "1"),
+        ("b", "1"),
+        ("c", "2"),
+        ("C", "2"),
+        (None, "2"),
+        ("d", None),
+        ("e", None),
+    )
     assert_same_rows(run("shared_ssn_report", patients=people), [("1", "a", 2), ("1", "b", 2)])
 
 
@@ -58,13 +68,20 @@ def test_eight_duplicates_among_ten_thousand_leave_9992_patients(run):
 
 def test_duplicates_match_without_digits_and_null_is_not_empty(run):
     people = records(
-        "patient_id first marital", ("b", "Ada1", None), ("A", "Ada22", None), (None, "Ada", None), ("c", "Ada", ""), ("d", "ada", None)
+        "patient_id first marital", ("b", "Ada1", None), (
+            "A", "Ada22", None
+        ), (None, "Ada", None), ("c", "Ada", ""), ("d", "ada", None)
     )
     assert_same_rows(run("duplicate_patient_groups", patients=people), [("Ada", None, None, None, 3, 2, "a")])
 
 
 def test_a_looser_key_finds_more_duplicates_and_mixes_birth_dates(run):
-    people = records("patient_id first birthdate ssn", ("a", "Ada", "1990-01-01", "1"), ("b", "Ada", "1990-01-01", "2"), ("c", "Ada", "1950-01-01", "2"))
+    people = records(
+        "patient_id first birthdate ssn",
+        ("a", "Ada", "1990-01-01", "1"),
+        ("b", "Ada", "1990-01-01", "2"),
+        ("c", "Ada", "1950-01-01", "2"),
+    )
     expected = [
         ("first_name, last_name, marital_status, sex", 1, 2, 1, 1, 3),
         ("first_name, last_name, sex, zip_code", 1, 2, 1, 1, 3),
@@ -89,13 +106,20 @@ def test_each_reference_is_null_exact_case_only_or_an_orphan(run):
 
 
 def test_a_return_to_an_earlier_address_is_a_new_version(run):
-    moves = [(1, march(1), "p", "old"), (2, march(2), "p", "loses the tie"), (3, march(2), "P", "new"), (0, march(3), "p", "old")]
+    moves = [
+        (1, march(1), "p", "old"),
+        (2, march(2), "p", "loses the tie"),
+        (3, march(2), "P", "new"),
+        (0, march(3), "p", "old"),
+    ]
     found = run(
         "patient_history",
         patients=records("patient_id address", ("p", None), ("p", "old")),
         patient_updates=records("update_id extracted_at patient_id address", *moves),
     )
-    expected = [(1, "old", None, march(2), False), (2, "new", march(2), march(3), False), (3, "old", march(3), None, True)]
+    expected = [
+        (1, "old", None, march(2), False), (2, "new", march(2), march(3), False), (3, "old", march(3), None, True)
+    ]
     assert_same_rows(found.drop("patient_id", "zip_code", "marital_status"), expected)
 
 
@@ -104,7 +128,9 @@ def test_a_field_has_changed_only_if_no_earlier_row_has_its_value(run):
         "patient_field_changes",
         patients=records("patient_id city zip state", ("p", "A", "2", None), ("P", "B", "1", None)),
         patient_updates=records(
-            "update_id extracted_at patient_id city state", (9, march(1), "p", "older", None), (1, march(2), "p", "B", "")
+            "update_id extracted_at patient_id city state",
+            (9, march(1), "p", "older", None),
+            (1, march(2), "p", "B", ""),
         ),
     )
     assert_same_rows(found, [("p", "zip", "1", None, 1), ("p", "state", None, "", 1)])
@@ -112,7 +138,9 @@ def test_a_field_has_changed_only_if_no_earlier_row_has_its_value(run):
 
 def test_survival_counts_those_followed_exactly_as_long_as_at_risk(run):
     onsets = {"day 0": 1, "day 10": 1, "before onset": 5, "ten days left": 21, "nine days left": 22, "after the end": 1}
-    deaths = {"day 0": "2024-12-01", "day 10": "2024-12-11", "before onset": "2024-12-04", "after the end": "2025-01-01"}
+    deaths = {
+        "day 0": "2024-12-01", "day 10": "2024-12-11", "before onset": "2024-12-04", "after the end": "2025-01-01"
+    }
     found = run(
         "survival_after_onset",
         patients=[{"patient_id": name, "deathdate": deaths.get(name)} for name in onsets],
@@ -138,7 +166,9 @@ def test_treatment_counts_from_the_day_of_onset_for_the_exact_reason(run):
 def test_equal_costs_fall_on_both_sides_of_a_decile_border(run):
     costs = [30.0, 10.0, 10.0, *[6.25] * 8]
     visits = records("patient total_claim_cost", *zip("abcdefghijk", costs), ("a", 30.0), ("x", -5.0), ("y", math.inf))
-    expected = [(1, 2, 40.0, 10.0, 30.0, 40.0), (2, 1, *[10.0] * 4), *[(decile, 1, *[6.25] * 4) for decile in range(3, 11)]]
+    expected = [
+        (1, 2, 40.0, 10.0, 30.0, 40.0), (2, 1, *[10.0] * 4), *[(decile, 1, *[6.25] * 4) for decile in range(3, 11)]
+    ]
     assert_same_rows(run("patient_cost_deciles", encounters=visits), expected)
 
 
@@ -181,7 +211,10 @@ def test_a_transfer_at_midnight_is_no_double_booking(run):
 
 def test_a_total_may_be_one_cent_off_but_not_two(run):
     totals = ("25.01", "25.01", "25.02", "-3", "$12.50", None)
-    given = [{"payer": "x", "start": "2024-03-01", "base_cost": "12.5", "dispenses": "2", "totalcost": each} for each in totals]
+    given = [
+        {"payer": "x", "start": "2024-03-01", "base_cost": "12.5", "dispenses": "2", "totalcost": each}
+        for each in totals
+    ]
     found = run("medication_spend_by_payer", medications=[*given, {"start": "2024-02-30"}])
     assert_same_rows(found, [("x", 2024, 5, Decimal("47.03"), 2, 2), (None, None, 1, Decimal("0.00"), 1, 0)])
 
@@ -203,7 +236,9 @@ def test_a_frequent_set_needs_three_patients_and_lists_its_codes_by_number(run,
 
 
 def test_the_same_claim_twice_is_not_billed_again(run):
-    claims = records("id total_claim_cost", ("E", 10.0), ("e", 10.0), ("e", 4.0), ("e", 1.0), ("f", 5.0), ("F", 5.0), ("f", math.nan))
+    claims = records(
+        "id total_claim_cost", ("E", 10.0), ("e", 10.0), ("e", 4.0), ("e", 1.0), ("f", 5.0), ("F", 5.0), ("f", math.nan)
+    )
     assert_same_rows(run("rebilled_encounters", encounters=claims), [("e", 3, 1.0, 10.0, 5.0)])
 
 

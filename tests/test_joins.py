@@ -114,7 +114,9 @@ def test_namesakes_and_repeated_ids_are_spread_although_a_side_could_be_broadcas
 
     monkeypatch.setattr(identity, "skew_join", measured_join)
     with session_settings(spark, defaults):
-        patients = materialize(raw(spark, "patients", [{"patient_id": "p", "zip": str(n)} for n in range(3000)]).coalesce(1))
+        patients = materialize(
+            raw(spark, "patients", [{"patient_id": "p", "zip": str(n)} for n in range(3000)]).coalesce(1)
+        )
         genders = materialize(raw(spark, "patient_gender", [{"id": "P", "gender": "F"}] * 3000).coalesce(1))
         assert largest_share(standard_patients(patients, genders)) < 0.4
         namesakes = [{"patient_id": str(n), "first": "Ada", "last": "Lee", "birthdate": "1990"} for n in range(3000)]

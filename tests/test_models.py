@@ -182,7 +182,7 @@ def test_second_registrations_are_linked_and_strangers_are_not(spark, registry,
 @pytest.mark.parametrize("strangers", [1, 500], ids=["small block", "hot block"])
 def test_strangers_in_a_block_do_not_keep_two_records_of_one_person_apart(spark, registry, strangers):
     # All share one made-up number, and the strangers' ids come first. The pair has nothing else that forms a block.
-    people = [(f"a{place:03}", *(each[name] for name in ("first", "last", "birthdate"))) for place, each in enumerate(registry)]
+    people = [(f"a{place:03}", each["first"], each["last"], each["birthdate"]) for place, each in enumerate(registry)]
     pair = [("y", "ada", "lee", "1990-01-01"), ("z", "ada", "married", "1990-10-01")]
     rows = [(*record, None, None, "shared", None, None) for record in people[:strangers] + pair]
     records = constant_table(spark, rows, ", ".join(f"{name} string" for name in ("record_id", *linkage.COMPARED)))

@@ -41,7 +41,9 @@ def test_due_patients_leave_every_table_and_every_older_copy(spark, warehouse):
 
     account = erase_patients(warehouse, past_retention(warehouse.read("patients"), CUT_OFF))
     empty = [(name, 0, 0, 0, 0) for name in ("conditions", "encounters", "symptoms")]
-    assert_same_rows(account, [("patients", 6, 4, 1, 2), ("medications", 4, 2, 1, 1), ("wide_table", 8, 4, 1, 2), *empty])
+    assert_same_rows(
+        account, [("patients", 6, 4, 1, 2), ("medications", 4, 2, 1, 1), ("wide_table", 8, 4, 1, 2), *empty]
+    )
     assert "due-id" not in stored_text(warehouse.root).lower()
 
     files = set(Path(warehouse.root, "presentation_layer").rglob("*"))

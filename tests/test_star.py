@@ -25,23 +25,35 @@ def test_joining_the_dimensions_loses_and_multiplies_no_fact(spark, request, dat
 
 
 def test_the_second_load_moves_facts_to_new_versions_and_changes_no_key(spark, tmp_path, warehouse):
-    visits = [("before", "p", 4), ("at", "P", 5), (None, "p", 6), (None, "q", 1), ("early", "new", 4), ("late", "new", 6)]
-    moves = [{"update_id": n, "extracted_at": january(5), "patient_id": each, "zip": "2"} for n, each in enumerate(["p", "new"])]
+    visits = [
+        ("before", "p", 4), ("at", "P", 5), (None, "p", 6), (None, "q", 1), ("early", "new", 4), ("late", "new", 6)
+    ]
+    moves = [
+        {"update_id": n, "extracted_at": january(5), "patient_id": each, "zip": "2"}
+        for n, each in enumerate(["p", "new"])
+    ]
     tables = {
         "patients": [{"patient_id": each, "zip": "1"} for each in "pq"],
         "patient_updates": moves,
-        "encounters": [{"id": name, "patient": who, "start": january(day), "organization": "m"} for name, who, day in visits],
-        "encounter_updates": [{"update_id": 1, "extracted_at": january(9), "id": "added", "patient": "q", "organization": "a"}],
+        "encounters": [
+            {"id": name, "patient": who, "start": january(day), "organization": "m"} for name, who, day in visits
+        ],
+        "encounter_updates": [
+            {"update_id": 1, "extracted_at": january(9), "id": "added", "patient": "q", "organization": "a"}
+        ],
     }
     facts = encounter_star_schema(spark, write_tables(tmp_path / "data", tables), warehouse.root)
     assert_same_rows(
         facts.select("encounter_id", "patient_id", "version_no", "facility_key", "facility_id", "payer_key"),
         [
-            *[("before", "p", 1, 1, "m", 0), ("at", "p", 2, 1, "m", 0), (None, "p", 2, 1, "m", 0), (None, "q", 1, 1, "m", 0)],
+            *[("before", "p", 1, 1, "m", 0), ("at", "p", 2, 1, "m", 0)],
+            *[(None, "p", 2, 1, "m", 0), (None, "q", 1, 1, "m", 0)],
             *[("early", None, None, 1, "m", 0), ("late", "new", 1, 1, "m", 0), ("added", None, None, 2, "a", 0)],
         ],
     )
     patients = EncounterStar(warehouse).dimensions["patient"].table
     identity = ["patient_key", "patient_id", "valid_from"]
-    at_first, now = (set(rows.select(identity).collect()) for rows in (patients.written("first extract"), patients.read()))
+    at_first, now = (
+        set(rows.select(identity).collect()) for rows in (patients.written("first extract"), patients.read())
+    )
     assert at_first < now and sorted(member.patient_key for member in now) == [0, 1, 2, 3, 4]
