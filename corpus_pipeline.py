@@ -6,6 +6,8 @@ with the labels and the benchmark. All but the last return documents with the co
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caremill.llm.corpus import read_benchmark, read_documents, read_labels
@@ -14,6 +16,7 @@ from caremill.llm.jaccard_join import drop_near_duplicates
 from caremill.llm.packing import packing_plan
 from caremill.llm.quality_classifier import WELL_FORMED_BUT_TOXIC, fit_quality_model, graded_ratings
 from caremill.llm.repeats import remove_repeats
+from caremill.session import build_session
 from caremill.storage import Scratch
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(*saved)
             saved = [docs]
         return scratch.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder with the documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the place of each piece of a document")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
