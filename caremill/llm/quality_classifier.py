@@ -100,13 +100,24 @@ def fit_quality_model(
     sample = training_sample(documents, ratings.select("doc_id", F.col("grade").alias("label")), max_rows, max_bytes)
     vectors = per_text(documents.sparkSession, lambda texts: hashed_features(texts).to_lists(), SparseRows.FIELDS)
     table = with_fields(sample, vectors).drop("text").where(F.size("columns") > 0).toArrow().sort_by("doc_id")
-    grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    cuts = max(len(grades) - 1, 0)
-    point = np.zeros(cuts + 2**_FEATURE_BITS)
-    if cuts:
-        loss = partial(ordinal_loss, SparseRows.from_lists(table), levels, cuts, penalty)
-        point = minimize(loss, point, _FITTING_STEPS)
-    return QualityModel(grades, _thresholds(point[:cuts]), point[cuts:])
+    return _fit(SparseRows.from_lists(table), table["label"].to_numpy(), penalty)
+
+
+def _fit(features: SparseRows, ratings: np.ndarray, penalty: float) -> QualityModel:
+    grades, levels = np.unique(ratings, return_inverse=True)
+    cuts = len(grades) - 1
+    if cuts < 1:
+        return QualityModel(grades, np.zeros(0), np.zeros(2**_FEATURE_BITS))
+    # Common shapes bend the loss far more than rare words do. Each weight moves in steps that suit it.
+    bends = np.bincount(features.columns, features.values**2, 2**_FEATURE_BITS) + 1
+    units = np.concatenate([np.ones(cuts), np.sqrt(features.size / bends)])
+
+    def loss_in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = ordinal_loss(features, levels, cuts, penalty, point * units)
+        return loss, gradient * units
+
+    best = minimize(loss_in_units, np.zeros(len(units)), _FITTING_STEPS) * units
+    return QualityModel(grades, _thresholds(best[:cuts]), best[cuts:])
 
 
 def _thresholds(free: np.ndarray) -> np.ndarray:
@@ -121,14 +132,16 @@ def ordinal_loss(
     free, weights = point[:cuts], point[cuts:]
     bounds = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
     merits = features.row_sums(features.values * weights[features.columns])
-    reaches, exceeds = sigmoid(merits - bounds[levels]), sigmoid(merits - bounds[levels + 1])
-    likelihoods = np.maximum(reaches - exceeds, 1e-12)
-    from_below, from_above = reaches * (1 - reaches) / likelihoods, exceeds * (1 - exceeds) / likelihoods
+    # A level's probability is a product of three factors, whose logarithms stay exact however wrong the merit is.
+    too_low, too_high, gaps = bounds[levels] - merits, merits - bounds[levels + 1], np.diff(bounds)[levels]
+    losses = np.logaddexp(0, too_low) + np.logaddexp(0, too_high) - np.log(-np.expm1(-gaps))
+    widening = np.exp(-gaps) / -np.expm1(-gaps)
+    from_below, from_above = sigmoid(too_low) + widening, sigmoid(too_high) + widening
 
     by_weight = np.bincount(features.columns, features.values * (from_above - from_below)[features.rows], len(weights))
     by_threshold = np.bincount(levels, from_below, cuts + 1)[1:] - np.bincount(levels, from_above, cuts + 1)[:-1]
     by_free = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.exp(free[1:])])
-    loss = (penalty * weights @ weights + _THRESHOLD_PENALTY * free @ free) / 2 - np.log(likelihoods).sum()
+    loss = (penalty * weights @ weights + _THRESHOLD_PENALTY * free @ free) / 2 + losses.sum()
     gradient = np.concatenate([by_free + _THRESHOLD_PENALTY * free, by_weight + penalty * weights])
     return loss / features.size, gradient / features.size
 
