@@ -270,13 +270,15 @@ class JaccardJoin:
         return components
 
     def _meet_pivots(self, postings: DataFrame, pivots: int) -> DataFrame:
-        """The postings of open tokens, each with the pivots before it that it may link with.
+        """The postings of open tokens, each with the pivots that it may link with as ``partners``.
 
-        Nodes of small components go first: once they have left, a large component remains alone.
+        Nodes of small components go first. Those of a token's largest component are never pivots:
+        once the others have left, it remains alone.
         """
-        own = F.struct(
-            "component_size", (F.col("size") / F.col("rest")).alias("lateness"), "node", "size", "rest", "component"
-        )
+        # The nodes of a component stand together, so the first of an open token is never in the last's.
+        group = F.when(F.col("component_size") > 1, F.col("component")).otherwise(0).alias("group")
+        lateness = (F.col("size") / F.col("rest")).alias("lateness")
+        own = F.struct("component_size", group, lateness, "node", "size", "rest", "component")
         chosen = (
             postings.select("token", own.alias("pivot"))
             .withColumn("turn", F.row_number().over(Window.partitionBy("token").orderBy("pivot")))
@@ -285,18 +287,19 @@ class JaccardJoin:
             .agg(F.collect_list("pivot").alias("pivots"))
         )
         is_open = (F.min("component") != F.max("component")) & F.bool_or(self._is_host())
-        open_tokens = postings.groupBy("token").agg(is_open.alias("is_open")).where("is_open")
+        open_tokens = postings.groupBy("token").agg(is_open.alias("is_open"), F.max(own).alias("last")).where("is_open")
+        outsiders = F.filter("pivots", lambda pivot: pivot["component"] != F.col("last.component"))
+        by_token = chosen.join(open_tokens, "token").select("token", outsiders.alias("pivots"))
 
         def is_partner(pivot: Column) -> Column:
-            return (pivot < own) & (pivot["component"] != own["component"]) & self._may_link(pivot, own)
-
-        return lookup(postings, chosen.join(open_tokens, "token", "left_semi"), ["token"], "inner").select(
-            "token",
-            "node",
-            "size",
-            "rest",
-            F.filter("pivots", is_partner)["node"].alias("partners"),
-            F.array_contains("pivots.node", F.col("node")).alias("is_pivot"),
+            is_its_turn = ~F.col("is_pivot") | (pivot["node"] < own["node"])
+            return is_its_turn & (pivot["component"] != own["component"]) & self._may_link(pivot, own)
+
+        return (
+            lookup(postings, by_token, ["token"], "inner")
+            .withColumn("is_pivot", F.array_contains("pivots.node", F.col("node")))
+            .withColumn("partners", F.filter("pivots", is_partner)["node"])
+            .select("token", "node", "size", "rest", "is_pivot", "partners")
         )
 
 
