@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filter, deduplicate, score and pack it.
 
-Every operator takes a frame of documents with a ``doc_id`` and a ``text``, and these rules hold for all:
+Every operator takes a frame of documents with an integer ``doc_id`` and a ``text``. These rules hold for all:
 
 - A null text counts as empty, and every text is read whole, however long.
 - Each row is a document. Repeated rows, repeated ids and null ids stay and get their own result.

@@ -91,8 +91,7 @@ def fit_language_identifier(
     """
     usable = documents.where(_has_letter())
     labels = documents.select("doc_id", F.col("lang").alias("label"))
-    sample = training_sample(usable, labels, max_rows, max_bytes, balanced=True).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    sample = training_sample(usable, labels, max_rows, max_bytes, balanced=True).toArrow().sort_by("text")
     languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
     network = ByteNetwork.initial(len(languages), widths, filters)
     if len(languages) > 1:

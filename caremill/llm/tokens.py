@@ -36,7 +36,8 @@ class TextEncoder:
         self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.large_binary())
         self._ids = self._encode_each([])
-        probe = _PROBE.encode()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added]).encode()
         self._goes_by_word = self._encode_each([probe]).values == self._encode_each(probe.split()).values
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
