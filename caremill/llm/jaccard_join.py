@@ -233,7 +233,8 @@ class JaccardJoin:
 
     def _verify(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that link, by the sum of their overlaps in all fragments."""
-        one, other = (segments.toDF(end, f"size_{end}", "fragment", f"tokens_{end}") for end in "ab")
+        # The segments of near copies compress so well that their files must not pass for a small table.
+        one, other = (segments.toDF(end, f"size_{end}", "fragment", f"tokens_{end}").hint("merge") for end in "ab")
         overlap, sizes = F.col("overlap"), F.col("sizes")
         return (
             lookup(candidates, one, ["a"], "inner")
