@@ -61,8 +61,9 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType | None = None)
     """Parse CSV files, once and split between tasks, into text columns named by their header in lower case.
 
     The header must hold the columns of the declared text ``schema``; further ones are kept after
-    them. A file with another header raises ``ValueError`` instead of shifting values. Empty fields,
-    and those that a short line lacks, are null. Empty lines are skipped.
+    them, an unnamed or repeated one as ``_c`` and its place. A file with another header raises
+    ``ValueError`` instead of shifting values. Empty fields, and those that a short line lacks, are
+    null. Empty lines are skipped.
 
     A quoted field may hold line breaks, if its record has as many fields as the header. Any other
     line with broken quoting or too many fields is malformed, and reading goes on at the next line.
@@ -92,8 +93,9 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType | None = None)
     else:
         records = lines.where(F.col("is_record") & ~F.col("is_header"))
         malformed = constant_table(spark, [], _MALFORMED)
-    further = [StructField(name, StringType()) for name in header if name not in declared.names]
-    return ParsedCsv(records.select(*columns).toDF(*header).to(StructType([*declared, *further])), malformed)
+    names = [name if name and name not in header[:place] else f"_c{place}" for place, name in enumerate(header)]
+    further = [StructField(name, StringType()) for name in names if name not in declared.names]
+    return ParsedCsv(records.select(*columns).toDF(*names).to(StructType([*declared, *further])), malformed)
 
 
 def _without_return(column: str) -> Column:

@@ -116,6 +116,12 @@ def test_large_files_with_different_headers_fail_too(spark, tmp_path, small_spli
         read_csv(spark, str(tmp_path), text_schema("id", "gender")).collect()
 
 
+def test_unnamed_repeated_and_dotted_columns_are_kept(spark, tmp_path):
+    (tmp_path / "file.csv").write_text(",Id,ID,no. of visits\n0,a,b,2\n")
+    found = read_csv(spark, str(tmp_path / "file.csv"), text_schema("id"))
+    assert found.first().asDict() == {"id": "a", "_c0": "0", "_c2": "b", "no. of visits": "2"}
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "file.csv").write_text("Id\n1\n")
     with pytest.raises(ValueError, match="lacks the columns: gender"):
