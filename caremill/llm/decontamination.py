@@ -131,6 +131,7 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, window: int, block
     name, new = spare_name(), spare_name()
     found = documents.withColumn(name, next(searches))
     both = [F.concat(F.col(name)[field], F.col(new)[field]).alias(field) for field in ("hit_spans", "matches")]
+    # The result reads the last saved pass, so that one is not released.
     scratch, passes = Scratch(spark), []
     for search in searches:
         passes.append(scratch.save(found))

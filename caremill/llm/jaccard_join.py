@@ -51,7 +51,7 @@ _DEALING_CHUNK_BYTES = 4 << 20
 _HOT_SIGHTINGS = 20
 # Bounds the list that every task gets. Any shingle beyond it holds under a millionth of all.
 _MAX_HOT_SHINGLES = 1_000_000
-# The pivots of each token in successive rounds. Up to 1,000, Spark picks them before the shuffle.
+# The pivots of each token in successive passes. Up to 1,000, Spark picks them before the shuffle.
 _PIVOTS = (1, 32, 1000)
 
 
@@ -248,7 +248,7 @@ class JaccardJoin:
     def _components(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``component`` of each linked ``node``, without listing the pairs within a group.
 
-        In each round a few pivots of every token meet the token's other nodes and then leave. A
+        In each pass a few pivots of every token meet the token's other nodes and then leave. A
         token is done when its remaining nodes are all connected or none of them is a host. So
         every link is either verified or joins two nodes that are connected without it.
         """

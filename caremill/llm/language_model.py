@@ -5,8 +5,8 @@ counts them all, by 64-bit hash. The commonest words are symbols of the chain an
 tasks. All others share one symbol, whose probability is divided among them by their counts; those
 stay in a table and are joined, so the vocabulary may be of any size.
 
-In each round of Baum-Welch, every partition sums the expected counts of its documents, and Spark
-sums the partitions. Only that sum, whose size is fixed, leaves the executors.
+In each iteration of Baum-Welch, every partition sums the expected counts of its documents, and
+Spark sums the partitions. Only that sum, whose size is fixed, leaves the executors.
 """
 
 from __future__ import annotations
@@ -142,12 +142,12 @@ def _score_symbols(chain: HiddenMarkovChain, vocabulary: Vocabulary, texts: Text
 def fit_language_model(
     documents: DataFrame,
     states: int = 8,
-    rounds: int = 6,
+    iterations: int = 6,
     max_words: int = MAX_COMMON_WORDS,
     min_count: int = 3,
     segment_tokens: int = 512,
 ) -> LanguageModel:
-    """Train a chain of ``states`` on every token of the documents, by ``rounds`` of Baum-Welch.
+    """Train a chain of ``states`` on every token of the documents, by ``iterations`` of Baum-Welch.
 
     The ``max_words`` commonest words with at least ``min_count`` sightings get emissions of their
     own; the hash decides among equally common ones. For training only, long texts are cut into
@@ -172,7 +172,7 @@ def fit_language_model(
         segments = scratch.save(map_texts(documents.select("text"), segment, "symbols binary"))
         frequencies = vocabulary.masses / vocabulary.masses.sum()
         chain = HiddenMarkovChain.initial(frequencies, states)
-        for _ in range(rounds):
+        for _ in range(iterations):
             chain = HiddenMarkovChain.from_counts(expected_counts(chain, segments), frequencies)
     return LanguageModel(chain, vocabulary, rare_words)
 

@@ -64,7 +64,7 @@ def test_counts_summed_over_partitions_are_those_of_all_paths(spark, chain):
 def test_scores_of_odd_rows_are_those_of_a_plain_recursion(spark, as_if_large):
     draw = random.Random(16)
     training = with_odd_rows(prose(draw, 70) for _ in range(30))
-    model = fit_language_model(documents(spark, training), states=3, rounds=2, max_words=40, segment_tokens=16)
+    model = fit_language_model(documents(spark, training), states=3, iterations=2, max_words=40, segment_tokens=16)
     counts = Counter(token for _, text in training for token in tokens(text))
 
     def symbols(text):
@@ -91,7 +91,7 @@ def test_scores_of_odd_rows_are_those_of_a_plain_recursion(spark, as_if_large):
 
 
 def test_without_training_no_token_is_known(spark):
-    model = fit_language_model(documents(spark, []), rounds=1)
+    model = fit_language_model(documents(spark, []), iterations=1)
     row = model.score(documents(spark, [(1, "two words")])).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0) and -math.inf < row.score < 0
     assert model.score(documents(spark, [])).isEmpty()
