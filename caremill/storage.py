@@ -182,7 +182,8 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{scratch_folder(spark)}/{_LIBRARY_ARCHIVE}"
     write_new_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    file_system, location = _locate(spark, path)
+    context.addPyFile(file_system.makeQualified(location).toString())
 
 
 class DocumentLog:
