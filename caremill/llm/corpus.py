@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -55,9 +54,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def spare_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that ``rows`` do not have."""
+    name, taken = f"_{purpose}", {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -87,7 +89,7 @@ def per_text(
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
-    name = spare_name()
+    name = spare_name(rows, "record")
     extended = rows.withColumn(name, record)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -133,7 +135,7 @@ def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
 def attach(documents: DataFrame, results: DataFrame, name: str) -> DataFrame:
     """Add the list ``name`` from a table with a row for some keys; it is empty for the other documents."""
-    key, value = spare_name(), spare_name()
+    key, value = spare_name(documents, "key"), spare_name(documents, "value")
     found = results.select(F.col("key").alias(key), F.col(name).alias(value))
     joined = documents.withColumn(key, document_key()).join(found, key, "left")
     return joined.withColumn(name, F.coalesce(value, F.array())).drop(key, value)

@@ -128,7 +128,7 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, window: int, block
     )
     blocks = (_Items(block, window) for block in _blocks(benchmark, block_bytes))
     searches = (per_text(spark, items.search, fields, SHARD_BYTES) for items in blocks)
-    name, new = spare_name(), spare_name()
+    name, new = spare_name(documents, "found"), spare_name(documents, "new")
     found = documents.withColumn(name, next(searches))
     both = [F.concat(F.col(name)[field], F.col(new)[field]).alias(field) for field in ("hit_spans", "matches")]
     # The result reads the last saved pass, so that one is not released.

@@ -331,7 +331,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
     Rows with one id and text count as one. Documents without words are in no group and stay.
     """
-    key = spare_name()
+    key = spare_name(documents, "key")
     firsts = join.groups(documents).where("is_first").select(F.struct("doc_id", "digest").alias(key)).distinct()
     once = documents.withColumn(key, F.struct("doc_id", _digest())).dropDuplicates([key])
     return once.join(firsts, key, "left_semi").drop(key)

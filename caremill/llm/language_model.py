@@ -102,7 +102,7 @@ class LanguageModel:
                 .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
                 .select(F.struct("id", "checksum").alias("key"), "seen", "gain")
             )
-            key, result = spare_name(), spare_name()
+            key, result = spare_name(documents, "key"), spare_name(documents, "figures")
             totals = scratch.keep(
                 scored.join(seen, "key", "left")
                 .fillna(0, ["seen", "gain"])

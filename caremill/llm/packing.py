@@ -129,7 +129,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_piece
     taken in the order of the input, and repeated rows are separate pieces. All columns travel with
     the pieces, so a task holds those of about ``group_pieces`` rows.
     """
-    number, group = spare_name(), spare_name()
+    number, group = spare_name(pieces, "number"), spare_name(pieces, "group")
     plain = pieces.drop("sequence_id", "offset")
     # The numbers are only used once they are saved, so a task that is run again deals alike.
     saved = materialize(plain.withColumn(number, F.monotonically_increasing_id()))

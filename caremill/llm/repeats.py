@@ -249,7 +249,7 @@ def _cut_repeats(documents: DataFrame, search: RepeatSearch, whole_characters: b
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([_cut(text.as_py(), found.values, whole_characters) for text, found in zip(texts, spans)], kind)
 
-    name = spare_name()
+    name = spare_name(documents, "repeats")
     found = search.spans(documents.select(document_key(), "text")).withColumnRenamed("spans", name)
     result = F.arrow_udf(cut, StructType.fromDDL(_CUT_FIELDS)).asNondeterministic()(text_bytes(), name)
     return attach(documents, found, name).withColumn(name, result), name

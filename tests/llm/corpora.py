@@ -18,7 +18,7 @@ ODD_TEXTS = (None, "", " \t\r\n", "one", "Two WORDS", "!!! ???", "ÄÖÜ äöü
 # Names that the operators use for results or for their own working columns.
 CLASHING_NAMES = (
     "key", "node", "size", "digest", "spans", "label", "count", "checksum", "score", "kept", "n_words", "matches",
-    "findings", "length", "offset", "a.dotted name",
+    "findings", "length", "offset", "_key", "_RECORD", "__record", "_repeats", "_found", "a.dotted name",
 )
 
 
