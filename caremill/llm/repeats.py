@@ -167,13 +167,13 @@ class RepeatSearch:
     def _search_bucket(self, bucket: pa.Table) -> Columns:
         bucket = bucket.sort_by("anchor")
         excerpts = Texts.of(bucket["text"])
-        windows = excerpts.sizes - self.length + 1
-        owners, offsets = spread(windows)
-        positions = excerpts.offsets[owners] + offsets
+        owners, positions = spread(excerpts.sizes - self.length + 1)
+        positions += excerpts.offsets[owners]
         namesakes = self._first_equal_windows(excerpts, bucket["anchor"].to_numpy(), owners, positions)
-        occurrences = np.bincount(namesakes, bucket["copies"].to_numpy()[owners])
-        repeated = positions[occurrences[namesakes] > 1]
-        starts, ends = merge_spans(repeated, repeated + self.length)
+        is_repeated = (np.bincount(namesakes) > 1)[namesakes] | (bucket["copies"].to_numpy() > 1)[owners]
+        first, windows = runs(changes(is_repeated) | changes(owners))
+        first, windows = first[is_repeated[first]], windows[is_repeated[first]]
+        starts, ends = merge_spans(positions[first], positions[first] + windows + self.length - 1)
         holders = np.searchsorted(excerpts.offsets, starts, "right") - 1
         hit, counts = np.unique(holders, return_counts=True)
         origin = excerpts.offsets[holders]
