@@ -21,7 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs with many steps generate the same code again and again, far more than the 100 classes kept by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # One application has one user, so its sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
