@@ -28,10 +28,9 @@ def check_patients(
     return store.run(store.saved_or(PATIENT_SUITE).name, patients, RAW_PATIENT_NAMES, label, keep_rows)
 
 
-def passes_checks(patients: DataFrame, store: QualityStore) -> bool:
-    """Whether standard patients pass every check of the store's patient suite. No result is stored."""
-    results = run_checks(patients, store.saved_or(PATIENT_SUITE).checks, RAW_PATIENT_NAMES)
-    return results.where(~F.col("success")).isEmpty()
+def passes_checks(patients: DataFrame, suite: Suite = PATIENT_SUITE) -> bool:
+    """Whether standard patients pass every check. Nothing is stored."""
+    return run_checks(patients, suite.checks, RAW_PATIENT_NAMES).where(~F.col("success")).isEmpty()
 
 
 def run_patient_suites(patients: DataFrame, suites: DataFrame) -> DataFrame:
