@@ -2,8 +2,8 @@
 
 Each task cuts its documents into shards and builds the suffix array of a shard's words. Every
 suffix of every item is binary-searched in it, which gives all verbatim matches at their full
-length. No document is shuffled. The benchmark travels to the tasks in blocks of bounded size; one
-that needs several takes a pass over the corpus for each.
+length. The benchmark travels to the tasks in blocks of bounded size, and with one block no document
+is shuffled. Each further block takes a pass that saves only its matches; these are joined back once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. They are
 compared as bytes, not as hashes.
@@ -11,7 +11,7 @@ compared as bytes, not as hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.llm.arrays import changes, merge_spans, record_lists, spread
-from caremill.llm.corpus import Columns, per_text, read_benchmark, read_documents, spare_name, text_bytes
+from caremill.llm.corpus import (
+    Columns,
+    attach,
+    document_key,
+    per_text,
+    read_benchmark,
+    read_documents,
+    spare_name,
+    text_bytes,
+    with_fields,
+)
 from caremill.llm.suffix_arrays import match_suffixes, suffix_array
 from caremill.llm.texts import ALPHANUMERIC, Spans, Texts
+from caremill.operators.frames import stack
 from caremill.operators.ordered import Ordering
 from caremill.storage import Scratch
 
@@ -30,6 +41,8 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
+_LISTS = ("hit_spans", "matches")
+
 
 class _Items:
     """A block of the benchmark as numbers of words, each item followed by -1, and the suffixes to search."""
@@ -128,17 +141,25 @@ def _with_matches(documents: DataFrame, benchmark: DataFrame, window: int, block
     )
     blocks = (_Items(block, window) for block in _blocks(benchmark, block_bytes))
     searches = (per_text(spark, items.search, fields, SHARD_BYTES) for items in blocks)
-    name, new = spare_name(documents, "found"), spare_name(documents, "new")
+    name, later = spare_name(documents, "found"), spare_name(documents, "later")
     found = documents.withColumn(name, next(searches))
-    both = [F.concat(F.col(name)[field], F.col(new)[field]).alias(field) for field in ("hit_spans", "matches")]
-    # The result reads the last saved pass, so that one is not released.
-    scratch, passes = Scratch(spark), []
-    for search in searches:
-        passes.append(scratch.save(found))
-        if len(passes) > 1:
-            scratch.release(passes.pop(0))
-        found = passes[0].withColumn(new, search).withColumn(name, F.struct(f"{name}.n_words", *both)).drop(new)
-    return found, name
+    further = _further_passes(documents, searches, later)
+    if further is None:
+        return found, name
+    lists = [F.concat(F.col(name)[field], F.flatten(F.col(later)[field])).alias(field) for field in _LISTS]
+    return attach(found, further, later).withColumn(name, F.struct(f"{name}.n_words", *lists)).drop(later), name
+
+
+def _further_passes(documents: DataFrame, searches: Iterable[Column], name: str) -> DataFrame | None:
+    """For each ``key`` with matches, the list ``name`` of what each search found; ``None`` without searches."""
+    with Scratch(documents.sparkSession) as scratch:
+        passes = []
+        for block, search in enumerate(searches):
+            hits = with_fields(documents.select(document_key(), "text"), search).where(F.size("matches") > 0)
+            passes.append(scratch.save(hits.select("key", F.struct(F.lit(block).alias("block"), *_LISTS).alias(name))))
+        if not passes:
+            return None
+        return scratch.keep(stack(passes).groupBy("key").agg(F.sort_array(F.collect_set(name)).alias(name)))
 
 
 def _words_covered(spans: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 
 from caremill.llm.decontamination import BLOCK_BYTES, benchmark_contamination, drop_contaminated, find_contamination
 from caremill.operators.frames import constant_table
+from caremill.storage import Scratch
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import assert_extras_untouched, documents, prose, stored_rows, with_odd_rows, words
 
@@ -82,6 +83,18 @@ def test_only_affected_documents_go(spark):
     assert_extras_untouched(kept)
 
 
+def test_further_blocks_save_their_matches_but_never_the_corpus(spark, monkeypatch, as_if_large):
+    save, saved = Scratch.save, []
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: saved.append(rows.count()) or save(scratch, rows))
+    items = [(number, f"the secret number {number}") for number in range(3)]
+    clean = [*((number, "harmless") for number in range(50)), (None, None)]
+    rows = documents(spark, [*clean, *items, *items, *((None, text) for _, text in items)])
+    kept = drop_contaminated(rows, benchmark(spark, items), block_bytes=20)
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+    assert_extras_untouched(kept)
+    assert saved == [3, 3, 3]
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, [(1, "text")]), benchmark(spark, [])).count() == 1
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "text")])).isEmpty()
