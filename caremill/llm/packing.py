@@ -1,7 +1,7 @@
 """Packing documents into training sequences of fixed length, by best-two-fit.
 
-Only documents longer than a sequence are cut. The pieces are dealt at random into groups of bounded
-size, which therefore all have the corpus's mix of lengths, and each group is packed by itself.
+Only documents longer than a sequence are cut. The lengths of the pieces are dealt at random into groups
+of bounded size, which therefore all have the corpus's mix, and each group is packed by itself.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from caremill.llm.arrays import binary_array, offsets_of, spread
 from caremill.llm.corpus import Columns, map_groups, map_texts, read_documents, spare_name
 from caremill.llm.texts import Texts
 from caremill.llm.tokens import shared_encoder
-from caremill.storage import materialize
+from caremill.storage import Scratch
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -126,30 +126,41 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_piece
     """Add the ``sequence_id`` in which each piece of a ``length`` lies, and its ``offset`` there.
 
     Pieces follow each other without gaps from offset 0, the longest first. Equally long ones are
-    taken in the order of the input, and repeated rows are separate pieces. All columns travel with
-    the pieces, so a task holds those of about ``group_pieces`` rows.
+    taken in the order of the input, and repeated rows are separate pieces. Only lengths reach the tasks
+    that pack, about ``group_pieces`` each; the other columns are saved and meet their places in a join.
     """
-    number, group = spare_name(pieces, "number"), spare_name(pieces, "group")
-    plain = pieces.drop("sequence_id", "offset")
-    # The numbers are only used once they are saved, so a task that is run again deals alike.
-    saved = materialize(plain.withColumn(number, F.monotonically_increasing_id()))
-    groups = max(-(-saved.count() // group_pieces), 1)
-
-    def place(table: pa.Table) -> Columns:
-        table = table.sort_by([("length", "ascending"), (number, "ascending")])
-        bins = best_two_fit(table["length"].to_numpy(), capacity)
-        lengths, sizes = np.concatenate(bins), np.fromiter(map(len, bins), np.int64)
-        owners, places = spread(sizes)
-        before = offsets_of(lengths)[:-1]
-        by_length = np.argsort(lengths, kind="stable")
-        return {
-            **dict(zip(table.column_names, table.columns)),
-            "sequence_id": (owners * groups + table[group][0].as_py())[by_length],
-            "offset": (before - before[np.arange(len(lengths)) - places])[by_length],
-        }
-
-    dealt = saved.withColumn(group, F.pmod(F.xxhash64(number), F.lit(groups)))
-    return map_groups(dealt, group, place, f"{plain.schema.toNullable().toDDL()}, sequence_id bigint, offset bigint")
+    number = spare_name(pieces, "number")
+    with Scratch(pieces.sparkSession) as scratch:
+        # The numbers are only used once they are saved, so a task that is run again deals alike.
+        saved = scratch.keep(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
+        groups = max(-(-saved.count() // group_pieces), 1)
+        dealt = saved.select(number, "length", F.pmod(F.xxhash64(number), F.lit(groups)))
+        place, fields = partial(_place_group, capacity, groups), "number bigint, sequence_id bigint, offset bigint"
+        places = scratch.keep(map_groups(dealt.toDF("number", "length", "group"), "group", place, fields))
+    return saved.join(places.withColumnRenamed("number", number), number, "left").drop(number)
+
+
+def _place_group(capacity: int, groups: int, group: pa.Table) -> Columns:
+    """The place of each piece in one of the ``groups``, which number their sequences in turn."""
+    group = group.sort_by([("length", "ascending"), ("number", "ascending")])
+    bins = best_two_fit(group["length"].to_numpy(), capacity)
+    lengths, sizes = np.concatenate(bins), np.fromiter(map(len, bins), np.int64)
+    owners, places = spread(sizes)
+    before = offsets_of(lengths)[:-1]
+    by_length = np.argsort(lengths, kind="stable")
+    return {
+        "number": group["number"],
+        "sequence_id": (owners * groups + group["group"][0].as_py())[by_length],
+        "offset": (before - before[np.arange(len(lengths)) - places])[by_length],
+    }
+
+
+def pack_pieces(
+    documents: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
+    """The rows of ``cut_into_pieces``, token ``ids`` included, with ``sequence_id``, ``offset`` and ``ids_crc32``."""
+    pieces = cut_into_pieces(documents, tokenizer_path, capacity, end_id)
+    return place_pieces(pieces, capacity).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_sequences(
@@ -157,11 +168,13 @@ def pack_sequences(
 ) -> DataFrame:
     """The training sequences: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
 
-    The ids are little-endian 32-bit integers, without padding. Since they travel with the pieces,
-    groups are kept to about 64 MB.
+    The ids are little-endian 32-bit integers, without padding.
     """
-    pieces = cut_into_pieces(documents, tokenizer_path, capacity, end_id)
-    placed = place_pieces(pieces, capacity, min(max(2**24 // capacity, 1_000), GROUP_PIECES))
+    return assemble_sequences(pack_pieces(documents, tokenizer_path, capacity, end_id))
+
+
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Put the rows of ``pack_pieces`` together into those of ``pack_sequences``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     return placed.groupBy("sequence_id").agg(parts).select(
         "sequence_id",

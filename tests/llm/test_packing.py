@@ -93,6 +93,14 @@ def test_groups_keep_their_sequences_apart_even_if_all_pieces_share_an_id(spark)
     assert count_gapless_sequences(placed, 100) < 1.04 * sum(length for _, length in rows) / 100
 
 
+def test_other_columns_stay_with_their_piece_when_no_side_is_broadcast(spark, as_if_large):
+    rows = [(length, length, None, b"x" * length) for length in [*range(1, 11)] * 30]
+    pieces = constant_table(spark, rows, "length bigint, number int, group string, _number binary")
+    placed = place_pieces(pieces, 10, group_pieces=100).collect()
+    assert_same_rows([row[:4] for row in placed], rows)
+    assert count_gapless_sequences(placed, 10) < 1.1 * sum(row[0] for row in rows) / 10
+
+
 def test_sequences_give_back_every_token_of_odd_rows(spark):
     draw = random.Random(20)
     rows = with_odd_rows(
