@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caremill.llm.corpus import read_benchmark, read_documents, read_labels
 from caremill.llm.decontamination import drop_contaminated
 from caremill.llm.jaccard_join import drop_near_duplicates
-from caremill.llm.packing import packing_plan
+from caremill.llm.packing import assemble_sequences, pack_pieces
 from caremill.llm.quality_classifier import WELL_FORMED_BUT_TOXIC, fit_quality_model, graded_ratings
 from caremill.llm.repeats import remove_repeats
 from caremill.session import build_session
@@ -42,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2,048."""
-    return packing_plan(docs)
+    """Place the documents in sequences of 2,048 tokens: one row per piece, with its token ids and its place."""
+    return pack_pieces(docs)
 
 
 STAGES = [
@@ -71,9 +71,9 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("--data", required=True, help="folder with the documents, labels and benchmark as Parquet")
-    parser.add_argument("--output", required=True, help="new folder for the place of each piece of a document")
+    parser.add_argument("--output", required=True, help="new folder for the sequences of token ids")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+    assemble_sequences(run(build_session("corpus pipeline"), options.data)).write.parquet(options.output)
 
 
 if __name__ == "__main__":
