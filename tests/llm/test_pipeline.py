@@ -10,6 +10,7 @@ from caremill.operators.frames import constant_table
 from caremill.storage import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose
+from tests.llm.test_packing import pieces_by_hand
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLEAN = set(range(60))
@@ -55,7 +56,9 @@ def test_each_stage_removes_its_case_and_leaves_clean_documents_alone(spark, fol
     for doc_id in (QUOTING, ALSO_QUOTING):
         text = raw[doc_id].text.partition("[")[0] + str(doc_id % 10)
         assert (clean[doc_id].text, clean[doc_id].n_chars) == (text, len(text))
-    pieces = ["doc_id", "piece", "length", "ids_crc32"]
+    tokens = pieces_by_hand([(row.doc_id, row.text) for row in clean.values()], 2048)
+    assert_same_rows(stages[-1].select("doc_id", "start", "ids"), tokens)
+    pieces = ["doc_id", "piece", "length", "ids", "ids_crc32"]
     assert_same_rows(corpus_pipeline.run(spark, folder).select(pieces), stages[-1].select(pieces))
 
 
