@@ -137,7 +137,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_piece
         dealt = saved.select(number, "length", F.pmod(F.xxhash64(number), F.lit(groups)))
         place, fields = partial(_place_group, capacity, groups), "number bigint, sequence_id bigint, offset bigint"
         places = scratch.keep(map_groups(dealt.toDF("number", "length", "group"), "group", place, fields))
-    return saved.join(places.withColumnRenamed("number", number), number, "left").drop(number)
+    # The places grow with the corpus, so they are never broadcast, however well their files compress.
+    return saved.join(places.withColumnRenamed("number", number).hint("merge"), number, "left").drop(number)
 
 
 def _place_group(capacity: int, groups: int, group: pa.Table) -> Columns:
