@@ -11,7 +11,7 @@ from caremill.functions.numbers import floor_div
 from caremill.functions.times import MICROS_PER_SECOND, epoch_micros
 from caremill.operators.duplicates import keep_greatest, keep_least
 from caremill.operators.frames import stack
-from caremill.operators.joins import lookup
+from caremill.operators.joins import prepare_lookup
 from caremill.operators.ordered import Ordering, apply_in_order
 from caremill.plans.incremental import latest_updates
 from caremill.plans.standardize import standard_registrations
@@ -60,11 +60,12 @@ def changed_fields(patients: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per known patient and raw column whose newest value none of their first rows has."""
     fields = [name for name in patients.columns if name != "patient_id"]
     newest = latest_updates(updates, "patient_id").select("patient_id", "update_id", F.array(*fields).alias("new"))
-    first = patients.select(patient_key("patient_id"), F.array(*fields).alias("old"))
+    first = patients.select(patient_key("patient_id"), F.struct(*fields).alias("old"))
+    # Spark takes an array for a single value, and would broadcast far more whole records than fit in memory.
+    paired = prepare_lookup(first, ["patient_id"], "inner")(newest.hint("merge"))
     old, new = F.col("old_value"), F.col("new_value")
     return (
-        lookup(first, newest, ["patient_id"], "inner")
-        .select("patient_id", "update_id", "new", F.posexplode("old").alias("place", "old_value"))
+        paired.select("patient_id", "update_id", "new", F.posexplode(F.array("old.*")).alias("place", "old_value"))
         .groupBy("patient_id", "update_id", "place", F.get("new", "place").alias("new_value"))
         .agg(F.min(old).alias("old_value"), F.bool_or(old.eqNullSafe(F.get("new", "place"))).alias("known"))
         .where(~F.col("known"))

@@ -1,17 +1,19 @@
 """Properties of the physical plans that small data would not show by their results."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from caremill.analytics import encounters, medications, patients
-from caremill.plans import standardize, symptoms, wide
+from caremill.plans import history, standardize, symptoms, wide
 from caremill.quality import audits, profiling
 from caremill.session import session_settings
 from caremill.sources.delimited import read_csv
 from caremill.sources.schemas import SYMPTOMS
 from caremill.sources.tables import read_sources
-from tests.rows import csv_text
+from tests.comparing import assert_same_rows
+from tests.rows import csv_text, write_tables
 
 
 @pytest.fixture
@@ -85,3 +87,13 @@ def test_reports_read_only_their_columns(spark, small_data, plan):
     census = plan(encounters.facility_daily_census(spark, small_data))
     assert read_columns(census) == {"patient", "organization", "encounterclass", "start", "stop"}
     assert re.search(r"PushedFilters: .*IsNotNull\(patient\)", census)
+
+
+def test_field_changes_broadcast_no_patient_records(spark, tmp_path, plan):
+    # The records are made up.
+    update = {"update_id": 7, "extracted_at": datetime(2025, 1, 2), "patient_id": "P", "zip": "2"}
+    tables = {"patients": [{"patient_id": "p", "zip": "1"}], "patient_updates": [update]}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        changes = history.patient_field_changes(spark, write_tables(tmp_path / "data", tables))
+        assert_same_rows(changes, [("p", "zip", "1", "2", 7)])
+        assert steps(plan(changes), "BroadcastExchange") == 0
