@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -41,6 +41,9 @@ SLICES_PER_TASK = 20
 FEW_ROWS_PER_KEY = 16
 # Where an estimate of the counts will do, it rests on this many rows per slice.
 SIGHTINGS_PER_SLICE = 200
+# A Bloom filter has at most this many 64-bit words, however many keys it holds. A key sets bits in one of them.
+FILTER_WORDS = 1 << 18
+FILTER_BITS_PER_KEY = 3
 
 
 def join_on(
@@ -70,10 +73,46 @@ def prepare_lookup(
     rows: DataFrame, keys: Sequence[str], how: str = "left", nulls_equal: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
     """Find the hot keys of ``rows`` once, for a loop that looks them up in table after table."""
-    grids = None if _fits_broadcast(rows) else _grids(rows.sparkSession, _likely_hot_keys(rows, keys), sides=2)
-    if grids is None:
-        return lambda table: join_on(rows, table, keys, how, nulls_equal)
-    return lambda table: _join_sides(_assign_cells([rows, table], grids, keys), keys, how, nulls_equal)
+    grids = _lookup_grids(rows, keys)
+    return lambda table: _join_in_grids(rows, table, grids, keys, how, nulls_equal)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", keep: bool = True) -> DataFrame:
+    """Look ``rows`` up in several ``tables``, each by the column that names it. Without ``keep`` that column goes.
+
+    Hot keys are sought in ``rows`` as given, so finding them repeats none of the joins.
+    """
+    joined = rows
+    for key, table in tables.items():
+        grids = None if _fits_broadcast(table) else _lookup_grids(rows, [key])
+        joined = _join_in_grids(joined, table, grids, [key], how)
+        joined = joined if keep else joined.drop(key)
+    return joined
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left_semi", nulls_equal: bool = False
+) -> DataFrame:
+    """A ``left_semi`` or ``inner`` lookup that few of the ``rows`` survive. The others are hardly shuffled."""
+    suspects, _ = sieve(rows, table, keys)
+    return lookup(suspects, table, keys, how, nulls_equal)
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Separate the rows that have to be looked up in ``table`` from rows whose key surely is not there.
+
+    A broadcast Bloom filter decides, so ``rows`` are not shuffled. More keys only make it let more
+    rows through. If ``table`` itself can be broadcast, there is nothing to gain and all go through.
+    """
+    if not _gains_from_filter(rows, table, keys):
+        return rows, rows.limit(0)
+    draws = [F.xxhash64(*map(named, keys), F.lit(number)) for number in range(FILTER_BITS_PER_KEY + 1)]
+    word, places = F.pmod(draws[0], F.lit(FILTER_WORDS)), [F.pmod(draw, F.lit(64)).cast("int") for draw in draws[1:]]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -133,6 +172,12 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _gains_from_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a join would shuffle, and equal keys hash alike: they do not across types or under a collation."""
+    ours, theirs = ([kind for _, kind in side.select(*map(named, keys)).dtypes] for side in (rows, table))
+    return ours == theirs and not any("collate" in kind for kind in ours) and not _fits_broadcast(table)
+
+
 def _key_sizes(sides: Sequence[DataFrame], keys: Sequence[str], weight: int = 1) -> DataFrame:
     """Per key: its rows on each side (``_sizes``) and the rows that joining them gives (``_work``).
 
@@ -191,6 +236,18 @@ def _grids(spark: SparkSession, hot: pa.Table, sides: int) -> DataFrame | None:
     return spark.createDataFrame(keys.append_column("_slices", pa.array(slices, pa.list_(pa.int64()))))
 
 
+def _lookup_grids(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    return None if _fits_broadcast(rows) else _grids(rows.sparkSession, _likely_hot_keys(rows, keys), sides=2)
+
+
+def _join_in_grids(
+    rows: DataFrame, table: DataFrame, grids: DataFrame | None, keys: Sequence[str], how: str, nulls_equal: bool = False
+) -> DataFrame:
+    if grids is None:
+        return join_on(rows, table, keys, how, nulls_equal)
+    return _join_sides(_assign_cells([rows, table], grids, keys), keys, how, nulls_equal)
+
+
 def _assign_cells(
     sides: Sequence[DataFrame], grids: DataFrame, keys: Sequence[str], by_content: bool = False
 ) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.functions.names import named, patient_key
 from caremill.operators.duplicates import keep_greatest, rows_not_in
 from caremill.operators.frames import as_rows, constant_table, stack
-from caremill.operators.joins import join_on, lookup
+from caremill.operators.joins import join_on, lookup, sieve
 from caremill.plans import standardize
 from caremill.plans.symptoms import PROFILE_KEYS, profile, profile_by_pathology
 from caremill.plans.wide import WIDE_TABLE, widen
@@ -41,8 +41,9 @@ def merge_records(table: Table, records: DataFrame, key: str, label: str | None
     records, stored = materialize(records), table.read()
     unversioned = {name: F.lit(None).cast(kind) for name, kind in VERSION_COLUMNS.items() if name not in stored.columns}
     version, held = F.struct(*VERSION_COLUMNS), F.col("_held")
+    suspects, _ = sieve(stored.withColumns(unversioned), records, [key])
     versions = (
-        lookup(stored.withColumns(unversioned), records.select(key).distinct(), [key], "left_semi")
+        lookup(suspects, records.select(key).distinct(), [key], "left_semi")
         .groupBy(key)
         .agg(F.max(version).alias("_held"))
     )

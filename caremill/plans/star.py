@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caremill.functions.names import patient_key
 from caremill.functions.times import epoch_day
 from caremill.operators.frames import constant_table, stack
-from caremill.operators.joins import join_on, lookup
+from caremill.operators.joins import join_on, lookup, lookup_each, sparse_lookup
 from caremill.operators.ordered import Ordering, apply_in_order
 from caremill.plans.history import build_history
 from caremill.plans.incremental import merge_encounter_updates
@@ -46,10 +46,9 @@ class Dimension(NamedTuple):
 
     def merge(self, members: DataFrame, label: str | None = None) -> None:
         """Store ``members`` in place of those with the same first identity column. Known ones keep their keys."""
-        if not self.table.exists():
-            unknown = constant_table(members.sparkSession, [(UNKNOWN_KEY,)], f"{self.key} bigint")
-            self.table.append(stack([unknown, members.limit(0)]))
-        stored, key = self.table.read(), F.col(self.key)
+        unknown = constant_table(members.sparkSession, [(UNKNOWN_KEY,)], f"{self.key} bigint")
+        is_first, key = not self.table.exists(), F.col(self.key)
+        stored = stack([unknown, members.limit(0)]) if is_first else self.table.read()
         known = stored.select(self.key, *self.identity)
         keyed = materialize(join_on(members, known, self.identity, "left", nulls_equal=True))
         by_hash = Ordering([], ["draw", *self.identity], F.shiftright("draw", _BUCKET_SHIFT))
@@ -57,7 +56,7 @@ class Dimension(NamedTuple):
         new = numbered.withColumn(self.key, F.col("place") + stored.agg(F.max(key)).scalar()).select(*keyed.columns)
         has_attributes = len(members.columns) > len(self.identity)
         changed = stack([keyed.where(key.isNotNull()), new]) if has_attributes else new
-        self.table.upsert(changed, self.identity[:1], label)
+        self.table.upsert(stack([stored, changed]) if is_first else changed, self.identity[:1], label)
 
 
 class EncounterStar:
@@ -81,11 +80,7 @@ class EncounterStar:
         members = {"patient": history, **{name: facts.select(f"{name}_id").dropna().distinct() for name in ID_COLUMNS}}
         side_by_side(self.facts.spark, lambda name: self.dimensions[name].merge(members[name], label), DIMENSIONS)
 
-        start = F.col("encounter_start_date")
-        keys = materialize(self._patient_keys(facts.select("patient_id", start.alias("time")).dropna().distinct()))
-        facts = lookup(facts.withColumn("time", start), keys, ["patient_id", "time"])
-        for name in ID_COLUMNS:
-            facts = lookup(facts, materialize(self.dimensions[name].table.read()), [f"{name}_id"])
+        facts = self._with_keys(facts)
         references = [F.coalesce(f"{name}_key", F.lit(UNKNOWN_KEY)).alias(f"{name}_key") for name in DIMENSIONS]
         # Unlike the id itself, a struct of it matches when it is null.
         self.facts.upsert(facts.select(F.struct("encounter_id").alias("fact"), *MEASURES, *references), ["fact"], label)
@@ -100,32 +95,50 @@ class EncounterStar:
         """
         history = materialize(history)
         earlier = self.dimensions["patient"].table.read_keys(history.select("patient_id").distinct())
-        since = stack([history, earlier]).groupBy("patient_id").agg(F.min("valid_from").alias("since"))
-        moved = lookup(encounters, materialize(since), ["patient_id"], "inner").where("encounter_start_date >= since")
+        dated = stack([history, earlier]).dropna(subset="valid_from")
+        since = materialize(dated.groupBy("patient_id").agg(F.min("valid_from").alias("since")))
+        encounters = encounters.select(*MEASURES, "patient_id", *ID_COLUMNS.values())
+        start = F.col("encounter_start_date")
+        recent = encounters.where(start >= since.agg(F.min("since")).scalar())
+        moved = sparse_lookup(recent, since, ["patient_id"], "inner").where(start >= F.col("since"))
         concerned = materialize(stack([changed_ids, moved.select("encounter_id")]).distinct())
-        changed = lookup(encounters, concerned, ["encounter_id"], "left_semi", nulls_equal=True)
+        changed = sparse_lookup(encounters, concerned, ["encounter_id"], nulls_equal=True)
         self.load(history, materialize(changed), label)
 
     def read(self) -> DataFrame:
         """Every fact with the columns of its four members."""
-        facts = self.facts.read().drop("fact")
-        for dimension in self.dimensions.values():
-            facts = lookup(facts, materialize(dimension.table.read()), [dimension.key], "inner")
-        return facts
-
-    def _patient_keys(self, moments: DataFrame) -> DataFrame:
-        """The ``patient_key`` at each patient's ``time``. The versions begun by then, counted, give its number."""
-        versions = materialize(self.dimensions["patient"].table.read().dropna(subset="patient_id"))
-        beginnings = versions.select("patient_id", F.col("valid_from").alias("time"), F.lit(False).alias("asks"))
-        timeline = materialize(stack([beginnings, moments.withColumn("asks", F.lit(True))]))
-        counted = apply_in_order(
-            timeline,
-            Ordering(["patient_id"], ["time", "asks"], epoch_day("time")),
-            lambda rows, in_time: in_time.with_places(rows, (~F.col("asks")).cast("int")),
-        )
-        numbered = counted.where("asks").select("patient_id", "time", F.col("place").cast("int").alias("version_no"))
-        keys = versions.select("patient_id", "version_no", "patient_key")
-        return lookup(numbered, keys, ["patient_id", "version_no"], "inner").drop("version_no")
+        members = {dimension.key: materialize(dimension.table.read()) for dimension in self.dimensions.values()}
+        return lookup_each(self.facts.read().drop("fact"), members, "inner")
+
+    def _with_keys(self, facts: DataFrame) -> DataFrame:
+        """The facts with keys in place of ids. The listed ids go first, so that the shuffle by patient is narrow."""
+        lists = {f"{name}_id": materialize(self.dimensions[name].table.read()) for name in ID_COLUMNS}
+        moment, step = ["patient_id", "time"], F.col("step")
+
+        def resolve(rows: DataFrame, in_time: Ordering) -> DataFrame:
+            if in_time.bucket is None:
+                totals = in_time.with_places(lookup_each(rows, lists, keep=False), step)
+                return totals.where("is_fact").drop("group_size")
+            # A hot patient may have any number of facts at one time, so only distinct times are put in order.
+            totals = in_time.with_places(rows.select(*moment, "is_fact", step).distinct(), step)
+            places = materialize(totals.where("is_fact").select(*moment, "place"))
+            return lookup(lookup_each(rows.where("is_fact"), lists, keep=False), places, moment)
+
+        in_time = Ordering(["patient_id"], ["time", "is_fact"], epoch_day("time"))
+        resolved = apply_in_order(self._timeline(facts), in_time, resolve)
+        return resolved.withColumn("patient_key", F.when(F.isnotnull("time"), F.col("place")))
+
+    def _timeline(self, facts: DataFrame) -> DataFrame:
+        """Facts among the bounds of their patients' versions, with a ``step`` whose running total is the valid key.
+
+        A version adds its key at the ``time`` it begins, and takes it off again when it ends.
+        """
+        members, key = self.dimensions["patient"].table.read(), F.col("patient_key")
+        versions = materialize(members.select("patient_id", key, "valid_from", "valid_to").dropna(subset="patient_id"))
+        beginnings = versions.select("patient_id", F.col("valid_from").alias("time"), key.alias("step"))
+        ends = versions.select("patient_id", F.col("valid_to").alias("time"), (-key).alias("step")).dropna()
+        asking = facts.withColumns({"time": F.col("encounter_start_date"), "step": F.lit(0), "is_fact": F.lit(True)})
+        return stack([stack([beginnings, ends]).withColumn("is_fact", F.lit(False)), asking])
 
 
 def encounter_star_schema(
@@ -143,7 +156,7 @@ def encounter_star_schema(
     merge_encounter_updates(encounter_updates, warehouse, label)
     updated = patient_updates.select(patient_key("patient_id")).distinct()
     registrations = patients.withColumn("patient_id", F.lower("patient_id"))
-    first_states = lookup(registrations, updated, ["patient_id"], "left_semi")
+    first_states = sparse_lookup(registrations, updated, ["patient_id"])
     corrected = encounter_updates.select(F.lower("id").alias("encounter_id")).dropna()
     star.load_changes(build_history(first_states, patient_updates), warehouse.read("encounters"), corrected, label)
 

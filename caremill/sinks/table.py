@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caremill.operators.frames import stack
-from caremill.operators.joins import lookup
+from caremill.operators.joins import lookup, sieve
 from caremill.storage import DocumentLog, names_in_folder, new_folder, path_exists, remove_if_own
 
 # Upserts are applied when the table is read. This many in a row are folded into one, this many such
@@ -132,13 +132,15 @@ class Table:
             self._scan(commits[begin:end]).withColumn("_written", F.lit(begin))
             for begin, end in zip([0, *upserts], [*upserts, len(commits)])
         )
-        replacements = (
-            stack(self._scan([commits[place]]).select(*keys, F.lit(place).alias("_replaced")) for place in upserts)
-            .groupBy(*keys)
-            .agg(F.max("_replaced").alias("_replaced"))
+        replaced = stack(
+            self._scan([commits[place]]).select(*keys, F.lit(place).alias("_replaced")) for place in upserts
         )
+        replacements = replaced.groupBy(*keys).agg(F.max("_replaced").alias("_replaced"))
+        is_latest = F.col("_written") == upserts[-1]
+        suspects, untouched = sieve(rows.where(~is_latest), replaced, keys)
         is_current = F.coalesce("_replaced", F.lit(0)) <= F.col("_written")
-        return lookup(rows, replacements, keys).where(is_current).to(self._schema(commits[-1]))
+        survivors = lookup(suspects, replacements, keys).where(is_current)
+        return stack([untouched, survivors, rows.where(is_latest)]).to(self._schema(commits[-1]))
 
     def _labelled(self, label: str | None) -> _Commit | None:
         return next((commit for commit in self._log.read() if label is not None and commit["label"] == label), None)

@@ -129,3 +129,18 @@ def test_hot_and_ordinary_rows_together_are_all_rows(spark):
     assert_same_rows(ordinary.groupBy("key").count(), [("rare", 3)])
     assert_same_rows(hot.groupBy("key").count(), [("hot", 30), (None, 25)])
     assert joins.split_hot_keys(ordinary, ["key"])[1] is None
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+@pytest.mark.parametrize(("how", "nulls_equal"), [("left_semi", True), ("inner", False)])
+def test_a_sparse_lookup_is_exact_however_full_its_filter(spark, monkeypatch, words, how, nulls_equal):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = side(spark, "left", {None: 30, "hot": 50, **{f"k{n}": 2 for n in range(200)}})
+    table = side(spark, "right", {None: 1, "hot": 1, **{f"k{n}": 1 for n in range(0, 300, 9)}})
+    expected = joins.join_on(rows, table, ["key"], how, nulls_equal)
+    assert_same_rows(joins.sparse_lookup(rows, table, ["key"], how, nulls_equal), expected)
+
+
+def test_a_sparse_lookup_matches_keys_of_different_types(spark):
+    rows, table = constant_table(spark, [(1,), (2,)], "key int"), constant_table(spark, [(2,)], "key bigint")
+    assert_same_rows(joins.sparse_lookup(rows, table, ["key"]), [(2,)])

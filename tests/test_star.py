@@ -1,13 +1,15 @@
 """The star schema: its facts against SQL, and its keys over two loads. The records are made up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from caremill.plans.star import DIMENSIONS, EncounterStar, encounter_star_schema
 from caremill.plans.star_sql import FACTS_WITH_MEMBERS
+from caremill.storage import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import write_tables
+from tests.shuffles import with_shuffled_rows
 
 KEYS = [f"{name}_key" for name in DIMENSIONS]
 
@@ -57,3 +59,18 @@ def test_the_second_load_moves_facts_to_new_versions_and_changes_no_key(spark, t
         set(rows.select(identity).collect()) for rows in (patients.written("first extract"), patients.read())
     )
     assert at_first < now and sorted(member.patient_key for member in now) == [0, 1, 2, 3, 4]
+
+
+def test_unchanged_facts_are_shuffled_once_per_dimension_to_store_them_and_once_to_read_them(spark, tmp_path):
+    visits = [{"id": f"e{n}", "patient": f"p{n % 10}", "start": january(1) - timedelta(hours=n)} for n in range(5000)]
+    update = {"update_id": 1, "extracted_at": january(5)}
+    tables = {
+        "patients": [{"patient_id": f"p{n}", "zip": "1"} for n in range(10)],
+        "patient_updates": [{**update, "patient_id": "p1", "zip": "2"}],
+        "encounters": visits,
+        "encounter_updates": [{**update, "id": "e1", "patient": "p1", "start": january(6)}],
+    }
+    folder = write_tables(tmp_path / "data", tables)
+    facts, shuffled = with_shuffled_rows(spark, lambda: materialize(encounter_star_schema(spark, folder)))
+    assert_matches_sql(facts.drop(*KEYS), folder, FACTS_WITH_MEMBERS)
+    assert len(visits) < sum(shuffled) < (2 * len(DIMENSIONS) + 1) * len(visits)

@@ -21,6 +21,7 @@ from caremill.storage import (
     write_new_file,
 )
 from tests.comparing import assert_same_rows
+from tests.shuffles import with_shuffled_rows
 
 
 @pytest.fixture
@@ -178,3 +179,12 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.test.x": "y"}):
         raise KeyError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.test.x", None)) == ("8", None)
+
+
+def test_reading_after_an_upsert_shuffles_only_the_replaced_rows(spark, warehouse, rows):
+    table, kept = warehouse.table("t"), [(None, 0), *[(f"k{n}", n) for n in range(2000)]]
+    table.append(rows(("a", 1), ("a", 1), *kept))
+    table.upsert(rows(("a", 2), (None, 2)), ["key"])
+    stored, shuffled = with_shuffled_rows(spark, lambda: materialize(table.read()))
+    assert_same_rows(stored, [("a", 2), (None, 2), *kept])
+    assert sum(shuffled) < 50
