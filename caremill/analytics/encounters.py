@@ -136,14 +136,20 @@ def provider_moves(encounters: DataFrame) -> DataFrame:
 
     A first visit or a return to the same provider is a loop of weight 0, so every provider appears.
     """
-    contacts = encounters.select(patient_key(), "start", F.col("provider").alias("target")).dropna().distinct()
+    contacts = encounters.select(patient_key(), "start", F.col("provider").alias("target")).dropna()
     in_time = Ordering(["patient_id"], ["start", "target"], floor_div(epoch_micros("start"), MICROS_PER_HOUR))
-    steps = apply_in_order(contacts, in_time, lambda rows, order: order.with_previous(rows, "target", "earlier"))
+    steps = apply_in_order(contacts, in_time, _with_earlier_provider)
     return steps.groupBy(F.coalesce("earlier", "target").alias("source"), "target").agg(
         F.count_if(F.col("earlier") != F.col("target")).alias("weight")
     )
 
 
+def _with_earlier_provider(contacts: DataFrame, in_time: Ordering) -> DataFrame:
+    # One shuffle serves both to drop the repeats of an ordinary patient and to put the rest in order.
+    dealt_out = contacts.repartition(*in_time.keys) if in_time.bucket is None else contacts
+    return in_time.with_previous(dealt_out.distinct(), "target", "earlier")
+
+
 def rank_providers(encounters: DataFrame) -> DataFrame:
     """Each provider's moves in and out, and their PageRank in the graph of moves."""
     moves = materialize(provider_moves(encounters))

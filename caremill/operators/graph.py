@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caremill.functions.aggregates import total
 from caremill.operators.frames import as_rows, stack
-from caremill.operators.joins import lookup, prepare_lookup, rows_per_slice
+from caremill.operators.joins import lookup, repeated_lookup, rows_per_slice
 from caremill.storage import Scratch, materialize, ship_library
 
 # PageRank steps that run as one plan between two saved tables.
@@ -105,36 +105,50 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     ``tolerance`` of the total score.
 
     The even share of dead ends only rescales the solution. Steps therefore leave it out and need no
-    global sum, and the scale is set right whenever the scores are saved.
+    global sum, and the scale is set right whenever the scores are saved. Nodes go by numbers in the
+    loop, and the edges stay where they are: a step shuffles only scores.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1.")
     with Scratch(edges.sparkSession) as scratch:
         ends = as_rows([{"source": F.col("source"), "out": F.col("weight")}, {"source": F.col("target"), "out": 0}])
-        nodes = scratch.save(edges.select(ends).groupBy("source").agg(F.sum("out").alias("out")))
-        weighted = lookup(edges.where(F.col("weight") > 0), nodes, ["source"], "inner")
+        outflows = edges.select(ends).groupBy("source").agg(F.sum("out").alias("out"))
+        nodes = scratch.save(outflows.withColumn("number", F.monotonically_increasing_id()))
+        source = F.col("number").alias("source")
+        outgoing = lookup(edges.select("source", "target", "weight").where("weight > 0"), nodes, ["source"], "inner")
+        shares = outgoing.select(source, F.col("target").alias("node"), (F.col("weight") / F.col("out")).alias("share"))
+        targets = nodes.select(F.col("source").alias("node"), F.col("number").alias("target"))
+        numbered = lookup(shares, targets, ["node"], "inner", nulls_equal=True).drop("node")
         # A loop that passes nothing on keeps each node, and its last score, in the next step.
-        loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-        shares = weighted.select("source", "target", (F.col("weight") / F.col("out")).alias("share"))
-        along_edges = prepare_lookup(scratch.save(stack([shares, loops])), ["source"], "inner")
-
-        score, previous = F.col("score"), F.col("previous")
-        saved, scores = nodes, nodes.select("source", F.lit(1.0).alias("score"))
-        while True:
-            for _ in range(STEPS_PER_SAVE):
-                scores = _pass_scores_on(along_edges(scores.select("source", "score")), damping)
-            earlier, saved = saved, scratch.save(scores)
-            scratch.release(earlier)
-            node_count, mass, mass_before, moved = saved.agg(
-                F.count("*"), total(score), total(previous), total(F.abs(score - previous))
-            ).first()
-            if moved <= tolerance * mass:
-                scaled = F.try_divide(score, F.lit(mass)).alias("score")
-                return scratch.keep(saved.select(F.col("source").alias("node"), scaled))
-            inflow = (1 - damping) * node_count
-            outflow = mass_before + inflow - mass
-            received = score - (1 - damping)
-            scores = saved.withColumn("score", 1 - damping + received * (inflow / outflow))
+        loops = targets.dropna().select(F.col("target").alias("source"), "target", F.lit(0.0).alias("share"))
+        with repeated_lookup(scratch.save(stack([numbered, loops])), ["source"], "inner") as along_edges:
+            even = nodes.select(source, F.lit(1.0).alias("score"))
+            scores = _converge(even, along_edges, damping, tolerance, scratch)
+        named = nodes.select(F.col("source").alias("node"), source).join(scores, "source")
+        return scratch.keep(named.select("node", "score"))
+
+
+def _converge(
+    scores: DataFrame, along_edges: Callable[[DataFrame], DataFrame], damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Pass the ``score`` of each ``source`` on until it settles, and scale the scores to sum to 1."""
+    score, previous = F.col("score"), F.col("previous")
+    earlier: list[DataFrame] = []
+    while True:
+        for _ in range(STEPS_PER_SAVE):
+            scores = _pass_scores_on(along_edges(scores.select("source", "score")), damping)
+        saved = scratch.save(scores)
+        scratch.release(*earlier)
+        earlier = [saved]
+        node_count, mass, mass_before, moved = saved.agg(
+            F.count("*"), total(score), total(previous), total(F.abs(score - previous))
+        ).first()
+        if moved <= tolerance * mass:
+            return saved.select("source", F.try_divide(score, F.lit(mass)).alias("score"))
+        inflow = (1 - damping) * node_count
+        outflow = mass_before + inflow - mass
+        received = score - (1 - damping)
+        scores = saved.withColumn("score", 1 - damping + received * (inflow / outflow))
 
 
 def _pass_scores_on(scored_edges: DataFrame, damping: float) -> DataFrame:

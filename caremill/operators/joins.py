@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -72,11 +73,39 @@ def lookup(
 def prepare_lookup(
     rows: DataFrame, keys: Sequence[str], how: str = "left", nulls_equal: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
-    """Find the hot keys of ``rows`` once, for a loop that looks them up in table after table."""
+    """Find the hot keys of ``rows``, to look them up in a table whatever size Spark takes it for."""
     grids = _lookup_grids(rows, keys)
     return lambda table: _join_in_grids(rows, table, grids, keys, how, nulls_equal)
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], how: str = "left"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop that looks saved ``rows`` up in table after table. Only the tables are shuffled each time.
+
+    Until the block is left, the executors keep ``rows`` dealt out and sorted by key, on disk if need be.
+    """
+    grids, partitions = _lookup_grids(rows, keys), partitions_for(rows.sparkSession, rows.count())
+    columns = [*keys] if grids is None else [*keys, "_cell"]
+
+    def dealt_out(side: DataFrame, number: int) -> DataFrame:
+        placed = side if grids is None else _assign_cells([side, side], grids, keys)[number]
+        return placed.repartition(partitions, *columns)
+
+    def look_up(table: DataFrame) -> DataFrame:
+        sides = [kept, dealt_out(table, 1).hint("merge")]
+        return join_on(*sides, keys, how) if grids is None else _join_sides(sides, keys, how)
+
+    kept = dealt_out(rows, 0).sortWithinPartitions(*columns).persist()
+    try:
+        # Spark only plans with the partitioning of a cache that has been filled.
+        kept.count()
+        yield look_up
+    finally:
+        kept.unpersist()
+
+
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", keep: bool = True) -> DataFrame:
     """Look ``rows`` up in several ``tables``, each by the column that names it. Without ``keep`` that column goes.
 

@@ -10,7 +10,10 @@ import pytest
 from caremill.analytics.encounters import provider_referral_rank
 from caremill.operators.frames import constant_table
 from caremill.operators.graph import connected_components, page_rank, star_links
+from caremill.operators.joins import ROWS_PER_SLICE_SETTING
+from caremill.session import session_settings
 from tests.comparing import assert_same_rows, sql_rows
+from tests.shuffles import with_shuffled_rows
 
 
 def components_by_hand(links):
@@ -59,6 +62,23 @@ def test_scores_converge_with_dead_ends_a_closed_cycle_and_a_lone_node(spark):
     assert dict(ranked.collect()) == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("rows_per_slice", ["100000", "100"], ids=["no hot node", "hot nodes"])
+def test_further_steps_shuffle_no_edges(spark, rows_per_slice):
+    weights = {(f"n{a}", f"n{b}"): 1 + a * b % 5 for a in range(120) for b in range(a)} | {("n0", "n1"): 1}
+    rows = [(*ends, weight) for ends, weight in weights.items()]
+    edges = constant_table(spark, rows, "source string, target string, weight bigint")
+
+    def ranked(tolerance):
+        with session_settings(spark, {ROWS_PER_SLICE_SETTING: rows_per_slice}):
+            scores, shuffled = with_shuffled_rows(spark, lambda: page_rank(edges, 0.25, tolerance))
+        return dict(scores.collect()), sum(count >= len(weights) for count in shuffled)
+
+    (rough, shuffles_at_first), (settled, shuffles_in_all) = ranked(1), ranked(1e-9)
+    expected = pytest.approx(solved_scores([f"n{a}" for a in range(120)], weights, damping=0.25), abs=1e-9)
+    assert rough != expected and settled == expected
+    assert shuffles_in_all == shuffles_at_first
+
+
 def test_providers_are_ranked_by_their_patients_moves(spark, awkward_data, as_if_large):
     contacts = sorted(
         contact
