@@ -127,6 +127,13 @@ def sparse_lookup(
     return lookup(suspects, table, keys, how, nulls_equal)
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``table`` and perhaps a few more, ahead of a join that decides exactly."""
+    if _gains_from_filter(rows, table, keys):
+        return sieve(rows, table, keys)[0]
+    return lookup(rows, table, keys, "left_semi")
+
+
 def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Separate the rows that have to be looked up in ``table`` from rows whose key surely is not there.
 

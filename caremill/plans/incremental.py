@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.functions.names import named, patient_key
 from caremill.operators.duplicates import keep_greatest, rows_not_in
 from caremill.operators.frames import as_rows, constant_table, stack
-from caremill.operators.joins import join_on, lookup, sieve
+from caremill.operators.joins import join_on, likely_matches, lookup, sieve, sparse_lookup
 from caremill.plans import standardize
 from caremill.plans.symptoms import PROFILE_KEYS, profile, profile_by_pathology
 from caremill.plans.wide import WIDE_TABLE, widen
@@ -114,8 +114,10 @@ def refresh_wide_table(
 
     The four inputs are the whole standard tables as they are now, with symptom reports still packed.
     """
-    patients, conditions, medications, reports = (
-        lookup(rows, concerned, ["patient_id"], "left_semi") for rows in (patients, conditions, medications, reports)
+    patients = sparse_lookup(patients, concerned, ["patient_id"])
+    # Rows of other patients that slip through find no patient to join, so these need no shuffle of their own.
+    conditions, medications, reports = (
+        likely_matches(rows, concerned, ["patient_id"]) for rows in (conditions, medications, reports)
     )
     table.upsert(widen(patients, conditions, medications, profile(reports)), ["patient_id"], label)
 

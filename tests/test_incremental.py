@@ -3,7 +3,10 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 
-from caremill.operators.frames import stack
+import pytest
+
+from caremill.operators import joins
+from caremill.operators.frames import constant_table, stack
 from caremill.plans import incremental, standardize
 from caremill.plans.symptoms import across_pathologies, profile, profile_by_pathology
 from caremill.plans.wide import widen
@@ -11,7 +14,8 @@ from caremill.plans.wide_sql import WIDE_TABLE_FANOUT
 from caremill.sources.deliveries import read_condition_workbooks
 from caremill.sources.tables import read_sources, read_table
 from tests.comparing import assert_same_rows, sql_rows
-from tests.rows import csv_text, raw
+from tests.rows import csv_text, raw, raw_sources
+from tests.shuffles import with_shuffled_rows
 
 
 def update(number, day, **record):
@@ -98,5 +102,25 @@ def test_a_refreshed_wide_table_equals_one_built_afresh(spark, awkward_data, war
     assert_same_rows(report, [expected(*item) for item in by_patient.items()])
 
 
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1], ids=["roomy filter", "crowded filter"])
+def test_a_refresh_shuffles_few_rows_of_other_patients_and_stores_none(spark, warehouse, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    # The records are made up.
+    ids = [f"p{n}" for n in range(300)]
+    dispensings = [{"patient": each, "code": str(code)} for each in ids for code in range(10)]
+    sources = raw_sources(spark, patients=[{"patient_id": each} for each in ids], medications=dispensings)
+    tables = (
+        standardize.standard_patients(sources.patients, sources.patient_gender),
+        standardize.standard_conditions(sources.conditions),
+        standardize.standard_medications(sources.medications),
+        standardize.standard_reports(sources.symptoms),
+    )
+    table, concerned = warehouse.table("wide_table"), constant_table(spark, zip(ids[:10]), "patient_id string")
+    _, shuffled = with_shuffled_rows(spark, lambda: incremental.refresh_wide_table(table, concerned, *tables))
+    expected = [(row["patient"], row["code"]) for row in dispensings if row["patient"] in ids[:10]]
+    assert_same_rows(table.read().select("patient_id", "medication_source_code"), expected)
+    assert sum(shuffled) < len(dispensings) / 2
+
+
 def test_an_empty_wide_table_can_be_refreshed(spark, empty_data):
     assert incremental.wide_table_refresh(spark, empty_data).isEmpty()
